@@ -1,0 +1,18 @@
+"""The inputs of the play models, and the split into training and test plays."""
+
+from __future__ import annotations
+
+from playmart.operators.logistic import Feature
+
+# Models learn from the weeks up to this one. Later weeks never influence them, and so can test them.
+LAST_TRAINING_WEEK = 9
+
+DOWN = Feature("down", 1, 4)
+DISTANCE = Feature("ydstogo", 0, 25)
+YARDLINE = Feature("yardline_100", 0, 100, step=5)
+LEAD = Feature("score_differential", -35, 35)
+GAME_CLOCK = Feature("game_seconds_remaining", 0, 3600, step=120)
+HALF_CLOCK = Feature("half_seconds_remaining", 0, 1800, step=30)
+AIR_YARDS = Feature("air_yards", -10, 60)
+QB_HIT = Feature("qb_hit", 0, 1)
+SHOTGUN = Feature("shotgun", 0, 1)
