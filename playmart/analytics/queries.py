@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.analytics import drives, early_late, passers, players, ratings, situations, teams
+from playmart.analytics import drives, early_late, kicking, passers, players, ratings, situations, teams
 from playmart.marts.dimensions import dim_player
 from playmart.marts.player_game import fct_player_game
 from playmart.marts.team_game import fct_team_game
@@ -174,3 +174,8 @@ def drive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def drive_touchdown_probability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the chance of a touchdown from each down, distance and field position."""
     return drives.touchdown_probability(read_source(spark, source_dir, "pbp"))
+
+
+def field_goal_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how often field goals are made, by season and distance."""
+    return kicking.field_goals_by_distance(read_source(spark, source_dir, "player_stats"))

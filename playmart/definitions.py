@@ -1,31 +1,43 @@
 """Plain SQL definitions of the library's results, in DuckDB's dialect.
 
 Each package keeps them in its ``sql`` folder, one file per result. They state what a job returns in
-the most direct way, with no regard for scale, and the tests hold the Spark jobs to them. A file can
-build on others by naming them in a line that starts with ``-- uses:``.
+the most direct way, with no regard for scale, and the tests hold the Spark jobs to them. A file names
+the definitions that it builds on in comment lines. The second form swaps one input for another::
+
+    -- uses: fct_team_game, dim_player
+    -- uses: fct_team_game as rebuilt with stg_pbp=corrected_plays
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
-_USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+_USES = re.compile(r"^-- uses: (\w+(?:, \w+)*)$", re.MULTILINE)
+_USES_SWAPPED = re.compile(r"^-- uses: (\w+) as (\w+) with (\w+)=(\w+)$", re.MULTILINE)
 
 
 def sql_definition(name: str, *more_folders: Path) -> str:
     """A self-contained query for ``name`` over views of the source tables."""
     folders = [*_PACKAGE.glob("*/sql"), *more_folders]
-    files = {file.stem: file for folder in folders for file in folder.glob("*.sql")}
-    parts: dict[str, str] = {}
+    return _assemble(name, {file.stem: file for folder in folders for file in folder.glob("*.sql")}, {})
+
+
+def _assemble(name: str, files: Mapping[str, Path], swapped: Mapping[str, str]) -> str:
+    parts = {part: _assemble(other, files, {}) for part, other in swapped.items()}
 
     def include(part: str) -> None:
-        if part not in parts:
-            text = files[part].read_text()
-            for used in " ".join(_USES.findall(text)).replace(",", " ").split():
+        if part in parts:
+            return
+        text = files[part].read_text()
+        for line in _USES.findall(text):
+            for used in line.split(", "):
                 include(used)
-            parts[part] = text
+        for used, alias, original, replacement in _USES_SWAPPED.findall(text):
+            parts[alias] = _assemble(used, files, {original: replacement})
+        parts[part] = text
 
     include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+    return "WITH " + ",\n".join(f"{part} AS (\n{text}\n)" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
