@@ -107,7 +107,7 @@ def build_marts(warehouse: Warehouse, raw: Tables, *, audit_first: bool = False)
             if not outcome.failed_checks:
                 trusted[model.name] = rows
 
-    foreign_keys = [check for check in FOREIGN_KEYS if check.model in published and check.parent in published]
+    foreign_keys = [check for check in FOREIGN_KEYS if all(name in published for name in check.tables)]
     for name, check_name in _failing(published, foreign_keys):
         outcomes[name] = replace(outcomes[name], failed_checks=(*outcomes[name].failed_checks, check_name))
     return BuildReport(outcomes)

@@ -76,6 +76,12 @@ class Reports:
 
         return self._answer(("sql", query, *sorted(parameters.items())), run)
 
+    def _qualified_passers(self, season: int | None) -> DataFrame:
+        return self._answer(
+            ("passers", season),
+            lambda: passers.qb_efficiency(self._mart("fct_player_game"), self._mart("fct_team_game"), season),
+        )
+
     def _answer(self, question: Hashable, compute: Callable[[], DataFrame]) -> DataFrame:
         snapshots = {name: table.snapshot() for name, table in self._tables.items()}
         if snapshots != self._snapshots:

@@ -30,6 +30,11 @@ class Check(ABC):
     def name(self) -> str:
         """The check's name in reports, unique within its model."""
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        """The names of the tables that the check reads."""
+        return (self.model,)
+
     @abstractmethod
     def violations(self, tables: Tables) -> DataFrame:
         """What breaks the rule."""
@@ -147,6 +152,10 @@ class ForeignKey(Check):
     def name(self) -> str:
         return f"references:{self.column}"
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return self.model, self.parent
+
     def violations(self, tables: Tables) -> DataFrame:
         return self._orphans(tables[self.model], tables)
 
