@@ -76,7 +76,7 @@ def pass_call_probability(raw_plays: DataFrame, last_training_week: int = LAST_T
 
 def win_probability(raw_plays: DataFrame, schedules: DataFrame, last_training_week: int = LAST_TRAINING_WEEK) -> DataFrame:
     """The offense's chance of winning at each scrimmage play of the games that had a winner."""
-    decided = schedules.where("home_score <> away_score").selectExpr(
+    decided = schedules.where("home_score <> away_score AND home_team <> away_team").selectExpr(
         "game_id",
         "if(home_score > away_score, home_team, away_team) AS winner",
         "if(home_score > away_score, away_team, home_team) AS loser",

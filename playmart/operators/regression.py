@@ -114,7 +114,7 @@ def ols_summary(points: DataFrame, y: str, x: str, order_by: Sequence[str]) -> D
         },
         {"jarque_bera": "n / 6 * (skew * skew + pow(kurtosis - 3, 2) / 4)"},
     )
-    return _with_omnibus(summary).selectExpr(
+    return with_omnibus(summary).selectExpr(
         "n",
         "adj_r_squared",
         "f_statistic",
@@ -132,6 +132,36 @@ def ols_summary(points: DataFrame, y: str, x: str, order_by: Sequence[str]) -> D
     )
 
 
+def with_omnibus(summary: DataFrame) -> DataFrame:
+    """Add ``omnibus``: the ``skew`` and ``kurtosis`` of ``n`` values as normal scores, squared and added.
+
+    The transforms are those of D'Agostino, Belanger and D'Agostino (1990), and need eight points.
+    """
+    return _derive(
+        summary,
+        {"m": "if(n >= 8, double(n), NULL)"},
+        {
+            "scaled_skew": "skew * sqrt((m + 1) * (m + 3) / (6 * (m - 2)))",
+            "w2": "sqrt(6 * (m * m + 27 * m - 70) * (m + 1) * (m + 3) / ((m - 2) * (m + 5) * (m + 7) * (m + 9)) - 2) - 1",
+            "kurtosis_variance": "24 * m * (m - 2) * (m - 3) / ((m + 1) * (m + 1) * (m + 3) * (m + 5))",
+            "kurtosis_skew": (
+                "6 * (m * m - 5 * m + 2) / ((m + 7) * (m + 9)) * sqrt(6 * (m + 3) * (m + 5) / (m * (m - 2) * (m - 3)))"
+            ),
+        },
+        {
+            "skew_score": "asinh(scaled_skew * sqrt((w2 - 1) / 2)) / sqrt(ln(w2) / 2)",
+            "scaled_kurtosis": "(kurtosis - 3 * (m - 1) / (m + 1)) / sqrt(kurtosis_variance)",
+            "a": "6 + 8 / kurtosis_skew * (2 / kurtosis_skew + sqrt(1 + 4 / pow(kurtosis_skew, 2)))",
+        },
+        {
+            "kurtosis_score": (
+                "(1 - 2 / (9 * a) - cbrt(try_divide(1 - 2 / a, 1 + scaled_kurtosis * sqrt(2 / (a - 4))))) / sqrt(2 / (9 * a))"
+            )
+        },
+        {"omnibus": "pow(skew_score, 2) + pow(kurtosis_score, 2)"},
+    )
+
+
 def expanding_lines(points: DataFrame, y: str, x: str, period: str) -> DataFrame:
     """For each of a few periods, such as years, the line through the complete points of all earlier ones.
 
@@ -199,33 +229,3 @@ def _residual_sums(residuals: DataFrame, order_by: Sequence[str]) -> DataFrame:
     )
     overall = {name: f"sum({name})" for name in sums} | {"n": "coalesce(sum(n), 0)"}
     return per_range.agg(*named(**overall, squared_steps="sum(inner_steps + step_in * step_in)"))
-
-
-def _with_omnibus(summary: DataFrame) -> DataFrame:
-    """Add K-squared: skew and kurtosis, each transformed to a normal score, squared and added.
-
-    The transforms are those of D'Agostino, Belanger and D'Agostino (1990), and need eight points.
-    """
-    return _derive(
-        summary,
-        {"m": "if(n >= 8, double(n), NULL)"},
-        {
-            "scaled_skew": "skew * sqrt((m + 1) * (m + 3) / (6 * (m - 2)))",
-            "w2": "sqrt(6 * (m * m + 27 * m - 70) * (m + 1) * (m + 3) / ((m - 2) * (m + 5) * (m + 7) * (m + 9)) - 2) - 1",
-            "kurtosis_variance": "24 * m * (m - 2) * (m - 3) / ((m + 1) * (m + 1) * (m + 3) * (m + 5))",
-            "kurtosis_skew": (
-                "6 * (m * m - 5 * m + 2) / ((m + 7) * (m + 9)) * sqrt(6 * (m + 3) * (m + 5) / (m * (m - 2) * (m - 3)))"
-            ),
-        },
-        {
-            "skew_score": "asinh(scaled_skew * sqrt((w2 - 1) / 2)) / sqrt(ln(w2) / 2)",
-            "scaled_kurtosis": "(kurtosis - 3 * (m - 1) / (m + 1)) / sqrt(kurtosis_variance)",
-            "a": "6 + 8 / kurtosis_skew * (2 / kurtosis_skew + sqrt(1 + 4 / pow(kurtosis_skew, 2)))",
-        },
-        {
-            "kurtosis_score": (
-                "(1 - 2 / (9 * a) - cbrt(try_divide(1 - 2 / a, 1 + scaled_kurtosis * sqrt(2 / (a - 4))))) / sqrt(2 / (9 * a))"
-            )
-        },
-        {"omnibus": "pow(skew_score, 2) + pow(kurtosis_score, 2)"},
-    )
