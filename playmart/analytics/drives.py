@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
 from playmart.marts.filters import IS_SCRIMMAGE, scrimmage_plays, without_two_point_tries
-from playmart.operators.joins import lookup
+from playmart.marts.play_order import PlayOrder
 from playmart.operators.keys import drop_null_keys
 from playmart.operators.markov import success_probability
-from playmart.operators.sequences import with_following
 
 DRIVE = ("game_id", "posteam", "drive")
-# Plays are sorted in stretches of this many ids. A real game fits into one; a runaway game id is split.
-PLAY_IDS_PER_STRETCH = 2**14
 
 _OFFENSE_SCORES = "pass_touchdown <=> 1 OR rush_touchdown <=> 1"
 _STEP = ("play_id", "down", "ydstogo", "yardline_100")
 _LONG_DISTANCE = 15
+_END_ZONE = "double('infinity')"
 
 
 def drive_summary(plays: DataFrame) -> DataFrame:
@@ -45,23 +43,26 @@ def drive_summary(plays: DataFrame) -> DataFrame:
     return drives.where("plays > 0").withColumnRenamed("posteam", "team")
 
 
-def drive_transitions(plays: DataFrame) -> DataFrame:
-    """One row per distinct step of a drive: its ``state``, the ``next_state``, and the drive's ``success``.
+def drive_transitions(plays: DataFrame, order: PlayOrder | None = None) -> DataFrame:
+    """One row per distinct step of a drive: its ``state``, and the ``next_state`` or the drive's ``success``.
 
-    A state is the down, the distance up to 15 yards and the ten-yard band of the field. A play whose
-    situation is incomplete is no step, but its touchdown still counts for the drive.
+    A state is the down, the distance up to 15 yards and the ten-yard band of the field. A touchdown
+    is entered as one more step after all others, which saves joining each drive with its outcome. It
+    counts also if its own play lacks a situation and so is no step.
     """
-    snaps = drop_null_keys(scrimmage_plays(plays), *DRIVE)
-    state = f"named_struct('down', down, 'distance', least(ydstogo, {_LONG_DISTANCE}), 'field_band', ceil(yardline_100 / 10))"
-    steps = (
-        drop_null_keys(snaps, *_STEP)
-        .select(*DRIVE, *_STEP)
-        .distinct()
-        .select("*", *named(stretch=f"floor(play_id / {PLAY_IDS_PER_STRETCH})", state=state))
+    order = order or PlayOrder.suited_to(plays)
+    both = f"stack(2, {', '.join(_STEP)}, if({_OFFENSE_SCORES}, {_END_ZONE}, NULL), 0d, 0d, 0d) AS ({', '.join(_STEP)})"
+    steps = order.gather(drop_null_keys(scrimmage_plays(plays).selectExpr(*DRIVE, both), *DRIVE, *_STEP)).distinct()
+    states = steps.selectExpr(
+        "*",
+        f"struct(down, least(ydstogo, {_LONG_DISTANCE}) AS distance, ceil(yardline_100 / 10) AS field_band) AS state",
+    )
+    return (
+        order.look_ahead(states, DRIVE, _STEP, next_play="play_id", next_state="state")
+        .where(f"play_id < {_END_ZONE}")
+        .withColumn("success", F.expr(f"next_play = {_END_ZONE}"))
+        .selectExpr("state", "if(success, NULL, next_state) AS next_state", "success")
     )
-    moves = with_following(steps, DRIVE, ["stretch"], _STEP, {"next_state": "state"})
-    scoring = snaps.where(_OFFENSE_SCORES).select(*DRIVE).distinct().withColumn("success", F.lit(True))
-    return lookup(moves, scoring, DRIVE).select("state", "next_state", "success")
 
 
 def touchdown_probability(plays: DataFrame) -> DataFrame:

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.drives import PLAY_IDS_PER_STRETCH
 from playmart.functions.aggregates import named
 from playmart.learning.features import DISTANCE, DOWN, HALF_CLOCK, LAST_TRAINING_WEEK, YARDLINE
 from playmart.marts.filters import played_games
+from playmart.marts.play_order import PlayOrder
 from playmart.marts.revisions import PLAY_KEY
 from playmart.operators.keys import first_per_key
 from playmart.operators.logistic import LogisticModel, fit_logistic
-from playmart.operators.sequences import with_following
 from playmart.sources.scratch import pin
 
 # A touchdown counts as six points plus the value of the try that follows it.
@@ -66,13 +65,14 @@ _POINTS = f"""
 """
 
 
-def play_outcomes(raw_plays: DataFrame, schedules: DataFrame) -> DataFrame:
+def play_outcomes(raw_plays: DataFrame, schedules: DataFrame, order: PlayOrder | None = None) -> DataFrame:
     """One row per play that has an offense, with what it scored, the snap after it and the half's next score."""
+    order = order or PlayOrder.suited_to(raw_plays)
     final_scores = played_games(schedules).selectExpr(
         "game_id", "named_struct('team', upper(home_team), 'lead', double(home_score) - away_score) AS final_board"
     )
-    followed = _with_following(pin(_snaps(raw_plays)), next_board="board", next_snap="snap")
-    scored = pin(
+    followed = order.look_ahead(_snaps(raw_plays, order), ["game_id"], ["play_id"], next_board="board", next_snap="snap")
+    scored = (
         followed.join(final_scores, "game_id", "left")
         .withColumn("board_after", F.coalesce("next_board", "final_board"))
         .withColumn("swing", F.expr("if(board_after.team = team, 1, -1) * board_after.lead - board.lead"))
@@ -82,7 +82,7 @@ def play_outcomes(raw_plays: DataFrame, schedules: DataFrame) -> DataFrame:
     )
     next_score = "if(upcoming.half = half, if(upcoming.team = team, 1, -1) * upcoming.points, 0)"
     return (
-        _with_following(scored, later_score="score")
+        order.look_ahead(scored, ["game_id"], ["play_id"], later_score="score")
         .withColumn("upcoming", F.coalesce("score", "later_score"))
         .withColumn("next_score", F.expr(f"if(is_try, NULL, {next_score})"))
         .drop("score", "later_score", "upcoming")
@@ -125,7 +125,7 @@ def expected_points(raw_plays: DataFrame, schedules: DataFrame, last_training_we
     )
 
 
-def _snaps(raw_plays: DataFrame) -> DataFrame:
+def _snaps(raw_plays: DataFrame, order: PlayOrder) -> DataFrame:
     """Each play once, with its offense and half recovered from other columns where they are missing."""
     other_side = "CASE upper(defteam) WHEN upper(home_team) THEN away_team WHEN upper(away_team) THEN home_team END"
     tidied = raw_plays.select(
@@ -151,14 +151,10 @@ def _snaps(raw_plays: DataFrame) -> DataFrame:
             board="if(score_differential IS NULL, NULL, named_struct('team', team, 'lead', score_differential))",
             snap=f"if(is_try, NULL, named_struct('team', team, 'half', half, 'situation', {_SITUATION}))",
             delivered_epa="epa",
-            stretch=f"floor(play_id / {PLAY_IDS_PER_STRETCH})",
         ),
     )
-    return first_per_key(snaps, PLAY_KEY, [F.desc_nulls_last(name) for name in snaps.columns if name not in PLAY_KEY])
-
-
-def _with_following(plays: DataFrame, **values: str) -> DataFrame:
-    return with_following(plays, ["game_id"], ["stretch"], ["play_id"], values)
+    most_complete = [F.desc_nulls_last(name) for name in snaps.columns if name not in PLAY_KEY]
+    return first_per_key(order.gather(snaps), PLAY_KEY, most_complete)
 
 
 def _with_value(plays: DataFrame, model: LogisticModel, snap: str, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The player-game fact: passing, rushing and receiving in one row per player and game.
 
-Plays are read once. Each becomes a row per role that it fills, those are added up per player, game
-and role, and the roles are then laid side by side. No join is needed.
+Plays are read once. Each becomes a row per role that it fills, and one aggregate per player and game
+lays the roles side by side. No join is needed.
 """
 
 from __future__ import annotations
@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from playmart.functions.aggregates import named, totals
+from playmart.functions.aggregates import named
 from playmart.marts.filters import without_two_point_tries
+from playmart.operators.keys import condense
 
 KEY = ("player_id", "game_id")
 CONTEXT = ("player_name", "season", "week", "season_type", "team", "opponent")
@@ -69,15 +70,10 @@ def fct_player_game(plays: DataFrame, context: Sequence[str] = CONTEXT) -> DataF
 
 def player_games_with_cpoe_plays(plays: DataFrame, context: Sequence[str] = CONTEXT) -> DataFrame:
     """The fact, plus ``cpoe_plays``: the number of throws that each game's ``cpoe`` is the mean of."""
-    # With the context in the key this is a hash aggregate, and only its few rows are sorted afterwards.
-    tallies = (
-        appearances(without_two_point_tries(plays))
-        .withColumnsRenamed({"posteam": "team", "defteam": "opponent"})
-        .groupBy(*KEY, "role", *context)
-        .agg(
-            *totals(*_SUMMED, *_AVERAGED),
-            *named(plays="count(*)", **{f"{column}_plays": f"count({column})" for column in _AVERAGED}),
-        )
+    counts = {"plays": "1L"} | {f"{column}_plays": f"bigint({column} IS NOT NULL)" for column in _AVERAGED}
+    counted = without_two_point_tries(plays).withColumnsRenamed({"posteam": "team", "defteam": "opponent"})
+    tallies = condense(
+        appearances(counted).select("*", *named(**counts)), [*KEY, "role"], context, [*_SUMMED, *_AVERAGED, *counts]
     )
     columns = {name: f"coalesce({', '.join(_in_role('max', name, role) for role in ROLES)})" for name in context}
     for role, figures in _ROLE_TOTALS.items():

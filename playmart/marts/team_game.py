@@ -1,7 +1,7 @@
 """The team-game fact: one row per offense and game, over scrimmage plays.
 
-The fact is derived from tallies, which hold only sums, counts and greatest values. Tallies of any
-two sets of plays can be merged, so the batch build and the stream share one definition.
+The fact is derived from tallies, which hold only what can be added up. A single play is a tally, and
+any tallies of a game can be merged into one, so the batch build and the stream share one definition.
 """
 
 from __future__ import annotations
@@ -12,45 +12,53 @@ from pyspark.sql import DataFrame
 
 from playmart.functions.aggregates import carry, named, totals
 from playmart.marts.filters import scrimmage_plays
+from playmart.operators.keys import condense
 
 KEY = ("team", "game_id")
 CONTEXT = ("season", "week", "season_type", "opponent", "home_team", "away_team")
 
+# What one play adds to each tally.
 _TALLIES = {
-    "plays": "count(*)",
-    "total_yards": "sum(yards_gained)",
-    "pass_attempts": "sum(pass_attempt)",
-    "completions": "sum(complete_pass)",
-    "passing_yards": "sum(passing_yards)",
-    "rush_attempts": "sum(rush_attempt)",
-    "rushing_yards": "sum(rushing_yards)",
-    "interceptions": "sum(interception)",
+    "plays": "1L",
+    "total_yards": "yards_gained",
+    "pass_attempts": "pass_attempt",
+    "completions": "complete_pass",
+    "passing_yards": "passing_yards",
+    "rush_attempts": "rush_attempt",
+    "rushing_yards": "rushing_yards",
+    "interceptions": "interception",
     # The flag marks the play, whichever side fumbled. Only the offense's own fumbles are its turnovers.
-    "own_fumbles": "sum(if(fumbled_1_team = team, fumble_lost, 0))",
-    "touchdowns": "sum(touchdown)",
-    "first_downs": "sum(first_down)",
-    "total_epa": "sum(epa)",
-    "epa_plays": "count(epa)",
-    "pass_epa": "sum(epa) FILTER (WHERE pass_attempt = 1)",
-    "rush_epa": "sum(epa) FILTER (WHERE rush_attempt = 1)",
-    "successes": "sum(success)",
-    "success_plays": "count(success)",
+    "own_fumbles": "if(fumbled_1_team = team, fumble_lost, 0)",
+    "touchdowns": "touchdown",
+    "first_downs": "first_down",
+    "total_epa": "epa",
+    "epa_plays": "bigint(epa IS NOT NULL)",
+    "pass_epa": "if(pass_attempt = 1, epa, NULL)",
+    "rush_epa": "if(rush_attempt = 1, epa, NULL)",
+    "successes": "success",
+    "success_plays": "bigint(success IS NOT NULL)",
 }
 
 
-def team_game_tallies(plays: DataFrame, context: Sequence[str] = CONTEXT) -> DataFrame:
-    """One tally per offense and game.
+def fct_team_game(plays: DataFrame, context: Sequence[str] = CONTEXT) -> DataFrame:
+    """Each offense's volume and efficiency per game. A team's defense is its opponent's row.
 
-    Taking the greatest of a text column makes Spark sort its input. So the plays are first added up
-    with the context as part of a hash key, which leaves about one row per team-game to be sorted.
+    Sums and means skip nulls and are null without values. Spark prunes unused figures by itself
+    but not grouping columns, so a caller that needs only some of the ``context`` can name it.
     """
+    return fact_from_tallies(merge_tallies(play_tallies(plays, context)))
+
+
+def play_tallies(plays: DataFrame, context: Sequence[str] = CONTEXT) -> DataFrame:
+    """One tally per scrimmage play."""
     offense = scrimmage_plays(plays).withColumnsRenamed({"posteam": "team", "defteam": "opponent"})
-    return merge_tallies(offense.groupBy(*KEY, *context).agg(*named(**_TALLIES)))
+    return offense.select(*KEY, *context, *named(**_TALLIES))
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
-    """Merge the tallies of each offense and game. Where their context differs, the greatest value wins."""
-    return tallies.groupBy(*KEY).agg(*carry(*_context_of(tallies)), *totals(*_TALLIES))
+    """One tally per offense and game. Where their context differs, the greatest value wins."""
+    context = _context_of(tallies)
+    return condense(tallies, KEY, context, _TALLIES).groupBy(*KEY).agg(*carry(*context), *totals(*_TALLIES))
 
 
 def fact_from_tallies(tallies: DataFrame) -> DataFrame:
@@ -76,14 +84,5 @@ def fact_from_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def fct_team_game(plays: DataFrame, context: Sequence[str] = CONTEXT) -> DataFrame:
-    """Each offense's volume and efficiency per game. A team's defense is its opponent's row.
-
-    Sums and means skip nulls and are null without values. Spark prunes unused measures by itself
-    but not grouping columns, so a caller that needs only some of the ``context`` can name it.
-    """
-    return fact_from_tallies(team_game_tallies(plays, context))
-
-
 def _context_of(tallies: DataFrame) -> list[str]:
     return [name for name in tallies.columns if name in CONTEXT]

@@ -1,4 +1,4 @@
-"""Running independent Spark jobs side by side."""
+"""Keeping all of a cluster's cores busy."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,3 +23,12 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of stored or pinned ``rows``, ahead of work that is heavy per row.
+
+    Spark sizes tasks by bytes. Input that already has enough partitions is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import totals
+
 
 def drop_null_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """The rows whose ``keys`` are all present. Unlike ``dropna``, this filter reaches the file scan."""
@@ -19,6 +21,17 @@ def distinct_keys(tables: Iterable[DataFrame], key: str) -> DataFrame:
     return drop_null_keys(reduce(DataFrame.unionByName, (table.select(key) for table in tables)), key).distinct()
 
 
+def condense(rows: DataFrame, keys: Sequence[str], carried: Sequence[str], summed: Iterable[str]) -> DataFrame:
+    """Prepare for an aggregate by ``keys`` that takes the greatest of ``carried`` and the sum of ``summed``.
+
+    The greatest of a text column makes Spark sort the aggregate's whole input. So if any is text, rows
+    are first added up with the carried columns as part of a hash key, and only those few get sorted.
+    """
+    if any(kind == "string" for name, kind in rows.dtypes if name in carried):
+        return rows.groupBy(*keys, *carried).agg(*totals(*summed))
+    return rows
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Each key's first row in ``order``, whole.
 

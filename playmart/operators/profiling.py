@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
 
-# 2^14 registers give a HyperLogLog sketch a standard error below 1%.
-_SKETCH_BITS = 14
-
-
-def _per_column(rows: DataFrame, by: str, measures: Mapping[str, str]) -> DataFrame:
-    """One row per group and column, with ``row_count`` and each aggregate of ``measures`` applied to it."""
-    cells = [
-        f"named_struct('column_name', '{column}', "
-        + ", ".join(f"'{name}', {aggregate.format(f'`{column}`')}" for name, aggregate in measures.items())
-        + ")"
-        for column in rows.columns
-    ]
-    groups = rows.groupBy(by).agg(*named(row_count="count(*)", cells=f"array({', '.join(cells)})"))
-    return groups.select(by, "row_count", F.inline("cells"))
+# With 2^13 buckets, an estimated number of distinct values has a standard error of about 1.1%.
+_BUCKET_BITS = 13
 
 
 def column_profile(rows: DataFrame, by: str) -> DataFrame:
-    """Each column's exact number of nulls and estimated number of distinct values, per group."""
-    # Hashing first lets the sketch take every type, and the empty string, which it would skip.
-    distinct = f"hll_sketch_estimate(hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {_SKETCH_BITS}))"
-    return _per_column(rows, by, {"filled": "count({})", "distinct_values": distinct}).selectExpr(
-        by, "column_name", "row_count", "row_count - filled AS null_count", "distinct_values"
+    """Each column's exact number of nulls and estimated number of distinct values, per group.
+
+    A value's hash picks a bucket and a position in it between 0 and 1. The more distinct values there
+    are, the nearer to 0 the buckets' first positions lie, and their likeliest number follows from that
+    (Giroire, 2009). Unlike dozens of built-in sketches side by side, this is one narrow, compiled
+    aggregate, and its size is bounded by groups times columns times buckets.
+    """
+    buckets = 2**_BUCKET_BITS
+    hashes = ", ".join(f"if(`{column}` IS NULL, NULL, xxhash64(`{column}`))" for column in rows.columns)
+    firsts = (
+        rows.selectExpr(by, f"array({hashes}) AS hashes")
+        .selectExpr(by, "posexplode_outer(hashes) AS (column_index, hash)")
+        .groupBy(by, "column_index", F.expr(f"hash & {buckets - 1} AS bucket"))
+        .agg(*named(cells="count(*)", first=f"min(shiftrightunsigned(hash, {_BUCKET_BITS})) / {2 ** (64 - _BUCKET_BITS)}"))
+    )
+    columns = firsts.groupBy(by, "column_index").agg(
+        *named(
+            row_count="sum(cells)",
+            null_count="sum(if(bucket IS NULL, cells, 0))",
+            distinct_values=f"bigint(rint({buckets} * count(first) / ({buckets} - coalesce(sum(1 - first), 0))))",
+        )
     )
+    name = F.get(F.lit(rows.columns), "column_index").alias("column_name")
+    return columns.select(by, name, "row_count", "null_count", "distinct_values")
 
 
 def sparse_columns(rows: DataFrame, by: str) -> DataFrame:
@@ -39,11 +45,17 @@ def sparse_columns(rows: DataFrame, by: str) -> DataFrame:
 
     ``first_filled`` is the least group with a value, and ``filled_groups`` counts those groups.
     """
-    column = Window.partitionBy("column_name")
-    filled_group = F.expr(f"if(filled > 0, `{by}`, NULL)")
+    counts = ", ".join(f"'{column}', count(`{column}`)" for column in rows.columns)
+    filled_group = f"if(filled > 0, `{by}`, NULL)"
     return (
-        _per_column(rows, by, {"filled": "count({})"})
-        .withColumns({"first_filled": F.min(filled_group).over(column), "filled_groups": F.count(filled_group).over(column)})
+        rows.groupBy(by)
+        .agg(*named(row_count="count(*)", counts=f"map({counts})"))
+        .selectExpr(by, "row_count", "explode(counts) AS (column_name, filled)")
+        .selectExpr(
+            "*",
+            f"min({filled_group}) OVER (PARTITION BY column_name) AS first_filled",
+            f"count({filled_group}) OVER (PARTITION BY column_name) AS filled_groups",
+        )
         .where("filled = 0 AND filled_groups > 0")
         .select("column_name", by, "row_count", "first_filled", "filled_groups")
     )

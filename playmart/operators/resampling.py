@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
+from playmart.operators.concurrency import spread
 from playmart.operators.joins import lookup
 from playmart.sources.scratch import pin
 
@@ -60,16 +61,29 @@ def bootstrap_ratio(
         .select(*group, "block", F.xxhash64(*by).alias("seed"), "members.top", "members.bottom")
     )
 
-    whole = _resample(blocks.where("size(top) = units").withColumn("start", F.lit(0)), group, resamples)
-    whole = whole.select(*group, F.zip_with("top", "bottom", F.try_divide).alias("ratios"))
-
+    whole = _resample(spread(blocks.where("size(top) = units")).withColumn("start", F.lit(0)), group, resamples)
+    ratios = whole.select(*group, F.zip_with("top", "bottom", F.try_divide).alias("ratios"))
     parts = blocks.where("size(top) < units")
-    size = F.col("size")
-    starts = parts.select(*by, "block", F.size("top").alias("size")).select(
-        *by, "block", (F.sum(size).over(Window.partitionBy(*by).orderBy("block")) - size).alias("start")
+    if not parts.isEmpty():
+        ratios = ratios.unionByName(_ratios_of_split_groups(parts, by, group, resamples))
+
+    tail = max(round(resamples * (1 - level) / 2), 1)
+    mean = f"reduce(ratios, 0d, (total, ratio) -> total + ratio) / {resamples}"
+    return ratios.selectExpr(*group, "sort_array(ratios) AS ratios", f"{mean} AS mean").selectExpr(
+        *group,
+        f"sqrt(reduce(ratios, 0d, (total, ratio) -> total + pow(ratio - mean, 2)) / {resamples - 1}) AS std_error",
+        f"try_element_at(ratios, {tail}) AS ci_low",
+        f"try_element_at(ratios, {-tail}) AS ci_high",
     )
-    split = (
-        _resample(lookup(parts, starts, [*by, "block"]), group, resamples)
+
+
+def _ratios_of_split_groups(blocks: DataFrame, by: Sequence[str], group: Sequence[str], resamples: int) -> DataFrame:
+    """Resample each block from where it starts in its group, and add the blocks up per resample."""
+    rows_so_far = F.sum("size").over(Window.partitionBy(*by).orderBy("block"))
+    sizes = blocks.select(*by, "block", F.size("top").alias("size"))
+    starts = sizes.select(*by, "block", (rows_so_far - F.col("size")).alias("start"))
+    return (
+        _resample(spread(pin(lookup(blocks, starts, [*by, "block"]))), group, resamples)
         .select(*group, F.posexplode(F.arrays_zip("top", "bottom")).alias("resample", "sums"))
         .groupBy(*group, "resample")
         .agg(F.expr("try_divide(sum(sums.top), sum(sums.bottom)) AS ratio"))
@@ -77,18 +91,6 @@ def bootstrap_ratio(
         .agg(F.collect_list("ratio").alias("ratios"))
     )
 
-    tail = round(resamples * (1 - level) / 2)
-    return (
-        whole.unionByName(split)
-        .selectExpr(*group, "sort_array(ratios) AS ratios", f"reduce(ratios, 0d, (s, r) -> s + r) / {resamples} AS mean")
-        .selectExpr(
-            *group,
-            f"sqrt(reduce(ratios, 0d, (s, r) -> s + (r - mean) * (r - mean)) / {resamples - 1}) AS std_error",
-            f"try_element_at(ratios, {max(tail, 1)}) AS ci_low",
-            f"try_element_at(ratios, {-max(tail, 1)}) AS ci_high",
-        )
-    )
-
 
 def _resample(blocks: DataFrame, group: Sequence[str], resamples: int) -> DataFrame:
     """Replace each block's values by their sums over its share of every resample."""

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
 from playmart.operators.joins import lookup
+from playmart.sources.scratch import pin
 
 
 def with_following(
@@ -22,27 +23,31 @@ def with_following(
     """Add, under each name in ``values``, the next non-null value of that column among the key's later rows.
 
     The sequence runs by ``slices`` and then ``order``, which together must tell a key's rows apart.
-    None of these columns may be null. The input is read twice.
+    None of these columns may be null. Where sequences are known to be short, pass no slices.
     """
-    piece = [*key, *slices]
 
-    def next_present(column: str, partition: Sequence[str], by: Sequence[str]):
+    def next_present(column: str, partition: Sequence[str], by: Sequence[str]) -> Column:
         # Sorted backwards, the frame only grows, which Spark evaluates in a single pass.
         later = Window.partitionBy(*partition).orderBy(*map(F.desc, by)).rowsBetween(Window.unboundedPreceding, -1)
         return F.last(column, ignorenulls=True).over(later)
 
+    piece = [*key, *slices]
+    within_piece = {name: next_present(column, piece, order) for name, column in values.items()}
+    if not slices:
+        return rows.withColumns(within_piece)
+
+    rows = pin(rows)
     position = f"struct({', '.join(order)})"
     heads = rows.groupBy(*piece).agg(
         *named(**{name: f"min_by({column}, if({column} IS NULL, NULL, {position}))" for name, column in values.items()})
     )
     beyond = {name: f"_beyond_{name}" for name in values}
-    # Only a sequence of several pieces has anything to hand on, so this table is usually tiny.
-    handed_on = heads.select(*piece, *(next_present(name, key, slices).alias(beyond[name]) for name in values)).where(
-        " OR ".join(f"{column} IS NOT NULL" for column in beyond.values())
-    )
-    within = rows.withColumns({name: next_present(column, piece, order) for name, column in values.items()})
+    handed_on = heads.select(*piece, *(next_present(name, key, slices).alias(beyond[name]) for name in values))
+    # Only a sequence of several pieces has anything to hand on, which leaves few rows to join.
+    handed_on = handed_on.where(" OR ".join(f"{column} IS NOT NULL" for column in beyond.values()))
     return (
-        within.join(handed_on, piece, "left")
+        rows.withColumns(within_piece)
+        .join(handed_on, piece, "left")
         .withColumns({name: F.coalesce(name, beyond[name]) for name in values})
         .drop(*beyond.values())
     )

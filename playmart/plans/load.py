@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
 from playmart.functions.dates import season_of
-from playmart.operators.concurrency import side_by_side
+from playmart.operators.concurrency import side_by_side, spread
 from playmart.sources.landing import parse_lines
 from playmart.sources.readers import FIRST_SEASON, in_seasons, small_table
 from playmart.sources.schemas import PLAY
@@ -72,7 +72,7 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> tuple[DataFrame, Dat
     Accepted plays keep their line and file. Rejected lines keep their text and get the reason, so
     that they can be repaired and landed again.
     """
-    parsed = pin(parse_lines(lines).withColumn("raw_line", F.expr("if(reject_reason IS NULL, NULL, raw_line)")))
+    parsed = pin(parse_lines(spread(lines)).withColumn("raw_line", F.expr("if(reject_reason IS NULL, NULL, raw_line)")))
     parts = {
         "pbp_landed": parsed.where("reject_reason IS NULL").drop("raw_line", "reject_reason"),
         "pbp_quarantine": parsed.where("reject_reason IS NOT NULL").drop(*PLAY.names),

@@ -30,6 +30,11 @@ class Check(ABC):
     def name(self) -> str:
         """The check's name in reports, unique within its model."""
 
+    @property
+    @abstractmethod
+    def columns(self) -> tuple[str, ...]:
+        """The columns that the check reads."""
+
     @property
     def tables(self) -> tuple[str, ...]:
         """The names of the tables that the check reads."""
@@ -50,6 +55,10 @@ class RowCheck(Check):
 
     column: str
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.column,)
+
     @abstractmethod
     def offends(self) -> Column:
         """True for the rows that break the rule."""
@@ -122,6 +131,10 @@ class AtMost(BoundCheck):
     def name(self) -> str:
         return f"at_most:{self.column}"
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return self.column, self.limit
+
     def broken_bound(self) -> Column:
         return F.expr(f"if(`{self.column}` > `{self.limit}`, `{self.limit}`, NULL)")
 
@@ -136,6 +149,10 @@ class Unique(Check):
     def name(self) -> str:
         return f"unique:{self.key[0] if len(self.key) == 1 else 'grain'}"
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return self.key
+
     def violations(self, tables: Tables) -> DataFrame:
         keys = drop_null_keys(tables[self.model], *self.key).groupBy(*self.key)
         return keys.agg(F.count("*").alias("row_count")).where("row_count > 1")
@@ -152,6 +169,10 @@ class ForeignKey(Check):
     def name(self) -> str:
         return f"references:{self.column}"
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.column,)
+
     @property
     def tables(self) -> tuple[str, ...]:
         return self.model, self.parent

@@ -11,32 +11,41 @@ from playmart.marts.team_game import fct_team_game
 from playmart.operators.concurrency import side_by_side
 from playmart.operators.profiling import column_profile
 from playmart.quality import audits, reconcile
-from playmart.quality.checks import Tables, run_checks
+from playmart.quality.checks import run_checks
 from playmart.quality.suite import CHECKS
 from playmart.sources.readers import read_source, read_sources
 from playmart.sources.scratch import pin
 
 
-def unpublished_models(spark: SparkSession, source_dir: str) -> Tables:
-    """The checked models as a build would make them, computed once and kept out of any warehouse.
-
-    Pass them to a check's ``violations`` to see its offending rows.
-    """
+def unpublished_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The checked models as a build would make them. Pass them to a check's ``violations`` to see its rows."""
     sources = read_sources(spark, source_dir, ["pbp", "rosters", "schedules"])
     plays = stg_pbp(sources["pbp"])
-    plans = {
-        "fct_player_game": fct_player_game(plays, ["team"]),
-        "fct_team_game": fct_team_game(plays, []),
+    player_games, team_games = fct_player_game(plays, ["team"]), fct_team_game(plays, [])
+    return {
+        "stg_pbp": plays,
+        "stg_schedules": stg_schedules(sources["schedules"]),
+        "fct_player_game": player_games,
+        "fct_team_game": team_games,
         "dim_player": dim_player(stg_rosters(sources["rosters"])),
+        "dim_team": dim_team(player_games, team_games),
     }
-    marts = side_by_side(spark, lambda name: pin(plans[name]), plans)
-    teams = dim_team(marts["fct_player_game"], marts["fct_team_game"])
-    return {"stg_pbp": plays, "stg_schedules": stg_schedules(sources["schedules"]), **marts, "dim_team": teams}
 
 
 def run_data_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run all 21 checks without gating anything, and count each one's failures."""
-    return run_checks(unpublished_models(spark, source_dir), CHECKS)
+    """Run all 21 checks without gating anything, and count each one's failures.
+
+    Several checks read each mart, so its checked columns are computed once beforehand.
+    """
+    models = unpublished_models(spark, source_dir)
+
+    def checked_part(name: str) -> DataFrame:
+        columns = {column for check in CHECKS if name in check.tables for column in check.columns}
+        return pin(models[name].select(*sorted(columns)))
+
+    models |= side_by_side(spark, checked_part, ["fct_player_game", "fct_team_game", "dim_player"])
+    models["dim_team"] = dim_team(models["fct_player_game"], models["fct_team_game"])
+    return run_checks(models, CHECKS)
 
 
 def check_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,4 @@
-"""A Spark session tuned for the warehouse's jobs.
-
-Results never depend on these settings, so every function of the library also works in a session
-that was configured elsewhere.
-"""
+"""Spark settings that suit the warehouse's jobs. They affect speed only, never results."""
 
 from __future__ import annotations
 
@@ -10,17 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-TUNING = {
+# These can be changed in a running session, and are applied to any session that has no value of its own.
+QUERY_DEFAULTS = {
+    # Fusing a stage over a whole play makes one Java method so long that the JVM is slow to compile it,
+    # or gives up. Loads run about twice as fast when such wide stages keep a short method per column.
+    "spark.sql.codegen.maxFields": "45",
+    # Split a hot join key even where that costs a later step another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution sizes shuffles, picks broadcasts by measured size and splits hot join keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task can hold one file open per season, so partitioned writes need not sort their rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # The box scores have 150 columns; the default of 100 would run them without code generation.
-    "spark.sql.codegen.maxFields": "200",
+    # A refresh generates several hundred classes, and would keep evicting them from the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,5 +28,13 @@ TUNING = {
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("playmart").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("playmart").config(map={**STARTUP_DEFAULTS, **(settings or {})})
+    return apply_query_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def apply_query_defaults(spark: SparkSession) -> SparkSession:
+    """Fill in :data:`QUERY_DEFAULTS`, leaving alone whatever the session has set explicitly."""
+    for name, value in QUERY_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

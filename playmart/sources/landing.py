@@ -97,8 +97,7 @@ def _tokens(names: Sequence[str]) -> Column:
 
 def _number(token: Column) -> Column:
     """A token's number. A missing one is null; NaN stands for a token that is no number."""
-    delivered = F.when(token.rlike(rf"^{_MARK}{_JSON_NUMBER}\z"), F.substr(token, F.lit(2))).otherwise(
-        # Spark hands over a number beyond the range of a double as "Infinity", quotes included.
-        F.btrim(token, F.lit('"'))
-    )
-    return F.when(token != f"{_MARK}NaN", F.coalesce(delivered.try_cast("double"), F.lit(float("nan"))))
+    quoted = F.regexp_extract(token, rf"^{_MARK}({_JSON_NUMBER})\z", 1)
+    # Spark hands over a number beyond the range of a double as "Infinity", quotes included.
+    digits = F.when(token.startswith(_MARK), quoted).otherwise(F.btrim(token, F.lit('"')))
+    return F.when(token != f"{_MARK}NaN", F.coalesce(digits.try_cast("double"), F.lit(float("nan"))))

@@ -9,8 +9,10 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StructField, StructType
 
+from playmart.operators.concurrency import side_by_side
+from playmart.session import apply_query_defaults
 from playmart.sources.schemas import RAW_TABLES, SOURCE_SCHEMAS
 
 FIRST_SEASON = 2014
@@ -34,14 +36,6 @@ def normalize_names(rows: DataFrame) -> DataFrame:
     return rows if folded == rows.columns else rows.toDF(*folded)
 
 
-def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
-    """Fail unless ``rows`` has all of the named columns, in any case."""
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in names if name not in present]
-    if missing:
-        raise SchemaError(f"missing columns: {', '.join(missing)}")
-
-
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types, with NaN made null.
 
@@ -49,41 +43,30 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     ``rows`` lacks is an error; further columns are dropped.
     """
     rows = normalize_names(rows)
-    require_columns(rows, schema.names)
     delivered = {field.name: field.dataType for field in rows.schema}
-    columns = []
-    for field in schema:
-        value = f"`{field.name}`"
-        if delivered[field.name] != field.dataType:
-            if isinstance(delivered[field.name], DoubleType):
-                value = f"nanvl({value}, NULL)"
-            value = f"CAST({value} AS {field.dataType.simpleString()})"
-        if isinstance(field.dataType, DoubleType):
-            value = f"nanvl({value}, NULL)"
-        columns.append(f"{value} AS `{field.name}`")
-    return rows.selectExpr(*columns)
-
-
-def delivered_schema(spark: SparkSession, source_dir: str, name: str) -> StructType:
-    """The columns that a source's files hold, under their declared names and types.
-
-    Reading with the whole declared schema would quietly turn a column that a delivery has lost into
-    nulls. This way it stays missing, and whatever needs it fails. Undeclared columns keep their type.
-    """
-    declared = {field.name: field for field in SOURCE_SCHEMAS[name]}
-    found = normalize_names(spark.read.parquet(source_path(source_dir, name))).schema
-    return StructType([declared.get(field.name, field) for field in found])
+    missing = [name for name in schema.names if name not in delivered]
+    if missing:
+        raise SchemaError(f"missing columns: {', '.join(missing)}")
+    return rows.selectExpr(*(_as_declared(field, delivered[field.name]) for field in schema))
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One source table with its declared types, lower-case names and no NaN."""
-    schema = delivered_schema(spark, source_dir, name)
-    return conform(spark.read.schema(schema).parquet(source_path(source_dir, name)), schema)
+    """One source table with its declared types, lower-case names and no NaN.
+
+    Only the columns that the files hold are read. Asking Spark for all declared ones would quietly
+    turn a column that a delivery has lost into nulls; this way it stays missing, and whatever needs
+    it fails. Columns that are not declared keep the type they come with.
+    """
+    path = source_path(source_dir, name)
+    declared = {field.name: field for field in SOURCE_SCHEMAS[name]}
+    found = normalize_names(apply_query_defaults(spark).read.parquet(path)).schema
+    schema = StructType([declared.get(field.name, field) for field in found])
+    return spark.read.schema(schema).parquet(path).selectExpr(*(_as_declared(field, field.dataType) for field in schema))
 
 
 def read_sources(spark: SparkSession, source_dir: str, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
     """Several source tables by name; by default the four of the weekly load."""
-    return {name: read_source(spark, source_dir, name) for name in names}
+    return side_by_side(spark, lambda name: read_source(spark, source_dir, name), names)
 
 
 def read_batches(
@@ -108,3 +91,15 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     columns = {name: [row[position] for row in rows] for position, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)
+
+
+def _as_declared(field: StructField, delivered: DataType) -> str:
+    """SQL that turns a delivered column into the declared one."""
+
+    def without_nan(value: str, kind: DataType) -> str:
+        return f"nanvl({value}, NULL)" if isinstance(kind, (DoubleType, FloatType)) else value
+
+    value = without_nan(f"`{field.name}`", delivered)
+    if delivered != field.dataType:
+        value = without_nan(f"CAST({value} AS {field.dataType.simpleString()})", field.dataType)
+    return f"{value} AS `{field.name}`"

@@ -5,10 +5,13 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SETTING_UP = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -17,14 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
     removed when the process ends.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-            folder = tempfile.mkdtemp(prefix="playmart-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    with _SETTING_UP:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context.master))
     return context.getCheckpointDir()
 
 
@@ -53,3 +51,11 @@ def spool(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "spool")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _local_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    folder = tempfile.mkdtemp(prefix="playmart-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -86,7 +86,7 @@ class Table:
         seasons over many tasks. Rows that stream straight from files do not need it.
         """
         load = f"load_id={uuid.uuid4().hex}"
-        written = rows.hint("rebalance", *self._partitions) if rebalance else rows
+        written = rows.hint("rebalance", *self._partitions) if rebalance and self._partitions else rows
         written.write.partitionBy(*self._partitions).parquet(f"{self.path}/data/{load}")
         return Snapshot(rows.schema, self._folders_of(load))
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from playmart.session import apply_query_defaults
 from playmart.sources.readers import conform
 from playmart.sources.schemas import SOURCE_SCHEMAS
 from playmart.sources.scratch import pin
@@ -26,7 +27,7 @@ def read_feed(spark: SparkSession, source_dir: str, name: str, *, files_per_batc
     """A source's files as they appear, with the declared schema and no NaN."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     # By default a file is ignored if it is dated over a week before the newest one.
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).options(maxFileAge="36500d", **limit)
+    reader = apply_query_defaults(spark).readStream.schema(SOURCE_SCHEMAS[name]).options(maxFileAge="36500d", **limit)
     # As a pattern, the path may match a single file as well as a folder of them.
     return conform(reader.parquet(f"{source_dir.rstrip('/')}/{{{name}}}.parquet"), SOURCE_SCHEMAS[name])
 
@@ -35,7 +36,8 @@ def feed_table(stream: DataFrame, table: Table, handle: BatchHandler) -> DataStr
     """A writer that hands every batch to ``handle`` and compacts ``table`` from time to time.
 
     The stream's progress is kept inside the table's folder, so the two cannot be separated. After a
-    stop the last batch may come again, and ``handle`` must then change nothing.
+    stop the last batch may come again, and ``handle`` must then change nothing. Spark cannot prune
+    columns across the handler, so ``stream`` should hold only what it needs.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -49,11 +51,14 @@ def feed_table(stream: DataFrame, table: Table, handle: BatchHandler) -> DataStr
 def accumulate(
     table: Table,
     key: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> BatchHandler:
     """A handler that reduces each batch to one row per key and combines those with the stored rows.
 
+    ``summarize`` does the first step; leave it out if a batch has the table's columns, so that
+    ``combine`` can do both.
+
     The table is the stream's only state, so there is no state store that grows with history. Each
     version records its batch, which is how a batch that comes again is recognized.
     """
@@ -61,7 +66,7 @@ def accumulate(
     def handle(batch: DataFrame, batch_id: int) -> None:
         current = table.snapshot()
         if current is None or current.batch_id != batch_id:
-            changes = pin(summarize(batch))
+            changes = pin((summarize or combine)(batch))
             table.upsert(changes, changes.select(*key), combine=combine, batch_id=batch_id)
 
     return handle

@@ -12,7 +12,7 @@ from playmart.marts.revisions import PLAY_KEY, winning_revisions
 from playmart.marts.staging import stg_pbp
 from playmart.operators.joins import lookup
 from playmart.operators.keys import within_range_of
-from playmart.quality.feed_health import HOURLY_COUNTS, hourly_health
+from playmart.quality.feed_health import HOURLY_COUNTS, WATCHED_COLUMNS, hourly_health
 from playmart.sources.scratch import pin
 from playmart.sources.tables import Table
 from playmart.streaming.feeds import accumulate, feed_table
@@ -39,8 +39,9 @@ def keep_plays(feed: DataFrame, table: Table) -> DataStreamWriter:
 
 def keep_team_games(feed: DataFrame, table: Table) -> DataStreamWriter:
     """Keep each offense's tallies per game. Read them as the fact with :func:`read_team_games`."""
-    table.create(team_game.team_game_tallies(feed).schema)
-    return feed_table(feed, table, accumulate(table, team_game.KEY, team_game.team_game_tallies, team_game.merge_tallies))
+    tallies = team_game.play_tallies(feed)
+    table.create(tallies.schema)
+    return feed_table(tallies, table, accumulate(table, team_game.KEY, team_game.merge_tallies))
 
 
 def read_team_games(table: Table) -> DataFrame:
@@ -70,7 +71,7 @@ def keep_latest_revisions(feed: DataFrame, table: Table) -> DataStreamWriter:
     A withdrawal stays as a row, so that an older revision that arrives after it cannot bring the play back.
     """
     table.create(feed.schema)
-    return feed_table(feed, table, accumulate(table, PLAY_KEY, winning_revisions, winning_revisions))
+    return feed_table(feed, table, accumulate(table, PLAY_KEY, winning_revisions))
 
 
 def keep_feed_health(feed: DataFrame, schedules: DataFrame, rosters: DataFrame, table: Table) -> DataStreamWriter:
@@ -83,4 +84,4 @@ def keep_feed_health(feed: DataFrame, schedules: DataFrame, rosters: DataFrame,
         return hours.groupBy("hour_start").agg(*totals(*HOURLY_COUNTS))
 
     table.create(count(feed).schema)
-    return feed_table(feed, table, accumulate(table, ["hour_start"], count, add_up))
+    return feed_table(feed.select(*WATCHED_COLUMNS), table, accumulate(table, ["hour_start"], add_up, summarize=count))

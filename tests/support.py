@@ -52,6 +52,8 @@ def source_database(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 def records(result: DataFrame) -> list[dict]:
     """A result's rows as dictionaries."""
+    if any(isinstance(field.dataType, StructType) for field in result.schema):
+        return [row.asDict(recursive=True) for row in result.collect()]
     return result.toArrow().to_pylist()
 
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is held to that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playmart.analytics import queries as analytics
@@ -68,14 +70,23 @@ DEFINITIONS = {job: job.__name__ for job in NAMED_LIKE_THEIR_SQL} | {
     streaming.stream_revision_upsert: "winning_revisions",
     streaming.stream_feed_health: "hourly_feed_health",
 }
-every_job = pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
 
 
-@every_job
-def test_job_returns_what_its_sql_defines(spark, source_dir, job):
-    assert_matches_sql(job(spark, source_dir), sql_definition(DEFINITIONS[job]), source_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "rough_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The running comparison of each selected job. Several run at once, as each one alone leaves most cores idle."""
+    source_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    jobs = [params["job"] for params in selected if params[request.fixturename] == request.param]
+
+    def compare(job):
+        assert_matches_sql(job(spark, source_dir), sql_definition(DEFINITIONS[job]), source_dir)
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {job: pool.submit(compare, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_job_copes_with_empty_sources(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), sql_definition(DEFINITIONS[job]), empty_dir)
+@pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
+def test_job_returns_what_its_sql_defines(comparisons, job):
+    comparisons[job].result()

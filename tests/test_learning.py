@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from playmart.definitions import sql_definition
 from playmart.learning import probabilities, queries
-from playmart.learning.expected_points import expected_points
+from playmart.learning.expected_points import expected_points, play_outcomes
 from playmart.learning.styles import RATES
+from playmart.marts.play_order import PlayOrder
 from playmart.operators.clustering import with_clusters
 from playmart.sources.readers import read_source
 from tests.leagues import play, rush, throw
@@ -103,6 +104,11 @@ def test_every_play_of_a_rough_feed_gets_one_epa(spark, rough_dir):
     assert all(abs(row["expected_points"]) < 7 and abs(row["epa"]) < 14 for row in plays.values())
 
 
+def test_games_sorted_in_stretches_give_the_same_outcomes(spark, rough_dir):
+    plays, schedules = read_source(spark, rough_dir, "pbp"), read_source(spark, rough_dir, "schedules")
+    assert_same_rows(*(records(play_outcomes(plays, schedules, PlayOrder(stretched))) for stretched in (True, False)))
+
+
 def test_the_next_score_and_epa_follow_the_course_of_a_game(spark):
     away = {"posteam": "BBB", "defteam": "AAA"}
     course = [

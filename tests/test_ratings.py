@@ -8,8 +8,11 @@ import numpy as np
 import pytest
 
 from playmart.analytics import queries, ratings
+from playmart.analytics.drives import drive_transitions
 from playmart.definitions import sql_definition
+from playmart.marts.play_order import PlayOrder
 from playmart.operators.markov import success_probability
+from playmart.sources.readers import read_source
 from tests.leagues import rush
 from tests.support import assert_same_rows, frame, records, sql_records
 
@@ -103,6 +106,13 @@ def test_touchdown_chances_solve_the_chain_of_observed_steps(spark, source_dir):
         assert value[state] == pytest.approx(np.mean([value[then] for then in following]), abs=1e-12)
 
 
+def test_drives_sorted_in_stretches_give_the_same_transitions(spark, rough_dir):
+    plays = read_source(spark, rough_dir, "pbp")
+    whole, stretched = PlayOrder.suited_to(plays), PlayOrder.suited_to(plays, task_rows=50)
+    assert (whole.in_stretches, stretched.in_stretches) == (False, True)
+    assert_same_rows(records(drive_transitions(plays, stretched)), records(drive_transitions(plays, whole)))
+
+
 @pytest.mark.parametrize("task_states", [0, 10])
 def test_a_chain_with_a_loop_is_solved_either_way(spark, task_states):
     moves = [(1, 2, None)] * 3 + [(1, None, False)] + [(2, None, True)] * 999 + [(2, 2, True)]
