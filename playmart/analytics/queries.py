@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.analytics import drives, early_late, kicking, passers, players, ratings, situations, teams
+from playmart.analytics import drives, early_late, franchises, kicking, passers, players, ratings, situations, teams
 from playmart.marts.dimensions import dim_player
 from playmart.marts.player_game import fct_player_game
 from playmart.marts.team_game import fct_team_game
@@ -78,6 +78,11 @@ def team_elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.elo_ratings(read_source(spark, source_dir, "schedules"))
 
 
+def team_relocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the team codes that succeed one another."""
+    return franchises.relocations(read_source(spark, source_dir, "rosters"))
+
+
 def qb_efficiency(spark: SparkSession, source_dir: str, *, season: int | None = None) -> DataFrame:
     """Rank qualified passers by EPA per dropback."""
     return passers.qb_efficiency(*_passer_facts(spark, source_dir), season)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.marts.revisions import touched_games
 from playmart.plans import corrections, load
 from playmart.plans.build import MARTS, STAGING, BuildReport, build_marts
 from playmart.plans.refresh import refresh
@@ -78,12 +79,10 @@ def _check(warehouse: Warehouse, arguments: argparse.Namespace) -> bool:
 
 
 def _correct(warehouse: Warehouse, arguments: argparse.Namespace) -> bool:
-    """Apply late corrections to the stored plays and to the team-game fact."""
+    """Apply late corrections to the stored plays and to the marts built on them."""
     revisions = read_source(warehouse.spark, arguments.sources, "pbp_revisions")
-    plays = warehouse.raw("pbp")
-    corrections.merge_revisions(plays, revisions)
-    games = corrections.update_team_games(warehouse.mart("fct_team_game"), plays.read(), revisions)
-    print(f"{games.count()} games corrected")
+    corrections.apply_corrections(warehouse, revisions)
+    print(f"{touched_games(revisions).count()} games corrected")
     return True
 
 

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from playmart.functions.aggregates import named
 from playmart.learning.features import (
     AIR_YARDS,
     DISTANCE,
@@ -99,21 +98,3 @@ def _scored(
         "season", "game_id", "play_id", subject, f"week > {last_training_week} AS is_test", label, *names
     )
     return fit_logistic(examples.where("NOT is_test"), label, features, terms).score(examples)
-
-
-def over_expected(scored: DataFrame, subject: str, label: str) -> DataFrame:
-    """Per season and ``subject``: how often ``label`` held against how often the model expected it.
-
-    ``z_score`` is the surplus in standard deviations of pure chance, which separates a habit from a
-    small sample.
-    """
-    surplus = f"int({label}) - probability"
-    return drop_null_keys(scored, subject).groupBy("season", subject).agg(
-        *named(
-            plays="count(*)",
-            actual_rate=f"avg(int({label}))",
-            expected_rate="avg(probability)",
-            over_expected=f"avg({surplus})",
-            z_score=f"sum({surplus}) / sqrt(sum(probability * (1 - probability)))",
-        )
-    )

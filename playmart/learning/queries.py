@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.learning import probabilities
+from playmart.learning import evaluation, probabilities
 from playmart.learning.expected_points import expected_points
 from playmart.learning.styles import style_clusters
 from playmart.marts.filters import regular_season
@@ -31,7 +31,18 @@ def win_probability_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def pass_rate_over_expected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show which offenses pass more in the regular season than their situations call for."""
     scored = probabilities.pass_call_probability(regular_season(read_source(spark, source_dir, "pbp")))
-    return probabilities.over_expected(scored, "team", "is_pass")
+    return evaluation.over_expected(scored, "team", "is_pass")
+
+
+def completion_over_expected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate passers' regular-season accuracy over all of their throws, also those delivered without CPOE."""
+    scored = probabilities.completion_probability(regular_season(read_source(spark, source_dir, "pbp")))
+    return evaluation.over_expected(scored, "passer_player_id", "completed")
+
+
+def win_probability_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check on later weeks whether offenses win as often as the win probability says."""
+    return evaluation.calibration(win_probability_model(spark, source_dir), "won")
 
 
 def expected_points_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,14 +6,22 @@ run again. Pass every revision since the last full load, so that an older one ca
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from playmart.marts.dimensions import dim_team
+from playmart.marts.player_game import fct_player_game
 from playmart.marts.revisions import PLAY_KEY, apply_revisions, revised_plays, touched_games, winning_revisions
 from playmart.marts.team_game import fct_team_game
+from playmart.operators.concurrency import side_by_side
 from playmart.operators.joins import lookup
 from playmart.operators.keys import within_range_of
+from playmart.sources.schemas import PLAY
 from playmart.sources.scratch import pin
-from playmart.sources.tables import Table
+from playmart.sources.tables import MissingTableError, Table
+from playmart.sources.warehouse import Warehouse
 
 
 def merge_revisions(plays: Table, revisions: DataFrame) -> None:
@@ -22,16 +30,28 @@ def merge_revisions(plays: Table, revisions: DataFrame) -> None:
     Revisions hold the modelled columns only. Any further columns of the table are null in revised plays.
     """
     winners = pin(winning_revisions(revisions))
-    new_rows = plays.read().limit(0).unionByName(revised_plays(winners), allowMissingColumns=True)
-    plays.upsert(new_rows, winners.select(*PLAY_KEY))
+    raw_only = {field.name: F.lit(None).cast(field.dataType) for field in plays.read().schema if field.name not in PLAY.names}
+    plays.upsert(revised_plays(winners).withColumns(raw_only), winners.select(*PLAY_KEY))
 
 
-def update_team_games(fact: Table, plays: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Rebuild the stored team-game rows of the games that have revisions, and return those games' ids.
+def update_fact(fact: Table, define: Callable[[DataFrame], DataFrame], plays: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Rebuild a stored fact's rows for the games that have revisions, and return those games' ids.
 
-    ``plays`` may be the corrected plays or the ones from before. A team-game can change, appear or vanish.
+    ``define`` makes the fact from plays, game by game. ``plays`` may be the corrected plays or the
+    ones from before. A row of the fact can change, appear or vanish.
     """
+    if fact.snapshot() is None:
+        raise MissingTableError(f"{fact.path} must be built in full before it can be updated")
     games = pin(touched_games(revisions))
     affected = lookup(within_range_of(plays, games), games, ["game_id"], "semi")
-    fact.upsert(fct_team_game(apply_revisions(affected, revisions)), games)
+    fact.upsert(define(apply_revisions(affected, revisions)), games)
     return games
+
+
+def apply_corrections(warehouse: Warehouse, revisions: DataFrame) -> None:
+    """Bring the raw plays, both facts and the team dimension up to date. No checks are run."""
+    merge_revisions(warehouse.raw("pbp"), revisions)
+    plays = warehouse.raw("pbp").read()
+    facts = {define: warehouse.mart(define.__name__) for define in (fct_player_game, fct_team_game)}
+    side_by_side(warehouse.spark, lambda define: update_fact(facts[define], define, plays, revisions), facts)
+    warehouse.mart("dim_team").replace(dim_team(*(fact.read() for fact in facts.values())))

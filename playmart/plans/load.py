@@ -26,12 +26,17 @@ def load_seasons(
 
     No other season survives, and loading twice equals loading once. Rows stream from file to file
     without a shuffle. Nothing is published until all tables are written, so a load that dies leaves
-    the whole raw layer as it was.
+    the whole raw layer as it was, and clears away what it had written.
     """
     tables = {name: warehouse.raw(name) for name in sources}
-    written = side_by_side(warehouse.spark, lambda name: tables[name].stage(in_seasons(sources[name], first, last)), tables)
-    for name, snapshot in written.items():
-        tables[name].publish(snapshot)
+    wanted = {name: in_seasons(rows, first, last) for name, rows in sources.items()}
+    try:
+        written = side_by_side(warehouse.spark, lambda name: tables[name].stage(wanted[name]), tables)
+        for name, snapshot in written.items():
+            tables[name].publish(snapshot)
+    finally:
+        for table in tables.values():
+            table.discard_staged()
     return {name: tables[name].read(snapshot) for name, snapshot in written.items()}
 
 

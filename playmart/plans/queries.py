@@ -6,11 +6,13 @@ Each works on the warehouse at ``root``. Without a root it gets a new one in the
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.marts.player_game import fct_player_game
 from playmart.marts.revisions import apply_revisions
 from playmart.marts.staging import stg_pbp
 from playmart.marts.team_game import fct_team_game
@@ -75,15 +77,13 @@ def merge_play_revisions(spark: SparkSession, source_dir: str, *, root: str | No
 
 
 def incremental_team_game(spark: SparkSession, source_dir: str, *, root: str | None = None) -> DataFrame:
-    """Update the corrected games of the stored team-game fact, building it first if need be.
+    """Rebuild the corrected games of the team-game fact, and return it with those games marked ``refreshed``."""
+    return _updated_fact(Warehouse(spark, root), source_dir, fct_team_game)
 
-    The whole fact is returned, with ``refreshed`` marking the games that were rebuilt.
-    """
-    plays, fact = read_source(spark, source_dir, "pbp"), Warehouse(spark, root).mart("fct_team_game")
-    if fact.snapshot() is None:
-        fact.replace(fct_team_game(plays), rebalance=True)
-    games = corrections.update_team_games(fact, plays, read_source(spark, source_dir, "pbp_revisions"))
-    return lookup(fact.read(), games.withColumn("refreshed", F.lit(True)), ["game_id"]).fillna({"refreshed": False})
+
+def incremental_player_game(spark: SparkSession, source_dir: str, *, root: str | None = None) -> DataFrame:
+    """Rebuild the corrected games of the player-game fact, and return it with those games marked ``refreshed``."""
+    return _updated_fact(Warehouse(spark, root), source_dir, fct_player_game)
 
 
 def serve_team_rankings(spark: SparkSession, source_dir: str, *, root: str | None = None) -> DataFrame:
@@ -96,3 +96,13 @@ def serve_team_rankings(spark: SparkSession, source_dir: str, *, root: str | Non
     answers.append(reports.team_rankings())
     numbered = (answer.select(F.lit(request).alias("request"), "*") for request, answer in enumerate(answers, start=1))
     return reduce(DataFrame.unionByName, numbered)
+
+
+def _updated_fact(warehouse: Warehouse, source_dir: str, define: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A fact that the warehouse does not hold yet is first built from the plays as delivered."""
+    plays, revisions = read_sources(warehouse.spark, source_dir, ["pbp", "pbp_revisions"]).values()
+    fact = warehouse.mart(define.__name__)
+    if fact.snapshot() is None:
+        fact.replace(define(plays), rebalance=True)
+    games = corrections.update_fact(fact, define, plays, revisions)
+    return lookup(fact.read(), games.withColumn("refreshed", F.lit(True)), ["game_id"]).fillna({"refreshed": False})

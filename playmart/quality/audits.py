@@ -153,3 +153,20 @@ def season_rollover(staged_schedules: DataFrame) -> DataFrame:
         .withColumn("kickoff_date", kickoff_of(F.col("season_in_progress")))
         .withColumn("agrees", F.expr("season_in_progress = season"))
     )
+
+
+def revision_delays(revisions: DataFrame, staged_schedules: DataFrame) -> DataFrame:
+    """Per season, how many corrections were issued each whole number of weeks after their game.
+
+    ``share_so_far`` tells how settled a game's figures are after that many weekly runs. Corrections to
+    games without a known day come last, with null ``weeks_after_game``. Days are counted in UTC.
+    """
+    issued = revisions.select("revision_id", "season", "game_id", "revised_at").distinct()
+    days = "floor(unix_seconds(revised_at) / 86400) - unix_date(gameday)"
+    weekly = (
+        issued.join(staged_schedules.select("game_id", "gameday"), "game_id", "left")
+        .groupBy("season", *named(weeks_after_game=f"floor(({days}) / 7)"))
+        .agg(*named(revisions="count(*)", games="count(DISTINCT game_id)"))
+    )
+    so_far = "sum(revisions) OVER (PARTITION BY season ORDER BY weeks_after_game NULLS LAST)"
+    return weekly.withColumn("share_so_far", F.expr(f"{so_far} / sum(revisions) OVER (PARTITION BY season)"))

@@ -120,6 +120,12 @@ def season_rollover_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.season_rollover(stg_schedules(read_source(spark, source_dir, "schedules")))
 
 
+def revision_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how long after a game its corrections keep coming."""
+    schedules = stg_schedules(read_source(spark, source_dir, "schedules"))
+    return audits.revision_delays(read_source(spark, source_dir, "pbp_revisions"), schedules)
+
+
 def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every column of the play feed per season, to spot drift before a load."""
     return column_profile(read_source(spark, source_dir, "pbp"), "season")

@@ -11,6 +11,8 @@ QUERY_DEFAULTS = {
     # Fusing a stage over a whole play makes one Java method so long that the JVM is slow to compile it,
     # or gives up. Loads run about twice as fast when such wide stages keep a short method per column.
     "spark.sql.codegen.maxFields": "45",
+    # Plays compress more than tenfold, so even a few megabytes of a file are worth a task of their own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Split a hot join key even where that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -19,6 +21,8 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Lets a stream or a report server run for weeks without filling the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh generates several hundred classes, and would keep evicting them from the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression multiplies the time to build a plan.

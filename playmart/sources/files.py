@@ -14,6 +14,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here: set[str] = set()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -25,6 +26,19 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(folder))
 
+    def new_subfolder(self, prefix: str) -> str:
+        """Make a subfolder whose name is ``prefix`` and a fresh id, and return the id."""
+        fresh_id = uuid.uuid4().hex
+        self._system.mkdirs(self._at(prefix + fresh_id))
+        self._made_here.add(prefix + fresh_id)
+        return fresh_id
+
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder that this very object made. Nothing else can be removed."""
+        if name not in self._made_here:
+            raise PermissionError(f"{self.path}/{name} was not made in this run")
+        self._system.delete(self._at(name), True)
+
     def size(self, name: str) -> int:
         """The bytes stored below a subfolder."""
         return self._system.getContentSummary(self._at(name)).getLength()

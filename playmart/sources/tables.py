@@ -8,14 +8,13 @@ table::
     <table>/versions/0000000007.json
 
 Readers follow the newest manifest. They never see unfinished or rejected writes, and a DataFrame
-keeps reading the version it started with. Nothing is deleted; :meth:`Table.unused_folders` tells a
-retention job what may go. A table has one writer at a time.
+keeps reading the version it started with. Nothing that an earlier run wrote is ever deleted;
+:meth:`Table.unused_folders` tells a retention job what may go. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -56,6 +55,7 @@ class Table:
         self._files = Folder(spark, path)
         self.path = self._files.path
         self._partitions = ["season"] if by_season else []
+        self._unpublished: set[str] = set()
 
     def snapshot(self) -> Snapshot | None:
         """The published state, if there is one."""
@@ -85,11 +85,17 @@ class Table:
         sliver of every season. ``rebalance`` regroups them into full files, still splitting large
         seasons over many tasks. Rows that stream straight from files do not need it.
         """
-        load = f"load_id={uuid.uuid4().hex}"
+        load = "load_id=" + self._files.new_subfolder("data/load_id=")
+        self._unpublished.add(load)
         written = rows.hint("rebalance", *self._partitions) if rebalance and self._partitions else rows
-        written.write.partitionBy(*self._partitions).parquet(f"{self.path}/data/{load}")
+        written.write.partitionBy(*self._partitions).parquet(f"{self.path}/data/{load}", mode="append")
         return Snapshot(rows.schema, self._folders_of(load))
 
+    def discard_staged(self) -> None:
+        """Remove what this object has written, wholly or in part, and never published."""
+        while self._unpublished:
+            self._files.remove_own(f"data/{self._unpublished.pop()}")
+
     def publish(self, snapshot: Snapshot) -> None:
         """Make a staged snapshot, or an earlier one, the table's whole content."""
         self._commit(self.snapshot(), snapshot.schema, snapshot.folders, snapshot.batch_id)
@@ -140,7 +146,7 @@ class Table:
         current = self.snapshot()
         folders = current.folders if current else ()
         small = tuple(folder for folder in folders if self._files.size(f"data/{folder}") < small_bytes)
-        if len({folder.split("/")[0] for folder in small}) > 1:
+        if len(_loads_of(small)) > 1:
             merged = self.stage(self.read(Snapshot(current.schema, small)), rebalance=True)
             large = tuple(folder for folder in folders if folder not in small)
             self._commit(current, current.schema, large + merged.folders)
@@ -191,4 +197,10 @@ class Table:
         if batch_id is None and after:
             batch_id = after.batch_id
         manifest = {"version": version, "batch_id": batch_id, "folders": folders, "schema": schema.jsonValue()}
+        # Even if the next line fails, the manifest may exist, so its folders are no longer ours to discard.
+        self._unpublished -= _loads_of(folders)
         self._files.create_text(f"versions/{version:010d}.json", json.dumps(manifest))
+
+
+def _loads_of(folders: Sequence[str]) -> set[str]:
+    return {folder.split("/")[0] for folder in folders}

@@ -21,7 +21,7 @@ from playmart.streaming.feeds import accumulate, feed_table
 def keep_plays(feed: DataFrame, table: Table) -> DataStreamWriter:
     """Append arriving plays, leaving out exact copies however long after the original they come.
 
-    Copies are recognized against the stored rows of the batch's games. Streaming deduplication would
+    Copies are recognized against the stored rows of the batch's plays. Streaming deduplication would
     instead keep every play in a state store for ever. A batch that comes again is all copies.
     """
     plays = stg_pbp(feed)
@@ -30,7 +30,8 @@ def keep_plays(feed: DataFrame, table: Table) -> DataStreamWriter:
     def append_new(batch: DataFrame, _batch_id: int) -> None:
         arrived = batch.distinct()
         if table.snapshot().folders:
-            stored = within_range_of(table.read(), batch.select("season", "game_id"))
+            keys = pin(batch.select("season", *PLAY_KEY).distinct())
+            stored = lookup(within_range_of(table.read(), keys), keys, keys.columns, "semi")
             arrived = lookup(arrived, stored, plays.columns, "anti")
         table.append(arrived)
 

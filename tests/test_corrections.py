@@ -4,7 +4,7 @@ import pytest
 
 from playmart.marts.player_game import fct_player_game
 from playmart.marts.team_game import fct_team_game
-from playmart.plans.corrections import merge_revisions, update_team_games
+from playmart.plans.corrections import merge_revisions, update_fact
 from playmart.plans.serving import Reports
 from playmart.sources.files import Folder
 from playmart.sources.tables import MissingTableError
@@ -58,14 +58,18 @@ def test_a_merge_that_stopped_is_simply_run_again(spark, warehouse, monkeypatch)
     assert untouched and untouched <= set(table.read().inputFiles())
 
 
-def test_an_incremental_update_equals_a_rebuild_however_often_it_runs(spark, warehouse):
+@pytest.mark.parametrize("define", [fct_team_game, fct_player_game])
+def test_an_incremental_update_equals_a_rebuild_however_often_it_runs(spark, warehouse, define):
     plays, revisions = frame(spark, "pbp", PLAYS), frame(spark, "pbp_revisions", REVISIONS)
-    fact = warehouse.mart("fct_team_game")
-    fact.replace(fct_team_game(plays))
+    fact = warehouse.mart(define.__name__)
+    with pytest.raises(MissingTableError):
+        update_fact(fact, define, plays, revisions)
+
+    fact.replace(define(plays))
     corrected = [*PLAYS[:2], run("changed", 1, 12), run("changed", 2, 13, posteam="BBB"), run("added", 1, 14)]
-    rebuilt = records(fct_team_game(frame(spark, "pbp", corrected)))
+    rebuilt = records(define(frame(spark, "pbp", corrected)))
     for _ in range(2):
-        update_team_games(fact, plays, revisions)
+        update_fact(fact, define, plays, revisions)
         assert_same_rows(records(fact.read()), rebuilt)
 
 

@@ -25,6 +25,7 @@ NAMED_LIKE_THEIR_SQL = (
     marts.restatement_report,
     plans.load_raw_tables,
     plans.incremental_team_game,
+    plans.incremental_player_game,
     plans.serve_team_rankings,
     quality.run_data_checks,
     quality.check_source_keys,
@@ -40,12 +41,14 @@ NAMED_LIKE_THEIR_SQL = (
     quality.sparse_columns_by_season,
     quality.cpoe_rollup_error,
     quality.season_rollover_audit,
+    quality.revision_delays,
     analytics.season_list,
     analytics.team_rankings,
     analytics.team_defense_rankings,
     analytics.rolling_team_form,
     analytics.game_efficiency_summary,
     analytics.team_standings,
+    analytics.team_relocations,
     analytics.qb_efficiency,
     analytics.qb_leaderboard,
     analytics.qualifier_bar,

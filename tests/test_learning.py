@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.definitions import sql_definition
-from playmart.learning import probabilities, queries
+from playmart.learning import evaluation, probabilities, queries
 from playmart.learning.expected_points import expected_points, play_outcomes
 from playmart.learning.styles import RATES
 from playmart.marts.play_order import PlayOrder
@@ -79,13 +79,29 @@ def test_one_sided_or_absent_training_rows_still_give_probabilities(spark, week)
 def test_the_surplus_over_expectation_is_summed_per_subject(spark):
     rows = [{"season": 2024, "team": "A", "is_pass": n < 3, "probability": 0.5} for n in range(4)] + [{"season": 2024}]
     scored = frame(spark, "season int, team string, is_pass boolean, probability double", rows)
-    assert [tuple(row) for row in probabilities.over_expected(scored, "team", "is_pass").collect()] == [(2024, "A", 4, 0.75, 0.5, 0.25, 1.0)]
+    assert [tuple(row) for row in evaluation.over_expected(scored, "team", "is_pass").collect()] == [(2024, "A", 4, 0.75, 0.5, 0.25, 1.0)]
 
 
-def test_teams_differ_in_passing_more_than_chance_explains(spark, sample_dir):
-    teams = queries.pass_rate_over_expected(spark, sample_dir).toArrow().to_pandas()
-    assert np.average(teams.over_expected, weights=teams.plays) == pytest.approx(0, abs=0.01)
-    assert teams.z_score.std() > 1.2
+@pytest.mark.parametrize("job", [queries.pass_rate_over_expected, queries.completion_over_expected])
+def test_surpluses_cancel_out_overall_but_differ_more_than_chance_explains(spark, sample_dir, job):
+    subjects = job(spark, sample_dir).toArrow().to_pandas()
+    assert np.average(subjects.over_expected, weights=subjects.plays) == pytest.approx(0, abs=0.01)
+    assert subjects.z_score[subjects.plays > 100].std() > 1.2
+
+
+def test_calibration_bands_hold_test_plays_only(spark):
+    plays = [(True, True, 0.75), (True, False, 0.75), (True, False, 0.05), (False, True, 0.75)]
+    rows = [dict(zip(("is_test", "won", "probability"), values)) for values in plays]
+    bands = evaluation.calibration(frame(spark, "is_test boolean, won boolean, probability double", rows), "won")
+    low, high = sorted(map(tuple, bands.collect()))
+    assert low == pytest.approx((0, 1, 0, 0.05, -np.log(0.95)))
+    assert high == pytest.approx((0.7, 2, 0.5, 0.75, -np.log(0.75 * 0.25) / 2))
+
+
+def test_win_probabilities_come_true_about_as_often_as_they_say(spark, sample_dir):
+    bands = queries.win_probability_calibration(spark, sample_dir).toArrow().to_pandas()
+    assert len(bands) == 10
+    assert np.average(abs(bands.actual_rate - bands.expected_rate), weights=bands.plays) < 0.06
 
 
 def test_refitted_epa_agrees_with_the_delivered_on_later_weeks_and_fills_its_gaps(spark, sample_dir):

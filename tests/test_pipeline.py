@@ -90,6 +90,7 @@ def test_a_refresh_that_dies_changes_nothing_and_a_rerun_repairs_it(warehouse, s
         refresh(warehouse, sources | {"pbp": dying}, KICKOFF_2025)
     assert versions(warehouse) == before
     assert latest_seasons() == [2024] * 3
+    assert warehouse.raw("rosters").unused_folders() == []
 
     assert refresh(warehouse, sources, KICKOFF_2025).ok
     assert latest_seasons() == [2025] * 3

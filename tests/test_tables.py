@@ -54,9 +54,22 @@ def test_a_write_that_dies_changes_nothing(table, games):
     dying = games(("b", 2023, 2), ("c", 2024, 3)).repartition(2)
     with pytest.raises(Exception, match="disk full"):
         table.replace(dying.withColumn("yards", F.expr("if(yards = 3, raise_error('disk full'), yards)")))
+    assert len(table.unused_folders()) == 1
+    table.discard_staged()
     assert content(table.read()) == [("a", 2022, 1)]
 
 
+def test_only_a_tables_own_unpublished_writes_can_be_discarded(spark, table, games):
+    table.replace(games(("a", 2022, 1)))
+    someone_elses = Table(spark, table.path, by_season=True).stage(games(("b", 2022, 2))).folders[0]
+    table.stage(games(("c", 2022, 3)))
+    table.discard_staged()
+    assert table.unused_folders() == [f"{table.path}/data/{someone_elses.split('/')[0]}"]
+    assert content(table.read()) == [("a", 2022, 1)]
+    with pytest.raises(PermissionError):
+        Folder(spark, table.path).remove_own("data")
+
+
 def test_appends_must_fit_the_table(table, games):
     table.append(games(("a", 2022, 1)))
     table.append(games(("a", 2022, 1)).select("yards", "season", "game"))
