@@ -48,16 +48,21 @@ def early_late_regression(team_games: DataFrame, split_week: int = SPLIT_WEEK, m
 def early_late_points(team_games: DataFrame, split_week: int = SPLIT_WEEK, min_games: int = MIN_GAMES) -> DataFrame:
     """Every team-season with its fitted value and residual: the data of the scatter plot and its line."""
     halves = season_halves(team_games, split_week, min_games)
-    return regression.ols_fitted(halves, "late_epa", "early_epa", "in_fit").withColumnRenamed("fitted", "fitted_late_epa")
+    points = regression.ols_fitted(halves, "late_epa", "early_epa", where="in_fit")
+    return points.withColumnRenamed("fitted", "fitted_late_epa")
 
 
-def early_late_diagnostics(team_games: DataFrame, split_week: int = SPLIT_WEEK, min_games: int = MIN_GAMES) -> DataFrame:
+def early_late_diagnostics(
+    team_games: DataFrame, split_week: int = SPLIT_WEEK, min_games: int = MIN_GAMES
+) -> DataFrame:
     """One row that tells whether the fit's assumptions hold, with residuals in order of team and season."""
     points = season_halves(team_games, split_week, min_games).where("in_fit")
     return regression.ols_summary(points, "late_epa", "early_epa", ["team", "season"])
 
 
-def split_week_sweep(team_games: DataFrame, weeks: Sequence[int] = SWEPT_WEEKS, min_games: int = MIN_GAMES) -> DataFrame:
+def split_week_sweep(
+    team_games: DataFrame, weeks: Sequence[int] = SWEPT_WEEKS, min_games: int = MIN_GAMES
+) -> DataFrame:
     """The line for each choice of split week.
 
     A team-season's weekly totals are brought together before they are repeated per choice, so the
@@ -81,11 +86,10 @@ def late_epa_forecast(team_games: DataFrame, split_week: int = SPLIT_WEEK, min_g
     starts = pin(starts.where("early_epa IS NOT NULL").withColumn("late_epa", F.expr("if(in_fit, late_epa, NULL)")))
     lines = regression.expanding_lines(starts, "late_epa", "early_epa", "season")
     # There is one line per year, however many teams there are.
-    return (
-        starts.join(F.broadcast(lines), "season")
-        .selectExpr("team", "season", "n AS training_points", "early_epa", "intercept + slope * early_epa AS forecast", "late_epa")
-        .withColumn("forecast_error", F.expr("late_epa - forecast"))
+    forecasts = starts.join(F.broadcast(lines), "season").selectExpr(
+        "team", "season", "n AS training_points", "early_epa", "intercept + slope * early_epa AS forecast", "late_epa"
     )
+    return forecasts.withColumn("forecast_error", F.expr("late_epa - forecast"))
 
 
 def _halves(games: DataFrame, by: Sequence[str], split_week: Column, min_games: int) -> DataFrame:

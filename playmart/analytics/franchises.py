@@ -24,15 +24,18 @@ def relocations(rosters: DataFrame) -> DataFrame:
     next_team = F.when(F.lead("season").over(career) - 1 == F.col("season"), F.lead("team").over(career))
     flows = pin(listings.withColumn("new_team", next_team).groupBy("season", "team", "new_team").count())
 
-    staying = "if(new_team IS NULL, 0, count)"
     final_seasons = (
         flows.groupBy("team", "season")
-        .agg(*named(staying=f"sum({staying})"))
+        .agg(*named(staying="sum(if(new_team IS NULL, 0, count))"))
         .groupBy("team")
         .agg(*named(season="max(season)", staying="max_by(staying, season)"))
     )
     first_seasons = flows.groupBy(F.col("team").alias("new_team")).agg(*named(first_season="min(season)"))
     moves = lookup(lookup(flows, final_seasons, ["team", "season"], "inner"), first_seasons, ["new_team"], "inner")
     return moves.where("first_season - 1 = season AND 2 * count > staying").selectExpr(
-        "first_season AS season", "team AS old_team", "new_team", "count AS carried_players", "count / staying AS carried_share"
+        "first_season AS season",
+        "team AS old_team",
+        "new_team",
+        "count AS carried_players",
+        "count / staying AS carried_share",
     )

@@ -69,7 +69,8 @@ def qualified_passers(
 
     Measuring against that one team keeps a trade from doubling a passer's bar.
     """
-    passers = lookup(passer_seasons(player_games, season), games_per_team(team_games, season), ["season", "team"], "inner")
+    schedule = games_per_team(team_games, season)
+    passers = lookup(passer_seasons(player_games, season), schedule, ["season", "team"], "inner")
     return passers.where(F.col("attempts") >= per_game * F.col("team_games"))
 
 

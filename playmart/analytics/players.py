@@ -27,9 +27,9 @@ def season_totals(player_games: DataFrame, players: DataFrame) -> DataFrame:
     seasons = regular_season(player_games).groupBy("player_id", "season").agg(
         *named(games="count(*)", total_epa=f"sum({epa})"), *totals(*figures)
     )
-    described = seasons.join(players.selectExpr("player_id", "player_name AS full_name", "position"), "player_id", "left")
+    names = players.selectExpr("player_id", "player_name AS full_name", "position")
     career = Window.partitionBy("player_id").orderBy("season")
-    return described.select(
+    return seasons.join(names, "player_id", "left").select(
         "player_id",
         "season",
         "full_name",
@@ -59,7 +59,8 @@ def target_shares(plays: DataFrame) -> DataFrame:
     connections = (
         targets.withColumnsRenamed({"posteam": "team", "receiver_player_id": "player_id"})
         .groupBy(*receiver, "passer_player_id")
-        .agg(*named(targets="count(*)", thrown="nullif(count(passer_player_id), 0)", epa="sum(epa)", rated="count(epa)"))
+        .agg(*totals("epa"), *named(targets="count(*)", rated="count(epa)"))
+        .withColumn("thrown", F.expr("if(passer_player_id IS NULL, NULL, targets)"))
     )
     receivers = pin(
         connections.groupBy(*receiver).agg(
@@ -72,7 +73,12 @@ def target_shares(plays: DataFrame) -> DataFrame:
     # A total and a join, because a window would gather all receivers of a very large team in one task.
     teams = receivers.groupBy("season", "team").agg(F.sum("targets").alias("team_targets"))
     return lookup(receivers, teams, ["season", "team"]).selectExpr(
-        *receiver, "targets", "targets / team_targets AS target_share", "epa_per_target", "top_passer_id", "top_passer_targets"
+        *receiver,
+        "targets",
+        "targets / team_targets AS target_share",
+        "epa_per_target",
+        "top_passer_id",
+        "top_passer_targets",
     )
 
 
@@ -82,7 +88,9 @@ def position_efficiency(player_games: DataFrame, rosters: DataFrame) -> DataFram
     The player dimension knows only the latest position, and would move a player's whole past with it.
     """
     figures = ("carries", "targets", "rushing_epa", "receiving_epa")
-    seasons = regular_season(player_games).groupBy("player_id", "season").agg(F.count("*").alias("games"), *totals(*figures))
+    seasons = regular_season(player_games).groupBy("player_id", "season").agg(
+        F.count("*").alias("games"), *totals(*figures)
+    )
     positions = latest_listing(rosters, ["player_id", "season"], ["position"])
     return (
         as_of_join(seasons, positions, ["player_id"], "season")
@@ -114,7 +122,8 @@ def players_used(plays: DataFrame) -> DataFrame:
 
     One sketch is built per team-season, and the subtotals are unions of those sketches.
     """
-    uses = appearances(plays.where("posteam IS NOT NULL")).groupBy("season", F.col("posteam").alias("team"), "player_id").count()
+    offense = plays.where("posteam IS NOT NULL").withColumnRenamed("posteam", "team")
+    uses = appearances(offense).groupBy("season", "team", "player_id").count()
     sketches = uses.groupBy("season", "team").agg(
         *named(appearances="sum(count)", sketch=f"theta_sketch_agg(xxhash64(player_id), {_SKETCH_BITS})")
     )

@@ -40,7 +40,8 @@ def opponent_adjusted_epa(
     )
     # Each diagonal exceeds the rest of its row by the penalty, so a rating is off by at most the worst
     # equation's error divided by the penalty.
-    ratings = linear_systems.solve_symmetric(equations, "season", tolerance=RATING_TOLERANCE * penalty, task_rows=task_rows)
+    tolerance = RATING_TOLERANCE * penalty
+    ratings = linear_systems.solve_symmetric(equations, "season", tolerance=tolerance, task_rows=task_rows)
     return (
         units.join(ratings, ["season", "row"])
         .groupBy("season", F.expr("substring(row, 2) AS team"))

@@ -18,7 +18,8 @@ _DIMENSIONS = {
     "team": "posteam",
     "down": "if(down IN (1, 2, 3, 4), string(int(down)), 'unknown')",
     "distance": (
-        "CASE WHEN ydstogo <= 3 THEN 'short' WHEN ydstogo <= 7 THEN 'medium' WHEN ydstogo > 7 THEN 'long' ELSE 'unknown' END"
+        "CASE WHEN ydstogo <= 3 THEN 'short' WHEN ydstogo <= 7 THEN 'medium' WHEN ydstogo > 7 THEN 'long'"
+        " ELSE 'unknown' END"
     ),
     "zone": "CASE WHEN yardline_100 <= 20 THEN 'red' WHEN yardline_100 > 20 THEN 'open' ELSE 'unknown' END",
 }
@@ -32,9 +33,11 @@ def situational_efficiency(plays: DataFrame) -> DataFrame:
     """
     cells = scrimmage_plays(plays).groupBy("season", *named(**_DIMENSIONS)).agg(
         *totals("epa", "success"),
-        *named(plays="count(*)", passes="count_if(play_type = 'pass')", epa_plays="count(epa)", success_plays="count(success)"),
+        *named(plays="count(*)", passes="count_if(play_type = 'pass')"),
+        *named(epa_plays="count(epa)", success_plays="count(success)"),
     )
-    subsets = [["season", *subset] for size in range(len(_DIMENSIONS) + 1) for subset in combinations(_DIMENSIONS, size)]
+    sizes = range(len(_DIMENSIONS) + 1)
+    subsets = [["season", *subset] for size in sizes for subset in combinations(_DIMENSIONS, size)]
     return cells.groupingSets(subsets, "season", *_DIMENSIONS).agg(
         *totals("plays"),
         ratio_of_sums("passes", "plays").alias("pass_rate"),

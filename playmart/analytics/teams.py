@@ -75,7 +75,10 @@ def rolling_form(team_games: DataFrame, recent_weeks: int = RECENT_WEEKS) -> Dat
     games = pin(team_games.where("week IS NOT NULL").select("team", "game_id", "season", "week", "plays", "total_epa"))
     week = ["team", "season", "week"]
     season = Window.partitionBy("team", "season").orderBy("week")
-    spans = {"prior": season.rangeBetween(Window.unboundedPreceding, -1), "recent": season.rangeBetween(-recent_weeks, -1)}
+    spans = {
+        "prior": season.rangeBetween(Window.unboundedPreceding, -1),
+        "recent": season.rangeBetween(-recent_weeks, -1),
+    }
     columns = []
     for name, span in spans.items():
         columns.append(F.coalesce(F.sum("games").over(span), F.lit(0)).alias(f"{name}_games"))

@@ -65,7 +65,8 @@ def _check(warehouse: Warehouse, arguments: argparse.Namespace) -> bool:
     """Run every check on the published tables, or show the offending rows of one."""
     raw = warehouse.read_raw()
     tables = {model.name: model.define(*(raw[need] for need in model.needs)) for model in STAGING}
-    tables |= {model.name: warehouse.mart(model.name).read() for model in MARTS if warehouse.mart(model.name).snapshot()}
+    marts = {model.name: warehouse.mart(model.name) for model in MARTS}
+    tables |= {name: mart.read() for name, mart in marts.items() if mart.snapshot()}
     if arguments.violations:
         violations = find_check(*arguments.violations).violations(tables)
         _deliver(violations, arguments)

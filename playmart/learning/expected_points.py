@@ -71,7 +71,8 @@ def play_outcomes(raw_plays: DataFrame, schedules: DataFrame, order: PlayOrder |
     final_scores = played_games(schedules).selectExpr(
         "game_id", "named_struct('team', upper(home_team), 'lead', double(home_score) - away_score) AS final_board"
     )
-    followed = order.look_ahead(_snaps(raw_plays, order), ["game_id"], ["play_id"], next_board="board", next_snap="snap")
+    snaps = _snaps(raw_plays, order)
+    followed = order.look_ahead(snaps, ["game_id"], ["play_id"], next_board="board", next_snap="snap")
     scored = (
         followed.join(final_scores, "game_id", "left")
         .withColumn("board_after", F.coalesce("next_board", "final_board"))
@@ -89,13 +90,16 @@ def play_outcomes(raw_plays: DataFrame, schedules: DataFrame, order: PlayOrder |
     )
 
 
-def expected_points(raw_plays: DataFrame, schedules: DataFrame, last_training_week: int = LAST_TRAINING_WEEK) -> DataFrame:
+def expected_points(
+    raw_plays: DataFrame, schedules: DataFrame, last_training_week: int = LAST_TRAINING_WEEK
+) -> DataFrame:
     """Every play's ``expected_points`` and ``epa`` from the refitted model, beside the delivered EPA.
 
     A play that was delivered twice counts once. Period markers and timeouts are no plays. A
     conversion try is valued apart, as the points that it made minus its usual worth.
     """
-    plays = pin(play_outcomes(raw_plays, schedules).withColumn("is_test", F.expr(f"NOT (week <= {last_training_week}) <=> true")))
+    is_test = F.expr(f"week IS NULL OR week > {last_training_week}")
+    plays = pin(play_outcomes(raw_plays, schedules).withColumn("is_test", is_test))
     # Fitting the next score as a fraction of its range keeps every estimate within a touchdown either way.
     model = fit_logistic(
         plays.where("NOT is_test AND NOT is_try").select("next_score", "snap.situation.*"),

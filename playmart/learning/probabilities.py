@@ -64,7 +64,9 @@ def completion_probability(plays: DataFrame, last_training_week: int = LAST_TRAI
     """Each throw's chance of being caught. This gives an expectation also where CPOE was not delivered."""
     throws = without_two_point_tries(plays).where("play_type = 'pass' AND complete_pass IN (0, 1)")
     labelled = throws.selectExpr("*", "complete_pass = 1 AS completed")
-    return _scored(labelled, "passer_player_id", "completed", _COMPLETION_FEATURES, _COMPLETION_TERMS, last_training_week)
+    return _scored(
+        labelled, "passer_player_id", "completed", _COMPLETION_FEATURES, _COMPLETION_TERMS, last_training_week
+    )
 
 
 def pass_call_probability(raw_plays: DataFrame, last_training_week: int = LAST_TRAINING_WEEK) -> DataFrame:
@@ -73,7 +75,9 @@ def pass_call_probability(raw_plays: DataFrame, last_training_week: int = LAST_T
     return _scored(labelled, "team", "is_pass", _PASS_CALL_FEATURES, _PASS_CALL_TERMS, last_training_week)
 
 
-def win_probability(raw_plays: DataFrame, schedules: DataFrame, last_training_week: int = LAST_TRAINING_WEEK) -> DataFrame:
+def win_probability(
+    raw_plays: DataFrame, schedules: DataFrame, last_training_week: int = LAST_TRAINING_WEEK
+) -> DataFrame:
     """The offense's chance of winning at each scrimmage play of the games that had a winner."""
     decided = schedules.where("home_score <> away_score AND home_team <> away_team").selectExpr(
         "game_id",
@@ -90,11 +94,11 @@ def win_probability(raw_plays: DataFrame, schedules: DataFrame, last_training_we
 
 
 def _scored(
-    plays: DataFrame, subject: str, label: str, features: Sequence[Feature], terms: Sequence[str], last_training_week: int
+    plays: DataFrame, subject: str, label: str, features: Sequence[Feature], terms: Sequence[str], last_week: int
 ) -> DataFrame:
-    """Fit on the training plays and score all plays that have a week and every feature."""
+    """Fit on the plays up to ``last_week``, and score all plays that have a week and every feature."""
     names = [feature.name for feature in features]
     examples = drop_null_keys(plays, "week", *names).selectExpr(
-        "season", "game_id", "play_id", subject, f"week > {last_training_week} AS is_test", label, *names
+        "season", "game_id", "play_id", subject, f"week > {last_week} AS is_test", label, *names
     )
     return fit_logistic(examples.where("NOT is_test"), label, features, terms).score(examples)

@@ -27,7 +27,8 @@ def with_clusters(rows: DataFrame, columns: Sequence[str], clusters: int, restar
     if not count:
         return rows.withColumn("cluster", F.lit(0))
     standardized = [
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, (mean, deviation) in zip(columns, statistics)
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(columns, statistics)
     ]
     points = rows.withColumn("features", array_to_vector(F.array(*standardized)))
 

@@ -56,11 +56,13 @@ def elo_history(results: DataFrame, *, k_factor: float = K_FACTOR, task_rows: in
     folder = new_folder(spark, "elo")
     first_periods = F.lit([periods[0] for periods in steps])
     step_of = F.size(F.filter(first_periods, lambda first: first <= F.col("period"))) - 1
-    pairings.withColumn("step", step_of).hint("rebalance", "step").write.parquet(f"{folder}/pairings", partitionBy="step")
+    by_step = pairings.withColumn("step", step_of).hint("rebalance", "step")
+    by_step.write.partitionBy("step").parquet(f"{folder}/pairings")
     for step, periods in enumerate(steps):
         some = spark.read.schema(pairings.schema).parquet(f"{folder}/pairings/step={step}")
-        advance(some, ratings, periods).write.parquet(f"{folder}/history/step={step}")
-        ratings = spool(_carry_forward(ratings, spark.read.schema(_HISTORY).parquet(f"{folder}/history/step={step}")))
+        history = f"{folder}/history/step={step}"
+        advance(some, ratings, periods).write.parquet(history)
+        ratings = spool(_carry_forward(ratings, spark.read.schema(_HISTORY).parquet(history)))
     return spark.read.schema(_HISTORY).parquet(f"{folder}/history").drop("step")
 
 
@@ -110,9 +112,9 @@ def _replay(rated: DataFrame, k_factor: float) -> DataFrame:
         for period, rows in sorted(pairings.groupby("period").indices.items()):
             expected = games[rows] / (1 + 10 ** ((rating[other[rows]] - rating[own[rows]]) / TENFOLD_LEAD))
             active, slot = np.unique(own[rows], return_inverse=True)
-            played, before = np.bincount(slot, games[rows]), rating[active]
+            played, before = np.bincount(slot, games[rows]).astype(np.int64), rating[active]
             rating[active] = before + k_factor * np.bincount(slot, points[rows] - expected) / played
-            history.append((teams[active], np.full(len(active), period), played.astype(np.int64), before, rating[active]))
+            history.append((teams[active], np.full(len(active), period), played, before, rating[active]))
         return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*history)))))
 
     return rated.groupBy().applyInPandas(replay, _HISTORY)

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.aggregates import named
+from playmart.functions.aggregates import named, totals
 from playmart.operators.joins import lookup
 from playmart.sources.scratch import spool
 
@@ -69,7 +69,7 @@ def _solve_each_in_a_task(entries: DataFrame, group: str, tolerance: float) -> D
 
 def _solve_across_tasks(entries: DataFrame, group: str, tolerance: float) -> DataFrame:
     """The arrangement of Chronopoulos and Gear (1989), which needs a single reduction per iteration."""
-    cells = spool(entries.groupBy(group, "row", "column").agg(*named(coefficient="sum(coefficient)", target="sum(target)")))
+    cells = spool(entries.groupBy(group, "row", "column").agg(*totals("coefficient", "target")))
     state = spool(
         cells.groupBy(group, "row")
         .agg(*named(diagonal="sum(if(row = column, coefficient, 0))", residual="sum(target)"))
@@ -101,10 +101,10 @@ def _solve_across_tasks(entries: DataFrame, group: str, tolerance: float) -> Dat
             momenta = F.when(F.col(group) == key, momentum).otherwise(momenta)
         state = (
             state.withColumns({"step": steps, "momentum": momenta})
-            .withColumns(
-                {"direction": F.expr("residual / diagonal + momentum * direction"), "image": F.expr("product + momentum * image")}
-            )
-            .withColumns({"solution": F.expr("solution + step * direction"), "residual": F.expr("residual - step * image")})
+            .withColumn("direction", F.expr("residual / diagonal + momentum * direction"))
+            .withColumn("image", F.expr("product + momentum * image"))
+            .withColumn("solution", F.expr("solution + step * direction"))
+            .withColumn("residual", F.expr("residual - step * image"))
             .drop("step", "momentum", "product")
         )
     raise ConvergenceError(f"no solution within {MAX_ITERATIONS} iterations")

@@ -55,7 +55,8 @@ class LogisticModel:
         """Replace the feature columns of ``rows``, which must not be null, by the predicted probability."""
         inputs = {feature.name: feature.clamped() for feature in self.features}
         others = [column for column in rows.columns if column not in inputs]
-        log_odds = " + ".join([f"{self.intercept!r}d", *(f"{w!r}d * double({t})" for w, t in zip(self.weights, self.terms))])
+        products = [f"{weight!r}d * double({term})" for weight, term in zip(self.weights, self.terms)]
+        log_odds = " + ".join([f"{self.intercept!r}d", *products])
         probability = f"1 / (1 + exp(-least(greatest({log_odds}, {-_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})))"
         return rows.select(*others, *named(**inputs)).select(*others, *named(**{name: probability}))
 

@@ -21,7 +21,9 @@ from playmart.sources.scratch import pin, spool
 TASK_STATES = 3000
 
 
-def success_probability(transitions: DataFrame, *, tolerance: float = 1e-9, task_states: int = TASK_STATES) -> DataFrame:
+def success_probability(
+    transitions: DataFrame, *, tolerance: float = 1e-9, task_states: int = TASK_STATES
+) -> DataFrame:
     """Each ``state``'s number of ``visits`` and its ``probability`` of ending in success.
 
     ``transitions`` has a row per observed move: ``state``, ``next_state``, which is null where the

@@ -23,11 +23,12 @@ def column_profile(rows: DataFrame, by: str) -> DataFrame:
     """
     buckets = 2**_BUCKET_BITS
     hashes = ", ".join(f"if(`{column}` IS NULL, NULL, xxhash64(`{column}`))" for column in rows.columns)
+    position = f"shiftrightunsigned(hash, {_BUCKET_BITS}) / {2 ** (64 - _BUCKET_BITS)}"
     firsts = (
         rows.selectExpr(by, f"array({hashes}) AS hashes")
         .selectExpr(by, "posexplode_outer(hashes) AS (column_index, hash)")
         .groupBy(by, "column_index", F.expr(f"hash & {buckets - 1} AS bucket"))
-        .agg(*named(cells="count(*)", first=f"min(shiftrightunsigned(hash, {_BUCKET_BITS})) / {2 ** (64 - _BUCKET_BITS)}"))
+        .agg(*named(cells="count(*)", first=f"min({position})"))
     )
     columns = firsts.groupBy(by, "column_index").agg(
         *named(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
@@ -142,7 +142,9 @@ def with_omnibus(summary: DataFrame) -> DataFrame:
         {"m": "if(n >= 8, double(n), NULL)"},
         {
             "scaled_skew": "skew * sqrt((m + 1) * (m + 3) / (6 * (m - 2)))",
-            "w2": "sqrt(6 * (m * m + 27 * m - 70) * (m + 1) * (m + 3) / ((m - 2) * (m + 5) * (m + 7) * (m + 9)) - 2) - 1",
+            "w2": (
+                "sqrt(6 * (m * m + 27 * m - 70) * (m + 1) * (m + 3) / ((m - 2) * (m + 5) * (m + 7) * (m + 9)) - 2) - 1"
+            ),
             "kurtosis_variance": "24 * m * (m - 2) * (m - 3) / ((m + 1) * (m + 1) * (m + 3) * (m + 5))",
             "kurtosis_skew": (
                 "6 * (m * m - 5 * m + 2) / ((m + 7) * (m + 9)) * sqrt(6 * (m + 3) * (m + 5) / (m * (m - 2) * (m - 3)))"
@@ -153,11 +155,8 @@ def with_omnibus(summary: DataFrame) -> DataFrame:
             "scaled_kurtosis": "(kurtosis - 3 * (m - 1) / (m + 1)) / sqrt(kurtosis_variance)",
             "a": "6 + 8 / kurtosis_skew * (2 / kurtosis_skew + sqrt(1 + 4 / pow(kurtosis_skew, 2)))",
         },
-        {
-            "kurtosis_score": (
-                "(1 - 2 / (9 * a) - cbrt(try_divide(1 - 2 / a, 1 + scaled_kurtosis * sqrt(2 / (a - 4))))) / sqrt(2 / (9 * a))"
-            )
-        },
+        {"cube_root": "cbrt(try_divide(1 - 2 / a, 1 + scaled_kurtosis * sqrt(2 / (a - 4))))"},
+        {"kurtosis_score": "(1 - 2 / (9 * a) - cube_root) / sqrt(2 / (9 * a))"},
         {"omnibus": "pow(skew_score, 2) + pow(kurtosis_score, 2)"},
     )
 
@@ -195,7 +194,7 @@ def _derive(rows: DataFrame, *steps: dict[str, str]) -> DataFrame:
     return rows
 
 
-def _double(value: float | None):
+def _double(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.aggregates import named
+from playmart.functions.aggregates import named, totals
 from playmart.operators.joins import lookup
 from playmart.sources.scratch import pin
 
@@ -86,5 +86,5 @@ def runs(rows: DataFrame, key: Sequence[str], slices: Sequence[str], order: Sequ
     return (
         lookup(stretches, numbering, piece)
         .groupBy(*key, *named(run="int(_first_run + _turn)", is_last="_first_run + _turn = _runs"), value)
-        .agg(F.min(F.struct(*slices)).alias("from"), F.max(F.struct(*slices)).alias("to"), F.sum("length").alias("length"))
+        .agg(F.min(F.struct(*slices)).alias("from"), F.max(F.struct(*slices)).alias("to"), *totals("length"))
     )

@@ -30,11 +30,13 @@ def merge_revisions(plays: Table, revisions: DataFrame) -> None:
     Revisions hold the modelled columns only. Any further columns of the table are null in revised plays.
     """
     winners = pin(winning_revisions(revisions))
-    raw_only = {field.name: F.lit(None).cast(field.dataType) for field in plays.read().schema if field.name not in PLAY.names}
+    raw_only = {name: F.lit(None).cast(kind) for name, kind in plays.read().dtypes if name not in PLAY.names}
     plays.upsert(revised_plays(winners).withColumns(raw_only), winners.select(*PLAY_KEY))
 
 
-def update_fact(fact: Table, define: Callable[[DataFrame], DataFrame], plays: DataFrame, revisions: DataFrame) -> DataFrame:
+def update_fact(
+    fact: Table, define: Callable[[DataFrame], DataFrame], plays: DataFrame, revisions: DataFrame
+) -> DataFrame:
     """Rebuild a stored fact's rows for the games that have revisions, and return those games' ids.
 
     ``define`` makes the fact from plays, game by game. ``plays`` may be the corrected plays or the

@@ -36,7 +36,8 @@ def source_key_problems(sources: Tables) -> DataFrame:
         for name, key in SOURCE_KEYS.items()
     ]
     united = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), problems)
-    return united.select("table_name", "game_id", "play_id", "player_id", "season", "problem", "row_count", "distinct_rows")
+    keys = ["game_id", "play_id", "player_id", "season"]
+    return united.select("table_name", *keys, "problem", "row_count", "distinct_rows")
 
 
 def unaccepted_values(sources: Tables) -> DataFrame:

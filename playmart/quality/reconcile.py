@@ -43,7 +43,9 @@ def dropback_parity(player_games: DataFrame, box_scores: DataFrame, min_dropback
     sides = player_games.select(*key, "pass_attempts").unionByName(
         drop_null_keys(box_scores, "player_id").select(*key, "attempts", "sacks_suffered"), allowMissingColumns=True
     )
-    sums = named(mart_dropbacks="sum(pass_attempts)", official_attempts="sum(attempts)", official_sacks="sum(sacks_suffered)")
+    sums = named(
+        mart_dropbacks="sum(pass_attempts)", official_attempts="sum(attempts)", official_sacks="sum(sacks_suffered)"
+    )
     return (
         sides.groupBy(*key)
         .agg(*sums)
@@ -63,11 +65,11 @@ def box_score_differences(player_games: DataFrame, box_scores: DataFrame) -> Dat
         drop_null_keys(box_scores, *key).select(*key, *named(in_mart="false", **official)), allowMissingColumns=True
     )
     found_in = "CASE WHEN every(in_mart) THEN 'mart' WHEN any(in_mart) THEN 'both' ELSE 'official' END"
-    pairs = ", ".join(f"'{stat}', coalesce(mart_{stat}, 0d), coalesce(official_{stat}, 0d)" for stat in _BOX_SCORE_FIGURES)
+    pairs = [f"'{stat}', coalesce(mart_{stat}, 0d), coalesce(official_{stat}, 0d)" for stat in _BOX_SCORE_FIGURES]
     return (
         sides.groupBy(*key)
         .agg(*totals(*mart, *official), *named(found_in=found_in))
-        .selectExpr(*key, f"stack({len(_BOX_SCORE_FIGURES)}, {pairs}) AS (stat, mart_value, official_value)", "found_in")
+        .selectExpr(*key, f"stack({len(pairs)}, {', '.join(pairs)}) AS (stat, mart_value, official_value)", "found_in")
         .where("mart_value <> official_value")
     )
 

@@ -26,12 +26,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(folder))
 
-    def new_subfolder(self, prefix: str) -> str:
-        """Make a subfolder whose name is ``prefix`` and a fresh id, and return the id."""
-        fresh_id = uuid.uuid4().hex
-        self._system.mkdirs(self._at(prefix + fresh_id))
-        self._made_here.add(prefix + fresh_id)
-        return fresh_id
+    def make(self, name: str) -> None:
+        """Make a subfolder that does not exist yet."""
+        folder = self._at(name)
+        if self._system.exists(folder):
+            raise FileExistsError(f"{self.path}/{name} exists already")
+        self._system.mkdirs(folder)
+        self._made_here.add(name)
 
     def remove_own(self, name: str) -> None:
         """Remove a subfolder that this very object made. Nothing else can be removed."""

@@ -48,6 +48,8 @@ def parse_lines(
     value |= {name: f"_doubles[{i}]" for i, name in enumerate(doubles)}
     value |= {name: f"try_cast(_integers[{i}] AS int)" for i, name in enumerate(integers)}
 
+    one_value = "size(_items) = 2 AND map_contains_key(get(_items, 1), 'end')"
+    distinct_names = "_names = array_distinct(_names)"
     folded_names = F.transform(
         F.map_keys("_object"), lambda name: F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
     )
@@ -64,9 +66,9 @@ def parse_lines(
     )
     return (
         lines.withColumn("_items", _with_end_item(F.col("raw_line")))
-        .withColumn("_object", F.expr("if(size(_items) = 2 AND map_contains_key(get(_items, 1), 'end'), _items[0], NULL)"))
+        .withColumn("_object", F.expr(f"if({one_value}, _items[0], NULL)"))
         .withColumn("_names", folded_names)
-        .withColumn("_fields", F.expr("if(_names = array_distinct(_names), map_from_arrays(_names, map_values(_object)), NULL)"))
+        .withColumn("_fields", F.expr(f"if({distinct_names}, map_from_arrays(_names, map_values(_object)), NULL)"))
         .withColumns(
             {
                 "_texts": _tokens(texts),

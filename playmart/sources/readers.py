@@ -61,7 +61,8 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     declared = {field.name: field for field in SOURCE_SCHEMAS[name]}
     found = normalize_names(apply_query_defaults(spark).read.parquet(path)).schema
     schema = StructType([declared.get(field.name, field) for field in found])
-    return spark.read.schema(schema).parquet(path).selectExpr(*(_as_declared(field, field.dataType) for field in schema))
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.selectExpr(*(_as_declared(field, field.dataType) for field in schema))
 
 
 def read_sources(spark: SparkSession, source_dir: str, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:

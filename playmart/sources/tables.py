@@ -15,6 +15,7 @@ keeps reading the version it started with. Nothing that an earlier run wrote is
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -85,7 +86,8 @@ class Table:
         sliver of every season. ``rebalance`` regroups them into full files, still splitting large
         seasons over many tasks. Rows that stream straight from files do not need it.
         """
-        load = "load_id=" + self._files.new_subfolder("data/load_id=")
+        load = f"load_id={uuid.uuid4().hex}"
+        self._files.make(f"data/{load}")
         self._unpublished.add(load)
         written = rows.hint("rebalance", *self._partitions) if rebalance and self._partitions else rows
         written.write.partitionBy(*self._partitions).parquet(f"{self.path}/data/{load}", mode="append")

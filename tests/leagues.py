@@ -29,13 +29,17 @@ def throw(passer: str, receiver: str | None = None, **values) -> dict:
 
 def rush(rusher: str, **values) -> dict:
     """A run."""
-    return play(**{"play_type": "run", "rush_attempt": 1.0, "rusher_player_id": rusher, "rusher_player_name": rusher, **values})
+    return play(
+        **{"play_type": "run", "rush_attempt": 1.0, "rusher_player_id": rusher, "rusher_player_name": rusher, **values}
+    )
 
 
 def revision(revision_id: int, hour: int, version: dict, *, withdrawn: bool = False) -> dict:
     """A correction that is issued at the given hour and replaces, or withdraws, a play."""
     columns = ("game_id", "play_id", "season") if withdrawn else PLAY.names
-    issued = {"revision_id": revision_id, "revised_at": _EPOCH + datetime.timedelta(hours=hour), "is_deleted": withdrawn}
+    issued = {
+        "revision_id": revision_id, "revised_at": _EPOCH + datetime.timedelta(hours=hour), "is_deleted": withdrawn
+    }
     return issued | {name: version.get(name) for name in columns}
 
 
@@ -72,7 +76,9 @@ def rough_league(seed: int = 7) -> dict[str, list[dict]]:
         def blank(value):
             return NAN if isinstance(value, float) and rng.random() < 0.5 else None
 
-        return {name: value if name in promised or rng.random() > share else blank(value) for name, value in row.items()}
+        return {
+            name: value if name in promised or rng.random() > share else blank(value) for name, value in row.items()
+        }
 
     def with_copies(rows: list[dict]) -> list[dict]:
         rows = rows + rng.choices(rows, k=len(rows) // 12)
@@ -94,7 +100,14 @@ def rough_league(seed: int = 7) -> dict[str, list[dict]]:
     pbp = [row | {"epa": None} if row["posteam"] == "aaa" and row["season"] == 2022 else row for row in pbp]
 
     revised = rng.sample([row for row in pbp if row["season"] != 2022], 80)
-    changes = [{}, {"passing_yards": 40.0}, {"receiver_player_id": "new"}, {"play_id": 0.5}, {"season": 2024}, {"posteam": "ZZZ"}]
+    changes = [
+        {},
+        {"passing_yards": 40.0},
+        {"receiver_player_id": "new"},
+        {"play_id": 0.5},
+        {"season": 2024},
+        {"posteam": "ZZZ"},
+    ]
     revisions = [
         revision(number, rng.randrange(3), rng.choice(revised) | rng.choice(changes), withdrawn=rng.random() < 0.3)
         for number in rng.sample(range(1000), 200)
@@ -106,14 +119,20 @@ def rough_league(seed: int = 7) -> dict[str, list[dict]]:
         "pbp": with_copies(pbp),
         "pbp_revisions": with_copies(revisions),
         "schedules": [damaged(game | _rough_result(rng, game), tuple(game), 0.08) for game in games[:-4]],
-        "rosters": with_copies([damaged(_rough_listing(rng, teams, players[3:]), ("season",), 0.2) for _ in range(260)]),
-        "player_stats": with_copies([damaged(_rough_box_score(rng, games, players), ("season",), 0.1) for _ in range(500)]),
+        "rosters": with_copies(
+            [damaged(_rough_listing(rng, teams, players[3:]), ("season",), 0.2) for _ in range(260)]
+        ),
+        "player_stats": with_copies(
+            [damaged(_rough_box_score(rng, games, players), ("season",), 0.1) for _ in range(500)]
+        ),
     }
 
 
 def _rough_play(rng: random.Random, game: dict, number: int, teams: list[str], players: list[str]) -> dict:
     offense, defense = (game["home_team"], game["away_team"])[:: 1 if number // 7 % 2 else -1]
-    play_type = rng.choices(["pass", "run", "punt", "field_goal", "qb_kneel", "PASS", "run "], [66, 22, 3, 3, 2, 2, 2])[0]
+    play_type = rng.choices(
+        ["pass", "run", "punt", "field_goal", "qb_kneel", "PASS", "run "], [66, 22, 3, 3, 2, 2, 2]
+    )[0]
     is_pass = play_type.lower() == "pass"
 
     def player(slot: int) -> str:
@@ -152,15 +171,31 @@ def _rough_play(rng: random.Random, game: dict, number: int, teams: list[str], p
     row |= {name: flag(0.04) for name in (*rare, "two_point_attempt")} | {"first_down": flag(0.3)}
     roles = {"passer": 0, "receiver": rng.randrange(4)} if is_pass else {"rusher": rng.randrange(3)}
     for role, slot in roles.items():
-        row |= {f"{role}_player_id": player(slot), f"{role}_player_name": rng.choice(["A.Bé", "A.Bé", "a.bé", f"P.{slot}"])}
+        row |= {
+            f"{role}_player_id": player(slot), f"{role}_player_name": rng.choice(["A.Bé", "A.Bé", "a.bé", f"P.{slot}"])
+        }
     row |= dict.fromkeys(("passing_yards", "receiving_yards", "air_yards") if is_pass else ("rushing_yards",), yards)
-    slips = [{"season": 2024}, {"week": 3}, {"posteam": rng.choice(teams)}, {"defteam": rng.choice(teams)}, {"season_type": "POST"}]
+    slips = [
+        {"season": 2024},
+        {"week": 3},
+        {"posteam": rng.choice(teams)},
+        {"defteam": rng.choice(teams)},
+        {"season_type": "POST"},
+    ]
     return row | rng.choice(slips) if rng.random() < 0.01 else row
 
 
 def _rough_result(rng: random.Random, game: dict) -> dict:
     year = game["season"]
-    days = [f"{year}-09-0{rng.randrange(1, 10)}", f" {year + 1}-01-05 ", f"{year}-11-31", f"{year}-9-8", f"{year}-09-20\n", "TBD", ""]
+    days = [
+        f"{year}-09-0{rng.randrange(1, 10)}",
+        f" {year + 1}-01-05 ",
+        f"{year}-11-31",
+        f"{year}-9-8",
+        f"{year}-09-20\n",
+        "TBD",
+        "",
+    ]
     return {
         "game_type": rng.choices(["REG", "WC", "PRE", "reg", "REG ", ""], [80, 8, 3, 3, 3, 3])[0],
         "gameday": rng.choices(days, [8, 3, 1, 1, 1, 1, 1])[0],
@@ -192,7 +227,11 @@ def _rough_box_score(rng: random.Random, games: list[dict], players: list[str])
     kicks = ["32;45", " 7 ;7;;NA", "", "120;1200;045", "٣٢;-5;4.5", "33\n", "50\t;51"]
     counts = ("attempts", "sacks_suffered", "completions", "carries", "targets", "receptions", "passing_yards")
     return (
-        {"season": game["season"], "game_id": rng.choice([game["game_id"]] * 20 + ["unknown"]), "player_id": rng.choice(players)}
+        {
+            "season": game["season"],
+            "game_id": rng.choice([game["game_id"]] * 20 + ["unknown"]),
+            "player_id": rng.choice(players),
+        }
         | {name: rng.randrange(3) for name in counts}
         | {f"fg_{result}_list": rng.choice(kicks) for result in ("made", "missed", "blocked")}
         | {"racr": NAN if game["season"] == 2013 else 1.5}

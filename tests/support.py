@@ -86,7 +86,8 @@ def assert_matches_sql(result: DataFrame, query: str, source_dir: str) -> None:
     with source_database(source_dir) as database:
         relation = database.sql(query)
         types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
-        assert result.dtypes == list(zip(relation.columns, types)), f"{result.dtypes} against {relation.columns}, {types}"
+        columns = list(zip(relation.columns, types))
+        assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
         expected = [dict(zip(relation.columns, row)) for row in relation.fetchall()]
     assert_same_rows(records(result), expected)
 

@@ -21,7 +21,9 @@ def test_refresh_report_correct_and_check(spark, tmp_path, capsys):
     assert "revisions: 1 rows" in run("stream", "revisions", "--sources", sources)
 
     assert "1 games corrected" in run("correct", "--sources", sources)
-    run("sql", "SELECT DISTINCT team FROM fct_team_game JOIN dim_team USING (team)", "--output", str(tmp_path / "teams"))
+    run(
+        "sql", "SELECT DISTINCT team FROM fct_team_game JOIN dim_team USING (team)", "--output", str(tmp_path / "teams")
+    )
     assert spark.read.parquet(str(tmp_path / "teams")).count() == 3
 
     assert run("check", status=1).count("false") == 1

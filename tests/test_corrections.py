@@ -54,7 +54,9 @@ def test_a_merge_that_stopped_is_simply_run_again(spark, warehouse, monkeypatch)
 
     for _ in range(2):
         merge_revisions(table, revisions)
-        assert stored() == [("added", 14, None), ("changed", 12, None), ("changed", 13, None), *[("old", 1, "as delivered")] * 2]
+        assert stored() == [
+            ("added", 14, None), ("changed", 12, None), ("changed", 13, None), *[("old", 1, "as delivered")] * 2
+        ]
     assert untouched and untouched <= set(table.read().inputFiles())
 
 
@@ -97,12 +99,18 @@ def test_answers_are_reused_until_a_mart_changes(spark, warehouse):
 
 
 def test_the_leaderboard_is_served_best_first_with_its_qualifier(spark, warehouse):
-    throws = [throw(passer, epa=epa, complete_pass=float(n < 10)) for passer, epa in (("A", 0.1), ("B", 1 / 3)) for n in range(15)]
+    throws = [
+        throw(passer, epa=epa, complete_pass=float(n < 10))
+        for passer, epa in (("A", 0.1), ("B", 1 / 3))
+        for n in range(15)
+    ]
     plays = frame(spark, "pbp", throws)
     warehouse.mart("fct_player_game").replace(fct_player_game(plays))
     warehouse.mart("fct_team_game").replace(fct_team_game(plays))
     reports = Reports(warehouse)
-    leaders = [(row.player_id, row.epa_per_dropback, row.completion_pct) for row in reports.passer_leaderboard().collect()]
+    leaders = [
+        (row.player_id, row.epa_per_dropback, row.completion_pct) for row in reports.passer_leaderboard().collect()
+    ]
     assert leaders == [("B", 0.333, 66.7), ("A", 0.1, 66.7)]
     assert reports.qualifier().first().label == "14 attempts through 1 games"
     assert reports.regression().first().n == reports.regression_diagnostics().first().n == 0

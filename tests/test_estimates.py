@@ -39,15 +39,21 @@ def test_players_used_are_counted_at_every_level(spark, source_dir):
         GROUP BY CUBE (season, posteam)
     """
     assert by_key(analytics.approx_distinct_players(spark, source_dir), "season", "team") == {
-        (row["season"], row["team"]): row | {"players": close_to(row["players"])} for row in sql_records(exact, source_dir)
+        (row["season"], row["team"]): row | {"players": close_to(row["players"])}
+        for row in sql_records(exact, source_dir)
     }
 
 
 def test_the_estimate_of_very_many_players_ignores_repeats_and_order(spark):
     ids = ["string(id) AS passer_player_id", "string(NULL) AS rusher_player_id", "string(NULL) AS receiver_player_id"]
     names = [f"'' AS {role}_player_name" for role in ("passer", "rusher", "receiver")]
-    plays = spark.range(150_000).selectExpr("2024 AS season", "if(id % 3 = 0, 'HOT', string(id % 30)) AS posteam", *ids, *names)
-    once, twice = (by_key(players_used(rows).drop("appearances"), "season", "team") for rows in (plays, plays.union(plays).repartition(3)))
+    plays = spark.range(150_000).selectExpr(
+        "2024 AS season", "if(id % 3 = 0, 'HOT', string(id % 30)) AS posteam", *ids, *names
+    )
+    once, twice = (
+        by_key(players_used(rows).drop("appearances"), "season", "team")
+        for rows in (plays, plays.union(plays).repartition(3))
+    )
     assert (once[None, None]["players"], once[2024, "HOT"]["players"]) == (close_to(150_000), close_to(50_000))
     assert once == twice
 
@@ -83,18 +89,24 @@ def test_error_bars_match_a_far_larger_bootstrap(spark, source_dir):
     found = by_key(analytics.bootstrap_team_epa(spark, source_dir), "season", "team")
     assert found.keys() == expected.keys()
     for key, team in expected.items():
-        assert (found[key]["games"], found[key]["epa_per_play"]) == pytest.approx((len(team["epa"]), sum(team["epa"]) / sum(team["plays"])))
+        assert (found[key]["games"], found[key]["epa_per_play"]) == pytest.approx(
+            (len(team["epa"]), sum(team["epa"]) / sum(team["plays"]))
+        )
         assert_like_a_large_bootstrap(found[key], team["epa"], team["plays"])
 
 
 def test_a_group_cut_into_tiny_blocks_is_still_resampled_as_a_whole(spark):
     rng = np.random.default_rng(4)
-    games = [{"team": "HOT", "game": n, "epa": rng.exponential() ** 2, "plays": int(rng.integers(40, 80))} for n in range(60)]
+    games = [
+        {"team": "HOT", "game": n, "epa": rng.exponential() ** 2, "plays": int(rng.integers(40, 80))} for n in range(60)
+    ]
     games += [{"team": "ONE", "game": 0, "epa": 3.0, "plays": 6}]
 
     def intervals(rows):
         table = frame(spark, "team string, game int, epa double, plays int", rows)
-        return sorted(records(bootstrap_ratio(table, ["team"], "game", "epa", "plays", block_rows=2)), key=lambda row: row["team"])
+        return sorted(
+            records(bootstrap_ratio(table, ["team"], "game", "epa", "plays", block_rows=2)), key=lambda row: row["team"]
+        )
 
     hot, one = intervals(games)
     assert_like_a_large_bootstrap(hot, [game["epa"] for game in games[:60]], [game["plays"] for game in games[:60]])
@@ -103,7 +115,13 @@ def test_a_group_cut_into_tiny_blocks_is_still_resampled_as_a_whole(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [analytics.approx_epa_quantiles, analytics.approx_distinct_players, analytics.bootstrap_team_epa, quality.approx_source_profile]
+    "job",
+    [
+        analytics.approx_epa_quantiles,
+        analytics.approx_distinct_players,
+        analytics.bootstrap_team_epa,
+        quality.approx_source_profile,
+    ],
 )
 def test_no_plays_give_no_estimates(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

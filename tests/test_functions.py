@@ -20,13 +20,26 @@ def evaluate(spark, function, kind, values):
 
 def test_only_real_iso_dates_are_parsed(spark):
     expected = {"2024-11-03": datetime.date(2024, 11, 3), " 2024-02-29  ": datetime.date(2024, 2, 29)}
-    unparsed = ["2023-02-29", "2024-11-31", "2024-1-03", "2024-11-03\n", "2024-11-03 13:00", "0000-01-01", "2024", "TBD", "", None]
+    unparsed = [
+        "2023-02-29",
+        "2024-11-31",
+        "2024-1-03",
+        "2024-11-03\n",
+        "2024-11-03 13:00",
+        "0000-01-01",
+        "2024",
+        "TBD",
+        "",
+        None,
+    ]
     expected |= dict.fromkeys(unparsed)
     assert evaluate(spark, as_date, "string", expected) == expected
 
 
 def test_times_are_normalized_or_null(spark):
-    expected = {"9:30": "09:30:00", "13:00": "13:00:00", " 13:00:30 ": "13:00:30", "0:00": "00:00:00", "23:59:59": "23:59:59"}
+    expected = {
+        "9:30": "09:30:00", "13:00": "13:00:00", " 13:00:30 ": "13:00:30", "0:00": "00:00:00", "23:59:59": "23:59:59"
+    }
     expected |= dict.fromkeys(["24:00", "9:60", "9:30:60", "9:3", "009:30", "13:00\n", "13:00:", "TBD", "", None])
     assert evaluate(spark, as_time, "string", expected) == expected
 
@@ -49,7 +62,8 @@ def test_the_season_rolls_over_on_kickoff_day(spark):
 def test_hours_are_utc_hours_whatever_the_session_time_zone(spark):
     moments = [(2024, 9, 8, 17, 0, 0), (2024, 9, 8, 17, 59, 59, 999999), (1969, 12, 31, 23, 10)]
     expected = {
-        datetime.datetime(*moment, tzinfo=datetime.UTC): datetime.datetime(*moment[:4], tzinfo=datetime.UTC) for moment in moments
+        datetime.datetime(*moment, tzinfo=datetime.UTC): datetime.datetime(*moment[:4], tzinfo=datetime.UTC)
+        for moment in moments
     }
     assert evaluate(spark, utc_hour, "timestamp", expected) == expected
 
@@ -85,7 +99,9 @@ def test_t_tails_approach_the_normal_for_very_many_points(spark):
 
 def test_a_tiny_p_value_is_not_zero(spark):
     t = math.sqrt(382 * 0.273 / 0.727)
-    assert evaluate(spark, lambda t: two_sided_p(t, F.lit(382)), "double", [t])[t] == pytest.approx(2.77e-28, rel=2e-3, abs=0)
+    assert evaluate(spark, lambda t: two_sided_p(t, F.lit(382)), "double", [t])[t] == pytest.approx(
+        2.77e-28, rel=2e-3, abs=0
+    )
 
 
 def test_critical_values_match_the_tables(spark):

@@ -109,7 +109,9 @@ def parse_in_python(line):
 
 
 def landed(spark, lines):
-    return frame(spark, "pbp_landing", [{"line_id": n, "file_name": "f", "raw_line": line} for n, line in enumerate(lines)])
+    return frame(
+        spark, "pbp_landing", [{"line_id": n, "file_name": "f", "raw_line": line} for n, line in enumerate(lines)]
+    )
 
 
 def assert_parsed_like_python(spark, lines):
@@ -143,7 +145,9 @@ objects = st.dictionaries(st.sampled_from(["epa", "EPA", "Week", "posteam", "sea
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(st.lists(objects, min_size=25, max_size=40))
 def test_any_json_values(spark, deliveries):
-    assert_parsed_like_python(spark, [json.dumps({"game_id": "G", "play_id": 1, "season": 2024} | fields) for fields in deliveries])
+    assert_parsed_like_python(
+        spark, [json.dumps({"game_id": "G", "play_id": 1, "season": 2024} | fields) for fields in deliveries]
+    )
 
 
 def test_every_sample_line_is_accounted_for(spark, sample_dir):

@@ -14,8 +14,15 @@ from playmart.sources.readers import read_source
 from tests.leagues import play, rush, throw
 from tests.support import assert_same_rows, by_key, frame, records, sql_records
 
-PLAYS = f"(FROM ({sql_definition('raw_pbp')}) WHERE coalesce(two_point_attempt, 0) = 0 AND week + down + ydstogo + yardline_100 IS NOT NULL)"
-SNAPS = f"(FROM {PLAYS} WHERE play_type IN ('pass', 'run') AND posteam IS NOT NULL AND score_differential + game_seconds_remaining IS NOT NULL)"
+PLAYS = f"""(
+    FROM ({sql_definition("raw_pbp")})
+    WHERE coalesce(two_point_attempt, 0) = 0 AND week + down + ydstogo + yardline_100 IS NOT NULL
+)"""
+SNAPS = f"""(
+    FROM {PLAYS}
+    WHERE play_type IN ('pass', 'run') AND posteam IS NOT NULL
+        AND score_differential + game_seconds_remaining IS NOT NULL
+)"""
 
 # Each model with its label, the share by which it must beat the base rate's log loss, and the rows that it scores.
 MODELS = {
@@ -34,7 +41,8 @@ MODELS = {
     queries.win_probability_model: (
         "won",
         0.2,
-        f"""SELECT game_id, play_id, posteam AS team, p.week > 9 AS is_test, (posteam = s.home_team) = (home_score > away_score) AS won
+        f"""SELECT game_id, play_id, posteam AS team, p.week > 9 AS is_test,
+                (posteam = s.home_team) = (home_score > away_score) AS won
             FROM {SNAPS} p JOIN schedules s USING (game_id)
             WHERE home_score <> away_score AND (posteam = s.home_team) <> (posteam = s.away_team)""",
     ),
@@ -65,7 +73,9 @@ def test_a_model_scores_exactly_the_complete_rows(spark, rough_dir, model):
 def test_later_weeks_do_not_influence_a_model(spark, rough_dir):
     plays = read_source(spark, rough_dir, "pbp").where("complete_pass IN (0, 1)")
     flipped = plays.withColumn("complete_pass", F.expr("if(week > 9, 1 - complete_pass, complete_pass)"))
-    assert_same_rows(*(records(probabilities.completion_probability(rows).drop("completed")) for rows in (plays, flipped)))
+    assert_same_rows(
+        *(records(probabilities.completion_probability(rows).drop("completed")) for rows in (plays, flipped))
+    )
 
 
 @pytest.mark.parametrize("week", [1, 12])
@@ -79,7 +89,9 @@ def test_one_sided_or_absent_training_rows_still_give_probabilities(spark, week)
 def test_the_surplus_over_expectation_is_summed_per_subject(spark):
     rows = [{"season": 2024, "team": "A", "is_pass": n < 3, "probability": 0.5} for n in range(4)] + [{"season": 2024}]
     scored = frame(spark, "season int, team string, is_pass boolean, probability double", rows)
-    assert [tuple(row) for row in evaluation.over_expected(scored, "team", "is_pass").collect()] == [(2024, "A", 4, 0.75, 0.5, 0.25, 1.0)]
+    assert [tuple(row) for row in evaluation.over_expected(scored, "team", "is_pass").collect()] == [
+        (2024, "A", 4, 0.75, 0.5, 0.25, 1.0)
+    ]
 
 
 @pytest.mark.parametrize("job", [queries.pass_rate_over_expected, queries.completion_over_expected])
@@ -137,8 +149,14 @@ def test_the_next_score_and_epa_follow_the_course_of_a_game(spark):
         play(**away, play_type="punt", qtr=3.0, score_differential=7.0),
         play(play_type="field_goal", qtr=4.0, score_differential=-7.0),
     ]
-    plays = frame(spark, "pbp", [row | {"play_id": 6000.0 * n, "yardline_100": 80.0 - 9 * n} for n, row in enumerate(course)] * 2)
-    schedule = frame(spark, "schedules", [{"game_id": "G1", "home_team": "AAA", "away_team": "BBB", "home_score": 3, "away_score": 7}])
+    plays = frame(
+        spark, "pbp", [row | {"play_id": 6000.0 * n, "yardline_100": 80.0 - 9 * n} for n, row in enumerate(course)] * 2
+    )
+    schedule = frame(
+        spark,
+        "schedules",
+        [{"game_id": "G1", "home_team": "AAA", "away_team": "BBB", "home_score": 3, "away_score": 7}],
+    )
     rows = sorted(records(expected_points(plays, schedule)), key=lambda row: row["play_id"])
     assert [row["next_score"] for row in rows] == [-7, -7, None, 0, 0, -3, 3]
     before = [row["expected_points"] for row in rows]
@@ -172,6 +190,8 @@ def test_four_distinct_points_get_four_clusters_despite_copies_and_a_constant_co
     assert sorted(row.cluster for row in clusters) == [0, 1, 2, 3]
 
 
-@pytest.mark.parametrize("job", [queries.win_probability_model, queries.expected_points_model, queries.team_style_clusters])
+@pytest.mark.parametrize(
+    "job", [queries.win_probability_model, queries.expected_points_model, queries.team_style_clusters]
+)
 def test_no_plays_give_no_scores(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

@@ -38,7 +38,9 @@ def figures(row, *names):
 def test_the_team_fact_counts_scrimmage_plays_and_own_turnovers(spark):
     (game,) = records(fct_team_game(frame(spark, "pbp", NINE_PLAYS)))
     assert figures(game, "plays", "total_yards", "pass_attempts", "rush_attempts", "turnovers") == (5, 11, 3, 2, 2)
-    assert figures(game, "total_epa", "epa_per_play", "pass_epa", "rush_epa", "success_rate") == (-5.5, -1.375, -3.5, -2, 0.25)
+    assert figures(game, "total_epa", "epa_per_play", "pass_epa", "rush_epa", "success_rate") == (
+        -5.5, -1.375, -3.5, -2, 0.25
+    )
 
 
 def test_season_efficiency_divides_by_unrated_plays_too(spark):
@@ -57,19 +59,32 @@ def test_an_unfilled_role_is_null_and_not_zero(spark):
 
 
 def test_context_comes_from_the_first_role_that_has_it(spark):
-    plays = [throw("X", passer_player_name="A.X", week=None), rush("X", rusher_player_name="Z.X", week=2), throw("Q", "X", week=3)]
-    assert figures(by_key(fct_player_game(frame(spark, "pbp", plays)), "player_id")["X"], "player_name", "week") == ("A.X", 2)
+    plays = [
+        throw("X", passer_player_name="A.X", week=None),
+        rush("X", rusher_player_name="Z.X", week=2),
+        throw("Q", "X", week=3),
+    ]
+    assert figures(
+        by_key(fct_player_game(frame(spark, "pbp", plays)), "player_id")["X"], "player_name", "week"
+    ) == ("A.X", 2)
 
 
 def test_the_player_dimension_takes_one_whole_roster_row(spark):
-    listings = [(2023, 18, "AAA", "QB", "Old"), (2024, None, "AAA", "RB", "Old"), (2024, 3, "CCC", "TE", "Old"), (2024, 3, "BBB", "WR", None)]
+    listings = [
+        (2023, 18, "AAA", "QB", "Old"),
+        (2024, None, "AAA", "RB", "Old"),
+        (2024, 3, "CCC", "TE", "Old"),
+        (2024, 3, "BBB", "WR", None),
+    ]
     rows = [dict(zip(("season", "week", "team", "position", "college"), listing), gsis_id="P") for listing in listings]
     (player,) = records(dim_player(frame(spark, "rosters", [*rows, {"season": 2025}])))
     assert figures(player, "player_id", "position", "college") == ("P", "WR", None)
 
 
 def test_the_team_dimension_has_offenses_of_either_fact_but_no_mere_opponents(spark):
-    plays = frame(spark, "pbp", [play(play_type="run"), rush("K", posteam="CCC", play_type="qb_kneel"), rush("N", posteam=None)])
+    plays = frame(
+        spark, "pbp", [play(play_type="run"), rush("K", posteam="CCC", play_type="qb_kneel"), rush("N", posteam=None)]
+    )
     assert set(by_key(dim_team(fct_player_game(plays), fct_team_game(plays)), "team")) == {"AAA", "CCC"}
 
 
@@ -82,7 +97,9 @@ def leaderboard(spark):
         return [throw(passer, season=season, posteam=team, game_id=f"{season}{team}0", epa=1.0, **values)] * count
 
     plays = games(2024, "AAA", 2) + games(2024, "BBB", 3) + games(2023, "AAA", 3) + games(2022, "AAA", 1)
-    plays += throws(2024, "AAA", "enough", 28, passer_player_name="J.Twin") + throws(2024, "AAA", "twin", 28, passer_player_name="J.Twin")
+    plays += throws(2024, "AAA", "enough", 28, passer_player_name="J.Twin") + throws(
+        2024, "AAA", "twin", 28, passer_player_name="J.Twin"
+    )
     plays += throws(2024, "AAA", "short", 27) + throws(2024, "AAA", "short", 5, sack=1.0)
     plays += throws(2024, "AAA", "traded", 20) + throws(2024, "BBB", "traded", 10)
     plays += throws(2024, "BBB", "runner", 42) + [rush("runner", game_id="2024AAA0")]

@@ -18,18 +18,23 @@ from tests.support import assert_same_rows, by_key, final_plan, frame, records,
 def test_ranks_count_the_better_rows(spark, descending, task_rows):
     rng = random.Random(1)
     special = [None, 0.0, -0.0, 1.0, 1.0 + 2**-52, -1.0, 5e-324, -5e-324, 1e308, float("inf"), float("-inf")]
-    values = special * 3 + [0.25] * 100 + [rng.gauss(0, 1) for _ in range(150)] + [rng.gauss(1500, 1) for _ in range(50)]
+    values = special * 3 + [0.25] * 100 + [rng.gauss(0, 1) for _ in range(150)] + [
+        rng.gauss(1500, 1) for _ in range(50)
+    ]
     rows = [{"id": n, "league": rng.choice(["a", "b", None]), "value": value} for n, value in enumerate(values)]
 
     def beats(one, other):
         return one is not None and (other is None or (one > other if descending else one < other))
 
     expected = [
-        row | {"rank": 1 + sum(other["league"] == row["league"] and beats(other["value"], row["value"]) for other in rows)}
+        row
+        | {"rank": 1 + sum(other["league"] == row["league"] and beats(other["value"], row["value"]) for other in rows)}
         for row in rows
     ]
     table = frame(spark, "id int, league string, value double", rows)
-    assert_same_rows(records(with_rank(table, ["league"], "value", "rank", descending=descending, task_rows=task_rows)), expected)
+    assert_same_rows(
+        records(with_rank(table, ["league"], "value", "rank", descending=descending, task_rows=task_rows)), expected
+    )
 
 
 def test_ties_at_the_edge_of_a_top_list_all_stay(spark):
@@ -40,7 +45,9 @@ def test_ties_at_the_edge_of_a_top_list_all_stay(spark):
 @pytest.fixture(scope="module")
 def sequence_rows():
     rng = random.Random(2)
-    positions = [(key, week, n) for key in "abc" for week in rng.sample(range(20), 8) for n in range(rng.choice([1, 1, 2, 9]))]
+    positions = [
+        (key, week, n) for key in "abc" for week in rng.sample(range(20), 8) for n in range(rng.choice([1, 1, 2, 9]))
+    ]
     return [{"key": key, "week": week, "n": n, "team": rng.choice("xxxy")} for key, week, n in sorted(positions)]
 
 
@@ -48,11 +55,15 @@ def test_following_values_are_found_across_slices(spark, sequence_rows):
     rows = [row | {"mark": n if n % 11 == 0 else None} for n, row in enumerate(sequence_rows)]
 
     def following(at, column):
-        return next((row[column] for row in rows[at + 1 :] if row["key"] == rows[at]["key"] and row[column] is not None), None)
+        return next(
+            (row[column] for row in rows[at + 1 :] if row["key"] == rows[at]["key"] and row[column] is not None), None
+        )
 
     table = frame(spark, "key string, week int, n int, team string, mark int", rows[::-1])
     found = with_following(table, ["key"], ["week"], ["n"], {"next_team": "team", "next_mark": "mark"})
-    expected = [row | {"next_team": following(at, "team"), "next_mark": following(at, "mark")} for at, row in enumerate(rows)]
+    expected = [
+        row | {"next_team": following(at, "team"), "next_mark": following(at, "mark")} for at, row in enumerate(rows)
+    ]
     assert_same_rows(records(found), expected)
 
 
@@ -61,7 +72,13 @@ def test_runs_continue_across_slices(spark, sequence_rows):
     for key, rows in itertools.groupby(sequence_rows, lambda row: row["key"]):
         spells = [list(spell) for _, spell in itertools.groupby(rows, lambda row: row["team"])]
         expected += [
-            {"key": key, "run": number, "team": spell[0]["team"], "length": len(spell), "is_last": number == len(spells)}
+            {
+                "key": key,
+                "run": number,
+                "team": spell[0]["team"],
+                "length": len(spell),
+                "is_last": number == len(spells),
+            }
             | {"from": {"week": spell[0]["week"]}, "to": {"week": spell[-1]["week"]}}
             for number, spell in enumerate(spells, start=1)
         ]
@@ -70,10 +87,19 @@ def test_runs_continue_across_slices(spark, sequence_rows):
 
 
 def test_an_as_of_join_takes_the_latest_row_whole(spark):
-    history = [{"id": "p", "year": 2020, "role": "QB"}, {"id": "p", "year": 2022}, {"id": "p", "year": 2023, "role": "TE"}]
+    history = [
+        {"id": "p", "year": 2020, "role": "QB"}, {"id": "p", "year": 2022}, {"id": "p", "year": 2023, "role": "TE"}
+    ]
     rows = [{"id": "p", "year": year} for year in range(2019, 2025)] + [{"id": "q", "year": 2024}]
-    joined = as_of_join(frame(spark, "id string, year int", rows), frame(spark, "id string, year int, role string", history), ["id"], "year")
-    assert [row["role"] for _, row in sorted(by_key(joined, "id", "year").items())] == [None, "QB", "QB", None, "TE", "TE", None]
+    joined = as_of_join(
+        frame(spark, "id string, year int", rows),
+        frame(spark, "id string, year int, role string", history),
+        ["id"],
+        "year",
+    )
+    assert [row["role"] for _, row in sorted(by_key(joined, "id", "year").items())] == [
+        None, "QB", "QB", None, "TE", "TE", None
+    ]
 
 
 def test_narrowing_to_a_key_range_loses_no_match(spark):

@@ -37,11 +37,15 @@ def versions(warehouse):
 def rebuild(warehouse, sources, table, row, **options):
     """Build with one more source row; return the models that were not simply built, and the marts that changed."""
     before = versions(warehouse)
-    report = build_marts(warehouse, sources | {table: sources[table].union(frame(warehouse.spark, table, [row]))}, **options)
+    report = build_marts(
+        warehouse, sources | {table: sources[table].union(frame(warehouse.spark, table, [row]))}, **options
+    )
     with pytest.raises(BuildError):
         report.raise_for_failure()
     assert not report.ok
-    problems = {name: (found.status, *found.failed_checks) for name, found in report.outcomes.items() if found.status != "built"}
+    problems = {
+        name: (found.status, *found.failed_checks) for name, found in report.outcomes.items() if found.status != "built"
+    }
     return problems, {name for name, snapshot in versions(warehouse).items() if snapshot != before[name]}
 
 
@@ -59,7 +63,9 @@ def test_a_failing_fact_is_published_but_not_built_on(built, sources):
 
 
 def test_auditing_first_keeps_the_failing_fact_from_readers(built, sources):
-    problems, changed = rebuild(built, sources, "pbp", rush("AAA-Q", play_type="qb_kneel", success=2.0), audit_first=True)
+    problems, changed = rebuild(
+        built, sources, "pbp", rush("AAA-Q", play_type="qb_kneel", success=2.0), audit_first=True
+    )
     assert problems == {"fct_player_game": ("failed", "range:rushing_success_rate"), "dim_team": ("skipped",)}
     assert changed == {"fct_team_game", "dim_player"}
 
@@ -75,7 +81,9 @@ def test_a_reload_drops_stale_seasons_and_doubles_nothing(warehouse, sources):
         stored = load_seasons(warehouse, {"pbp": sources["pbp"]}, first, 2024)["pbp"]
     assert warehouse.raw("pbp").count() == 16
     assert stored.dtypes == sources["pbp"].dtypes
-    assert sorted(map(tuple, season_report(stored, 2022, 2024).collect())) == [(2022, 0, 0, 16), (2023, 8, 8, 16), (2024, 8, 16, 16)]
+    assert sorted(map(tuple, season_report(stored, 2022, 2024).collect())) == [
+        (2022, 0, 0, 16), (2023, 8, 8, 16), (2024, 8, 16, 16)
+    ]
 
 
 def test_a_refresh_that_dies_changes_nothing_and_a_rerun_repairs_it(warehouse, sources):
@@ -110,8 +118,13 @@ def test_the_weekly_report_has_a_row_per_table(spark, tidy_dir):
 
 
 def test_bad_corrections_leave_the_marts_of_the_run_before(spark, tmp_path):
-    source_dir = write_sources(tmp_path, **tidy_league([2024]), pbp_revisions=[revision(1, 0, rush("AAA-Q", season_type="PRE"))])
-    report = {key: tuple(row.values())[2:] for key, row in by_key(queries.build_marts_gated(spark, source_dir), "run", "model").items()}
+    source_dir = write_sources(
+        tmp_path, **tidy_league([2024]), pbp_revisions=[revision(1, 0, rush("AAA-Q", season_type="PRE"))]
+    )
+    report = {
+        key: tuple(row.values())[2:]
+        for key, row in by_key(queries.build_marts_gated(spark, source_dir), "run", "model").items()
+    }
     assert len(report) == 16
     assert [report[run, "stg_pbp"] for run in (1, 2)] == [("built", 8, True), ("failed", 9, False)]
     assert [report[run, "fct_team_game"] for run in (1, 2)] == [("built", 4, True), ("skipped", 4, False)]

@@ -27,7 +27,9 @@ def ridge_in_numpy(plays, penalty=100):
     for season in {play["season"] for play in rated}:
         rows = [play for play in rated if play["season"] == season]
         teams = sorted({play[side] for play in rows for side in ("posteam", "defteam")})
-        design = np.array([[play[side] == team for side in ("posteam", "defteam") for team in teams] for play in rows], float)
+        design = np.array(
+            [[play[side] == team for side in ("posteam", "defteam") for team in teams] for play in rows], float
+        )
         epa = np.array([play["epa"] for play in rows])
         solution = np.linalg.solve(design.T @ design + penalty * np.eye(2 * len(teams)), design.T @ (epa - epa.mean()))
         for n, team in enumerate(teams):
@@ -39,21 +41,29 @@ def ridge_in_numpy(plays, penalty=100):
 
 
 def test_adjusted_ratings_minimize_the_penalized_error(spark, source_dir):
-    assert_same_rows(records(queries.opponent_adjusted_epa(spark, source_dir)), ridge_in_numpy(scrimmage_plays(source_dir)))
+    assert_same_rows(
+        records(queries.opponent_adjusted_epa(spark, source_dir)), ridge_in_numpy(scrimmage_plays(source_dir))
+    )
 
 
 def test_seasons_too_large_for_a_task_get_the_same_ratings(spark):
     pairings = [(2022, "A", "B", 1.0, 5), (2023, "A", "B", 0.5, 90), (2023, "B", "A", -1.0, 40)]
     pairings += [(2024, "A", "B", 0.5, 300), (2024, "A", "C", 0.25, 60), (2024, "C", "B", -1.0, 70)]
-    plays = [rush("R", season=season, posteam=a, defteam=b, epa=epa) for season, a, b, epa, n in pairings for _ in range(n)]
-    assert_same_rows(records(ratings.opponent_adjusted_epa(frame(spark, "pbp", plays), task_rows=4)), ridge_in_numpy(plays))
+    plays = [
+        rush("R", season=season, posteam=a, defteam=b, epa=epa) for season, a, b, epa, n in pairings for _ in range(n)
+    ]
+    assert_same_rows(
+        records(ratings.opponent_adjusted_epa(frame(spark, "pbp", plays), task_rows=4)), ridge_in_numpy(plays)
+    )
 
 
 def elo_in_python(schedules):
     def week_of(game):
         return game["season"], game["week"]
 
-    games = [g for g in schedules if None not in (g["home_score"], g["away_score"]) and g["home_team"] != g["away_team"]]
+    games = [
+        g for g in schedules if None not in (g["home_score"], g["away_score"]) and g["home_team"] != g["away_team"]
+    ]
     rating, expected = collections.defaultdict(lambda: 1500.0), []
     for (season, week), played in itertools.groupby(sorted(games, key=week_of), week_of):
         surprises = collections.defaultdict(list)
@@ -69,11 +79,19 @@ def elo_in_python(schedules):
 
 
 def test_elo_ratings_follow_the_results(spark, source_dir):
-    assert_same_rows(records(queries.team_elo_ratings(spark, source_dir)), elo_in_python(sql_records("FROM schedules", source_dir)))
+    assert_same_rows(
+        records(queries.team_elo_ratings(spark, source_dir)), elo_in_python(sql_records("FROM schedules", source_dir))
+    )
 
 
 def test_elo_ratings_carry_over_between_replayed_and_distributed_weeks(spark):
-    weeks = {(2023, 21): ["AB"], (2023, 22): ["CA"], (2024, -1): ["AB", "AC", "AB", "DD", "DE"], (2024, 1): ["BF"], (2024, 2): ["FC"]}
+    weeks = {
+        (2023, 21): ["AB"],
+        (2023, 22): ["CA"],
+        (2024, -1): ["AB", "AC", "AB", "DD", "DE"],
+        (2024, 1): ["BF"],
+        (2024, 2): ["FC"],
+    }
     games = [
         {"game_id": f"{season}_{week}_{n}", "season": season, "week": week}
         | {"home_team": home, "away_team": away, "home_score": 20, "away_score": 10 * ((week + n) % 4)}
@@ -94,7 +112,9 @@ def test_touchdown_chances_solve_the_chain_of_observed_steps(spark, source_dir):
             scores.add(drive)
     leads_to = collections.defaultdict(list)
     for drive, taken in steps.items():
-        states = [(down, min(distance, 15.0), math.ceil(yardline / 10)) for _, down, distance, yardline in sorted(taken)]
+        states = [
+            (down, min(distance, 15.0), math.ceil(yardline / 10)) for _, down, distance, yardline in sorted(taken)
+        ]
         for state, following in zip(states, [*states[1:], drive in scores]):
             leads_to[state].append(following)
 
@@ -120,10 +140,15 @@ def test_a_chain_with_a_loop_is_solved_either_way(spark, task_states):
     transitions = frame(spark, "state struct<n: int>, next_state struct<n: int>, success boolean", rows)
     assert_same_rows(
         records(success_probability(transitions, task_states=task_states)),
-        [{"state": {"n": 1}, "visits": 4, "probability": 0.75}, {"state": {"n": 2}, "visits": 1000, "probability": 1.0}],
+        [
+            {"state": {"n": 1}, "visits": 4, "probability": 0.75},
+            {"state": {"n": 2}, "visits": 1000, "probability": 1.0},
+        ],
     )
 
 
-@pytest.mark.parametrize("job", [queries.opponent_adjusted_epa, queries.team_elo_ratings, queries.drive_touchdown_probability])
+@pytest.mark.parametrize(
+    "job", [queries.opponent_adjusted_epa, queries.team_elo_ratings, queries.drive_touchdown_probability]
+)
 def test_no_games_give_no_ratings(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

@@ -21,7 +21,9 @@ def test_the_declared_schemas_are_those_of_the_sample_files(spark, sample_dir):
 
 
 def test_conforming_orders_casts_and_drops_nan(spark):
-    delivered = frame(spark, "Extra int, EPA float, Season double", [{"EPA": NAN, "Season": 2024.0}, {"EPA": 0.5, "Season": NAN}])
+    delivered = frame(
+        spark, "Extra int, EPA float, Season double", [{"EPA": NAN, "Season": 2024.0}, {"EPA": 0.5, "Season": NAN}]
+    )
     conformed = conform(delivered, StructType.fromDDL("season int, epa double"))
     assert conformed.dtypes == [("season", "int"), ("epa", "double")]
     assert_same_rows(records(conformed), [{"season": 2024, "epa": None}, {"season": None, "epa": 0.5}])
@@ -33,11 +35,15 @@ def test_names_that_differ_only_in_case_are_refused(spark):
 
 
 def test_drifting_batches_are_conformed_one_by_one(spark, tmp_path):
-    pq.write_table(pa.table({"SEASON": [2016.0], "LATERAL_ID": pa.array([None], pa.float64())}), tmp_path / "2016.parquet")
+    pq.write_table(
+        pa.table({"SEASON": [2016.0], "LATERAL_ID": pa.array([None], pa.float64())}), tmp_path / "2016.parquet"
+    )
     pq.write_table(pa.table({"lateral_id": ["00-0000001"], "season": [2019]}), tmp_path / "2019.parquet")
     paths = [str(path) for path in tmp_path.iterdir()]
     united = read_batches(spark, paths, StructType.fromDDL("season int, lateral_id string"))
-    assert_same_rows(records(united), [{"season": 2016, "lateral_id": None}, {"season": 2019, "lateral_id": "00-0000001"}])
+    assert_same_rows(
+        records(united), [{"season": 2016, "lateral_id": None}, {"season": 2019, "lateral_id": "00-0000001"}]
+    )
 
 
 def test_csv_batches_keep_ids_as_text(spark, tmp_path):

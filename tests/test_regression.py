@@ -92,7 +92,9 @@ def test_the_diagnostics_equal_numpys_when_the_residuals_span_many_tasks(spark,
 def test_the_omnibus_statistic_of_normal_samples_is_chi_squared(spark, n):
     samples = np.random.default_rng(n).normal(size=(40_000, n))
     scores = (samples - samples.mean(axis=1, keepdims=True)) / samples.std(axis=1, keepdims=True)
-    shapes = pa.table({"n": np.full(len(samples), n), "skew": np.mean(scores**3, axis=1), "kurtosis": np.mean(scores**4, axis=1)})
+    shapes = pa.table(
+        {"n": np.full(len(samples), n), "skew": np.mean(scores**3, axis=1), "kurtosis": np.mean(scores**4, axis=1)}
+    )
     statistics = regression.with_omnibus(spark.createDataFrame(shapes).repartition(4))
     mean, rejected = statistics.selectExpr("avg(omnibus)", "avg(int(exp(-omnibus / 2) < 0.05))").first()
     assert mean == pytest.approx(2, abs=0.05)
@@ -112,8 +114,12 @@ def test_degenerate_fits_are_null_and_a_perfect_one_has_no_t(spark):
     fits = by_key(regression.ols_inference(everything, "y", "x", ["kind"]), "kind")
 
     perfect = fits.pop("perfect")
-    assert (perfect["slope"], perfect["slope_ci_low"], perfect["slope_se"], perfect["r_squared"]) == pytest.approx((0.3, 0.3, 0, 1))
-    assert {name for name, value in perfect.items() if value is None} == {"slope_t", "slope_p", "intercept_t", "intercept_p"}
+    assert (
+        perfect["slope"], perfect["slope_ci_low"], perfect["slope_se"], perfect["r_squared"]
+    ) == pytest.approx((0.3, 0.3, 0, 1))
+    assert {name for name, value in perfect.items() if value is None} == {
+        "slope_t", "slope_p", "intercept_t", "intercept_p"
+    }
     for fit in fits.values():
         assert {name for name, value in fit.items() if value is not None} == {"kind", "n"}
 

@@ -23,10 +23,14 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("definition", STREAMS)
-def test_a_stream_resumes_without_losing_or_doubling_rows(spark, rough_dir, warehouse, tmp_path, monkeypatch, definition):
+def test_a_stream_resumes_without_losing_or_doubling_rows(
+    spark, rough_dir, warehouse, tmp_path, monkeypatch, definition
+):
     source, table_name, keep, read = STREAMS[definition]
     table, rows = warehouse.live(table_name), pq.read_table(f"{rough_dir}/{source}.parquet")
-    fixed = [read_source(spark, rough_dir, name) for name in ("schedules", "rosters") if keep is live_tables.keep_feed_health]
+    fixed = [
+        read_source(spark, rough_dir, name) for name in ("schedules", "rosters") if keep is live_tables.keep_feed_health
+    ]
     inbox = tmp_path / f"{source}.parquet"
     inbox.mkdir()
 

@@ -17,7 +17,9 @@ def table(spark, tmp_path):
 @pytest.fixture
 def games(spark):
     def build(*rows):
-        return frame(spark, "game string, season int, yards int", [dict(zip(("game", "season", "yards"), row)) for row in rows])
+        return frame(
+            spark, "game string, season int, yards int", [dict(zip(("game", "season", "yards"), row)) for row in rows]
+        )
 
     return build
 
@@ -79,11 +81,15 @@ def test_appends_must_fit_the_table(table, games):
 
 
 def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(table, games):
-    table.replace(games(("kept", 2021, 0), ("moved", 2022, 1), ("gone", 2023, 2), ("stays", 2023, 3), ("dated", None, 4)))
+    table.replace(
+        games(("kept", 2021, 0), ("moved", 2022, 1), ("gone", 2023, 2), ("stays", 2023, 3), ("dated", None, 4))
+    )
     untouched = [file for file in table.read().inputFiles() if "season=2021" in file]
     changes = games(("moved", 2024, 5), ("new", 2021, 6), ("dated", 2024, 7))
     table.upsert(changes, changes.union(games(("gone", 0, 0), ("unknown", 0, 0))).select("game"))
-    assert content(table.read()) == [("dated", 2024, 7), ("kept", 2021, 0), ("moved", 2024, 5), ("new", 2021, 6), ("stays", 2023, 3)]
+    assert content(table.read()) == [
+        ("dated", 2024, 7), ("kept", 2021, 0), ("moved", 2024, 5), ("new", 2021, 6), ("stays", 2023, 3)
+    ]
     assert untouched and set(untouched) <= set(table.read().inputFiles())
 
 
