@@ -94,6 +94,15 @@ def build_marts(warehouse: Warehouse, raw: Tables, *, audit_first: bool = False)
     Foreign keys are checked last, between tables that were both published in this build. They fail
     the build but hold nothing back, because the team dimension is made from the facts that refer to it.
     """
+    outcomes, published = build_models(warehouse, raw, audit_first=audit_first)
+    foreign_keys = [check for check in FOREIGN_KEYS if all(name in published for name in check.tables)]
+    for name, check_name in _failing(published, foreign_keys):
+        outcomes[name] = replace(outcomes[name], failed_checks=(*outcomes[name].failed_checks, check_name))
+    return BuildReport(outcomes)
+
+
+def build_models(warehouse: Warehouse, raw: Tables, *, audit_first: bool) -> tuple[dict[str, Outcome], Tables]:
+    """The gated part of a build, without the foreign keys. Returns the outcomes and the published tables."""
     trusted, published, outcomes = dict(raw), {}, {}
     for layer in (STAGING, _BUILT_ON_STAGING, _BUILT_ON_FACTS):
         models = [model for model in layer if all(need in raw or need in outcomes for need in model.needs)]
@@ -106,11 +115,7 @@ def build_marts(warehouse: Warehouse, raw: Tables, *, audit_first: bool = False)
                 published[model.name] = rows
             if not outcome.failed_checks:
                 trusted[model.name] = rows
-
-    foreign_keys = [check for check in FOREIGN_KEYS if all(name in published for name in check.tables)]
-    for name, check_name in _failing(published, foreign_keys):
-        outcomes[name] = replace(outcomes[name], failed_checks=(*outcomes[name].failed_checks, check_name))
-    return BuildReport(outcomes)
+    return outcomes, published
 
 
 def _build(warehouse: Warehouse, model: Model, inputs: Tables, audit_first: bool) -> tuple[DataFrame, Outcome]:

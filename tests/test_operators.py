@@ -18,9 +18,7 @@ from tests.support import assert_same_rows, by_key, final_plan, frame, records,
 def test_ranks_count_the_better_rows(spark, descending, task_rows):
     rng = random.Random(1)
     special = [None, 0.0, -0.0, 1.0, 1.0 + 2**-52, -1.0, 5e-324, -5e-324, 1e308, float("inf"), float("-inf")]
-    values = special * 3 + [0.25] * 100 + [rng.gauss(0, 1) for _ in range(150)] + [
-        rng.gauss(1500, 1) for _ in range(50)
-    ]
+    values = special * 3 + [0.25] * 100 + [rng.gauss(mean, 1) for mean in [0] * 150 + [1500] * 50]
     rows = [{"id": n, "league": rng.choice(["a", "b", None]), "value": value} for n, value in enumerate(values)]
 
     def beats(one, other):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.plans import queries
 from playmart.plans.build import MARTS, BuildError, build_marts
 from playmart.plans.load import load_seasons, season_report
+from playmart.plans.publish import audit_and_publish
 from playmart.plans.refresh import refresh
 from playmart.sources.readers import read_sources
 from playmart.sources.warehouse import Warehouse
@@ -70,6 +71,17 @@ def test_auditing_first_keeps_the_failing_fact_from_readers(built, sources):
     assert changed == {"fct_team_game", "dim_player"}
 
 
+def test_the_publication_report_shows_what_readers_see(spark, warehouse, sources):
+    flawed = sources["pbp"].union(frame(spark, "pbp", [rush("AAA-Q", play_type="qb_kneel", success=2.0)]))
+    report = audit_and_publish(warehouse, {"pbp": flawed, "rosters": sources["rosters"]})
+    assert [tuple(row) for row in report.collect()] == [
+        ("fct_player_game", "rejected", 1, 33, None, None),
+        ("fct_team_game", "published", 0, 16, None, 16),
+        ("dim_player", "published", 0, 4, None, 4),
+        ("dim_team", "skipped", None, None, None, None),
+    ]
+
+
 def test_a_foreign_key_fails_the_build_but_holds_nothing_back(built, sources):
     problems, changed = rebuild(built, sources, "pbp", rush("stranger"))
     assert problems == {"fct_player_game": ("failed", "references:player_id")}
