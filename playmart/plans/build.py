@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from playmart.marts import dimensions, player_game, staging, team_game
 from playmart.operators.concurrency import side_by_side
-from playmart.quality.checks import Check, Tables, run_checks
+from playmart.quality.checks import Tables, audit, run_checks
 from playmart.quality.suite import FOREIGN_KEYS, own_checks
 from playmart.sources.warehouse import Warehouse, publish_view
 
@@ -96,8 +96,9 @@ def build_marts(warehouse: Warehouse, raw: Tables, *, audit_first: bool = False)
     """
     outcomes, published = build_models(warehouse, raw, audit_first=audit_first)
     foreign_keys = [check for check in FOREIGN_KEYS if all(name in published for name in check.tables)]
-    for name, check_name in _failing(published, foreign_keys):
-        outcomes[name] = replace(outcomes[name], failed_checks=(*outcomes[name].failed_checks, check_name))
+    for name, check_name, _, passed in sorted(run_checks(published, foreign_keys).collect() if foreign_keys else []):
+        if not passed:
+            outcomes[name] = replace(outcomes[name], failed_checks=(*outcomes[name].failed_checks, check_name))
     return BuildReport(outcomes)
 
 
@@ -121,24 +122,15 @@ def build_models(warehouse: Warehouse, raw: Tables, *, audit_first: bool) -> tup
 def _build(warehouse: Warehouse, model: Model, inputs: Tables, audit_first: bool) -> tuple[DataFrame, Outcome]:
     """Make one model and run its own checks. A mart is checked as written, and before readers can see it."""
     rows = model.define(*(inputs[need] for need in model.needs))
+    checks = own_checks(model.name)
     if model in STAGING:
-        view = publish_view(rows, model.name)
-        return view, replace(_audit(model, view), published=True)
+        return publish_view(rows, model.name), Outcome(*audit(model.name, rows, checks), published=True)
+
     table = warehouse.mart(model.name)
     candidate = table.stage(rows, rebalance=True)
     stored = table.read(candidate)
-    outcome = _audit(model, stored)
-    if audit_first and outcome.failed_checks:
-        return stored, outcome
-    table.publish(candidate)
-    return stored, replace(outcome, published=True)
-
-
-def _audit(model: Model, rows: DataFrame) -> Outcome:
-    failed = _failing({model.name: rows}, own_checks(model.name))
-    return Outcome(rows.count(), tuple(check_name for _, check_name in failed))
-
-
-def _failing(tables: Tables, checks: Sequence[Check]) -> list[tuple[str, str]]:
-    results = run_checks(tables, checks).collect() if checks else []
-    return sorted((result.model, result.check_name) for result in results if not result.passed)
+    row_count, failed_checks = audit(model.name, stored, checks)
+    held_back = audit_first and bool(failed_checks)
+    if not held_back:
+        table.publish(candidate)
+    return stored, Outcome(row_count, failed_checks, published=not held_back)

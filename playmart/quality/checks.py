@@ -206,6 +206,22 @@ def run_checks(tables: Tables, checks: Iterable[Check]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts).withColumn("passed", F.expr("failures = 0"))
 
 
+def audit(model: str, rows: DataFrame, checks: Iterable[Check]) -> tuple[int, tuple[str, ...]]:
+    """A table's number of rows and the names of the checks that it fails, from a single query."""
+    row_count = _EveryRow(model, "*")
+    counts = dict(run_checks({model: rows}, [row_count, *checks]).select("check_name", "failures").collect())
+    return counts.pop(row_count.name), tuple(sorted(name for name, failures in counts.items() if failures))
+
+
+class _EveryRow(RowCheck):
+    """Counts the rows in the scan that the row checks share."""
+
+    name = "rows"
+
+    def offends(self) -> Column:
+        return F.lit(True)
+
+
 def _label(check: Check) -> list[Column]:
     return [F.lit(check.model).alias("model"), F.lit(check.name).alias("check_name")]
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
 from playmart.functions.dates import utc_hour
-from playmart.marts.dimensions import rostered_players
 from playmart.marts.filters import IS_SCRIMMAGE
 from playmart.marts.player_game import ROLES
 from playmart.operators.joins import lookup
@@ -24,18 +23,18 @@ HOURLY_COUNTS = {
 }
 
 
-def hourly_health(raw_plays: DataFrame, schedules: DataFrame, rosters: DataFrame) -> DataFrame:
+def hourly_health(raw_plays: DataFrame, schedules: DataFrame, players: DataFrame) -> DataFrame:
     """Per UTC hour: all rows, passes and runs without EPA, and rows of unscheduled games or unlisted players.
 
     Rows without a time are left out. The rest are counted per hour, game and set of players before
-    any id is looked up.
+    any id is looked up. ``players`` has one row per ``player_id``.
     """
     groups = (
         raw_plays.where("time_of_day IS NOT NULL")
         .groupBy(utc_hour(F.col("time_of_day")).alias("hour_start"), "game_id", *_PLAYER_IDS)
         .agg(*named(plays="count(*)", unrated=f"count_if({IS_SCRIMMAGE} AND epa IS NULL)"))
     )
-    known_ids = {"game_id": schedules.select("game_id")} | dict.fromkeys(_PLAYER_IDS, rostered_players(rosters))
+    known_ids = {"game_id": schedules.select("game_id")} | dict.fromkeys(_PLAYER_IDS, players.select("player_id"))
     for column, ids in known_ids.items():
         groups = lookup(groups, ids.toDF(column).withColumn(f"known_{column}", F.lit(True)), [column])
     return groups.groupBy("hour_start").agg(*named(**HOURLY_COUNTS))

@@ -44,6 +44,6 @@ class Warehouse:
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Offer ``rows`` to SQL users under a name, storing nothing, and return the view."""
+    """Offer ``rows`` to the session's SQL users under a name, storing nothing, and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

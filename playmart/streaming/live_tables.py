@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from playmart.analytics.passers import passer_totals
 from playmart.functions.aggregates import totals
 from playmart.marts import team_game
+from playmart.marts.dimensions import rostered_players
 from playmart.marts.revisions import PLAY_KEY, winning_revisions
 from playmart.marts.staging import stg_pbp
 from playmart.operators.joins import lookup
@@ -60,7 +61,7 @@ def keep_passer_totals(feed: DataFrame, table: Table) -> DataStreamWriter:
     table.create(passers.schema)
 
     def replace_changed(batch: DataFrame, _batch_id: int) -> None:
-        changed = pin(batch)
+        changed = pin(batch).coalesce(table.spark.sparkContext.defaultParallelism)
         table.upsert(changed, changed.select("season", "player_id"))
 
     return feed_table(passers, table, replace_changed).outputMode("update")
@@ -77,9 +78,10 @@ def keep_latest_revisions(feed: DataFrame, table: Table) -> DataStreamWriter:
 
 def keep_feed_health(feed: DataFrame, schedules: DataFrame, rosters: DataFrame, table: Table) -> DataStreamWriter:
     """Keep hourly counts of the feed's rows and of what is wrong with them."""
+    players = pin(rostered_players(rosters))
 
     def count(plays: DataFrame) -> DataFrame:
-        return hourly_health(plays, schedules, rosters)
+        return hourly_health(plays, schedules, players)
 
     def add_up(hours: DataFrame) -> DataFrame:
         return hours.groupBy("hour_start").agg(*totals(*HOURLY_COUNTS))

@@ -24,6 +24,7 @@ NAMED_LIKE_THEIR_SQL = (
     marts.dim_team,
     marts.restatement_report,
     plans.load_raw_tables,
+    plans.build_marts_gated,
     plans.incremental_team_game,
     plans.incremental_player_game,
     plans.serve_team_rankings,

@@ -5,15 +5,17 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.definitions import sql_definition
 from playmart.plans import queries
 from playmart.plans.build import MARTS, BuildError, build_marts
 from playmart.plans.load import load_seasons, season_report
 from playmart.plans.publish import audit_and_publish
 from playmart.plans.refresh import refresh
 from playmart.sources.readers import read_sources
+from playmart.sources.schemas import RAW_TABLES
 from playmart.sources.warehouse import Warehouse
 from tests.leagues import revision, rush, tidy_league
-from tests.support import by_key, frame, write_sources
+from tests.support import assert_matches_sql, by_key, frame, write_sources
 
 KICKOFF_2025 = datetime.date(2025, 9, 4)
 
@@ -129,6 +131,18 @@ def test_the_weekly_report_has_a_row_per_table(spark, tidy_dir):
     assert spark.sql("SELECT count(*) FROM stg_pbp").first()[0] == 24
 
 
+def test_the_weekly_report_equals_a_build_over_the_loaded_seasons(spark, source_dir):
+    loaded = ", ".join(f"{name} AS (FROM main.{name} WHERE season BETWEEN 2014 AND 2025)" for name in RAW_TABLES)
+    counts = " UNION ALL ".join(f"SELECT '{name}' AS name, count(*) AS n FROM {name}" for name in RAW_TABLES)
+    expected = f"""
+        WITH {loaded}, outcomes AS ({sql_definition("build_outcomes")})
+        SELECT 'analytics' AS layer, model AS name, status, failed_checks, row_count, run_ok FROM outcomes
+        UNION ALL
+        SELECT 'raw', name, 'loaded', 0, n, (SELECT bool_and(run_ok) FROM outcomes) FROM ({counts})
+    """
+    assert_matches_sql(queries.weekly_refresh(spark, source_dir), expected, source_dir)
+
+
 def test_bad_corrections_leave_the_marts_of_the_run_before(spark, tmp_path):
     source_dir = write_sources(
         tmp_path, **tidy_league([2024]), pbp_revisions=[revision(1, 0, rush("AAA-Q", season_type="PRE"))]
