@@ -7,5 +7,8 @@ SELECT
     sum(total_epa) FILTER (is_early) / sum(plays) FILTER (is_early) AS x,
     sum(total_epa) FILTER (NOT is_early) / sum(plays) FILTER (NOT is_early) AS y,
     least(early_games, late_games) >= 3 AND x + y IS NOT NULL AS in_fit
-FROM (SELECT *, week <= split_week AS is_early FROM (SELECT *, unnest(range(3, 16))::INT AS split_week FROM regular_team_games))
+FROM (
+    SELECT *, week <= split_week AS is_early
+    FROM (SELECT *, unnest(range(3, 16))::INT AS split_week FROM regular_team_games)
+)
 GROUP BY split_week, team, season

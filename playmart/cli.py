@@ -1,12 +1,14 @@
 """The command line: one command per job, for a scheduler or a person to call.
 
-The exit status is 0 on success and 1 if a check failed or a model was skipped.
+The exit status is 0 on success, 1 if a check failed or a model was skipped, and 2 if a table or a
+column that the command needs is missing.
 """
 
 from __future__ import annotations
 
 import argparse
 import datetime
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,9 @@ from playmart.plans.serving import Reports
 from playmart.quality.checks import run_checks
 from playmart.quality.suite import CHECKS, find_check
 from playmart.session import start_session
-from playmart.sources.readers import read_source, read_sources
+from playmart.sources.readers import SchemaError, read_source, read_sources
 from playmart.sources.scratch import pin
+from playmart.sources.tables import MissingTableError
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import queries as streams
 
@@ -44,7 +47,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or start_session()
-    return 0 if arguments.run(Warehouse(spark, arguments.warehouse), arguments) else 1
+    try:
+        return 0 if arguments.run(Warehouse(spark, arguments.warehouse), arguments) else 1
+    except (MissingTableError, SchemaError) as error:
+        print(f"playmart: {error}", file=sys.stderr)
+        return 2
 
 
 def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> bool:
@@ -64,7 +71,7 @@ def _build(warehouse: Warehouse, arguments: argparse.Namespace) -> bool:
 def _check(warehouse: Warehouse, arguments: argparse.Namespace) -> bool:
     """Run every check on the published tables, or show the offending rows of one."""
     raw = warehouse.read_raw()
-    tables = {model.name: model.define(*(raw[need] for need in model.needs)) for model in STAGING}
+    tables = {model.name: model.plan(raw) for model in STAGING}
     marts = {model.name: warehouse.mart(model.name) for model in MARTS}
     tables |= {name: mart.read() for name, mart in marts.items() if mart.snapshot()}
     if arguments.violations:

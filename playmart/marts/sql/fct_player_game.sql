@@ -1,7 +1,11 @@
 -- Each player's game, from every play that they took part in, whatever the role.
 -- uses: counted_plays
 WITH involved AS (
-    SELECT *, player_id = passer_player_id AS threw, player_id = rusher_player_id AS ran, player_id = receiver_player_id AS targeted
+    SELECT
+        *,
+        player_id = passer_player_id AS threw,
+        player_id = rusher_player_id AS ran,
+        player_id = receiver_player_id AS targeted
     FROM (
         SELECT *, unnest(list_distinct([passer_player_id, rusher_player_id, receiver_player_id])) AS player_id
         FROM counted_plays
@@ -11,7 +15,9 @@ SELECT
     player_id,
     game_id,
     coalesce(
-        max(passer_player_name) FILTER (threw), max(rusher_player_name) FILTER (ran), max(receiver_player_name) FILTER (targeted)
+        max(passer_player_name) FILTER (threw),
+        max(rusher_player_name) FILTER (ran),
+        max(receiver_player_name) FILTER (targeted)
     ) AS player_name,
     coalesce(max(season) FILTER (threw), max(season) FILTER (ran), max(season)) AS season,
     coalesce(max(week) FILTER (threw), max(week) FILTER (ran), max(week)) AS week,

@@ -13,4 +13,5 @@ SELECT
     coalesce(n.receiving_yards, 0) - coalesce(o.receiving_yards, 0) AS receiving_yards_delta
 FROM fct_player_game o FULL JOIN restated n USING (player_id, game_id)
 WHERE (o.game_id, o.pass_attempts, o.passing_yards, o.carries, o.rushing_yards, o.targets, o.receiving_yards)
-    IS DISTINCT FROM (n.game_id, n.pass_attempts, n.passing_yards, n.carries, n.rushing_yards, n.targets, n.receiving_yards)
+    IS DISTINCT FROM
+    (n.game_id, n.pass_attempts, n.passing_yards, n.carries, n.rushing_yards, n.targets, n.receiving_yards)

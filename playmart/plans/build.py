@@ -25,6 +25,10 @@ class Model:
     def name(self) -> str:
         return self.define.__name__
 
+    def plan(self, tables: Tables) -> DataFrame:
+        """The model's rows, not yet computed."""
+        return self.define(*(tables[need] for need in self.needs))
+
 
 STAGING = (
     Model(staging.stg_pbp, ("pbp",)),
@@ -83,6 +87,12 @@ class BuildReport:
             raise BuildError("; ".join(problems))
 
 
+def require_staged_columns(sources: Tables) -> None:
+    """Fail if a source has lost a column that staging needs. No rows are read."""
+    for model in STAGING:
+        model.plan(sources)
+
+
 def build_marts(warehouse: Warehouse, raw: Tables, *, audit_first: bool = False) -> BuildReport:
     """Publish the staging views and rebuild the marts that follow from the given ``raw`` tables.
 
@@ -121,8 +131,7 @@ def build_models(warehouse: Warehouse, raw: Tables, *, audit_first: bool) -> tup
 
 def _build(warehouse: Warehouse, model: Model, inputs: Tables, audit_first: bool) -> tuple[DataFrame, Outcome]:
     """Make one model and run its own checks. A mart is checked as written, and before readers can see it."""
-    rows = model.define(*(inputs[need] for need in model.needs))
-    checks = own_checks(model.name)
+    rows, checks = model.plan(inputs), own_checks(model.name)
     if model in STAGING:
         return publish_view(rows, model.name), Outcome(*audit(model.name, rows, checks), published=True)
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.concurrency import side_by_side
-from playmart.plans.build import BuildReport, build_marts
+from playmart.plans.build import BuildReport, build_marts, require_staged_columns
 from playmart.plans.load import load_to_date
 from playmart.sources.readers import small_table
 from playmart.sources.warehouse import Warehouse
@@ -40,6 +40,7 @@ def refresh(
     A failed load raises, without a retry and before the build starts, so the marts keep their last
     state. Running again is the whole repair. Failed checks do not raise; they are in the report.
     """
+    require_staged_columns(sources)
     raw = load_to_date(warehouse, sources, run_date)
     loaded_rows = side_by_side(warehouse.spark, lambda name: raw[name].count(), raw)
     return RefreshReport(build_marts(warehouse, raw, audit_first=audit_first).outcomes, loaded_rows)

@@ -1,6 +1,8 @@
 -- Null and repeated keys, comparing whole rows.
 -- uses: raw_pbp, raw_rosters, raw_player_stats
-SELECT table_name, game_id, play_id, player_id, season, if(has_null, 'null_key', 'repeated') AS problem, row_count, distinct_rows
+SELECT
+    table_name, game_id, play_id, player_id, season,
+    if(has_null, 'null_key', 'repeated') AS problem, row_count, distinct_rows
 FROM (
     SELECT
         'pbp' AS table_name, game_id, play_id, game_id IS NULL OR play_id IS NULL AS has_null,

@@ -4,7 +4,9 @@ WITH results(model, failures) AS (
     SELECT 'stg_pbp', MAP {'accepted:season_type': count(*) FILTER (season_type NOT IN ('REG', 'POST'))}
     FROM stg_pbp
     UNION ALL
-    SELECT 'stg_schedules', MAP {'accepted:game_type': count(*) FILTER (game_type NOT IN ('REG', 'WC', 'DIV', 'CON', 'SB'))}
+    SELECT 'stg_schedules', MAP {
+        'accepted:game_type': count(*) FILTER (game_type NOT IN ('REG', 'WC', 'DIV', 'CON', 'SB'))
+    }
     FROM stg_schedules
     UNION ALL
     SELECT 'fct_player_game', MAP {
@@ -36,7 +38,10 @@ WITH results(model, failures) AS (
     }
     FROM (SELECT *, count(*) OVER (PARTITION BY player_id) AS copies FROM dim_player)
     UNION ALL
-    SELECT 'dim_team', MAP {'unique:team': count(DISTINCT team) FILTER (copies > 1), 'not_null:team': count(*) - count(team)}
+    SELECT 'dim_team', MAP {
+        'unique:team': count(DISTINCT team) FILTER (copies > 1),
+        'not_null:team': count(*) - count(team)
+    }
     FROM (SELECT *, count(*) OVER (PARTITION BY team) AS copies FROM dim_team)
 )
 SELECT model, entry.key AS check_name, entry.value AS failures, entry.value = 0 AS passed

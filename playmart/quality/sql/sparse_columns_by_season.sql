@@ -2,14 +2,17 @@
 -- uses: raw_pbp, raw_player_stats, raw_rosters, raw_schedules
 WITH filled AS (
     UNPIVOT (
-        SELECT 'pbp' AS _table, season AS _season, count(*) AS _rows, count(COLUMNS(*)) FROM raw_pbp GROUP BY _season
+        SELECT 'pbp' AS _table, season AS _season, count(*) AS _rows, count(COLUMNS(*))
+        FROM raw_pbp GROUP BY _season
         UNION ALL BY NAME
         SELECT 'player_stats' AS _table, season AS _season, count(*) AS _rows, count(COLUMNS(*))
         FROM raw_player_stats GROUP BY _season
         UNION ALL BY NAME
-        SELECT 'rosters' AS _table, season AS _season, count(*) AS _rows, count(COLUMNS(*)) FROM raw_rosters GROUP BY _season
+        SELECT 'rosters' AS _table, season AS _season, count(*) AS _rows, count(COLUMNS(*))
+        FROM raw_rosters GROUP BY _season
         UNION ALL BY NAME
-        SELECT 'schedules' AS _table, season AS _season, count(*) AS _rows, count(COLUMNS(*)) FROM raw_schedules GROUP BY _season
+        SELECT 'schedules' AS _table, season AS _season, count(*) AS _rows, count(COLUMNS(*))
+        FROM raw_schedules GROUP BY _season
     ) ON COLUMNS(* EXCLUDE (_table, _season, _rows)) INTO NAME column_name VALUE n
 )
 SELECT

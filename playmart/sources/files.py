@@ -19,6 +19,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
+        return self._system.exists(self._at(name))
+
     def list(self, name: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         folder = self._at(name)

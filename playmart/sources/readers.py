@@ -55,13 +55,15 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
     Only the columns that the files hold are read. Asking Spark for all declared ones would quietly
     turn a column that a delivery has lost into nulls; this way it stays missing, and whatever needs
-    it fails. Columns that are not declared keep the type they come with.
+    it fails. Columns that are not declared keep the type they come with. A narrower type than the
+    declared one is widened, and an incompatible one fails; see :func:`read_batches` for those.
     """
     path = source_path(source_dir, name)
     declared = {field.name: field for field in SOURCE_SCHEMAS[name]}
-    found = normalize_names(apply_query_defaults(spark).read.parquet(path)).schema
-    schema = StructType([declared.get(field.name, field) for field in found])
-    rows = spark.read.schema(schema).parquet(path)
+    rows = normalize_names(apply_query_defaults(spark).read.parquet(path))
+    schema = StructType([declared.get(field.name, field) for field in rows.schema])
+    if schema != rows.schema:
+        rows = spark.read.schema(schema).parquet(path)
     return rows.selectExpr(*(_as_declared(field, field.dataType) for field in schema))
 
 

@@ -14,6 +14,7 @@ keeps reading the version it started with. Nothing that an earlier run wrote is
 
 from __future__ import annotations
 
+import bisect
 import json
 import uuid
 from collections.abc import Callable, Sequence
@@ -60,12 +61,12 @@ class Table:
 
     def snapshot(self) -> Snapshot | None:
         """The published state, if there is one."""
-        manifests = [name for name in self._files.list("versions") if name.endswith(".json")]
-        if not manifests:
+        version = self._latest_version()
+        if not version:
             return None
-        manifest = json.loads(self._files.read_text(f"versions/{manifests[-1]}"))
+        manifest = json.loads(self._files.read_text(_manifest_name(version)))
         schema = StructType.fromJson(manifest["schema"])
-        return Snapshot(schema, tuple(manifest["folders"]), manifest["version"], manifest["batch_id"])
+        return Snapshot(schema, tuple(manifest["folders"]), version, manifest["batch_id"])
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The published rows, or those of the given snapshot."""
@@ -163,6 +164,17 @@ class Table:
             unused += [load] if used.isdisjoint(folders) else [folder for folder in folders if folder not in used]
         return [f"{self.path}/data/{folder}" for folder in unused]
 
+    def _latest_version(self) -> int:
+        """Versions count up from 1 without gaps, so a stream's thousands of them need not be listed."""
+
+        def is_unused(version: int) -> bool:
+            return not self._files.exists(_manifest_name(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+
     def _snapshot_for(self, rows: DataFrame) -> Snapshot:
         """The state that ``rows`` are added to. They must have its columns and types."""
         current = self.snapshot() or Snapshot(rows.schema, ())
@@ -178,7 +190,9 @@ class Table:
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add("load_id", "string"))
-        return reader.option("basePath", f"{self.path}/data").parquet(*(f"{self.path}/data/{f}" for f in folders))
+        if folders:
+            reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
     def _folders_matching(self, snapshot: Snapshot, keys: DataFrame) -> tuple[str, ...]:
         """The folders that hold any of the keys. Only key columns are read, and one row per folder returns."""
@@ -198,10 +212,14 @@ class Table:
         version = after.version + 1 if after else 1
         if batch_id is None and after:
             batch_id = after.batch_id
-        manifest = {"version": version, "batch_id": batch_id, "folders": folders, "schema": schema.jsonValue()}
+        manifest = {"batch_id": batch_id, "folders": folders, "schema": schema.jsonValue()}
         # Even if the next line fails, the manifest may exist, so its folders are no longer ours to discard.
         self._unpublished -= _loads_of(folders)
-        self._files.create_text(f"versions/{version:010d}.json", json.dumps(manifest))
+        self._files.create_text(_manifest_name(version), json.dumps(manifest))
+
+
+def _manifest_name(version: int) -> str:
+    return f"versions/{version:010d}.json"
 
 
 def _loads_of(folders: Sequence[str]) -> set[str]:

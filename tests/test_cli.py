@@ -14,6 +14,7 @@ def test_refresh_report_correct_and_check(spark, tmp_path, capsys):
         assert main([*arguments, "--warehouse", str(tmp_path / "warehouse")]) == status
         return capsys.readouterr().out
 
+    run("build", status=2)
     assert "dim_team: built, 2 rows" in run("refresh", "--sources", sources, "--run-date", "2024-11-19")
     rankings = run("report", "teams")
     assert rankings.index("AAA") < rankings.index("BBB")

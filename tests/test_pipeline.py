@@ -11,7 +11,7 @@ from playmart.plans.build import MARTS, BuildError, build_marts
 from playmart.plans.load import load_seasons, season_report
 from playmart.plans.publish import audit_and_publish
 from playmart.plans.refresh import refresh
-from playmart.sources.readers import read_sources
+from playmart.sources.readers import SchemaError, read_sources
 from playmart.sources.schemas import RAW_TABLES
 from playmart.sources.warehouse import Warehouse
 from tests.leagues import revision, rush, tidy_league
@@ -119,6 +119,12 @@ def test_a_refresh_that_dies_changes_nothing_and_a_rerun_repairs_it(warehouse, s
     assert warehouse.raw("pbp").count() == 24
 
 
+def test_a_source_that_lost_a_staged_column_is_not_loaded(warehouse, sources):
+    with pytest.raises(SchemaError, match="gsis_id"):
+        refresh(warehouse, sources | {"rosters": sources["rosters"].drop("gsis_id")}, KICKOFF_2025)
+    assert warehouse.raw("rosters").snapshot() is None
+
+
 def test_the_weekly_report_has_a_row_per_table(spark, tidy_dir):
     report = by_key(queries.weekly_refresh(spark, tidy_dir), "layer", "name")
     raw = {"pbp": 24, "player_stats": 12, "rosters": 12, "schedules": 6}

@@ -59,6 +59,13 @@ def test_a_new_column_stays_in_raw_and_out_of_staging(spark, tmp_path):
     assert marts.stg_pbp(spark, str(tmp_path)).columns == schemas.PLAY.names
 
 
+def test_narrower_types_are_read_as_declared(spark, tmp_path):
+    narrow = {"SEASON": pa.array([2024], pa.int16()), "Play_Id": pa.array([7], pa.int32())}
+    pq.write_table(pa.table(narrow), tmp_path / "pbp.parquet")
+    plays = read_source(spark, str(tmp_path), "pbp")
+    assert (plays.dtypes, tuple(plays.first())) == ([("season", "int"), ("play_id", "double")], (2024, 7.0))
+
+
 def test_a_lost_column_fails_staging_instead_of_turning_null(spark, tmp_path):
     pq.write_table(arrow_table([play()], schemas.PBP).drop_columns("cpoe"), tmp_path / "pbp.parquet")
     with pytest.raises(SchemaError, match="cpoe"):

@@ -10,7 +10,7 @@ from playmart.definitions import sql_definition
 from playmart.sources.files import Folder
 from playmart.sources.readers import read_source
 from playmart.sources.tables import Table
-from playmart.streaming import feeds, live_tables
+from playmart.streaming import feeds, live_tables, queries
 from tests.support import assert_matches_sql
 
 STREAMS = {
@@ -62,3 +62,9 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(
 
     assert_matches_sql(read(table), sql_definition(definition), rough_dir)
     assert len({folder.split("/")[0] for folder in table.snapshot().folders}) == 1
+
+
+def test_a_live_table_can_be_read_before_anything_arrives(spark, tmp_path):
+    (tmp_path / "pbp.parquet").mkdir()
+    fact = queries.stream_team_game(spark, str(tmp_path))
+    assert "epa_per_play" in fact.columns and fact.collect() == []

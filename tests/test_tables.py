@@ -51,6 +51,13 @@ def test_an_earlier_version_can_be_published_again(table, games):
     assert content(table.read()) == [("a", 2022, 1)]
 
 
+def test_the_newest_of_many_versions_is_found(table, games):
+    staged = table.stage(games())
+    for version in range(1, 20):
+        table.publish(staged)
+        assert table.snapshot().version == version
+
+
 def test_a_write_that_dies_changes_nothing(table, games):
     table.replace(games(("a", 2022, 1)))
     dying = games(("b", 2023, 2), ("c", 2024, 3)).repartition(2)
