@@ -1,7 +1,7 @@
 """The player-game fact: passing, rushing and receiving in one row per player and game.
 
-Plays are read once. Each becomes a row per role that it fills, and one aggregate per player and game
-lays the roles side by side. No join is needed.
+Plays are read once. Each becomes a tally per role that it fills, with nulls in the other roles'
+columns, and adding up a player's tallies lays the roles side by side. No join is needed.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from playmart.functions.aggregates import named
+from playmart.functions.aggregates import named, totals
 from playmart.marts.filters import without_two_point_tries
 from playmart.operators.keys import condense
 
@@ -20,13 +20,7 @@ CONTEXT = ("player_name", "season", "week", "season_type", "team", "opponent")
 # Each role with the prefix of its id and name columns, in order of precedence for the context.
 ROLES = {"passing": "passer", "rushing": "rusher", "receiving": "receiver"}
 
-_SUMMED = (
-    "pass_attempt", "complete_pass", "passing_yards", "pass_touchdown", "interception", "sack", "air_yards",
-    "rush_attempt", "rushing_yards", "rush_touchdown", "receiving_yards",
-)
-_AVERAGED = ("epa", "success", "cpoe")
-
-# A role's own figures: the fact's column, and the play column that it adds up ("plays" counts rows).
+# A role's own totals, each with what one play adds to it.
 _ROLE_TOTALS = {
     "passing": {
         "pass_attempts": "pass_attempt",
@@ -39,57 +33,85 @@ _ROLE_TOTALS = {
     },
     "rushing": {"carries": "rush_attempt", "rushing_yards": "rushing_yards", "rushing_tds": "rush_touchdown"},
     "receiving": {
-        "targets": "plays",
+        "targets": "1L",
         "receptions": "complete_pass",
         "receiving_yards": "receiving_yards",
         "receiving_tds": "pass_touchdown",
     },
 }
-
-
-def appearances(plays: DataFrame) -> DataFrame:
-    """One row per play and role that has a player, adding ``player_id``, ``player_name`` and ``role``.
-
-    ``role`` is the role's position in :data:`ROLES`.
-    """
-    roles = ", ".join(f"{n}, {who}_player_id, {who}_player_name" for n, who in enumerate(ROLES.values()))
-    stacked = plays.selectExpr("*", f"stack({len(ROLES)}, {roles}) AS (role, player_id, player_name)")
-    return stacked.where("player_id IS NOT NULL")
+# The ratings that are averaged per role. Each is tallied as a sum and a count, such as
+# ``passing_epa`` and ``passing_epa_plays``.
+_ROLE_RATINGS = {"passing": ("epa", "success", "cpoe"), "rushing": ("epa", "success"), "receiving": ("epa", "success")}
 
 
 def fct_player_game(plays: DataFrame, context: Sequence[str] = CONTEXT) -> DataFrame:
     """Each passer's, rusher's and receiver's figures per game, over plays of any type.
 
     ``pass_attempts`` are dropbacks and include sacks. Every figure of a role that the player did
-    not fill is null, never 0. A context column takes its greatest value within each role, and then
-    the first that is present of passing, rushing and receiving. Spark prunes unused figures by
-    itself but not grouping columns, so a caller that needs only some of the ``context`` can name it.
+    not fill is null, never 0. Spark prunes unused figures by itself but not grouping columns, so a
+    caller that needs only some of the ``context`` can name it.
     """
-    return player_games_with_cpoe_plays(plays, context).drop("cpoe_plays")
+    return fact_from_tallies(merge_tallies(play_tallies(plays, context)))
 
 
-def player_games_with_cpoe_plays(plays: DataFrame, context: Sequence[str] = CONTEXT) -> DataFrame:
-    """The fact, plus ``cpoe_plays``: the number of throws that each game's ``cpoe`` is the mean of."""
-    counts = {"plays": "1L"} | {f"{column}_plays": f"bigint({column} IS NOT NULL)" for column in _AVERAGED}
-    counted = without_two_point_tries(plays).withColumnsRenamed({"posteam": "team", "defteam": "opponent"})
-    tallies = condense(
-        appearances(counted).select("*", *named(**counts)), [*KEY, "role"], context, [*_SUMMED, *_AVERAGED, *counts]
+def appearances(plays: DataFrame) -> DataFrame:
+    """One row per play and role that has a player, adding ``player_id`` and the ``role``'s position from 1."""
+    positions = ", ".join(str(position) for position in range(1, len(ROLES) + 1))
+    return (
+        plays.where(" OR ".join(f"{who}_player_id IS NOT NULL" for who in ROLES.values()))
+        .selectExpr("*", f"explode(array({positions})) AS role")
+        .selectExpr("*", f"{_of_role('player_id')} AS player_id")
+        .where("player_id IS NOT NULL")
     )
-    columns = {name: f"coalesce({', '.join(_in_role('max', name, role) for role in ROLES)})" for name in context}
-    for role, figures in _ROLE_TOTALS.items():
-        columns |= {name: _in_role("sum", source, role) for name, source in figures.items()}
-        if role == "passing":
-            columns["cpoe"] = _mean_in_role("cpoe", role)
-            columns["cpoe_plays"] = _in_role("sum", "cpoe_plays", role)
-        columns[f"{role}_epa"] = _in_role("sum", "epa", role)
-        columns[f"{role}_epa_per_play"] = _mean_in_role("epa", role)
-        columns[f"{role}_success_rate"] = _mean_in_role("success", role)
-    return tallies.groupBy(*KEY).agg(*named(**columns))
 
 
-def _in_role(aggregate: str, column: str, role: str) -> str:
-    return f"{aggregate}(if(role = {list(ROLES).index(role)}, {column}, NULL))"
+def play_tallies(plays: DataFrame, context: Sequence[str] = CONTEXT) -> DataFrame:
+    """One tally per play and role."""
+    sources = {"player_name": _of_role("player_name"), "team": "posteam", "opponent": "defteam"}
+    described = {name: sources.get(name, name) for name in context}
+    tallies = {}
+    for position, role in enumerate(ROLES, start=1):
+        adds = {f"{role}_plays": "1L", **_ROLE_TOTALS[role]}
+        for rating in _ROLE_RATINGS[role]:
+            adds |= {f"{role}_{rating}": rating, f"{role}_{rating}_plays": f"bigint({rating} IS NOT NULL)"}
+        tallies |= {name: f"if(role = {position}, {value}, NULL)" for name, value in adds.items()}
+    return appearances(without_two_point_tries(plays)).select(*KEY, *named(**described, **tallies))
+
+
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per player and game.
+
+    A context column takes its greatest value within each role, and then the first that is present of
+    passing, rushing and receiving.
+    """
+    context = _context_of(tallies)
+    summed = [name for name in tallies.columns if name not in (*KEY, *context)]
+    by_precedence = {
+        name: f"coalesce({', '.join(f'max(if({role}_plays > 0, {name}, NULL))' for role in ROLES)})" for name in context
+    }
+    return condense(tallies, KEY, context, summed).groupBy(*KEY).agg(*named(**by_precedence), *totals(*summed))
+
+
+def fact_from_tallies(tallies: DataFrame) -> DataFrame:
+    """The fact's columns from merged tallies."""
+
+    def mean(role: str, rating: str) -> str:
+        return f"try_divide({role}_{rating}, {role}_{rating}_plays)"
+
+    columns = [*KEY, *_context_of(tallies)]
+    for role in ROLES:
+        columns += _ROLE_TOTALS[role]
+        if "cpoe" in _ROLE_RATINGS[role]:
+            columns.append(f"{mean(role, 'cpoe')} AS cpoe")
+        columns.append(f"{role}_epa")
+        columns.append(f"{mean(role, 'epa')} AS {role}_epa_per_play")
+        columns.append(f"{mean(role, 'success')} AS {role}_success_rate")
+    return tallies.selectExpr(*columns)
+
+
+def _of_role(column: str) -> str:
+    return f"elt(role, {', '.join(f'{who}_{column}' for who in ROLES.values())})"
 
 
-def _mean_in_role(column: str, role: str) -> str:
-    return f"try_divide({_in_role('sum', column, role)}, {_in_role('sum', column + '_plays', role)})"
+def _context_of(tallies: DataFrame) -> list[str]:
+    return [name for name in tallies.columns if name in CONTEXT]

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.aggregates import named, reweighted_mean
+from playmart.functions.aggregates import named, ratio_of_sums, reweighted_mean
 from playmart.functions.dates import kickoff_of, season_of
 from playmart.marts.filters import regular_season
-from playmart.marts.player_game import player_games_with_cpoe_plays
+from playmart.marts.player_game import merge_tallies, play_tallies
 from playmart.operators.profiling import key_problems, sparse_columns
 from playmart.quality.checks import AcceptedValues, BoundCheck, Tables
 from playmart.quality.suite import GAME_TYPES, SEASON_TYPES, find_check, own_checks
@@ -133,12 +133,13 @@ def cpoe_rollup_error(plays: DataFrame) -> DataFrame:
     """How far two ways of rolling up per-game CPOE lie from the mean over a passer's throws.
 
     Sacks and throwaways have no CPOE, so weighting games by dropbacks is only an approximation.
-    Weighting them by their rated throws gives the play-level mean without reading the plays again.
+    The fact's tallies hold the sum and count of CPOE, so one pass over the plays gives all three.
     """
-    games = regular_season(player_games_with_cpoe_plays(plays, ["season", "season_type"]))
+    tallies = regular_season(merge_tallies(play_tallies(plays, ["season", "season_type"])))
+    games = tallies.withColumn("cpoe", F.try_divide("passing_cpoe", "passing_cpoe_plays"))
     passers = games.groupBy("season", "player_id").agg(
         F.sum("pass_attempts").alias("dropbacks"),
-        reweighted_mean("cpoe", "cpoe_plays").alias("play_cpoe"),
+        ratio_of_sums("passing_cpoe", "passing_cpoe_plays").alias("play_cpoe"),
         reweighted_mean("cpoe", "pass_attempts").alias("reweighted_cpoe"),
         F.avg("cpoe").alias("plain_cpoe"),
     )

@@ -46,9 +46,8 @@ def test_players_used_are_counted_at_every_level(spark, source_dir):
 
 def test_the_estimate_of_very_many_players_ignores_repeats_and_order(spark):
     ids = ["string(id) AS passer_player_id", "string(NULL) AS rusher_player_id", "string(NULL) AS receiver_player_id"]
-    names = [f"'' AS {role}_player_name" for role in ("passer", "rusher", "receiver")]
     plays = spark.range(150_000).selectExpr(
-        "2024 AS season", "if(id % 3 = 0, 'HOT', string(id % 30)) AS posteam", *ids, *names
+        "2024 AS season", "if(id % 3 = 0, 'HOT', string(id % 30)) AS posteam", *ids
     )
     once, twice = (
         by_key(players_used(rows).drop("appearances"), "season", "team")
