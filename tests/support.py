@@ -44,7 +44,7 @@ def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def source_database(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each source table."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"threads": 2})
     for name in SOURCE_SCHEMAS:
         database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     return database
@@ -60,8 +60,7 @@ def records(result: DataFrame) -> list[dict]:
 def sql_records(query: str, source_dir: str) -> list[dict]:
     """A DuckDB query's rows as dictionaries."""
     with source_database(source_dir) as database:
-        relation = database.sql(query)
-        return [dict(zip(relation.columns, row)) for row in relation.fetchall()]
+        return _fetch(database, query)
 
 
 def by_key(result: DataFrame, *key: str) -> dict:
@@ -84,12 +83,17 @@ def assert_same_rows(actual: Sequence[Mapping], expected: Sequence[Mapping], tol
 def assert_matches_sql(result: DataFrame, query: str, source_dir: str) -> None:
     """The result has the columns, types and rows of a DuckDB query."""
     with source_database(source_dir) as database:
-        relation = database.sql(query)
-        types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
-        columns = list(zip(relation.columns, types))
+        database.execute(f"CREATE TABLE expected AS {query}")
+        expected = database.table("expected")
+        types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        columns = list(zip(expected.columns, types))
         assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
-        expected = [dict(zip(relation.columns, row)) for row in relation.fetchall()]
-    assert_same_rows(records(result), expected)
+
+        # Rows that are exactly equal cancel out in the database. Only the rest need comparing with a tolerance.
+        database.register("actual", result.toArrow())
+        only_actual = _fetch(database, "FROM actual EXCEPT ALL FROM expected")
+        only_expected = _fetch(database, "FROM expected EXCEPT ALL FROM actual")
+    assert_same_rows(only_actual, only_expected)
 
 
 @contextmanager
@@ -114,6 +118,12 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _fetch(database: duckdb.DuckDBPyConnection, query: str) -> list[dict]:
+    relation = database.sql(query)
+    columns = relation.columns
+    return [dict(zip(columns, row)) for row in relation.fetchall()]
+
+
 def _sort_key(row: Mapping) -> tuple:
     exact, inexact = [], []
     for name in sorted(row):

@@ -94,3 +94,11 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
 def test_job_returns_what_its_sql_defines(comparisons, job):
     comparisons[job].result()
+
+
+@pytest.mark.parametrize("rows", ["(1.0), (2.001)", "(1.0), (NULL)", "(1.0), (2.0), (2.0)", "(1.0)"])
+def test_the_comparison_itself_notices_a_difference(spark, empty_dir, rows):
+    result = spark.sql("SELECT * FROM VALUES (1d), (2d) AS t(x)")
+    assert_matches_sql(result, "SELECT x::DOUBLE AS x FROM (VALUES (2 + 1e-14), (1.0)) t(x)", empty_dir)
+    with pytest.raises(AssertionError):
+        assert_matches_sql(result, f"SELECT x::DOUBLE AS x FROM (VALUES {rows}) t(x)", empty_dir)
