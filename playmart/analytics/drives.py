@@ -16,6 +16,7 @@ DRIVE = ("game_id", "posteam", "drive")
 _OFFENSE_SCORES = "pass_touchdown <=> 1 OR rush_touchdown <=> 1"
 _STEP = ("play_id", "down", "ydstogo", "yardline_100")
 _LONG_DISTANCE = 15
+# The play id of the step that stands for a touchdown.
 _END_ZONE = "double('infinity')"
 
 

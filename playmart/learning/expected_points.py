@@ -53,7 +53,8 @@ _SITUATION = """
     )
 """
 
-# The flags say that a touchdown was scored; only the scoreboard tells of made kicks and safeties.
+# The flags say that a touchdown was scored. Made kicks and safeties show only in the swing, which is the
+# change in the offense's lead from this play to the next.
 _POINTS = f"""
     CASE
         WHEN is_try THEN NULL
@@ -119,8 +120,8 @@ def expected_points(
     return valued.withColumn("expected_points", F.expr(f"if(is_try, {TRY_VALUE}, before)")).selectExpr(
         *PLAY_KEY,
         "season",
-        "team",
-        "kind AS play_type",
+        "offense AS team",
+        "play_type",
         "is_test",
         "next_score",
         "expected_points",
@@ -130,11 +131,16 @@ def expected_points(
 
 
 def _snaps(raw_plays: DataFrame, order: PlayOrder) -> DataFrame:
-    """Each play once, with its offense and half recovered from other columns where they are missing."""
+    """Each play once, with its offense and half recovered from other columns where they are missing.
+
+    ``team`` and ``kind`` are the offense and the play type without slips of case, which would otherwise
+    look like a change of possession. ``board`` is the lead before the play, and whose it is.
+    """
     other_side = "CASE upper(defteam) WHEN upper(home_team) THEN away_team WHEN upper(away_team) THEN home_team END"
     tidied = raw_plays.select(
         "*",
         *named(
+            offense=f"coalesce(posteam, {other_side})",
             team=f"upper(coalesce(posteam, {other_side}))",
             kind="lower(trim(play_type))",
             half="coalesce(ceil(qtr / 2), if(game_seconds_remaining > 1800, 1, 2))",
@@ -145,7 +151,9 @@ def _snaps(raw_plays: DataFrame, order: PlayOrder) -> DataFrame:
         *PLAY_KEY,
         "season",
         "week",
+        "offense",
         "team",
+        "play_type",
         "kind",
         "half",
         "is_try",

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.operators.concurrency import side_by_side
 from playmart.operators.joins import lookup
 from playmart.operators.keys import within_range_of
 from playmart.sources.files import Folder
@@ -136,13 +137,16 @@ class Table:
         """
         current = self._snapshot_for(rows)
         touched = self._folders_matching(current, keys)
-        folders = tuple(folder for folder in current.folders if folder not in touched)
+        parts = {"new": rows}
         if touched:
             stored = self.read(Snapshot(current.schema, touched))
-            folders += self.stage(lookup(stored, keys, keys.columns, "anti")).folders
+            parts["kept"] = lookup(stored, keys, keys.columns, "anti")
             if combine:
-                rows = combine(lookup(stored, keys, keys.columns, "semi").unionByName(rows))
-        self._commit(current, current.schema, folders + self.stage(rows, rebalance=True).folders, batch_id)
+                parts["new"] = combine(lookup(stored, keys, keys.columns, "semi").unionByName(rows))
+        staged = side_by_side(self.spark, lambda part: self.stage(parts[part], rebalance=part == "new"), parts)
+        folders = [folder for folder in current.folders if folder not in touched]
+        folders += [folder for snapshot in staged.values() for folder in snapshot.folders]
+        self._commit(current, current.schema, folders, batch_id)
 
     def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
         """Merge the small folders that frequent appends and upserts leave. No row changes."""

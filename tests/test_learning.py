@@ -1,4 +1,4 @@
-"""The learned models, judged on plays that they were not trained on."""
+"""The learned models, scored on plays that they were not trained on."""
 
 import numpy as np
 import pytest
