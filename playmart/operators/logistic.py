@@ -72,6 +72,8 @@ def fit_logistic(rows: DataFrame, label: str, features: Sequence[Feature], terms
     middle = [(feature.low + feature.high) / 2 for feature in features]
     prior = small_table(rows.sparkSession, [(*middle, 0.5, 0.0), (*middle, 0.5, 1.0)], cells.schema.toDDL())
     vector = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
-    examples = pin(cells.union(prior).select(vector.alias("features"), "label", "weight"))
+    # The cells are few bytes, so Spark would merge them into one task, but every iteration works through them all.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    examples = pin(cells.union(prior).repartition(cores).select(vector.alias("features"), "label", "weight"))
     fit = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=_RIDGE, tol=1e-3).fit(examples)
     return LogisticModel(tuple(features), tuple(terms), tuple(map(float, fit.coefficients)), fit.intercept)
