@@ -21,8 +21,12 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Lets a stream or a report server run for weeks without filling the shared folder.
+    # Lets a stream or a reporting job run for weeks without filling the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps a stream's running totals on disk, and not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A refresh generates several hundred classes, and would keep evicting them from the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression multiplies the time to build a plan.
