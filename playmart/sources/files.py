@@ -19,6 +19,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme that Spark would assume."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or subfolder of this name."""
         return self._system.exists(self._at(name))
