@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,16 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package along with its class. A worker keeps it from one task to the next."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def text_function(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
     """A column function that gives ``function`` a portion of whole texts at a time."""
 
