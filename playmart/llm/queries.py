@@ -5,11 +5,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.context_tree import score_texts
 from playmart.llm.decontamination import contamination
 from playmart.llm.frames import read_table, text
+from playmart.llm.secret_scan import FIXED_FORMS, scan_secrets
+from playmart.llm.sentence_pieces import sample_segmentations
 from playmart.llm.simhash import near_duplicate_groups
 from playmart.llm.substrings import remove_repeated_passages
+from playmart.llm.token_files import read_token_files, write_token_files
+from playmart.llm.toxicity import score_toxicity, train_toxicity
+from playmart.llm.url_filter import judge_urls, lacks_prose
 from playmart.llm.word_spans import single_spaced
+from playmart.sources.readers import small_table
+from playmart.sources.scratch import new_folder
+
+# Documents fall into five folds by their ids. Each model leaves one out, so that it can be measured on it.
+FOLDS = 5
+TOXICITY_TEST_FOLD = 0
+LANGUAGE_TEST_FOLD = 1
+
+END_ID = 2
+
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def in_fold(fold: int) -> Column:
+    """Whether a row's ``doc_id`` falls into ``fold``. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(fold)
+
+
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels that the toxicity model may learn from."""
+    return read_table(spark, source_dir, "labels").where(~in_fold(TOXICITY_TEST_FOLD))
 
 
 def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -17,6 +50,11 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, source_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document with a context-tree model learned from four fifths of them."""
+    return score_texts(read_table(spark, source_dir, "documents"), ~in_fold(LANGUAGE_TEST_FOLD))
+
+
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove the passages that occur more than once, and tell what each document lost and kept."""
     cleaned = remove_repeated_passages(read_table(spark, source_dir, "documents"))
@@ -24,6 +62,13 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document for toxicity, marking those whose labels were not learned from."""
+    docs = read_table(spark, source_dir, "documents")
+    scored = score_toxicity(docs, train_toxicity(docs, training_labels(spark, source_dir)))
+    return scored.select("doc_id", in_fold(TOXICITY_TEST_FOLD).alias("held_out"), "score", "predicted")
+
+
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell how many of each document's words stem from benchmark items, and from which."""
     found = contamination(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
@@ -37,5 +82,41 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by :data:`URL_RULES` or else by how many pages like it lack prose."""
+    rules = small_table(spark, URL_RULES, "verdict string, host string, path string")
+    return judge_urls(read_table(spark, source_dir, "pages"), lacks_prose(F.col("html")), rules)
+
+
+def sampled_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every document in two different ways with SentencePiece, and check that each decodes to the text."""
+    return sample_segmentations(read_table(spark, source_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the places of the credentials in every document, and count those of the fixed forms."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        names = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(names, ",")
+
+    return scan_secrets(read_table(spark, source_dir, "documents")).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in FIXED_FORMS),
+        F.sha2(listed(of_kinds(*FIXED_FORMS)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def packed_tokens(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the corpus as packed token files, by default to the shared folder, and report on what they hold."""
+    folder = folder or new_folder(spark, "tokens")
+    write_token_files(read_table(spark, source_dir, "documents"), folder, END_ID)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
