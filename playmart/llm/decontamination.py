@@ -7,6 +7,7 @@ where the document is read, and only the hits are spelled out, shuffled and veri
 from __future__ import annotations
 
 import math
+import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,10 @@ from playmart.llm import word_spans
 from playmart.llm.frames import row_key, settle, text, with_text
 from playmart.operators.joins import lookup
 
-# Every ASCII character but letters and digits.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_BETWEEN_WORDS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+
+# Listed one by one: Java looks single characters up in a table, but tries ranges in turn.
+SEPARATORS = "".join(rf"\x{ord(character):02X}" for character in _BETWEEN_WORDS)
 
 BROADCAST_HASHES = 4_000_000
 
@@ -75,7 +78,9 @@ def _too_many(min_percent: int) -> Column:
 
 
 def _words(texts: Column) -> Column:
-    return word_spans.words(word_spans.ascii_lower(texts), SEPARATORS)
+    """One translation folds the case and unifies the separators, so that no regular expression is needed."""
+    plain = string.ascii_lowercase + " " * len(_BETWEEN_WORDS)
+    return F.array_remove(F.split(F.translate(texts, string.ascii_uppercase + _BETWEEN_WORDS, plain), " "), "")
 
 
 def _word_count(texts: Column) -> Column:
