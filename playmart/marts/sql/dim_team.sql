@@ -1,5 +1,5 @@
 -- The team codes of both facts.
 -- uses: fct_player_game, fct_team_game
-SELECT DISTINCT team
-FROM fct_player_game FULL JOIN fct_team_game USING (team, game_id)
-WHERE team IS NOT NULL
+SELECT team FROM fct_player_game WHERE team IS NOT NULL
+UNION
+SELECT team FROM fct_team_game WHERE team IS NOT NULL

@@ -1,26 +1,28 @@
--- Each offense's game: the greatest of every descriptive column, and the total or mean of every figure.
+-- One row per offense and game, over scrimmage plays.
 -- uses: scrimmage_plays
 SELECT
-    posteam AS team, game_id, season, week, season_type, defteam AS opponent, home_team, away_team, plays,
-    yards_gained AS total_yards, pass_attempt AS pass_attempts, complete_pass AS completions, passing_yards,
-    rush_attempt AS rush_attempts, rushing_yards, interception + own_fumble AS turnovers,
-    touchdown AS touchdowns, first_down AS first_downs,
-    epa AS total_epa, mean_epa AS epa_per_play, pass_epa, rush_epa, mean_success AS success_rate
-FROM (
-    SELECT
-        posteam,
-        game_id,
-        count(*) AS plays,
-        max(COLUMNS('^(season|week|season_type|defteam|home_team|away_team)$')) AS "\0",
-        sum(COLUMNS('_attempt$|yards|epa$|^(complete_pass|interception|own_fumble|touchdown|first_down)$')),
-        avg(COLUMNS('^(epa|success)$')) AS "mean_\0"
-    FROM (
-        SELECT
-            *,
-            if(fumbled_1_team = posteam, fumble_lost, 0) AS own_fumble,
-            if(pass_attempt = 1, epa, NULL) AS pass_epa,
-            if(rush_attempt = 1, epa, NULL) AS rush_epa
-        FROM scrimmage_plays
-    )
-    GROUP BY posteam, game_id
-)
+    posteam AS team,
+    game_id,
+    max(season) AS season,
+    max(week) AS week,
+    max(season_type) AS season_type,
+    max(defteam) AS opponent,
+    max(home_team) AS home_team,
+    max(away_team) AS away_team,
+    count(*) AS plays,
+    sum(yards_gained) AS total_yards,
+    sum(pass_attempt) AS pass_attempts,
+    sum(complete_pass) AS completions,
+    sum(passing_yards) AS passing_yards,
+    sum(rush_attempt) AS rush_attempts,
+    sum(rushing_yards) AS rushing_yards,
+    sum(interception) + sum(if(fumbled_1_team = posteam, fumble_lost, 0)) AS turnovers,
+    sum(touchdown) AS touchdowns,
+    sum(first_down) AS first_downs,
+    sum(epa) AS total_epa,
+    avg(epa) AS epa_per_play,
+    sum(epa) FILTER (WHERE pass_attempt = 1) AS pass_epa,
+    sum(epa) FILTER (WHERE rush_attempt = 1) AS rush_epa,
+    avg(success) AS success_rate
+FROM scrimmage_plays
+GROUP BY posteam, game_id
