@@ -45,8 +45,8 @@ def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
 def source_database(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each source table."""
     database = duckdb.connect(config={"threads": 2})
-    for name in SOURCE_SCHEMAS:
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
+    for file in Path(source_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM read_parquet('{file}')")
     return database
 
 
