@@ -7,29 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.bands import log_band
 from playmart.operators.joins import lookup
 from playmart.sources.scratch import pin
 
-TASK_ROWS = 500_000
+BANDS_PER_DOUBLING = 256
 
-# A band spans 1/256 of a doubling. The shift lifts the logarithm of every double above zero.
-_BAND = "coalesce(signum(`{0}`) * rint(256 * (log2(abs(`{0}`)) + 1100)), 0)"
 
-
-def with_rank(
-    rows: DataFrame, by: Sequence[str], metric: str, name: str, *, descending: bool = True, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def with_rank(rows: DataFrame, by: Sequence[str], metric: str, name: str, *, descending: bool = True) -> DataFrame:
     """Add 1 plus the number of the group's rows with a better ``metric``. Null is worse than any number.
 
-    A window sorts a whole group in one task, so it is used only if a count shows at most ``task_rows``
-    rows. Otherwise the distinct values are cut into narrow logarithmic bands, counted up within each
-    band in parallel, and offset by the size of the better bands. Only one row per band then meets in
-    a task, and equal values travel as a single count.
+    A window would sort a whole group in one task. So the distinct values are cut into narrow logarithmic
+    bands, counted up within each band in parallel, and offset by the size of the better bands. Only one
+    row per band then meets in a task, and equal values travel as a single count.
     """
     rows = pin(rows)
     best_first = F.desc_nulls_last if descending else F.asc_nulls_last
-    if rows.count() <= task_rows:
-        return rows.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(best_first(metric))))
 
     def rows_ahead(partition: Sequence[str], order: str):
         return F.sum("_rows").over(Window.partitionBy(*partition).orderBy(best_first(order))) - F.col("_rows")
@@ -37,7 +30,7 @@ def with_rank(
     values = (
         rows.groupBy(*by, metric)
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.when(F.col(metric).isNotNull(), F.expr(_BAND.format(metric))))
+        .withColumn("_band", log_band(F.col(metric), BANDS_PER_DOUBLING))
     )
     band = [*by, "_band"]
     band_sizes = values.groupBy(*band).agg(F.sum("_rows").alias("_rows"))

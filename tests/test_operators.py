@@ -13,9 +13,8 @@ from playmart.operators.sequences import runs, with_following
 from tests.support import assert_same_rows, by_key, final_plan, frame, records, settings
 
 
-@pytest.mark.parametrize("task_rows", [0, 1000])
 @pytest.mark.parametrize("descending", [True, False])
-def test_ranks_count_the_better_rows(spark, descending, task_rows):
+def test_ranks_count_the_better_rows(spark, descending):
     rng = random.Random(1)
     special = [None, 0.0, -0.0, 1.0, 1.0 + 2**-52, -1.0, 5e-324, -5e-324, 1e308, float("inf"), float("-inf")]
     values = special * 3 + [0.25] * 100 + [rng.gauss(mean, 1) for mean in [0] * 150 + [1500] * 50]
@@ -30,9 +29,7 @@ def test_ranks_count_the_better_rows(spark, descending, task_rows):
         for row in rows
     ]
     table = frame(spark, "id int, league string, value double", rows)
-    assert_same_rows(
-        records(with_rank(table, ["league"], "value", "rank", descending=descending, task_rows=task_rows)), expected
-    )
+    assert_same_rows(records(with_rank(table, ["league"], "value", "rank", descending=descending)), expected)
 
 
 def test_ties_at_the_edge_of_a_top_list_all_stay(spark):
