@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
 from playmart.marts.filters import IS_SCRIMMAGE, scrimmage_plays, without_two_point_tries
-from playmart.marts.play_order import PlayOrder
+from playmart.marts.play_order import look_ahead
 from playmart.operators.keys import drop_null_keys
 from playmart.operators.markov import success_probability
 
@@ -44,22 +44,21 @@ def drive_summary(plays: DataFrame) -> DataFrame:
     return drives.where("plays > 0").withColumnRenamed("posteam", "team")
 
 
-def drive_transitions(plays: DataFrame, order: PlayOrder | None = None) -> DataFrame:
+def drive_transitions(plays: DataFrame) -> DataFrame:
     """One row per distinct step of a drive: its ``state``, and the ``next_state`` or the drive's ``success``.
 
     A state is the down, the distance up to 15 yards and the ten-yard band of the field. A touchdown
     is entered as one more step after all others, which saves joining each drive with its outcome. It
     counts also if its own play lacks a situation and so is no step.
     """
-    order = order or PlayOrder.suited_to(plays)
     both = f"stack(2, {', '.join(_STEP)}, if({_OFFENSE_SCORES}, {_END_ZONE}, NULL), 0d, 0d, 0d) AS ({', '.join(_STEP)})"
-    steps = order.gather(drop_null_keys(scrimmage_plays(plays).selectExpr(*DRIVE, both), *DRIVE, *_STEP)).distinct()
+    steps = drop_null_keys(scrimmage_plays(plays).selectExpr(*DRIVE, both), *DRIVE, *_STEP).distinct()
     states = steps.selectExpr(
         "*",
         f"struct(down, least(ydstogo, {_LONG_DISTANCE}) AS distance, ceil(yardline_100 / 10) AS field_band) AS state",
     )
     return (
-        order.look_ahead(states, DRIVE, _STEP, next_play="play_id", next_state="state")
+        look_ahead(states, DRIVE, _STEP, next_play="play_id", next_state="state")
         .where(f"play_id < {_END_ZONE}")
         .withColumn("success", F.expr(f"next_play = {_END_ZONE}"))
         .selectExpr("state", "if(success, NULL, next_state) AS next_state", "success")

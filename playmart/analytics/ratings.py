@@ -17,9 +17,7 @@ RIDGE_PENALTY = 100.0
 RATING_TOLERANCE = 1e-10
 
 
-def opponent_adjusted_epa(
-    plays: DataFrame, penalty: float = RIDGE_PENALTY, task_rows: int = linear_systems.TASK_ROWS
-) -> DataFrame:
+def opponent_adjusted_epa(plays: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFrame:
     """Offense and defense ratings per regular season, fitted jointly by ridge regression.
 
     A play's EPA is modelled as the season's mean plus the offense's rating plus the defense's, so a
@@ -41,7 +39,7 @@ def opponent_adjusted_epa(
     # Each diagonal exceeds the rest of its row by the penalty, so a rating is off by at most the worst
     # equation's error divided by the penalty.
     tolerance = RATING_TOLERANCE * penalty
-    ratings = linear_systems.solve_symmetric(equations, "season", tolerance=tolerance, task_rows=task_rows)
+    ratings = linear_systems.solve_symmetric(equations, "season", tolerance=tolerance)
     return (
         units.join(ratings, ["season", "row"])
         .groupBy("season", F.expr("substring(row, 2) AS team"))
@@ -57,7 +55,7 @@ def opponent_adjusted_epa(
     )
 
 
-def elo_ratings(schedules: DataFrame, k_factor: float = elo.K_FACTOR, task_rows: int = elo.TASK_ROWS) -> DataFrame:
+def elo_ratings(schedules: DataFrame, k_factor: float = elo.K_FACTOR) -> DataFrame:
     """Every team's Elo rating before and after each week in which it played.
 
     Teams start at 1500 and keep their rating from one season to the next. There is no home advantage.
@@ -69,7 +67,7 @@ def elo_ratings(schedules: DataFrame, k_factor: float = elo.K_FACTOR, task_rows:
         "opponent",
         "(1 + signum(bigint(scored) - allowed)) / 2 AS outcome",
     )
-    return elo.elo_history(results, k_factor=k_factor, task_rows=task_rows).selectExpr(
+    return elo.elo_history(results, k_factor=k_factor).selectExpr(
         "team",
         "int(shiftright(period, 32)) AS season",
         f"int(pmod(period, {2**32}) - {2**31}) AS week",

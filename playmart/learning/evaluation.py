@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from playmart.functions.aggregates import named
 from playmart.operators.keys import drop_null_keys
 
+# Models learn from the weeks up to this one. Later weeks never influence them, and so can test them.
+LAST_TRAINING_WEEK = 9
+
 CALIBRATION_BANDS = 10
 
 
@@ -14,10 +17,11 @@ def over_expected(scored: DataFrame, subject: str, label: str) -> DataFrame:
     """Per season and ``subject``: how often ``label`` held against how often the model expected it.
 
     ``z_score`` is the surplus in standard deviations of pure chance, which separates a habit from a
-    small sample.
+    small sample. Rates cover the ``scored_plays``, which have a label and a probability; others have neither.
     """
     surplus = f"int({label}) - probability"
     measures = _rates(label) | {
+        "scored_plays": f"count({surplus})",
         "over_expected": f"avg({surplus})",
         "z_score": f"sum({surplus}) / sqrt(sum(probability * (1 - probability)))",
     }

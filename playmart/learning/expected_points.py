@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
-from playmart.learning.features import DISTANCE, DOWN, HALF_CLOCK, LAST_TRAINING_WEEK, YARDLINE
+from playmart.learning.evaluation import LAST_TRAINING_WEEK
 from playmart.marts.filters import played_games
-from playmart.marts.play_order import PlayOrder
+from playmart.marts.play_order import look_ahead
 from playmart.marts.revisions import PLAY_KEY
 from playmart.operators.keys import first_per_key
 from playmart.operators.logistic import LogisticModel, fit_logistic
@@ -24,7 +24,7 @@ from playmart.sources.scratch import pin
 TRY_VALUE = 1
 TOUCHDOWN = 6 + TRY_VALUE
 
-_FEATURES = (DOWN, DISTANCE, YARDLINE, HALF_CLOCK)
+_FEATURES = ("down", "ydstogo", "yardline_100", "half_seconds_remaining")
 _FIELD_TERMS = ("yardline_100", "least(yardline_100, 10)", "least(yardline_100, 35)", "least(yardline_100, 50)")
 _TERMS = (
     *_FIELD_TERMS,
@@ -66,14 +66,12 @@ _POINTS = f"""
 """
 
 
-def play_outcomes(raw_plays: DataFrame, schedules: DataFrame, order: PlayOrder | None = None) -> DataFrame:
+def play_outcomes(raw_plays: DataFrame, schedules: DataFrame) -> DataFrame:
     """One row per play that has an offense, with what it scored, the snap after it and the half's next score."""
-    order = order or PlayOrder.suited_to(raw_plays)
     final_scores = played_games(schedules).selectExpr(
         "game_id", "named_struct('team', upper(home_team), 'lead', double(home_score) - away_score) AS final_board"
     )
-    snaps = _snaps(raw_plays, order)
-    followed = order.look_ahead(snaps, ["game_id"], ["play_id"], next_board="board", next_snap="snap")
+    followed = look_ahead(_snaps(raw_plays), ["game_id"], ["play_id"], next_board="board", next_snap="snap")
     scored = (
         followed.join(final_scores, "game_id", "left")
         .withColumn("board_after", F.coalesce("next_board", "final_board"))
@@ -84,7 +82,7 @@ def play_outcomes(raw_plays: DataFrame, schedules: DataFrame, order: PlayOrder |
     )
     next_score = "if(upcoming.half = half, if(upcoming.team = team, 1, -1) * upcoming.points, 0)"
     return (
-        order.look_ahead(scored, ["game_id"], ["play_id"], later_score="score")
+        look_ahead(scored, ["game_id"], ["play_id"], later_score="score")
         .withColumn("upcoming", F.coalesce("score", "later_score"))
         .withColumn("next_score", F.expr(f"if(is_try, NULL, {next_score})"))
         .drop("score", "later_score", "upcoming")
@@ -130,7 +128,7 @@ def expected_points(
     )
 
 
-def _snaps(raw_plays: DataFrame, order: PlayOrder) -> DataFrame:
+def _snaps(raw_plays: DataFrame) -> DataFrame:
     """Each play once, with its offense and half recovered from other columns where they are missing.
 
     ``team`` and ``kind`` are the offense and the play type without slips of case, which would otherwise
@@ -166,7 +164,7 @@ def _snaps(raw_plays: DataFrame, order: PlayOrder) -> DataFrame:
         ),
     )
     most_complete = [F.desc_nulls_last(name) for name in snaps.columns if name not in PLAY_KEY]
-    return first_per_key(order.gather(snaps), PLAY_KEY, most_complete)
+    return first_per_key(snaps, PLAY_KEY, most_complete)
 
 
 def _with_value(plays: DataFrame, model: LogisticModel, snap: str, name: str) -> DataFrame:

@@ -5,23 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.learning.features import (
-    AIR_YARDS,
-    DISTANCE,
-    DOWN,
-    GAME_CLOCK,
-    LAST_TRAINING_WEEK,
-    LEAD,
-    QB_HIT,
-    SHOTGUN,
-    YARDLINE,
-)
+from playmart.learning.evaluation import LAST_TRAINING_WEEK
 from playmart.marts.filters import scrimmage_plays, without_two_point_tries
 from playmart.operators.keys import drop_null_keys
-from playmart.operators.logistic import Feature, fit_logistic
+from playmart.operators.logistic import fit_logistic
+
+_SITUATION = ("down", "ydstogo", "yardline_100")
 
-_COMPLETION_FEATURES = (AIR_YARDS, YARDLINE, DOWN, DISTANCE, QB_HIT)
+_COMPLETION_FEATURES = (*_SITUATION, "air_yards", "qb_hit")
 _COMPLETION_TERMS = (
     "air_yards",
     "greatest(air_yards, 0)",
@@ -33,7 +26,7 @@ _COMPLETION_TERMS = (
     "qb_hit",
 )
 
-_PASS_CALL_FEATURES = (DOWN, DISTANCE, YARDLINE, LEAD, GAME_CLOCK, SHOTGUN)
+_PASS_CALL_FEATURES = (*_SITUATION, "score_differential", "game_seconds_remaining", "shotgun")
 _PASS_CALL_TERMS = (
     "down >= 2",
     "down >= 3",
@@ -50,7 +43,7 @@ _PASS_CALL_TERMS = (
 )
 
 # What can still happen grows like the root of the time left, so every advantage is measured against that.
-_WIN_FEATURES = (LEAD, GAME_CLOCK, YARDLINE, DOWN, DISTANCE)
+_WIN_FEATURES = (*_SITUATION, "score_differential", "game_seconds_remaining")
 _WIN_TERMS = (
     "score_differential",
     *(
@@ -69,6 +62,21 @@ def completion_probability(plays: DataFrame, last_training_week: int = LAST_TRAI
     )
 
 
+def every_throw_scored(plays: DataFrame, last_training_week: int = LAST_TRAINING_WEEK) -> DataFrame:
+    """Like :func:`completion_probability`, but with a row for every pass that was no sack.
+
+    The model learns what it means that a feature is missing. Only a throw whose outcome is unknown has a null
+    ``completed``, and then no ``probability`` either.
+    """
+    throws = without_two_point_tries(plays).where("play_type = 'pass' AND NOT sack <=> 1")
+    throws = throws.withColumn("completed", F.expr("CASE complete_pass WHEN 1 THEN true WHEN 0 THEN false END"))
+    training = throws.where(f"week <= {last_training_week} AND completed IS NOT NULL")
+    terms = (*_COMPLETION_TERMS, *(f"{feature} IS NULL" for feature in _COMPLETION_FEATURES))
+    return fit_logistic(training, "completed", _COMPLETION_FEATURES, terms).score(throws).selectExpr(
+        "season", "passer_player_id", "completed", "if(completed IS NULL, NULL, probability) AS probability"
+    )
+
+
 def pass_call_probability(raw_plays: DataFrame, last_training_week: int = LAST_TRAINING_WEEK) -> DataFrame:
     """Each scrimmage play's chance of being a pass, given the situation before the snap."""
     labelled = scrimmage_plays(raw_plays).selectExpr("*", "posteam AS team", "play_type = 'pass' AS is_pass")
@@ -94,11 +102,10 @@ def win_probability(
 
 
 def _scored(
-    plays: DataFrame, subject: str, label: str, features: Sequence[Feature], terms: Sequence[str], last_week: int
+    plays: DataFrame, subject: str, label: str, features: Sequence[str], terms: Sequence[str], last_week: int
 ) -> DataFrame:
     """Fit on the plays up to ``last_week``, and score all plays that have a week and every feature."""
-    names = [feature.name for feature in features]
-    examples = drop_null_keys(plays, "week", *names).selectExpr(
-        "season", "game_id", "play_id", subject, f"week > {last_week} AS is_test", label, *names
+    examples = drop_null_keys(plays, "week", *features).selectExpr(
+        "season", "game_id", "play_id", subject, f"week > {last_week} AS is_test", label, *features
     )
     return fit_logistic(examples.where("NOT is_test"), label, features, terms).score(examples)

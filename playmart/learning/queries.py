@@ -31,13 +31,14 @@ def win_probability_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def pass_rate_over_expected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show which offenses pass more in the regular season than their situations call for."""
     scored = probabilities.pass_call_probability(regular_season(read_source(spark, source_dir, "pbp")))
-    return evaluation.over_expected(scored, "team", "is_pass")
+    return evaluation.over_expected(scored, "team", "is_pass").drop("scored_plays")
 
 
 def completion_over_expected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rate passers' regular-season accuracy over all of their throws, also those delivered without CPOE."""
-    scored = probabilities.completion_probability(regular_season(read_source(spark, source_dir, "pbp")))
-    return evaluation.over_expected(scored, "passer_player_id", "completed")
+    scored = probabilities.every_throw_scored(regular_season(read_source(spark, source_dir, "pbp")))
+    passers = evaluation.over_expected(scored, "passer_player_id", "completed")
+    return passers.withColumnsRenamed({"plays": "throws", "scored_plays": "scored_throws"})
 
 
 def win_probability_calibration(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,33 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.bands import log_band
 from playmart.operators.sequences import with_following
 
-TASK_ROWS = 200_000
-PLAY_IDS_PER_STRETCH = 2**14
+# However far a game's play ids run, a stretch spans about a hundredth of their range at most.
+STRETCHES_PER_DOUBLING = 64
 
 
-@dataclass(frozen=True)
-class PlayOrder:
-    """How to sort plays: each game whole in one task, or ``in_stretches`` of play ids across tasks."""
-
-    in_stretches: bool
-
-    @classmethod
-    def suited_to(cls, plays: DataFrame, task_rows: int = TASK_ROWS) -> PlayOrder:
-        """Count the rows per game, and take the cheaper way only if no game has more than ``task_rows``."""
-        return cls(in_stretches=plays.groupBy("game_id").count().where(F.col("count") > task_rows).count() > 0)
-
-    def gather(self, plays: DataFrame) -> DataFrame:
-        """Bring whole games together where that is safe. All later steps per game then share this shuffle."""
-        return plays if self.in_stretches else plays.repartition("game_id")
-
-    def look_ahead(self, plays: DataFrame, key: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
-        """Add the next value of some columns within a game or a drive. ``order`` begins with the play id."""
-        stretches = plays.withColumn("stretch", F.expr(f"rint(play_id / {PLAY_IDS_PER_STRETCH})"))
-        return with_following(stretches, key, ["stretch"] if self.in_stretches else [], order, values).drop("stretch")
+def look_ahead(plays: DataFrame, key: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
+    """Add the next value of some columns within a game or a drive. ``order`` begins with the play id."""
+    stretches = plays.withColumn("stretch", log_band(F.col("play_id"), STRETCHES_PER_DOUBLING))
+    return with_following(stretches, key, ["stretch"], order, values).drop("stretch")

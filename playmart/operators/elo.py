@@ -1,120 +1,71 @@
-"""Elo ratings, carried forward period by period.
+"""Elo ratings, found for all teams and periods at once.
 
-Periods must follow one another, but all matches of a period are independent. The work is therefore
-cut along time, by counted size. A large period is one distributed join and aggregate. Consecutive
-small periods, for which a Spark job each would cost far more than the arithmetic, are replayed
-together in one task, up to a fixed number of rows. Between steps the ratings are a stored table.
+Played forward, ratings take a step for every period. Instead, each sweep replays all teams side by side,
+every team through its own periods, against its opponents' ratings of the sweep before. The true history is the
+only fixed point. A sweep makes at least one more period exact, and a few dozen settle hundreds of periods.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Sequence
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
 from playmart.operators.joins import lookup
-from playmart.sources.readers import small_table
-from playmart.sources.scratch import new_folder, spool
-
-# Tasks receive this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from playmart.sources.scratch import spool
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
 # A lead of this many points makes a side ten times as likely to win as to lose.
 TENFOLD_LEAD = 400.0
-TASK_ROWS = 500_000
+TOLERANCE = 1e-9
 
-_HISTORY = "team string, period bigint, games bigint, rating_before double, rating_after double"
+_STEPS = "array<struct<period: bigint, games: bigint, rating_before: double, rating_after: double, moved: double>>"
 
 
-def elo_history(results: DataFrame, *, k_factor: float = K_FACTOR, task_rows: int = TASK_ROWS) -> DataFrame:
+def elo_history(results: DataFrame, *, k_factor: float = K_FACTOR) -> DataFrame:
     """Each ``team``'s rating before and after every ``period`` in which it played, with its ``games``.
 
     ``results`` has a row for each side of each match: ``period`` (a number that rises with time),
     ``team``, ``opponent`` and ``outcome`` (1, 0.5 or 0). A rating moves by ``k_factor`` times the mean
     of outcome minus expectation over the period, so the order within a period does not matter.
     """
-    spark = results.sparkSession
-    pairings = results.groupBy("period", "team", "opponent").agg(*named(games="count(*)", points="sum(outcome)"))
-    steps = _pack_periods(sorted(results.groupBy("period").count().collect()), task_rows)
-
-    def advance(some: DataFrame, ratings: DataFrame, periods: Sequence[int]) -> DataFrame:
-        rated = _with_ratings(some, ratings)
-        return _replay(rated, k_factor) if len(periods) > 1 else _one_period(rated, k_factor)
-
-    ratings = small_table(spark, [], "team string, rating double")
-    if len(steps) <= 1:
-        return advance(pairings, ratings, steps[0] if steps else [])
-
-    folder = new_folder(spark, "elo")
-    first_periods = F.lit([periods[0] for periods in steps])
-    step_of = F.size(F.filter(first_periods, lambda first: first <= F.col("period"))) - 1
-    by_step = pairings.withColumn("step", step_of).hint("rebalance", "step")
-    by_step.write.partitionBy("step").parquet(f"{folder}/pairings")
-    for step, periods in enumerate(steps):
-        some = spark.read.schema(pairings.schema).parquet(f"{folder}/pairings/step={step}")
-        history = f"{folder}/history/step={step}"
-        advance(some, ratings, periods).write.parquet(history)
-        ratings = spool(_carry_forward(ratings, spark.read.schema(_HISTORY).parquet(history)))
-    return spark.read.schema(_HISTORY).parquet(f"{folder}/history").drop("step")
-
-
-def _pack_periods(sizes: Sequence[tuple[int, int]], task_rows: int) -> list[list[int]]:
-    """Group consecutive periods into steps of at most ``task_rows`` rows. A larger period stands alone."""
-    steps: list[list[int]] = []
-    room = 0
-    for period, rows in sizes:
-        if rows > room:
-            steps.append([])
-            room = task_rows
-        steps[-1].append(period)
-        room -= rows
-    return steps
-
-
-def _with_ratings(pairings: DataFrame, ratings: DataFrame) -> DataFrame:
-    for side in ("team", "opponent"):
-        pairings = lookup(pairings, ratings.toDF(side, f"{side}_rating"), [side])
-    return pairings.fillna(INITIAL_RATING, ["team_rating", "opponent_rating"])
-
-
-def _carry_forward(ratings: DataFrame, history: DataFrame) -> DataFrame:
-    moved = history.groupBy("team").agg(F.max_by("rating_after", "period").alias("moved"))
-    return ratings.join(moved, "team", "full").selectExpr("team", "coalesce(moved, rating) AS rating")
-
-
-def _one_period(rated: DataFrame, k_factor: float) -> DataFrame:
-    surplus = f"points - games / (1 + pow(10, (opponent_rating - team_rating) / {TENFOLD_LEAD}))"
-    return rated.groupBy("team", "period").agg(
+    pairings = spool(
+        results.groupBy("period", "team", "opponent").agg(*named(games="count(*)", points="sum(outcome)"))
+    )
+    rated = pairings.withColumns(dict.fromkeys(["team_rating", "opponent_rating"], F.lit(INITIAL_RATING)))
+    while True:
+        history = spool(_sweep(rated, k_factor))
+        if history.where(F.col("moved") > TOLERANCE).isEmpty():
+            return history.drop("moved")
+        rated = pairings
+        for side in ("team", "opponent"):
+            ratings = history.select("period", "team", "rating_before").toDF("period", side, f"{side}_rating")
+            rated = lookup(rated, ratings, ["period", side])
+
+
+def _sweep(rated: DataFrame, k_factor: float) -> DataFrame:
+    """Replay every team, and tell how far each rating has ``moved`` from the one that was assumed.
+
+    However many games a team has in a period, they are first reduced to its mean surplus at the assumed rating
+    and the slope of its expectation there. A team's array so has one entry per period.
+    """
+    expected = f"1 / (1 + pow(10, (opponent_rating - team_rating) / {TENFOLD_LEAD}))"
+    periods = rated.withColumn("expected", F.expr(expected)).groupBy("team", "period").agg(
         *named(
             games="sum(games)",
-            rating_before="max(team_rating)",
-            rating_after=f"max(team_rating) + {k_factor} * sum({surplus}) / sum(games)",
+            assumed="max(team_rating)",
+            surplus="sum(points - games * expected) / sum(games)",
+            slope=f"sum(games * expected * (1 - expected)) / sum(games) * ln(10) / {TENFOLD_LEAD}",
         )
     )
 
+    def play(steps: Column, now: Column) -> Column:
+        before = F.coalesce(F.try_element_at(steps, F.lit(-1))["rating_after"], F.lit(INITIAL_RATING))
+        shift = before - now["assumed"]
+        after = before + k_factor * (now["surplus"] - now["slope"] * shift)
+        return F.concat(steps, F.array(F.struct(now["period"], now["games"], before, after, F.abs(shift))).cast(_STEPS))
 
-def _replay(rated: DataFrame, k_factor: float) -> DataFrame:
-    def replay(pairings: pd.DataFrame) -> pd.DataFrame:
-        own, teams = pd.factorize(pairings["team"])
-        other = teams.get_indexer(pairings["opponent"])
-        games, points = pairings["games"].to_numpy(), pairings["points"].to_numpy()
-        rating = np.empty(len(teams))
-        rating[own] = pairings["team_rating"]
-        history = []
-        for period, rows in sorted(pairings.groupby("period").indices.items()):
-            expected = games[rows] / (1 + 10 ** ((rating[other[rows]] - rating[own[rows]]) / TENFOLD_LEAD))
-            active, slot = np.unique(own[rows], return_inverse=True)
-            played, before = np.bincount(slot, games[rows]).astype(np.int64), rating[active]
-            rating[active] = before + k_factor * np.bincount(slot, points[rows] - expected) / played
-            history.append((teams[active], np.full(len(active), period), played, before, rating[active]))
-        return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*history)))))
-
-    return rated.groupBy().applyInPandas(replay, _HISTORY)
+    in_order = F.sort_array(F.collect_list(F.struct("period", "games", "assumed", "surplus", "slope")))
+    careers = periods.groupBy("team").agg(in_order.alias("periods"))
+    return careers.select("team", F.inline(F.aggregate("periods", F.array().cast(_STEPS), play)))

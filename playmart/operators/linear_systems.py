@@ -1,17 +1,14 @@
 """Sparse, symmetric, positive definite systems of equations, one per group, by conjugate gradients.
 
-Groups are counted first. Those within a fixed number of coefficients are solved side by side, each
-in one task. Larger ones are solved across the cluster, with one join and aggregate per iteration.
-Both ways use the same method, preconditioned with the diagonal, and the same stopping rule.
+All groups are solved together across the cluster, with one join and aggregate per iteration. The method is
+preconditioned with the diagonal, in the arrangement of Chronopoulos and Gear (1989), which needs a single
+reduction per iteration.
 """
 
 from __future__ import annotations
 
-import sys
+import math
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,56 +16,14 @@ from playmart.functions.aggregates import named, totals
 from playmart.operators.joins import lookup
 from playmart.sources.scratch import spool
 
-# Tasks receive this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TASK_ROWS = 1_000_000
-MAX_ITERATIONS = 2000
-
-
-class ConvergenceError(ArithmeticError):
-    """An iteration did not reach its tolerance."""
-
-
-def solve_symmetric(entries: DataFrame, group: str, *, tolerance: float, task_rows: int = TASK_ROWS) -> DataFrame:
+def solve_symmetric(entries: DataFrame, group: str, *, tolerance: float) -> DataFrame:
     """The ``solution`` for each ``row`` of each group, with no equation off by more than ``tolerance``.
 
     ``entries`` has ``row`` and ``column`` labels, a ``coefficient`` and a ``target``. Coefficients of
     the same cell add up, and so do the targets of a row, which form its right-hand side. There should
-    be few groups, such as seasons. The input is read more than once.
+    be few groups, such as seasons.
     """
-    large = [key for (key,) in entries.groupBy(group).count().where(F.col("count") > task_rows).select(group).collect()]
-    if not large:
-        return _solve_each_in_a_task(entries, group, tolerance)
-    is_large = F.col(group).isin(large)
-    small = _solve_each_in_a_task(entries.where(~is_large), group, tolerance)
-    return small.unionByName(_solve_across_tasks(entries.where(is_large), group, tolerance))
-
-
-def _solve_each_in_a_task(entries: DataFrame, group: str, tolerance: float) -> DataFrame:
-    def solve(system: pd.DataFrame) -> pd.DataFrame:
-        row, labels = pd.factorize(system["row"])
-        column = labels.get_indexer(system["column"])
-        coefficient = system["coefficient"].to_numpy(float)
-        diagonal = np.bincount(row, coefficient * (row == column))
-        residual = np.bincount(row, system["target"])
-        solution, direction, previous_energy = np.zeros(len(labels)), np.zeros(len(labels)), 1.0
-        for _ in range(MAX_ITERATIONS):
-            if np.abs(residual).max() <= tolerance:
-                return pd.DataFrame({group: system[group].iloc[0], "row": labels, "solution": solution})
-            energy = residual @ (residual / diagonal)
-            direction = residual / diagonal + energy / previous_energy * direction
-            image = np.bincount(row, coefficient * direction[column])
-            step = energy / (direction @ image)
-            solution, residual, previous_energy = solution + step * direction, residual - step * image, energy
-        raise ConvergenceError(f"no solution within {MAX_ITERATIONS} iterations")
-
-    schema = entries.select(group, "row", F.lit(0.0).alias("solution")).schema
-    return entries.groupBy(group).applyInPandas(solve, schema)
-
-
-def _solve_across_tasks(entries: DataFrame, group: str, tolerance: float) -> DataFrame:
-    """The arrangement of Chronopoulos and Gear (1989), which needs a single reduction per iteration."""
     cells = spool(entries.groupBy(group, "row", "column").agg(*totals("coefficient", "target")))
     state = spool(
         cells.groupBy(group, "row")
@@ -76,7 +31,7 @@ def _solve_across_tasks(entries: DataFrame, group: str, tolerance: float) -> Dat
         .select("*", *named(solution="0d", direction="0d", image="0d"))
     )
     previous: dict = {}
-    for _ in range(MAX_ITERATIONS):
+    while True:
         probe = state.selectExpr(group, "row AS column", "residual / diagonal AS probe")
         products = lookup(cells, probe, [group, "column"]).groupBy(group, "row")
         state = spool(state.join(products.agg(*named(product="sum(coefficient * probe)")), [group, "row"]))
@@ -96,6 +51,8 @@ def _solve_across_tasks(entries: DataFrame, group: str, tolerance: float) -> Dat
             last_energy, last_step = previous.get(key, (float("inf"), 1.0))
             momentum = energy / last_energy
             step = energy / (curvature - momentum * energy / last_step)
+            if not 0 < step < math.inf:
+                raise ArithmeticError(f"the equations of {group} {key} are not finite and positive definite")
             previous[key] = energy, step
             steps = F.when(F.col(group) == key, step).otherwise(steps)
             momenta = F.when(F.col(group) == key, momentum).otherwise(momenta)
@@ -107,4 +64,3 @@ def _solve_across_tasks(entries: DataFrame, group: str, tolerance: float) -> Dat
             .withColumn("residual", F.expr("residual - step * image"))
             .drop("step", "momentum", "product")
         )
-    raise ConvergenceError(f"no solution within {MAX_ITERATIONS} iterations")

@@ -1,8 +1,7 @@
-"""Logistic regression that reads its training rows once, however many there are.
+"""Logistic regression whose fitted model is a plain SQL expression.
 
-Rows are counted on a grid over the features, and MLlib iterates on the grid's cells, whose number
-is bounded by the grid and not by the data. The fitted model is a plain SQL expression, so scoring
-needs neither feature vectors nor a shuffle, and also works on streams.
+MLlib trains on all rows, with equal ones counted once and weighted. Scoring needs neither feature vectors nor a
+shuffle, and also works on streams.
 """
 
 from __future__ import annotations
@@ -22,58 +21,51 @@ from playmart.sources.scratch import pin
 _RIDGE = 1e-4
 # Log-odds are kept within this range, so that a probability is never exactly 0 or 1.
 _MAX_LOG_ODDS = 12
-
-
-@dataclass(frozen=True)
-class Feature:
-    """A numeric input column. Values beyond ``low`` and ``high`` count as those; training uses a grid of ``step``."""
-
-    name: str
-    low: float
-    high: float
-    step: float = 1
-
-    def clamped(self) -> str:
-        """SQL for the value within the feature's range."""
-        return f"least(greatest(double({self.name}), {self.low}), {self.high})"
-
-    def on_grid(self) -> str:
-        """SQL for the nearest grid point."""
-        return f"rint({self.clamped()} / {self.step}) * {self.step}"
+# A term beyond this is no measurement, and its square would swamp all other rows in floating point.
+_CORRUPT = 1e9
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Log-odds as ``intercept`` plus weighted ``terms``, which are SQL expressions of the features."""
+    """Log-odds as ``intercept`` plus weighted ``terms``, which are SQL expressions of the ``features``.
+
+    A term that is null counts as zero.
+    """
 
-    features: tuple[Feature, ...]
+    features: tuple[str, ...]
     terms: tuple[str, ...]
     weights: tuple[float, ...]
     intercept: float
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
-        """Replace the feature columns of ``rows``, which must not be null, by the predicted probability."""
-        inputs = {feature.name: feature.clamped() for feature in self.features}
-        others = [column for column in rows.columns if column not in inputs]
-        products = [f"{weight!r}d * double({term})" for weight, term in zip(self.weights, self.terms)]
-        log_odds = " + ".join([f"{self.intercept!r}d", *products])
+        """Replace the feature columns of ``rows`` by the predicted probability. Undefined odds are even."""
+        products = [f"{weight!r}d * {_value(term)}" for weight, term in zip(self.weights, self.terms)]
+        log_odds = f"nanvl({' + '.join([f'{self.intercept!r}d', *products])}, 0d)"
         probability = f"1 / (1 + exp(-least(greatest({log_odds}, {-_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})))"
-        return rows.select(*others, *named(**inputs)).select(*others, *named(**{name: probability}))
+        return rows.withColumn(name, F.expr(probability)).drop(*self.features)
 
 
-def fit_logistic(rows: DataFrame, label: str, features: Sequence[Feature], terms: Sequence[str]) -> LogisticModel:
+def fit_logistic(rows: DataFrame, label: str, features: Sequence[str], terms: Sequence[str]) -> LogisticModel:
     """Fit the chance of ``label``, which is SQL for a boolean or for a fraction between 0 and 1.
 
-    One even-odds observation in the middle of the grid is added as a prior, which keeps the fit
-    defined when there are no rows or all labels are alike.
+    Features count with their true values. Only rows with an infinite or corrupt term are not learned from. One
+    even-odds observation is added as a prior, which keeps the fit defined without rows or with labels all alike.
     """
-    grid = named(**{feature.name: feature.on_grid() for feature in features})
-    cells = rows.groupBy(*grid).agg(*named(weight="double(count(*))", label=f"avg(double({label}))"))
-    middle = [(feature.low + feature.high) / 2 for feature in features]
-    prior = small_table(rows.sparkSession, [(*middle, 0.5, 0.0), (*middle, 0.5, 1.0)], cells.schema.toDDL())
-    vector = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
-    # The cells are few bytes, so Spark would merge them into one task, but every iteration works through them all.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    examples = pin(cells.union(prior).repartition(cores).select(vector.alias("features"), "label", "weight"))
+    cells = (
+        rows.groupBy(*features)
+        .agg(*named(weight="double(count(*))", label=f"avg(double({label}))"))
+        .selectExpr(f"array({', '.join(map(_value, terms))}) AS terms", "weight", "label")
+        .where(f"greatest(array_max(terms), -array_min(terms)) < {_CORRUPT}")
+    )
+    even_odds = [([0.0] * len(terms), 0.5, outcome) for outcome in (0.0, 1.0)]
+    prior = small_table(rows.sparkSession, even_odds, "terms array<double>, weight double, label double")
+    # The cells are few bytes, so Spark would merge them into few tasks, but every iteration works through them all.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    examples = cells.union(prior).repartition(tasks)
+    examples = pin(examples.select(array_to_vector("terms").alias("features"), "label", "weight"))
     fit = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=_RIDGE, tol=1e-3).fit(examples)
     return LogisticModel(tuple(features), tuple(terms), tuple(map(float, fit.coefficients)), fit.intercept)
+
+
+def _value(term: str) -> str:
+    return f"coalesce(double({term}), 0d)"

@@ -1,74 +1,65 @@
 """The chance that an absorbing Markov chain ends in success, from counted transitions.
 
-The expensive part, counting transitions, is an ordinary aggregate and leaves a table whose size
-depends on the number of states and not on the amount of data. The states are counted: a chain
-within a fixed size is solved exactly in one task, and a larger one by iterating over joins.
+The expensive part, counting transitions, is an ordinary aggregate. It leaves a table whose size depends on the
+number of states and not on the amount of data, and one task solves that exactly, by sparse elimination.
 """
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
-from playmart.operators.joins import lookup
-from playmart.operators.linear_systems import MAX_ITERATIONS, ConvergenceError
-from playmart.sources.scratch import pin, spool
 
-# A dense matrix for this many states takes 72 MB.
-TASK_STATES = 3000
+# Tasks receive this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def success_probability(
-    transitions: DataFrame, *, tolerance: float = 1e-9, task_states: int = TASK_STATES
-) -> DataFrame:
+def success_probability(transitions: DataFrame) -> DataFrame:
     """Each ``state``'s number of ``visits`` and its ``probability`` of ending in success.
 
     ``transitions`` has a row per observed move: ``state``, ``next_state``, which is null where the
     chain ends, and ``success``, which says how it ends there. States are structs without nulls.
     """
-    moves = pin(
-        transitions.groupBy("state", "next_state").agg(
-            *named(moves="count(*)", successes="count_if(next_state IS NULL AND success)")
-        )
+    moves = transitions.groupBy("state", "next_state").agg(
+        *named(moves="count(*)", successes="count_if(next_state IS NULL AND success)")
     )
-    if moves.select("state").distinct().count() <= task_states:
-        return _solve_directly(moves)
-    return _solve_by_iteration(moves, tolerance)
+    labelled = moves.selectExpr("to_json(state) AS label", "to_json(next_state) AS next_label", "moves", "successes")
+    solved = labelled.groupBy().applyInPandas(_solve, "label string, visits bigint, probability double")
+    return solved.select(F.from_json("label", moves.schema["state"].dataType).alias("state"), "visits", "probability")
 
 
-def _solve_directly(moves: DataFrame) -> DataFrame:
-    def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        source, labels = pd.factorize(chain["label"])
-        target = labels.get_indexer(chain["next_label"])
-        visits = np.bincount(source, chain["moves"])
-        equations = np.diag(visits)
-        onward = target >= 0
-        np.subtract.at(equations, (source[onward], target[onward]), chain["moves"].to_numpy()[onward])
-        probability = np.linalg.solve(equations, np.bincount(source, chain["successes"]))
-        return pd.DataFrame({"label": labels, "visits": visits.astype(np.int64), "probability": probability.clip(0, 1)})
+def _solve(chain: pd.DataFrame) -> pd.DataFrame:
+    """Express each state by the later ones and the two ends, then work back from the last.
 
-    labelled = moves.selectExpr("to_json(state) AS label", "to_json(next_state) AS next_label", "moves", "successes")
-    solved = labelled.groupBy().applyInPandas(solve, "label string, visits bigint, probability double")
-    return solved.select(F.from_json("label", moves.schema["state"].dataType).alias("state"), "visits", "probability")
+    States with the fewest different moves come first, which keeps the expressions short.
+    """
+    states = chain.groupby("label").agg(ways=("moves", "size"), visits=("moves", "sum"), successes=("successes", "sum"))
+    states = states.sort_values("ways", kind="stable")
+    failure, success = len(states), len(states) + 1
+    source, target = states.index.get_indexer(chain["label"]), states.index.get_indexer(chain["next_label"])
+    target[target < 0] = failure
+    moves = (chain["moves"] - chain["successes"]).to_numpy(float)
 
+    onward = []
+    for state, rows in sorted(chain.groupby(source).indices.items()):
+        weights = np.bincount(target[rows], moves[rows], success + 1)
+        weights[success] = states["successes"].iloc[state]
+        while (earlier := np.argmax(weights > 0)) < state:
+            later, shares = onward[earlier]
+            weights[later] += weights[earlier] * shares
+            weights[earlier] = 0
+        # Coming back only delays the outcome.
+        weights[state] = 0
+        later = np.flatnonzero(weights)
+        onward.append((later, weights[later] / weights.sum()))
 
-def _solve_by_iteration(moves: DataFrame, tolerance: float) -> DataFrame:
-    """Look one more move ahead each time. The chance of being still under way bounds the error."""
-    outlook = moves.select("state").distinct().select("*", *named(probability="0d", under_way="1d"))
-    for _ in range(MAX_ITERATIONS):
-        ahead = lookup(moves, outlook.selectExpr("state AS next_state", "probability", "under_way"), ["next_state"])
-        outlook = spool(
-            ahead.groupBy("state").agg(
-                *named(
-                    visits="sum(moves)",
-                    probability="sum(successes + moves * coalesce(probability, 0)) / sum(moves)",
-                    under_way="sum(moves * coalesce(under_way, 0)) / sum(moves)",
-                )
-            )
-        )
-        if outlook.where(F.col("under_way") > tolerance).isEmpty():
-            return outlook.drop("under_way")
-    raise ConvergenceError(f"no solution within {MAX_ITERATIONS} iterations")
+    probability = np.append(np.zeros(success), 1.0)
+    for state, (later, shares) in reversed(list(enumerate(onward))):
+        probability[state] = min(shares @ probability[later], 1.0)
+    return states[["visits"]].assign(probability=probability[:failure]).reset_index()

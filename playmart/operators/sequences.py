@@ -23,7 +23,7 @@ def with_following(
     """Add, under each name in ``values``, the next non-null value of that column among the key's later rows.
 
     The sequence runs by ``slices`` and then ``order``, which together must tell a key's rows apart.
-    None of these columns may be null. Where sequences are known to be short, pass no slices.
+    None of these columns may be null.
     """
 
     def next_present(column: str, partition: Sequence[str], by: Sequence[str]) -> Column:
@@ -33,9 +33,6 @@ def with_following(
 
     piece = [*key, *slices]
     within_piece = {name: next_present(column, piece, order) for name, column in values.items()}
-    if not slices:
-        return rows.withColumns(within_piece)
-
     rows = pin(rows)
     position = f"struct({', '.join(order)})"
     heads = rows.groupBy(*piece).agg(
@@ -43,7 +40,6 @@ def with_following(
     )
     beyond = {name: f"_beyond_{name}" for name in values}
     handed_on = heads.select(*piece, *(next_present(name, key, slices).alias(beyond[name]) for name in values))
-    # Only a sequence of several pieces has anything to hand on, which leaves few rows to join.
     handed_on = handed_on.where(" OR ".join(f"{column} IS NOT NULL" for column in beyond.values()))
     return (
         rows.withColumns(within_piece)

@@ -5,14 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.definitions import sql_definition
+from playmart.functions.bands import log_band
 from playmart.learning import evaluation, probabilities, queries
-from playmart.learning.expected_points import expected_points, play_outcomes
+from playmart.learning.expected_points import expected_points
 from playmart.learning.styles import RATES
-from playmart.marts.play_order import PlayOrder
+from playmart.marts.play_order import STRETCHES_PER_DOUBLING, look_ahead
 from playmart.operators.clustering import with_clusters
 from playmart.sources.readers import read_source
 from tests.leagues import play, rush, throw
-from tests.support import assert_same_rows, by_key, frame, records, sql_records
+from tests.support import assert_same_rows, by_key, frame, records, sql_records, write_sources
 
 PLAYS = f"""(
     FROM ({sql_definition("raw_pbp")})
@@ -86,19 +87,44 @@ def test_one_sided_or_absent_training_rows_still_give_probabilities(spark, week)
     assert len(chances) == 4 and chances[0] == chances[1] and all(0 < chance < 1 for chance in chances)
 
 
+def test_a_model_tells_large_and_nearly_equal_values_apart(spark):
+    situation = {"yardline_100": 99.0, "down": 1.0, "ydstogo": 10.0, "qb_hit": 0.0}
+    caught = {70.0: 8, 70.25: 8, 90.0: 2}
+    throws = [
+        throw(str(yards), air_yards=yards, complete_pass=float(n < times), **situation)
+        for yards, times in caught.items()
+        for n in range(10)
+    ]
+    scored = probabilities.completion_probability(frame(spark, "pbp", throws))
+    near, next_to_it, far = (row[1] for row in sorted(set(scored.select("passer_player_id", "probability").collect())))
+    assert near > next_to_it > 0.7 > 0.3 > far
+
+
+def test_every_throw_is_scored_or_counted_as_unscored(spark, tmp_path):
+    throws = [throw("Q", air_yards=5.0, complete_pass=float(n < 150)) for n in range(200)]
+    throws += [throw("Q", complete_pass=float(n < 10)) for n in range(100)]
+    throws += [throw("late", week=None), throw("late", complete_pass=None), throw("late", complete_pass=2.0)]
+    throws += [throw("late", sack=1.0), throw("late", two_point_attempt=1.0), throw("late", season_type="POST")]
+    found = by_key(queries.completion_over_expected(spark, write_sources(tmp_path, pbp=throws)), "passer_player_id")
+    figures = {name: [row["throws"], row["scored_throws"], row["expected_rate"]] for name, row in found.items()}
+    assert figures == {"Q": pytest.approx([300, 300, 160 / 300], abs=0.01), "late": pytest.approx([3, 1, 0.1], abs=0.01)}
+
+
 def test_the_surplus_over_expectation_is_summed_per_subject(spark):
     rows = [{"season": 2024, "team": "A", "is_pass": n < 3, "probability": 0.5} for n in range(4)] + [{"season": 2024}]
     scored = frame(spark, "season int, team string, is_pass boolean, probability double", rows)
     assert [tuple(row) for row in evaluation.over_expected(scored, "team", "is_pass").collect()] == [
-        (2024, "A", 4, 0.75, 0.5, 0.25, 1.0)
+        (2024, "A", 4, 0.75, 0.5, 4, 0.25, 1.0)
     ]
 
 
-@pytest.mark.parametrize("job", [queries.pass_rate_over_expected, queries.completion_over_expected])
-def test_surpluses_cancel_out_overall_but_differ_more_than_chance_explains(spark, sample_dir, job):
+@pytest.mark.parametrize(
+    ("job", "plays"), [(queries.pass_rate_over_expected, "plays"), (queries.completion_over_expected, "scored_throws")]
+)
+def test_surpluses_cancel_out_overall_but_differ_more_than_chance_explains(spark, sample_dir, job, plays):
     subjects = job(spark, sample_dir).toArrow().to_pandas()
-    assert np.average(subjects.over_expected, weights=subjects.plays) == pytest.approx(0, abs=0.01)
-    assert subjects.z_score[subjects.plays > 100].std() > 1.2
+    assert np.average(subjects.over_expected, weights=subjects[plays]) == pytest.approx(0, abs=0.01)
+    assert subjects.z_score[subjects[plays] > 100].std() > 1.2
 
 
 def test_calibration_bands_hold_test_plays_only(spark):
@@ -132,9 +158,13 @@ def test_every_play_of_a_rough_feed_gets_one_epa(spark, rough_dir):
     assert all(abs(row["expected_points"]) < 7 and abs(row["epa"]) < 14 for row in plays.values())
 
 
-def test_games_sorted_in_stretches_give_the_same_outcomes(spark, rough_dir):
-    plays, schedules = read_source(spark, rough_dir, "pbp"), read_source(spark, rough_dir, "schedules")
-    assert_same_rows(*(records(play_outcomes(plays, schedules, PlayOrder(stretched))) for stretched in (True, False)))
+@pytest.mark.parametrize("gap", [0.001, 1.0, 1e9])
+def test_a_game_is_cut_into_small_stretches_whatever_its_play_ids_and_still_ordered(spark, gap):
+    plays = spark.range(-400, 4000).select(F.lit("G1").alias("game_id"), "id", (gap * F.col("id")).alias("play_id"))
+    stretches = plays.groupBy(log_band(F.col("play_id"), STRETCHES_PER_DOUBLING)).count()
+    assert stretches.agg(F.max("count")).first()[0] < 50
+    ordered = look_ahead(plays, ["game_id"], ["play_id"], following="id")
+    assert [row.id for row in ordered.where("NOT following <=> id + 1").collect()] == [3999]
 
 
 def test_the_next_score_and_epa_follow_the_course_of_a_game(spark):

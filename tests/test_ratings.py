@@ -1,4 +1,4 @@
-"""Iterative ratings against direct solutions, by the way for small inputs and by the way for large ones."""
+"""Iterative ratings against direct solutions."""
 
 import collections
 import itertools
@@ -8,11 +8,8 @@ import numpy as np
 import pytest
 
 from playmart.analytics import queries, ratings
-from playmart.analytics.drives import drive_transitions
 from playmart.definitions import sql_definition
-from playmart.marts.play_order import PlayOrder
 from playmart.operators.markov import success_probability
-from playmart.sources.readers import read_source
 from tests.leagues import rush
 from tests.support import assert_same_rows, frame, records, sql_records
 
@@ -46,15 +43,18 @@ def test_adjusted_ratings_minimize_the_penalized_error(spark, source_dir):
     )
 
 
-def test_seasons_too_large_for_a_task_get_the_same_ratings(spark):
+def test_seasons_that_settle_at_different_speeds_are_all_solved(spark):
     pairings = [(2022, "A", "B", 1.0, 5), (2023, "A", "B", 0.5, 90), (2023, "B", "A", -1.0, 40)]
     pairings += [(2024, "A", "B", 0.5, 300), (2024, "A", "C", 0.25, 60), (2024, "C", "B", -1.0, 70)]
     plays = [
         rush("R", season=season, posteam=a, defteam=b, epa=epa) for season, a, b, epa, n in pairings for _ in range(n)
     ]
-    assert_same_rows(
-        records(ratings.opponent_adjusted_epa(frame(spark, "pbp", plays), task_rows=4)), ridge_in_numpy(plays)
-    )
+    assert_same_rows(records(ratings.opponent_adjusted_epa(frame(spark, "pbp", plays))), ridge_in_numpy(plays))
+
+
+def test_an_infinite_epa_is_refused_instead_of_iterated_on(spark):
+    with pytest.raises(ArithmeticError, match="2024"):
+        ratings.opponent_adjusted_epa(frame(spark, "pbp", [rush("R", epa=math.inf)]))
 
 
 def elo_in_python(schedules):
@@ -84,7 +84,7 @@ def test_elo_ratings_follow_the_results(spark, source_dir):
     )
 
 
-def test_elo_ratings_carry_over_between_replayed_and_distributed_weeks(spark):
+def test_elo_ratings_carry_over_between_seasons_and_through_crowded_weeks(spark):
     weeks = {
         (2023, 21): ["AB"],
         (2023, 22): ["CA"],
@@ -98,7 +98,7 @@ def test_elo_ratings_carry_over_between_replayed_and_distributed_weeks(spark):
         for (season, week), pairs in weeks.items()
         for n, (home, away) in enumerate(pairs)
     ]
-    assert_same_rows(records(ratings.elo_ratings(frame(spark, "schedules", games), task_rows=4)), elo_in_python(games))
+    assert_same_rows(records(ratings.elo_ratings(frame(spark, "schedules", games))), elo_in_python(games))
 
 
 def test_touchdown_chances_solve_the_chain_of_observed_steps(spark, source_dir):
@@ -126,20 +126,15 @@ def test_touchdown_chances_solve_the_chain_of_observed_steps(spark, source_dir):
         assert value[state] == pytest.approx(np.mean([value[then] for then in following]), abs=1e-12)
 
 
-def test_drives_sorted_in_stretches_give_the_same_transitions(spark, rough_dir):
-    plays = read_source(spark, rough_dir, "pbp")
-    whole, stretched = PlayOrder.suited_to(plays), PlayOrder.suited_to(plays, task_rows=50)
-    assert (whole.in_stretches, stretched.in_stretches) == (False, True)
-    assert_same_rows(records(drive_transitions(plays, stretched)), records(drive_transitions(plays, whole)))
+def chain(spark, moves):
+    rows = [{"state": {"n": n}, "next_state": then and {"n": then}, "success": success} for n, then, success in moves]
+    return frame(spark, "state struct<n: int>, next_state struct<n: int>, success boolean", rows)
 
 
-@pytest.mark.parametrize("task_states", [0, 10])
-def test_a_chain_with_a_loop_is_solved_either_way(spark, task_states):
-    moves = [(1, 2, None)] * 3 + [(1, None, False)] + [(2, None, True)] * 999 + [(2, 2, True)]
-    rows = [{"state": {"n": n}, "next_state": then and {"n": then}, "success": success} for n, then, success in moves]
-    transitions = frame(spark, "state struct<n: int>, next_state struct<n: int>, success boolean", rows)
+def test_a_chain_that_nearly_always_loops_is_solved_exactly(spark):
+    moves = [(1, 2, None)] * 3 + [(1, None, False)] + [(2, 2, True)] * 999 + [(2, None, True)]
     assert_same_rows(
-        records(success_probability(transitions, task_states=task_states)),
+        records(success_probability(chain(spark, moves))),
         [
             {"state": {"n": 1}, "visits": 4, "probability": 0.75},
             {"state": {"n": 2}, "visits": 1000, "probability": 1.0},
@@ -147,6 +142,13 @@ def test_a_chain_with_a_loop_is_solved_either_way(spark, task_states):
     )
 
 
+def test_a_fair_walk_over_many_states_succeeds_in_proportion_to_its_start(spark):
+    goal = 5000
+    moves = [(n, then % goal or None, then == goal) for n in range(1, goal) for then in (n - 1, n + 1)]
+    expected = [{"state": {"n": n}, "visits": 2, "probability": n / goal} for n in range(1, goal)]
+    assert_same_rows(records(success_probability(chain(spark, moves))), expected)
+
+
 @pytest.mark.parametrize(
     "job", [queries.opponent_adjusted_epa, queries.team_elo_ratings, queries.drive_touchdown_probability]
 )
