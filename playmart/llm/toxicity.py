@@ -47,7 +47,9 @@ class TrainingSettings:
     """The least estimated share of toxic documents among those with a feature."""
     steps: int = 300
     learning_rate: float = 0.1
-    weight_decay: float = 1e-5
+    weight_decay: float = 1e-6
+    dropout: float = 0.5
+    """The share of values hidden in each step, so that every sign of toxicity counts on its own."""
 
 
 @dataclass(frozen=True)
@@ -123,16 +125,21 @@ def fit_weights(
     Every feature was chosen as a sign of toxicity, so no weight may fall below zero.
     """
     entries, offsets = ragged.from_lists(pa.concat_arrays([positive, unlabelled]))
-    places, values = (field.to_numpy() for field in entries.flatten())
+    places, all_values = (field.to_numpy() for field in entries.flatten())
     is_positive = np.arange(len(offsets) - 1) < len(positive)
     toxic_part = prior * is_positive / len(positive)
     clean_part = ~is_positive / max(len(unlabelled), 1) - toxic_part
 
     parameters = np.append(np.zeros(size), np.log(prior / (1 - prior)))
     momentum = variance = 0.0
+    random = np.random.default_rng(0)
+
+    def scores_with(values: np.ndarray) -> np.ndarray:
+        return _sigmoid(parameters[-1] + ragged.sums(parameters[places] * values, offsets))
+
     for step in range(1, settings.steps + 1):
-        scores = _sigmoid(parameters[-1] + ragged.sums(parameters[places] * values, offsets))
-        clean_risk = clean_part @ scores
+        values = all_values * (random.random(len(places)) >= settings.dropout) / (1 - settings.dropout)
+        scores, clean_risk = scores_with(values), clean_part @ scores_with(all_values)
         slopes = (clean_part - toxic_part if clean_risk >= 0 else -clean_part) * scores * (1 - scores)
         by_feature = np.bincount(places, np.repeat(slopes, np.diff(offsets)) * values, size)
         gradient = np.append(by_feature + settings.weight_decay * parameters[:-1], slopes.sum())
