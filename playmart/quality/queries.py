@@ -102,7 +102,7 @@ def name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fumble_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count by play type the lost fumbles that were not the offense's."""
-    return audits.fumble_attribution(read_source(spark, source_dir, "pbp"))
+    return audits.fumble_attribution(read_source(spark, source_dir, "pbp", fumble_lost=1))
 
 
 def sparse_columns_by_season(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, NullType, StringType, StructField, StructType
 
 from playmart.operators.concurrency import side_by_side
 from playmart.session import apply_query_defaults
-from playmart.sources.schemas import RAW_TABLES, SOURCE_SCHEMAS
+from playmart.sources.layouts import read_layouts
+from playmart.sources.schemas import OPTIONAL_COLUMNS, RAW_TABLES, SOURCE_SCHEMAS
 
 FIRST_SEASON = 2014
 
@@ -40,7 +41,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types, with NaN made null.
 
     NaN means "missing" in the sources, but would spread through every sum and mean. A column that
-    ``rows`` lacks is an error; further columns are dropped.
+    ``rows`` lacks is an error, and so is a fraction in a column of whole numbers. Further columns are dropped.
     """
     rows = normalize_names(rows)
     delivered = {field.name: field.dataType for field in rows.schema}
@@ -50,21 +51,37 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(_as_declared(field, delivered[field.name]) for field in schema))
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One source table with its declared types, lower-case names and no NaN.
+def read_source(spark: SparkSession, source_dir: str, name: str, **equal_to: float | str) -> DataFrame:
+    """One source table with its declared columns and types, lower-case names and no NaN.
 
-    Only the columns that the files hold are read. Asking Spark for all declared ones would quietly
-    turn a column that a delivery has lost into nulls; this way it stays missing, and whatever needs
-    it fails. Columns that are not declared keep the type they come with. A narrower type than the
-    declared one is widened, and an incompatible one fails; see :func:`read_batches` for those.
+    The files may drift: each is conformed by its own schema before they are united. If any lacks a column
+    that is not optional, the source is refused. Optional and undeclared columns are null for the files
+    that lack them, and undeclared ones keep the type they come with, or become text if they have several.
+
+    ``equal_to`` keeps the rows with these values. A filter on a column that was cleaned of NaN cannot reach
+    the file scan, but this one does.
     """
-    path = source_path(source_dir, name)
-    declared = {field.name: field for field in SOURCE_SCHEMAS[name]}
-    rows = normalize_names(apply_query_defaults(spark).read.parquet(path))
-    schema = StructType([declared.get(field.name, field) for field in rows.schema])
-    if schema != rows.schema:
-        rows = spark.read.schema(schema).parquet(path)
-    return rows.selectExpr(*(_as_declared(field, field.dataType) for field in schema))
+    layouts = read_layouts(apply_query_defaults(spark), source_path(source_dir, name))
+    layouts = {file: normalize_names(rows) for file, rows in layouts.items()}
+    declared, further = SOURCE_SCHEMAS[name], {}
+    for file, rows in layouts.items():
+        delivered = {field.name: field.dataType for field in rows.schema}
+        if lost := [column for column in declared.names if column not in (*delivered, *OPTIONAL_COLUMNS)]:
+            raise SchemaError(f"missing columns: {', '.join(lost)} in {file}")
+        for column, kind in delivered.items():
+            if column not in declared.names:
+                further[column] = kind if further.get(column, kind) == kind != NullType() else StringType()
+    schema = StructType([*declared, *(StructField(column, kind) for column, kind in further.items())])
+
+    def conformed(rows: DataFrame) -> DataFrame:
+        present = set(rows.columns)
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present}
+        rows = rows.withColumns(absent) if absent else rows
+        for column, value in equal_to.items():
+            rows = rows.where(F.col(column).cast(schema[column].dataType) == value)
+        return conform(rows, schema)
+
+    return reduce(DataFrame.union, map(conformed, layouts.values()))
 
 
 def read_sources(spark: SparkSession, source_dir: str, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
@@ -75,7 +92,7 @@ def read_sources(spark: SparkSession, source_dir: str, names: Iterable[str] = RA
 def read_batches(
     spark: SparkSession, paths: Sequence[str], schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Deliveries whose names and types drift from one to the next, such as one file per season.
+    """Deliveries in any file format whose names and types drift from one to the next.
 
     Each is conformed before they are united. Spark cannot merge a season stored as a double with
     one stored as an integer, nor a wholly null numeric column with the text it later holds.
@@ -103,6 +120,8 @@ def _as_declared(field: StructField, delivered: DataType) -> str:
         return f"nanvl({value}, NULL)" if isinstance(kind, (DoubleType, FloatType)) else value
 
     value = without_nan(f"`{field.name}`", delivered)
+    if isinstance(delivered, (DoubleType, FloatType)) and isinstance(field.dataType, IntegralType):
+        value = f"if({value} % 1 <> 0, raise_error('{field.name} must be a whole number'), {value})"
     if delivered != field.dataType:
         value = without_nan(f"CAST({value} AS {field.dataType.simpleString()})", field.dataType)
     return f"{value} AS `{field.name}`"

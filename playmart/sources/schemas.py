@@ -122,5 +122,8 @@ SOURCE_SCHEMAS = {
     "pbp_landing": PBP_LANDING,
 }
 
+# The columns that no staging view needs, and that a file may therefore lack.
+OPTIONAL_COLUMNS = frozenset(PBP.names) - frozenset(PLAY.names)
+
 # The sources of the weekly load.
 RAW_TABLES = ("pbp", "player_stats", "rosters", "schedules")
