@@ -5,37 +5,86 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.aggregates import named
+from playmart.functions.aggregates import named, totals
 from playmart.marts.dimensions import latest_listing
+from playmart.marts.filters import regular_season
 from playmart.operators.joins import lookup
 from playmart.operators.keys import drop_null_keys
-from playmart.sources.scratch import pin
+from playmart.sources.scratch import pin, spool
+
+# A code is out of use in a season in which it has under this share of its players, so stray listings do not count.
+STRAY_SHARE = 0.25
 
 
 def relocations(rosters: DataFrame) -> DataFrame:
     """Pairs of codes that are one team before and after a move, with the ``season`` of the new code.
 
     The marts keep codes as delivered, so a move splits a team's history in two. A move shows in the
-    rosters: one code ends, another begins the season after, and it lists most of the first one's
-    players who are still in the game. ``carried_share`` is that share.
+    rosters: one code's roster collapses as another's springs up, and that one lists most of the first
+    one's players who are still in the game. ``carried_share`` is that share.
     """
     listings = latest_listing(drop_null_keys(rosters, "team"), ["player_id", "season"], ["team"])
     career = Window.partitionBy("player_id").orderBy("season")
     next_team = F.when(F.lead("season").over(career) - 1 == F.col("season"), F.lead("team").over(career))
     flows = pin(listings.withColumn("new_team", next_team).groupBy("season", "team", "new_team").count())
 
-    final_seasons = (
-        flows.groupBy("team", "season")
-        .agg(*named(staying="sum(if(new_team IS NULL, 0, count))"))
-        .groupBy("team")
-        .agg(*named(season="max(season)", staying="max_by(staying, season)"))
+    sizes = pin(
+        flows.groupBy("team", "season").agg(*named(size="sum(count)", staying="sum(if(new_team IS NULL, 0, count))"))
     )
-    first_seasons = flows.groupBy(F.col("team").alias("new_team")).agg(*named(first_season="min(season)"))
-    moves = lookup(lookup(flows, final_seasons, ["team", "season"], "inner"), first_seasons, ["new_team"], "inner")
-    return moves.where("first_season - 1 = season AND 2 * count > staying").selectExpr(
-        "first_season AS season",
+    moves = lookup(flows, sizes, ["team", "season"]).where("new_team <> team AND 2 * count > staying")
+    moves = moves.selectExpr(
+        "season + 1 AS season",
         "team AS old_team",
         "new_team",
         "count AS carried_players",
         "count / staying AS carried_share",
     )
+
+    both_years = sizes.selectExpr("team", "stack(2, season + 0L, 0L, size, season + 1L, size, 0L) AS (season, was, now)")
+    changes = both_years.groupBy("team", "season").agg(*totals("was", "now"))
+    ended = changes.where(f"now < {STRAY_SHARE} * was").selectExpr("team AS old_team", "season")
+    begun = changes.where(f"was < {STRAY_SHARE} * now").selectExpr("team AS new_team", "season")
+    return lookup(lookup(moves, ended, ended.columns, "semi"), begun, begun.columns, "semi")
+
+
+def history(standings: DataFrame, team_games: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each team-season's ``franchise``, with the franchise's regular-season record and efficiency up to then."""
+    efficiency = regular_season(team_games).groupBy("season", "team").agg(*totals("plays", "total_epa"))
+    seasons = _with_latest_code(standings.join(efficiency, ["season", "team"], "left"), pin(moves))
+
+    figures = ("wins", "losses", "ties", "plays", "total_epa")
+    so_far = Window.partitionBy("franchise").orderBy("season")
+    running = seasons.groupBy("franchise", "season").agg(*totals(*figures))
+    running = running.withColumns({name: F.sum(name).over(so_far) for name in figures})
+    running = running.withColumn("seasons", F.count("*").over(so_far))
+    return lookup(seasons.drop(*figures), running, ["franchise", "season"]).selectExpr(
+        "season",
+        "team",
+        "franchise",
+        "moves_since",
+        "seasons",
+        *(f"{name} AS total_{name}" for name in ("wins", "losses", "ties")),
+        "(wins + ties / 2) / (wins + losses + ties) AS win_pct",
+        "total_epa / plays AS epa_per_play",
+    )
+
+
+def _with_latest_code(seasons: DataFrame, moves: DataFrame) -> DataFrame:
+    """Follow each team-season through its next move, again and again. Every step leads to a later season."""
+    later = F.sort_array(F.collect_list(F.struct("season", "new_team"))).alias("later")
+    moves = moves.groupBy(F.col("old_team").alias("franchise")).agg(later)
+    seasons = seasons.select("*", *named(franchise="team", since="season", moves_since="0"))
+    while True:
+        ahead = lookup(seasons, moves, ["franchise"])
+        ahead = ahead.withColumn("move", F.expr("get(filter(later, move -> move.season > since), 0)")).drop("later")
+        seasons = spool(
+            ahead.withColumns(
+                {
+                    "franchise": F.coalesce("move.new_team", "franchise"),
+                    "since": F.coalesce("move.season", "since"),
+                    "moves_since": F.expr("moves_since + int(move IS NOT NULL)"),
+                }
+            )
+        )
+        if seasons.where("move IS NOT NULL").isEmpty():
+            return seasons

@@ -1,4 +1,4 @@
--- Codes that end as another begins with most of their remaining players.
+-- Codes whose roster collapses as another springs up with most of their remaining players.
 WITH listings AS (
     SELECT DISTINCT ON (gsis_id, season) gsis_id, season, team
     FROM rosters
@@ -13,5 +13,7 @@ WITH listings AS (
 )
 SELECT * FROM moves m
 WHERE carried_share > 0.5
-    AND NOT EXISTS (SELECT 1 FROM listings l WHERE l.team = old_team AND l.season >= m.season)
-    AND NOT EXISTS (SELECT 1 FROM listings l WHERE l.team = new_team AND l.season < m.season)
+    AND 4 * (SELECT count(*) FROM listings l WHERE l.team = old_team AND l.season = m.season)
+        < (SELECT count(*) FROM listings l WHERE l.team = old_team AND l.season = m.season - 1)
+    AND 4 * (SELECT count(*) FROM listings l WHERE l.team = new_team AND l.season = m.season - 1)
+        < (SELECT count(*) FROM listings l WHERE l.team = new_team AND l.season = m.season)
