@@ -10,13 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics import drives, early_late, franchises, kicking, passers, players, ratings, situations, teams
 from playmart.marts.dimensions import dim_player
+from playmart.marts.filters import around_games
 from playmart.marts.player_game import fct_player_game
 from playmart.marts.team_game import fct_team_game
 from playmart.sources.readers import read_source
+from playmart.sources.scratch import pin
 
 
-def _team_games(spark: SparkSession, source_dir: str, *context: str) -> DataFrame:
-    return fct_team_game(read_source(spark, source_dir, "pbp"), context)
+def _plays(spark: SparkSession, source_dir: str, season: int | None) -> DataFrame:
+    """All plays, or just enough to build the games of one season whole."""
+    plays = read_source(spark, source_dir, "pbp")
+    if season is None:
+        return plays
+    return around_games(plays, plays.where(plays.season == season).select("game_id").distinct())
+
+
+def _team_games(spark: SparkSession, source_dir: str, *context: str, season: int | None = None) -> DataFrame:
+    return fct_team_game(_plays(spark, source_dir, season), context)
 
 
 def _player_games(spark: SparkSession, source_dir: str, *context: str) -> DataFrame:
@@ -27,10 +37,9 @@ def _weekly_team_games(spark: SparkSession, source_dir: str) -> DataFrame:
     return _team_games(spark, source_dir, "season", "week", "season_type")
 
 
-def _passer_facts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    plays = read_source(spark, source_dir, "pbp")
-    season = ["season", "season_type"]
-    return fct_player_game(plays, [*season, "player_name", "team"]), fct_team_game(plays, season)
+def _passer_facts(spark: SparkSession, source_dir: str, season: int | None = None) -> tuple[DataFrame, DataFrame]:
+    plays, context = _plays(spark, source_dir, season), ["season", "season_type"]
+    return fct_player_game(plays, [*context, "player_name", "team"]), fct_team_game(plays, context)
 
 
 def season_list(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,12 +49,13 @@ def season_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def team_rankings(spark: SparkSession, source_dir: str, *, season: int | None = None) -> DataFrame:
     """Rank offenses by EPA per play."""
-    return teams.team_rankings(_team_games(spark, source_dir, "season", "season_type"), season)
+    return teams.team_rankings(_team_games(spark, source_dir, "season", "season_type", season=season), season)
 
 
 def team_defense_rankings(spark: SparkSession, source_dir: str, *, season: int | None = None) -> DataFrame:
     """Rank defenses by the EPA per play that they allow."""
-    return teams.defense_rankings(_team_games(spark, source_dir, "season", "season_type", "opponent"), season)
+    team_games = _team_games(spark, source_dir, "season", "season_type", "opponent", season=season)
+    return teams.defense_rankings(team_games, season)
 
 
 def bootstrap_team_epa(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,9 +93,15 @@ def team_relocations(spark: SparkSession, source_dir: str) -> DataFrame:
     return franchises.relocations(read_source(spark, source_dir, "rosters"))
 
 
+def franchise_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every team-season its franchise's latest code, and the franchise's record and efficiency so far."""
+    team_games = _team_games(spark, source_dir, "season", "season_type")
+    return franchises.history(team_standings(spark, source_dir), team_games, team_relocations(spark, source_dir))
+
+
 def qb_efficiency(spark: SparkSession, source_dir: str, *, season: int | None = None) -> DataFrame:
     """Rank qualified passers by EPA per dropback."""
-    return passers.qb_efficiency(*_passer_facts(spark, source_dir), season)
+    return passers.qb_efficiency(*_passer_facts(spark, source_dir, season), season)
 
 
 def qb_leaderboard(spark: SparkSession, source_dir: str, *, season: int | None = None) -> DataFrame:
@@ -96,6 +112,7 @@ def qb_leaderboard(spark: SparkSession, source_dir: str, *, season: int | None =
 def qualifier_bar(spark: SparkSession, source_dir: str) -> DataFrame:
     """State the attempts that a passer needs in each season."""
     player_games, team_games = _passer_facts(spark, source_dir)
+    team_games = pin(team_games.select("season", "season_type", "team"))
     return passers.qualifier_bar(passers.qualified_passers(player_games, team_games), team_games)
 
 

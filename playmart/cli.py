@@ -13,10 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.marts.revisions import touched_games
 from playmart.plans import corrections, load
 from playmart.plans.build import MARTS, STAGING, BuildReport, build_marts
-from playmart.plans.refresh import refresh
+from playmart.plans.refresh import KEEP_VERSIONS, refresh
 from playmart.plans.serving import Reports
 from playmart.quality.checks import run_checks
 from playmart.quality.suite import CHECKS, find_check
@@ -57,7 +56,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> bool:
     """Reload the raw tables, then build and check the marts."""
     sources = read_sources(warehouse.spark, arguments.sources)
-    report = refresh(warehouse, sources, arguments.run_date, audit_first=arguments.audit_first)
+    report = refresh(
+        warehouse, sources, arguments.run_date, audit_first=arguments.audit_first, keep_versions=arguments.keep_versions
+    )
     for name, rows in report.loaded_rows.items():
         print(f"{name}: loaded, {rows} rows")
     return _print_build(report)
@@ -87,17 +88,27 @@ def _check(warehouse: Warehouse, arguments: argparse.Namespace) -> bool:
 
 
 def _correct(warehouse: Warehouse, arguments: argparse.Namespace) -> bool:
-    """Apply late corrections to the stored plays and to the marts built on them."""
-    revisions = read_source(warehouse.spark, arguments.sources, "pbp_revisions")
-    corrections.apply_corrections(warehouse, revisions)
-    print(f"{touched_games(revisions).count()} games corrected")
-    return True
+    """Apply late corrections to the stored plays, and to the marts for each game that passes its checks."""
+    games = corrections.apply_corrections(warehouse, read_source(warehouse.spark, arguments.sources, "pbp_revisions"))
+    held = games.where("status = 'held'")
+    print(f"{games.count() - held.count()} games corrected, {held.count()} held")
+    _deliver(held, arguments)
+    return held.isEmpty()
 
 
 def _ingest(warehouse: Warehouse, arguments: argparse.Namespace) -> bool:
-    """Type landed play lines and quarantine the bad ones."""
-    accepted, rejected = load.ingest_lines(warehouse, read_source(warehouse.spark, arguments.sources, "pbp_landing"))
-    print(f"{accepted.count()} lines accepted, {rejected.count()} quarantined")
+    """Type landed play lines, add them to the raw plays and quarantine the bad ones."""
+    lines = load.land_plays(warehouse, read_source(warehouse.spark, arguments.sources, "pbp_landing"))
+    rejected = lines.where("reject_reason IS NOT NULL").count()
+    print(f"{lines.count() - rejected} lines accepted, {rejected} quarantined")
+    return True
+
+
+def _unused(warehouse: Warehouse, _arguments: argparse.Namespace) -> bool:
+    """List the files and folders that no kept version reads. They may be deleted while nothing is writing."""
+    for table in warehouse.tables():
+        for path in table.unused_paths():
+            print(path)
     return True
 
 
@@ -119,7 +130,7 @@ def _report(warehouse: Warehouse, arguments: argparse.Namespace) -> bool:
 
 
 def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> bool:
-    """Run a query over the stored marts."""
+    """Run a query over the staging views and the stored marts."""
     _deliver(Reports(warehouse).sql(arguments.query), arguments)
     return True
 
@@ -154,13 +165,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("refresh", _refresh, sources, gating).add_argument(
+    weekly = command("refresh", _refresh, sources, gating)
+    weekly.add_argument("--keep-versions", type=int, default=KEEP_VERSIONS, help="versions that stay readable")
+    weekly.add_argument(
         "--run-date", type=datetime.date.fromisoformat, default=datetime.date.today(), help="decides the current season"
     )
     command("build", _build, gating)
     command("check", _check, output).add_argument("--violations", nargs=2, metavar=("MODEL", "CHECK"))
-    command("correct", _correct, sources)
+    command("correct", _correct, sources, output)
     command("ingest", _ingest, sources)
+    command("unused", _unused)
     command("stream", _stream, sources).add_argument("table", choices=STREAMS)
     report = command("report", _report, output)
     report.add_argument("name", choices=[*SEASON_REPORTS, *POOLED_REPORTS])

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup
+
 IS_SCRIMMAGE = "play_type IN ('pass', 'run')"
 
 
@@ -27,6 +32,18 @@ def regular_season(rows: DataFrame, season: int | None = None) -> DataFrame:
     return regular if season is None else regular.where(F.col("season") == season)
 
 
+def around_games(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """All plays of ``games`` and few others, by a filter that lets the file scan skip seasons and row groups.
+
+    A game's rows may disagree about its season. So a first pass over just two columns finds each season that
+    holds any, and the range of those game ids there.
+    """
+    found = lookup(plays.select("season", "game_id").distinct(), games, ["game_id"], "semi")
+    spans = found.groupBy("season").agg(F.min("game_id"), F.max("game_id")).collect()
+    wanted = (F.col("season").eqNullSafe(season) & F.col("game_id").between(low, high) for season, low, high in spans)
+    return plays.where(reduce(operator.or_, wanted, F.lit(False)))
+
+
 def played_games(schedules: DataFrame) -> DataFrame:
     """Games with a final score."""
     return schedules.where("home_score IS NOT NULL AND away_score IS NOT NULL")

@@ -1,59 +1,104 @@
 """Applying late corrections to stored tables between two full refreshes.
 
-Each job changes its table in one step and depends only on its inputs, so after a stop it is simply
-run again. Pass every revision since the last full load, so that an older one cannot beat a newer one.
+Each table changes in one step, and applying a delivery twice equals applying it once. So after a stop, a job
+is simply run again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import named
 from playmart.marts.dimensions import dim_team
+from playmart.marts.filters import around_games
 from playmart.marts.player_game import fct_player_game
 from playmart.marts.revisions import PLAY_KEY, apply_revisions, revised_plays, touched_games, winning_revisions
+from playmart.marts.staging import stg_pbp
 from playmart.marts.team_game import fct_team_game
 from playmart.operators.concurrency import side_by_side
 from playmart.operators.joins import lookup
 from playmart.operators.keys import within_range_of
-from playmart.sources.schemas import PLAY
+from playmart.plans.load import replace_plays
+from playmart.quality.checks import RowCheck, Tables
+from playmart.quality.suite import own_checks
+from playmart.sources.schemas import PBP_REVISIONS
 from playmart.sources.scratch import pin
 from playmart.sources.tables import MissingTableError, Table
 from playmart.sources.warehouse import Warehouse
 
 
-def merge_revisions(plays: Table, revisions: DataFrame) -> None:
-    """Update, add and withdraw stored plays. Seasons without a revised play are not rewritten.
+def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
+    """Update, add and withdraw stored plays. Only files that hold a revised play are rewritten.
 
-    Revisions hold the modelled columns only. Any further columns of the table are null in revised plays.
+    Each play's winning revision is kept in the raw table ``pbp_revisions``. So deliveries may come in any order:
+    an older revision that arrives later loses.
     """
-    winners = pin(winning_revisions(revisions))
-    raw_only = {name: F.lit(None).cast(kind) for name, kind in plays.read().dtypes if name not in PLAY.names}
-    plays.upsert(revised_plays(winners).withColumns(raw_only), winners.select(*PLAY_KEY))
+    plays, applied = _built(warehouse.raw("pbp")), warehouse.raw("pbp_revisions")
+    candidates = revisions.select(*PBP_REVISIONS.names)
+    if applied.snapshot():
+        delivered = candidates.select(*PLAY_KEY)
+        candidates = candidates.union(lookup(within_range_of(applied.read(), delivered), delivered, PLAY_KEY, "semi"))
+    winners = pin(winning_revisions(candidates))
+    applied.upsert(winners, winners.select(*PLAY_KEY))
+    replace_plays(plays, revised_plays(winners), winners.select(*PLAY_KEY))
 
 
 def update_fact(
     fact: Table, define: Callable[[DataFrame], DataFrame], plays: DataFrame, revisions: DataFrame
 ) -> DataFrame:
-    """Rebuild a stored fact's rows for the games that have revisions, and return those games' ids.
+    """Rebuild a stored fact's rows for the games that have revisions, unchecked, and return those games' ids.
 
-    ``define`` makes the fact from plays, game by game. ``plays`` may be the corrected plays or the
-    ones from before. A row of the fact can change, appear or vanish.
+    ``define`` makes the fact from plays, game by game. ``revisions`` are all that were issued since ``plays``
+    were delivered. A row of the fact can change, appear or vanish.
     """
-    if fact.snapshot() is None:
-        raise MissingTableError(f"{fact.path} must be built in full before it can be updated")
     games = pin(touched_games(revisions))
-    affected = lookup(within_range_of(plays, games), games, ["game_id"], "semi")
-    fact.upsert(define(apply_revisions(affected, revisions)), games)
+    _built(fact).upsert(define(apply_revisions(_plays_of(plays, games), revisions)), games)
     return games
 
 
-def apply_corrections(warehouse: Warehouse, revisions: DataFrame) -> None:
-    """Bring the raw plays, both facts and the team dimension up to date. No checks are run."""
-    merge_revisions(warehouse.raw("pbp"), revisions)
-    plays = warehouse.raw("pbp").read()
-    facts = {define: warehouse.mart(define.__name__) for define in (fct_player_game, fct_team_game)}
-    side_by_side(warehouse.spark, lambda define: update_fact(facts[define], define, plays, revisions), facts)
+def apply_corrections(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
+    """Merge a delivery into the raw plays, and carry it through to the marts for each game that passes its checks.
+
+    Returns the delivery's games with their ``failed_checks`` and ``status``. A game is ``published``, or ``held``:
+    then both facts keep its previous rows, until a later delivery mends it.
+    """
+    facts = {define: _built(warehouse.mart(define.__name__)) for define in (fct_player_game, fct_team_game)}
+    merge_revisions(warehouse, revisions)
+    games = pin(touched_games(revisions))
+    plays = stg_pbp(_plays_of(warehouse.raw("pbp").read(), games))
+    rebuilt = side_by_side(warehouse.spark, lambda define: pin(define(plays)), facts)
+    outcomes = pin(_check_games(games, {"stg_pbp": plays} | {define.__name__: rebuilt[define] for define in facts}))
+
+    passed = outcomes.where("status = 'published'").select("game_id")
+    checked = {define: lookup(rows, passed, ["game_id"], "semi") for define, rows in rebuilt.items()}
+    side_by_side(warehouse.spark, lambda define: facts[define].upsert(checked[define], passed), facts)
     warehouse.mart("dim_team").replace(dim_team(*(fact.read() for fact in facts.values())))
+    return outcomes
+
+
+def _built(table: Table) -> Table:
+    if table.snapshot() is None:
+        raise MissingTableError(f"{table.path} must be built in full before it can be updated")
+    return table
+
+
+def _plays_of(plays: DataFrame, games: DataFrame) -> DataFrame:
+    return lookup(around_games(plays, games), games, ["game_id"], "semi")
+
+
+def _check_games(games: DataFrame, models: Tables) -> DataFrame:
+    """Run the models' checks of single rows game by game. A rebuilt game cannot repeat a key."""
+
+    def failures(model: str, rows: DataFrame) -> DataFrame:
+        checks = [check for check in own_checks(model) if isinstance(check, RowCheck)]
+        failed = sum(F.least(F.count_if(check.offends()), F.lit(1)) for check in checks)
+        return rows.groupBy("game_id").agg(failed.alias("failed"))
+
+    counts = reduce(DataFrame.union, map(failures, models, models.values()), games.withColumn("failed", F.lit(0)))
+    return counts.groupBy("game_id").agg(
+        *named(status="if(sum(failed) = 0, 'published', 'held')", failed_checks="int(sum(failed))")
+    )

@@ -9,15 +9,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.aggregates import named
+from playmart.functions.aggregates import named, totals
 from playmart.functions.dates import season_of
+from playmart.marts.revisions import PLAY_KEY
 from playmart.operators.concurrency import side_by_side, spread
+from playmart.operators.joins import lookup
+from playmart.operators.keys import first_per_key, within_range_of
 from playmart.sources.landing import parse_lines
 from playmart.sources.readers import FIRST_SEASON, in_seasons, small_table
-from playmart.sources.schemas import PLAY
+from playmart.sources.schemas import PBP, PLAY
 from playmart.sources.scratch import pin
+from playmart.sources.tables import Table
 from playmart.sources.warehouse import Warehouse
 
+_UNBUILT_FACT = "game_id string, plays bigint, total_epa double"
+
 
 def load_seasons(
     warehouse: Warehouse, sources: Mapping[str, DataFrame], first: int, last: int | Column
@@ -25,8 +31,9 @@ def load_seasons(
     """Replace each raw table by its source's rows of a season range, and return the stored tables.
 
     No other season survives, and loading twice equals loading once. Rows stream from file to file
-    without a shuffle. Nothing is published until all tables are written, so a load that dies leaves
-    the whole raw layer as it was, and clears away what it had written.
+    without a shuffle. Nothing is published until all tables are written, so a load that fails while
+    writing leaves the raw layer as it was, and clears away what it had written. The tables are then
+    published one after another. A stop in that moment leaves some of them old, until the next load.
     """
     tables = {name: warehouse.raw(name) for name in sources}
     wanted = {name: in_seasons(rows, first, last) for name, rows in sources.items()}
@@ -71,16 +78,61 @@ def season_report(rows: DataFrame, first: int, last: int) -> DataFrame:
     return loaded.withColumns({"running_total": total.over(so_far), "table_total": total.over(everything)})
 
 
-def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Type landed lines, and return the stored ``pbp_landed`` and ``pbp_quarantine`` tables.
+def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Type a delivery of landed lines, add them to ``pbp_landed`` and ``pbp_quarantine``, and return them as parsed.
 
-    Accepted plays keep their line and file. Rejected lines keep their text and get the reason, so
-    that they can be repaired and landed again.
+    Accepted plays keep their line and file. Rejected lines keep their text and get the reason, so that they
+    can be repaired. A line that lands again replaces its earlier self, in whichever table that was.
     """
     parsed = pin(parse_lines(spread(lines)).withColumn("raw_line", F.expr("if(reject_reason IS NULL, NULL, raw_line)")))
     parts = {
         "pbp_landed": parsed.where("reject_reason IS NULL").drop("raw_line", "reject_reason"),
         "pbp_quarantine": parsed.where("reject_reason IS NOT NULL").drop(*PLAY.names),
     }
-    stored = side_by_side(warehouse.spark, lambda name: warehouse.raw(name).replace(parts[name]), parts)
-    return stored["pbp_landed"], stored["pbp_quarantine"]
+    side_by_side(warehouse.spark, lambda name: warehouse.raw(name).upsert(parts[name], parsed.select("line_id")), parts)
+    return parsed
+
+
+def land_plays(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Like :func:`ingest_lines`, and put each delivered play's latest line into the raw plays, for the next build."""
+    parsed = ingest_lines(warehouse, lines)
+    keys = pin(parsed.where("reject_reason IS NULL").select(*PLAY_KEY).distinct())
+    landed = lookup(within_range_of(warehouse.raw("pbp_landed").read(), keys), keys, PLAY_KEY, "semi")
+    plays = warehouse.raw("pbp")
+    plays.create(PBP)
+    replace_plays(plays, latest_lines(landed), keys)
+    return parsed
+
+
+def latest_lines(landed: DataFrame) -> DataFrame:
+    """The line that counts for each play: the one with the greatest id, in whichever delivery it came."""
+    return first_per_key(landed, PLAY_KEY, [F.desc("line_id")])
+
+
+def replace_plays(plays: Table, versions: DataFrame, keys: DataFrame) -> None:
+    """Take out the plays with these ``keys`` and put ``versions`` in. Columns that are not modelled become null."""
+    raw_only = {name: F.lit(None).cast(kind) for name, kind in plays.read().dtypes if name not in PLAY.names}
+    plays.upsert(versions.select(*PLAY.names).withColumns(raw_only), keys)
+
+
+def landing_report(warehouse: Warehouse) -> DataFrame:
+    """Per landed file: its rejected lines, the stored plays that came from it, and the facts of their games."""
+
+    def per_game(name: str, **figures: str) -> DataFrame:
+        fact = warehouse.mart(name)
+        rows = fact.read() if fact.snapshot() else small_table(warehouse.spark, [], _UNBUILT_FACT)
+        return rows.groupBy("game_id").agg(*named(**figures))
+
+    stored = latest_lines(warehouse.raw("pbp_landed").read()).join(warehouse.raw("pbp").read(), [*PLAY_KEY], "semi")
+    games = (
+        stored.groupBy("file_name", "game_id")
+        .count()
+        .join(per_game("fct_team_game", team_plays="sum(plays)", team_epa="sum(total_epa)"), "game_id", "left")
+        .join(per_game("fct_player_game", player_rows="count(*)"), "game_id", "left")
+    )
+    rejected = warehouse.raw("pbp_quarantine").read().select("file_name", "line_id")
+    return games.unionByName(rejected, allowMissingColumns=True).groupBy("file_name").agg(
+        *named(rejected_lines="count(line_id)", stored_plays="coalesce(sum(count), 0)", games="count(game_id)"),
+        *totals("team_plays", "team_epa"),
+        *named(player_rows="coalesce(sum(player_rows), 0)"),
+    )

@@ -46,7 +46,9 @@ def load_raw_tables(
 
 def ingest_landed_plays(spark: SparkSession, source_dir: str, *, root: str | None = None) -> DataFrame:
     """Store landed lines as typed plays or in quarantine, and show what became of every line."""
-    accepted, rejected = load.ingest_lines(Warehouse(spark, root), read_source(spark, source_dir, "pbp_landing"))
+    warehouse = Warehouse(spark, root)
+    load.ingest_lines(warehouse, read_source(spark, source_dir, "pbp_landing"))
+    accepted, rejected = warehouse.raw("pbp_landed").read(), warehouse.raw("pbp_quarantine").read()
     return rejected.drop("raw_line").unionByName(accepted, allowMissingColumns=True)
 
 
@@ -69,10 +71,11 @@ def build_marts_gated(spark: SparkSession, source_dir: str, *, root: str | None
 
 def merge_play_revisions(spark: SparkSession, source_dir: str, *, root: str | None = None) -> DataFrame:
     """Apply the corrections to the stored plays, storing those first if need be, and return the table."""
-    plays = Warehouse(spark, root).raw("pbp")
+    warehouse = Warehouse(spark, root)
+    plays = warehouse.raw("pbp")
     if plays.snapshot() is None:
         plays.replace(stg_pbp(read_source(spark, source_dir, "pbp")))
-    corrections.merge_revisions(plays, read_source(spark, source_dir, "pbp_revisions"))
+    corrections.merge_revisions(warehouse, read_source(spark, source_dir, "pbp_revisions"))
     return plays.read()
 
 
@@ -98,6 +101,20 @@ def serve_team_rankings(spark: SparkSession, source_dir: str, *, root: str | Non
     return reduce(DataFrame.unionByName, numbered)
 
 
+def query_stored_warehouse(spark: SparkSession, source_dir: str, *, root: str | None = None) -> DataFrame:
+    """Show what SQL in a new session finds in every model: after a refresh, and after reloading only the raw tables."""
+    warehouse, sources = Warehouse(spark, root), read_sources(spark, source_dir)
+
+    def ask(request: int) -> DataFrame:
+        answer = Reports(Warehouse(spark.newSession(), warehouse.root)).inventory()
+        return small_table(spark, [(request, *row) for row in answer.collect()], f"request int, {answer.schema.toDDL()}")
+
+    refresh(warehouse, sources, EVE_OF_KICKOFF)
+    first = ask(1)
+    load.load_to_date(warehouse, sources, MID_SEASON)
+    return first.union(ask(2))
+
+
 def _updated_fact(warehouse: Warehouse, source_dir: str, define: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """A fact that the warehouse does not hold yet is first built from the plays as delivered."""
     plays, revisions = read_sources(warehouse.spark, source_dir, ["pbp", "pbp_revisions"]).values()

@@ -9,11 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.concurrency import side_by_side
-from playmart.plans.build import BuildReport, build_marts, require_staged_columns
+from playmart.plans.build import MARTS, STAGING, BuildReport, build_marts, require_staged_columns
 from playmart.plans.load import load_to_date
 from playmart.sources.readers import small_table
+from playmart.sources.schemas import RAW_TABLES
 from playmart.sources.warehouse import Warehouse
 
+# A reader that began before a refresh can finish on the version that it replaced.
+KEEP_VERSIONS = 2
+
 
 @dataclass(frozen=True)
 class RefreshReport(BuildReport):
@@ -33,14 +37,36 @@ class RefreshReport(BuildReport):
 
 
 def refresh(
-    warehouse: Warehouse, sources: Mapping[str, DataFrame], run_date: datetime.date, *, audit_first: bool = False
+    warehouse: Warehouse,
+    sources: Mapping[str, DataFrame],
+    run_date: datetime.date,
+    *,
+    audit_first: bool = False,
+    keep_versions: int = KEEP_VERSIONS,
 ) -> RefreshReport:
     """Load the sources through the season in progress on ``run_date``, and build the marts from them.
 
     A failed load raises, without a retry and before the build starts, so the marts keep their last
     state. Running again is the whole repair. Failed checks do not raise; they are in the report.
+    Last of all, each table's versions beyond the newest ``keep_versions`` expire.
     """
     require_staged_columns(sources)
     raw = load_to_date(warehouse, sources, run_date)
-    loaded_rows = side_by_side(warehouse.spark, lambda name: raw[name].count(), raw)
-    return RefreshReport(build_marts(warehouse, raw, audit_first=audit_first).outcomes, loaded_rows)
+    outcomes = build_marts(warehouse, raw, audit_first=audit_first).outcomes
+    warehouse.expire(keep_versions)
+    # Staging keeps every row, so the build has counted the raw tables already.
+    return RefreshReport(outcomes, {model.needs[0]: outcomes[model.name].row_count for model in STAGING})
+
+
+def storage_report(warehouse: Warehouse) -> DataFrame:
+    """Per raw table and mart: its readable ``versions``, the rows of the newest two, and the rows in all its files."""
+    tables = {name: warehouse.raw(name) for name in RAW_TABLES}
+    tables |= {model.name: warehouse.mart(model.name) for model in MARTS}
+
+    def measure(name: str) -> tuple:
+        history = list(tables[name].history())
+        newest, previous, *_ = [*(tables[name].read(snapshot).count() for snapshot in history[:2]), None, None]
+        return name, len(history), newest, previous, tables[name].stored_rows()
+
+    columns = "table_name string, versions int, row_count bigint, previous_rows bigint, stored_rows bigint"
+    return small_table(warehouse.spark, list(side_by_side(warehouse.spark, measure, tables).values()), columns)

@@ -8,28 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics import early_late, passers, teams
-from playmart.plans.build import MARTS
+from playmart.plans.build import MARTS, STAGING, Model
+from playmart.sources.schemas import RAW_TABLES
 from playmart.sources.scratch import pin
 from playmart.sources.tables import MissingTableError, Snapshot
 from playmart.sources.warehouse import Warehouse, publish_view
 
+REMEMBERED_ANSWERS = 256
+
 
 class Reports:
-    """Answers that are computed once and reused until any mart changes.
+    """Answers that are computed once and reused until any table changes, or too many others have been asked for.
 
-    Every request looks up the marts' published versions, so a rebuild by another application is
+    Every request looks up the tables' published versions, so a rebuild by another application is
     noticed too. A ``season`` left out is the latest one.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._tables = {model.name: warehouse.mart(model.name) for model in MARTS}
+        self._tables |= {name: warehouse.raw(name) for name in RAW_TABLES}
         self._snapshots: dict[str, Snapshot | None] = {}
         self._answers: dict[Hashable, DataFrame] = {}
 
     def seasons(self) -> DataFrame:
         """The seasons on offer, newest first."""
-        return self._answer("seasons", lambda: teams.season_list(self._mart("fct_team_game")))
+        return self._answer("seasons", lambda: teams.season_list(self._table("fct_team_game")))
 
     def latest_season(self) -> int | None:
         """The default season; None while there are no games."""
@@ -41,7 +45,7 @@ class Reports:
         season = season or self.latest_season()
         return self._answer(
             ("team_rankings", season),
-            lambda: teams.rankings_for_display(teams.team_rankings(self._mart("fct_team_game"), season)),
+            lambda: teams.rankings_for_display(teams.team_rankings(self._table("fct_team_game"), season)),
         )
 
     def passer_leaderboard(self, season: int | None = None) -> DataFrame:
@@ -55,42 +59,69 @@ class Reports:
 
     def regression(self) -> DataFrame:
         """The line of late-season on early-season efficiency."""
-        return self._answer("regression", lambda: early_late.early_late_regression(self._mart("fct_team_game")))
+        return self._answer("regression", lambda: early_late.early_late_regression(self._table("fct_team_game")))
 
     def regression_points(self) -> DataFrame:
         """The team-seasons behind that line, with their fitted values."""
-        return self._answer("points", lambda: early_late.early_late_points(self._mart("fct_team_game")))
+        return self._answer("points", lambda: early_late.early_late_points(self._table("fct_team_game")))
 
     def regression_diagnostics(self) -> DataFrame:
         """The tests of that line's residuals."""
-        return self._answer("diagnostics", lambda: early_late.early_late_diagnostics(self._mart("fct_team_game")))
+        return self._answer("diagnostics", lambda: early_late.early_late_diagnostics(self._table("fct_team_game")))
 
     def sql(self, query: str, **parameters: Hashable) -> DataFrame:
-        """Any query over the marts, under their names. Values are bound to markers such as ``:season``."""
+        """Any query over the staging views and marts, by name. Values are bound to markers such as ``:season``."""
 
         def run() -> DataFrame:
-            for name, snapshot in self._snapshots.items():
-                if snapshot:
-                    publish_view(self._mart(name), name)
+            stored = {name: self._table(name) for name, snapshot in self._snapshots.items() if snapshot}
+            for model in filter(self._snapshot_behind, STAGING + MARTS):
+                publish_view(model.plan(stored) if model in STAGING else stored[model.name], model.name)
             return self._warehouse.spark.sql(query, args=parameters)
 
         return self._answer(("sql", query, *sorted(parameters.items())), run)
 
+    def inventory(self) -> DataFrame:
+        """Each model's rows, last season and rows of unscheduled games. A figure that it cannot have is null."""
+
+        def describe(model: Model) -> str:
+            label = f"SELECT '{model.name}' AS model, '{'view' if model in STAGING else 'table'}' AS kind"
+            if not self._snapshot_behind(model):
+                return f"{label}, bigint(NULL), int(NULL), bigint(NULL)"
+            columns = self._snapshot_behind(model).schema.names
+            figures = f"{label}, count(*), {'max(season)' if 'season' in columns else 'int(NULL)'}"
+            if "game_id" not in columns:
+                return f"{figures}, bigint({0 if 'season' in columns else 'NULL'}) FROM {model.name}"
+            return f"""
+                {figures}, count(game_id) - count(scheduled) FROM {model.name}
+                LEFT JOIN (SELECT DISTINCT game_id AS scheduled FROM stg_schedules) ON game_id = scheduled
+            """
+
+        self._look_up_versions()
+        described = self.sql(" UNION ALL ".join(map(describe, STAGING + MARTS)))
+        return described.toDF("model", "kind", "row_count", "last_season", "unscheduled_rows")
+
+    def _snapshot_behind(self, model: Model) -> Snapshot | None:
+        return self._snapshots[model.needs[0] if model in STAGING else model.name]
+
     def _qualified_passers(self, season: int | None) -> DataFrame:
         return self._answer(
             ("passers", season),
-            lambda: passers.qb_efficiency(self._mart("fct_player_game"), self._mart("fct_team_game"), season),
+            lambda: passers.qb_efficiency(self._table("fct_player_game"), self._table("fct_team_game"), season),
         )
 
     def _answer(self, question: Hashable, compute: Callable[[], DataFrame]) -> DataFrame:
+        self._look_up_versions()
+        self._answers[question] = self._answers.pop(question) if question in self._answers else pin(compute())
+        if len(self._answers) > REMEMBERED_ANSWERS:
+            del self._answers[next(iter(self._answers))]
+        return self._answers[question]
+
+    def _look_up_versions(self) -> None:
         snapshots = {name: table.snapshot() for name, table in self._tables.items()}
         if snapshots != self._snapshots:
             self._snapshots, self._answers = snapshots, {}
-        if question not in self._answers:
-            self._answers[question] = pin(compute())
-        return self._answers[question]
 
-    def _mart(self, name: str) -> DataFrame:
+    def _table(self, name: str) -> DataFrame:
         if self._snapshots[name] is None:
             raise MissingTableError(f"{name} has not been built in {self._warehouse.root}")
         return self._tables[name].read(self._snapshots[name])

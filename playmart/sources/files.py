@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -43,14 +44,19 @@ class Folder:
         self._system.mkdirs(folder)
         self._made_here.add(name)
 
+    def owns(self, name: str) -> bool:
+        """Whether ``name`` is, or lies inside, a subfolder that this very object made."""
+        path = PurePosixPath(name)
+        return ".." not in path.parts and not self._made_here.isdisjoint(map(str, [path, *path.parents]))
+
     def remove_own(self, name: str) -> None:
-        """Remove a subfolder that this very object made. Nothing else can be removed."""
-        if name not in self._made_here:
+        """Remove a file or subfolder that this object :meth:`owns`. Nothing else can be removed."""
+        if not self.owns(name):
             raise PermissionError(f"{self.path}/{name} was not made in this run")
         self._system.delete(self._at(name), True)
 
     def size(self, name: str) -> int:
-        """The bytes stored below a subfolder."""
+        """The bytes of a file, or of all files below a subfolder."""
         return self._system.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:

@@ -1,15 +1,15 @@
 """Parquet tables that change in one step.
 
 Overwriting a Parquet folder first deletes it, so a load that dies leaves half a table. Here every
-write goes to a new folder, and a small numbered manifest then names the folders that make up the
-table::
+write goes to a new folder, and a small numbered manifest then names the parts that make up the
+table. A part is a folder or, once some of a folder's files have been replaced, a file::
 
     <table>/data/load_id=<id>/season=2024/part-....parquet
     <table>/versions/0000000007.json
 
 Readers follow the newest manifest. They never see unfinished or rejected writes, and a DataFrame
-keeps reading the version it started with. Nothing that an earlier run wrote is ever deleted;
-:meth:`Table.unused_folders` tells a retention job what may go. A table has one writer at a time.
+keeps reading the version it started with until that expires. A run frees only what it wrote itself;
+:meth:`Table.unused_paths` tells a retention job what earlier runs left. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,9 @@ from playmart.operators.keys import within_range_of
 from playmart.sources.files import Folder
 from playmart.sources.readers import SchemaError
 
-SMALL_FOLDER_BYTES = 64 * 2**20
+# An upsert rewrites whole files, so this bounds what one changed key can cost.
+FILE_ROWS = 1_000_000
+SMALL_PART_BYTES = 16 * 2**20
 
 
 class MissingTableError(LookupError):
@@ -39,13 +43,13 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Written folders that together make one state of a table.
+    """Written folders and files that together make one state of a table.
 
     ``version`` is 0 until it is published. ``batch_id`` is the last stream batch that it includes.
     """
 
     schema: StructType
-    folders: tuple[str, ...]
+    parts: tuple[str, ...]
     version: int = 0
     batch_id: int | None = None
 
@@ -53,28 +57,32 @@ class Snapshot:
 class Table:
     """A stored table at ``path``, optionally split into one folder per season."""
 
-    def __init__(self, spark: SparkSession, path: str, *, by_season: bool = False):
+    def __init__(self, spark: SparkSession, path: str, *, by_season: bool = False, file_rows: int = FILE_ROWS):
         self.spark = spark
         self._files = Folder(spark, path)
         self.path = self._files.path
         self._partitions = ["season"] if by_season else []
+        self._file_rows = file_rows
         self._unpublished: set[str] = set()
 
     def snapshot(self) -> Snapshot | None:
         """The published state, if there is one."""
         version = self._latest_version()
-        if not version:
-            return None
-        manifest = json.loads(self._files.read_text(_manifest_name(version)))
-        schema = StructType.fromJson(manifest["schema"])
-        return Snapshot(schema, tuple(manifest["folders"]), version, manifest["batch_id"])
+        return self._read_manifest(version) if version else None
+
+    def history(self) -> Iterator[Snapshot]:
+        """The published states that have not expired, newest first."""
+        for version in range(self._latest_version(), 0, -1):
+            if self._files.exists(_expiry_name(version)):
+                return
+            yield self._read_manifest(version)
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The published rows, or those of the given snapshot."""
         snapshot = snapshot or self.snapshot()
         if snapshot is None:
             raise MissingTableError(f"nothing has been published at {self.path}")
-        return self._scan(snapshot.schema, snapshot.folders).select(*snapshot.schema.names)
+        return self._scan(snapshot.schema, snapshot.parts).select(*snapshot.schema.names)
 
     def count(self) -> int | None:
         """The number of published rows; None if the table was never published."""
@@ -86,13 +94,17 @@ class Table:
 
         Rows that come out of a shuffle are scattered over all tasks, and each task would write a
         sliver of every season. ``rebalance`` regroups them into full files, still splitting large
-        seasons over many tasks. Rows that stream straight from files do not need it.
+        seasons over many tasks, and keeps a game's rows together. Rows that stream straight from
+        files do not need it.
         """
         load = f"load_id={uuid.uuid4().hex}"
         self._files.make(f"data/{load}")
         self._unpublished.add(load)
-        written = rows.hint("rebalance", *self._partitions) if rebalance and self._partitions else rows
-        written.write.partitionBy(*self._partitions).parquet(f"{self.path}/data/{load}", mode="append")
+        if rebalance and self._partitions:
+            order = [name for name in ("season", "game_id") if name in rows.columns]
+            rows = rows.hint("rebalance", *self._partitions).sortWithinPartitions(*order)
+        writer = rows.write.partitionBy(*self._partitions).option("maxRecordsPerFile", self._file_rows)
+        writer.parquet(f"{self.path}/data/{load}", mode="append")
         return Snapshot(rows.schema, self._folders_of(load))
 
     def discard_staged(self) -> None:
@@ -102,7 +114,7 @@ class Table:
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make a staged snapshot, or an earlier one, the table's whole content."""
-        self._commit(self.snapshot(), snapshot.schema, snapshot.folders, snapshot.batch_id)
+        self._commit(self.snapshot(), snapshot.schema, snapshot.parts, snapshot.batch_id)
 
     def replace(self, rows: DataFrame, *, rebalance: bool = False) -> DataFrame:
         """Create the table or replace all of its content, and return it as stored."""
@@ -115,10 +127,10 @@ class Table:
         if self.snapshot() is None:
             self._commit(None, schema, ())
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, rebalance: bool = False) -> None:
         """Add rows, creating the table if need be."""
         current = self._snapshot_for(rows)
-        self._commit(current, current.schema, current.folders + self.stage(rows).folders)
+        self._commit(current, current.schema, current.parts + self.stage(rows, rebalance=rebalance).parts)
 
     def upsert(
         self,
@@ -132,41 +144,73 @@ class Table:
 
         ``keys`` is distinct and holds just the columns to match on; a key without new rows is a
         deletion. With ``combine``, what goes in is ``combine`` of the matched and the new rows
-        together. Only folders that hold a match are rewritten. The new rows get folders of their
+        together. Only files that hold a match are rewritten. The new rows get files of their
         own, so changing the same keys again rewrites little.
         """
         current = self._snapshot_for(rows)
-        touched = self._folders_matching(current, keys)
-        parts = {"new": rows}
+        touched = self._files_matching(current, keys)
+        writes = {"new": rows}
         if touched:
             stored = self.read(Snapshot(current.schema, touched))
-            parts["kept"] = lookup(stored, keys, keys.columns, "anti")
+            writes["kept"] = lookup(stored, keys, keys.columns, "anti")
             if combine:
-                parts["new"] = combine(lookup(stored, keys, keys.columns, "semi").unionByName(rows))
-        staged = side_by_side(self.spark, lambda part: self.stage(parts[part], rebalance=part == "new"), parts)
-        folders = [folder for folder in current.folders if folder not in touched]
-        folders += [folder for snapshot in staged.values() for folder in snapshot.folders]
-        self._commit(current, current.schema, folders, batch_id)
-
-    def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
-        """Merge the small folders that frequent appends and upserts leave. No row changes."""
+                writes["new"] = combine(lookup(stored, keys, keys.columns, "semi").unionByName(rows))
+        staged = side_by_side(self.spark, lambda name: self.stage(writes[name], rebalance=name == "new"), writes)
+        added = [part for snapshot in staged.values() for part in snapshot.parts]
+        self._commit(current, current.schema, self._without(current.parts, touched) + added, batch_id)
+
+    def compact(self, small_bytes: int = SMALL_PART_BYTES) -> None:
+        """Merge the small parts that frequent appends and upserts leave. No row changes."""
         current = self.snapshot()
-        folders = current.folders if current else ()
-        small = tuple(folder for folder in folders if self._files.size(f"data/{folder}") < small_bytes)
+        is_small = {part: self._files.size(f"data/{part}") < small_bytes for part in (current.parts if current else ())}
+        small = tuple(part for part in is_small if is_small[part])
         if len(_loads_of(small)) > 1:
             merged = self.stage(self.read(Snapshot(current.schema, small)), rebalance=True)
-            large = tuple(folder for folder in folders if folder not in small)
-            self._commit(current, current.schema, large + merged.folders)
+            self._commit(current, current.schema, [*(part for part in is_small if not is_small[part]), *merged.parts])
 
-    def unused_folders(self) -> list[str]:
-        """Paths that the published version does not read: replaced, rejected and unfinished writes."""
-        current = self.snapshot()
-        used = set(current.folders if current else ())
-        unused = []
-        for load in self._files.list("data"):
-            folders = self._folders_of(load)
-            unused += [load] if used.isdisjoint(folders) else [folder for folder in folders if folder not in used]
-        return [f"{self.path}/data/{folder}" for folder in unused]
+    def expire(self, keep_versions: int) -> None:
+        """Give up all but the newest versions, and free what this object wrote that they do not read.
+
+        That includes its rejected and abandoned writes. No write to the table may be under way.
+        """
+        if keep_versions < 1:
+            raise ValueError("the published version must be kept")
+        for snapshot in islice(self.history(), keep_versions, keep_versions + 1):
+            self._files.create_text(_expiry_name(snapshot.version), "")
+        for part in self._unused_parts():
+            if self._files.owns(f"data/{part}"):
+                self._files.remove_own(f"data/{part}")
+
+    def unused_paths(self) -> list[str]:
+        """What no version in the history reads: expired, rejected and unfinished writes."""
+        return [f"{self.path}/data/{part}" for part in self._unused_parts()]
+
+    def stored_rows(self) -> int:
+        """The rows in all of the table's finished files, published or not."""
+        if not self._files.exists("data"):
+            return 0
+        return self.spark.read.schema(StructType()).parquet(f"{self.path}/data", recursiveFileLookup=True).count()
+
+    def _unused_parts(self) -> list[str]:
+        return self._without(self._files.list("data"), [part for kept in self.history() for part in kept.parts])
+
+    def _without(self, parts: Sequence[str], excluded: Sequence[str]) -> list[str]:
+        """The fewest folders and files that hold all of ``parts`` but what is ``excluded``."""
+        excluded = set(excluded)
+        opened = {str(folder) for path in excluded for folder in PurePosixPath(path).parents}
+        waiting, remaining = list(parts), []
+        while waiting:
+            part = waiting.pop()
+            if part in opened:
+                waiting += [f"{part}/{name}" for name in self._files.list(f"data/{part}") if name[0] not in "_."]
+            elif part not in excluded:
+                remaining.append(part)
+        return sorted(remaining)
+
+    def _read_manifest(self, version: int) -> Snapshot:
+        manifest = json.loads(self._files.read_text(_manifest_name(version)))
+        schema = StructType.fromJson(manifest["schema"])
+        return Snapshot(schema, tuple(manifest["folders"]), version, manifest["batch_id"])
 
     def _latest_version(self) -> int:
         """Versions count up from 1 without gaps, so a stream's thousands of them need not be listed."""
@@ -192,33 +236,30 @@ class Table:
             return (load,)
         return tuple(f"{load}/{name}" for name in self._files.list(f"data/{load}") if name.startswith("season="))
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add("load_id", "string"))
-        if folders:
+        if parts:
             reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+        return reader.parquet(*(f"{self.path}/data/{part}" for part in parts))
 
-    def _folders_matching(self, snapshot: Snapshot, keys: DataFrame) -> tuple[str, ...]:
-        """The folders that hold any of the keys. Only key columns are read, and one row per folder returns."""
-        if not snapshot.folders:
+    def _files_matching(self, snapshot: Snapshot, keys: DataFrame) -> tuple[str, ...]:
+        """The files that hold any of the keys. Only key columns are read, and one row per file returns."""
+        if not snapshot.parts:
             return ()
-        nearby = within_range_of(self._scan(snapshot.schema, snapshot.folders), keys)
-        matches = lookup(nearby, keys, keys.columns, "semi")
-        levels = ["load_id", *self._partitions]
-        names = [f"concat('{level}=', coalesce(string({level}), '__HIVE_DEFAULT_PARTITION__'))" for level in levels]
-        found = matches.select(*levels).distinct().select(F.concat_ws("/", *map(F.expr, names)))
-        return tuple(sorted(folder for (folder,) in found.collect()))
+        stored = self._scan(snapshot.schema, snapshot.parts).select(*keys.columns, "_metadata.file_path")
+        files = lookup(within_range_of(stored, keys), keys, keys.columns, "semi").select("file_path").distinct()
+        return tuple(sorted(path[path.rindex("load_id=") :] for (path,) in files.collect()))
 
     def _commit(
-        self, after: Snapshot | None, schema: StructType, folders: Sequence[str], batch_id: int | None = None
+        self, after: Snapshot | None, schema: StructType, parts: Sequence[str], batch_id: int | None = None
     ) -> None:
         """Write the manifest that follows ``after``. This fails if another writer has got there first."""
         version = after.version + 1 if after else 1
         if batch_id is None and after:
             batch_id = after.batch_id
-        manifest = {"batch_id": batch_id, "folders": folders, "schema": schema.jsonValue()}
+        manifest = {"batch_id": batch_id, "folders": parts, "schema": schema.jsonValue()}
         # Even if the next line fails, the manifest may exist, so its folders are no longer ours to discard.
-        self._unpublished -= _loads_of(folders)
+        self._unpublished -= _loads_of(parts)
         self._files.create_text(_manifest_name(version), json.dumps(manifest))
 
 
@@ -226,5 +267,10 @@ def _manifest_name(version: int) -> str:
     return f"versions/{version:010d}.json"
 
 
-def _loads_of(folders: Sequence[str]) -> set[str]:
-    return {folder.split("/")[0] for folder in folders}
+def _expiry_name(version: int) -> str:
+    """Marks a version, and all before it, as no longer readable."""
+    return f"versions/{version:010d}.expired"
+
+
+def _loads_of(parts: Sequence[str]) -> set[str]:
+    return {part.split("/")[0] for part in parts}

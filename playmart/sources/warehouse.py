@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.sources.files import Folder
 from playmart.sources.schemas import RAW_TABLES
 from playmart.sources.scratch import new_folder
 from playmart.sources.tables import Table
 
-# Tables that grow with the number of plays or games. They are stored with one folder per season.
-_BY_SEASON = {"pbp", "pbp_landed", "pbp_revisions", "fct_player_game", "fct_team_game"}
+# Tables that grow with the number of plays, games or players. They are stored with one folder per season.
+_BY_SEASON = {"pbp", "pbp_landed", "pbp_revisions", "fct_player_game", "fct_team_game", "passer_totals"}
 
 
 class Warehouse:
@@ -17,11 +20,14 @@ class Warehouse:
 
     ``raw`` holds the sources as delivered, ``analytics`` the marts, and ``live`` the tables that
     streams keep current. Without a root, the warehouse is a new, empty one in the shared scratch folder.
+
+    One object is one run. It remembers which files it wrote, and those are the only ones that it ever removes.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "warehouse")
+        self._opened: dict[str, Table] = {}
 
     def raw(self, name: str) -> Table:
         """A loaded source table."""
@@ -39,8 +45,21 @@ class Warehouse:
         """The four raw tables by name."""
         return {name: self.raw(name).read() for name in RAW_TABLES}
 
+    def tables(self, namespaces: Sequence[str] = ("raw", "analytics", "live")) -> list[Table]:
+        """Every table that has been written to."""
+        root = Folder(self.spark, self.root)
+        return [self._table(namespace, name) for namespace in namespaces for name in root.list(namespace)]
+
+    def expire(self, keep_versions: int) -> None:
+        """Keep only the newest versions of each raw table and mart. Streams look after their own tables."""
+        for table in self.tables(["raw", "analytics"]):
+            table.expire(keep_versions)
+
     def _table(self, namespace: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{namespace}/{name}", by_season=name in _BY_SEASON)
+        path = f"{self.root}/{namespace}/{name}"
+        if path not in self._opened:
+            self._opened[path] = Table(self.spark, path, by_season=name in _BY_SEASON)
+        return self._opened[path]
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.session import apply_query_defaults
-from playmart.sources.readers import conform
+from playmart.sources.files import Folder
+from playmart.sources.readers import conform, read_source
 from playmart.sources.schemas import SOURCE_SCHEMAS
 from playmart.sources.scratch import pin
 from playmart.sources.tables import Table
@@ -24,7 +25,12 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """A source's files as they appear, with the declared schema and no NaN."""
+    """A source's files as they appear, with the declared schema and no NaN.
+
+    A stream would turn a lost column into nulls, so it does not start while any file lacks one.
+    """
+    if any(file[0] not in "_." for file in Folder(spark, source_dir).list(f"{name}.parquet")):
+        read_source(spark, source_dir, name)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     # By default a file is ignored if it is dated over a week before the newest one.
     reader = apply_query_defaults(spark).readStream.schema(SOURCE_SCHEMAS[name]).options(maxFileAge="36500d", **limit)
@@ -33,7 +39,7 @@ def read_feed(spark: SparkSession, source_dir: str, name: str, *, files_per_batc
 
 
 def feed_table(stream: DataFrame, table: Table, handle: BatchHandler) -> DataStreamWriter:
-    """A writer that hands every batch to ``handle`` and compacts ``table`` from time to time.
+    """A writer that hands every batch to ``handle``, and compacts and expires ``table`` from time to time.
 
     The stream's progress is kept inside the table's folder, so the two cannot be separated. After a
     stop the last batch may come again, and ``handle`` must then change nothing. Spark cannot prune
@@ -44,6 +50,7 @@ def feed_table(stream: DataFrame, table: Table, handle: BatchHandler) -> DataStr
         handle(batch, batch_id)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             table.compact()
+            table.expire(keep_versions=BATCHES_PER_COMPACTION)
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{table.path}/stream")
 

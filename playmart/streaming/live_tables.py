@@ -30,11 +30,12 @@ def keep_plays(feed: DataFrame, table: Table) -> DataStreamWriter:
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
         arrived = batch.distinct()
-        if table.snapshot().folders:
-            keys = pin(batch.select("season", *PLAY_KEY).distinct())
+        if table.snapshot().parts:
+            arrived = pin(arrived)
+            keys = arrived.select("season", *PLAY_KEY)
             stored = lookup(within_range_of(table.read(), keys), keys, keys.columns, "semi")
             arrived = lookup(arrived, stored, plays.columns, "anti")
-        table.append(arrived)
+        table.append(arrived, rebalance=True)
 
     return feed_table(plays, table, append_new)
 

@@ -6,9 +6,10 @@ from tests.support import write_sources
 
 
 def test_refresh_report_correct_and_check(spark, tmp_path, capsys):
-    correction = revision(1, 0, rush("AAA-Q", game_id="late", posteam="CCC", season_type="PRE"))
+    late = [rush("AAA-Q", game_id="late", posteam="CCC"), rush("AAA-Q", game_id="odd", posteam="DDD", season_type="PRE")]
+    corrections = [revision(number, 0, play) for number, play in enumerate(late)]
     line = {"line_id": 1, "file_name": "f", "raw_line": "{}"}
-    sources = write_sources(tmp_path / "sources", **tidy_league([2024]), pbp_revisions=[correction], pbp_landing=[line])
+    sources = write_sources(tmp_path / "sources", **tidy_league([2024]), pbp_revisions=corrections, pbp_landing=[line])
 
     def run(*arguments, status=0):
         assert main([*arguments, "--warehouse", str(tmp_path / "warehouse")]) == status
@@ -18,15 +19,17 @@ def test_refresh_report_correct_and_check(spark, tmp_path, capsys):
     assert "dim_team: built, 2 rows" in run("refresh", "--sources", sources, "--run-date", "2024-11-19")
     rankings = run("report", "teams")
     assert rankings.index("AAA") < rankings.index("BBB")
+    assert run("unused") == ""
     assert "0 lines accepted, 1 quarantined" in run("ingest", "--sources", sources)
-    assert "revisions: 1 rows" in run("stream", "revisions", "--sources", sources)
+    assert "revisions: 2 rows" in run("stream", "revisions", "--sources", sources)
 
-    assert "1 games corrected" in run("correct", "--sources", sources)
-    run(
-        "sql", "SELECT DISTINCT team FROM fct_team_game JOIN dim_team USING (team)", "--output", str(tmp_path / "teams")
-    )
-    assert spark.read.parquet(str(tmp_path / "teams")).count() == 3
+    assert "1 games corrected, 1 held" in run("correct", "--sources", sources, status=1)
+    run("sql", "SELECT team FROM fct_team_game UNION SELECT team FROM dim_team", "--output", str(tmp_path / "teams"))
+    assert sorted(row.team for row in spark.read.parquet(str(tmp_path / "teams")).collect()) == ["AAA", "BBB", "CCC"]
 
     assert run("check", status=1).count("false") == 1
-    assert "late" in run("check", "--violations", "stg_pbp", "accepted:season_type", status=1)
+    assert "odd" in run("check", "--violations", "stg_pbp", "accepted:season_type", status=1)
     assert "fct_team_game: skipped" in run("build", status=1)
+
+    run("refresh", "--sources", sources, "--run-date", "2024-11-19", "--keep-versions", "1")
+    assert "raw/pbp/data/load_id=" in run("unused")

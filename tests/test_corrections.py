@@ -4,10 +4,11 @@ import pytest
 
 from playmart.marts.player_game import fct_player_game
 from playmart.marts.team_game import fct_team_game
-from playmart.plans.corrections import merge_revisions, update_fact
+from playmart.plans.corrections import apply_corrections, merge_revisions, update_fact
 from playmart.plans.serving import Reports
 from playmart.sources.files import Folder
 from playmart.sources.tables import MissingTableError
+from playmart.sources.warehouse import Warehouse
 from tests.leagues import revision, rush, throw
 from tests.support import assert_same_rows, frame, records
 
@@ -49,17 +50,45 @@ def test_a_merge_that_stopped_is_simply_run_again(spark, warehouse, monkeypatch)
     before, untouched = stored(), {file for file in table.read().inputFiles() if "season=2023" in file}
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Folder, "create_text", stop)
-        merge_revisions(table, revisions)
+        merge_revisions(warehouse, revisions)
     assert stored() == before
 
     for _ in range(2):
-        merge_revisions(table, revisions)
+        merge_revisions(warehouse, revisions)
         assert stored() == [
             ("added", 14, None), ("changed", 12, None), ("changed", 13, None), *[("old", 1, "as delivered")] * 2
         ]
     assert untouched and untouched <= set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize("first", [0, 1])
+def test_deliveries_give_the_same_plays_in_either_order(spark, warehouse, first):
+    warehouse.raw("pbp").replace(frame(spark, "pbp", PLAYS))
+    for start in (first, 1 - first):
+        merge_revisions(warehouse, frame(spark, "pbp_revisions", REVISIONS[start::2]))
+    assert sorted(row.yards_gained for row in warehouse.raw("pbp").read().collect()) == [1, 1, 12, 13, 14]
+
+
+def test_a_game_that_fails_a_check_keeps_its_figures_until_it_is_mended(spark, warehouse):
+    def deliver(*revisions):
+        outcomes = apply_corrections(warehouse, frame(spark, "pbp_revisions", revisions))
+        teams, players = (warehouse.mart(name).read() for name in ("fct_team_game", "fct_player_game"))
+        epa = dict(teams.select("game_id", "total_epa").collect())
+        assert epa == dict(players.select("game_id", "rushing_epa").collect())
+        return sorted(map(tuple, outcomes.collect())), epa
+
+    plays = warehouse.raw("pbp").replace(frame(spark, "pbp", [run(game, 1, 0, epa=1.0) for game in "abc"]))
+    for define in (fct_team_game, fct_player_game):
+        warehouse.mart(define.__name__).replace(define(plays))
+
+    faulty = revision(1, 1, run("a", 1, 0, epa=2.0, season_type="PRE", success=2.0))
+    assert deliver(faulty, revision(2, 1, run("b", 1, 0, epa=3.0))) == (
+        [("a", "held", 3), ("b", "published", 0)], {"a": 1, "b": 3, "c": 1}
+    )
+    for delivery in (revision(3, 2, run("a", 1, 0, epa=4.0)), faulty):
+        assert deliver(delivery) == ([("a", "published", 0)], {"a": 4, "b": 3, "c": 1})
+
+
 @pytest.mark.parametrize("define", [fct_team_game, fct_player_game])
 def test_an_incremental_update_equals_a_rebuild_however_often_it_runs(spark, warehouse, define):
     plays, revisions = frame(spark, "pbp", PLAYS), frame(spark, "pbp_revisions", REVISIONS)
@@ -98,6 +127,16 @@ def test_answers_are_reused_until_a_mart_changes(spark, warehouse):
     assert reports.sql(query, season=2024).first().total_epa == 0.5
 
 
+def test_a_new_session_can_join_staging_views_with_marts_and_sees_reloads(spark, warehouse):
+    warehouse.mart("fct_team_game").replace(fct_team_game(frame(spark, "pbp", PLAYS)))
+    reports = Reports(Warehouse(spark.newSession(), warehouse.root))
+    for carries in (7, 8):
+        box_scores = frame(spark, "player_stats", [{"game_id": "old", "season": 2023, "carries": carries}])
+        warehouse.raw("player_stats").replace(box_scores)
+        answer = reports.sql("SELECT carries, plays FROM stg_player_stats JOIN fct_team_game USING (game_id)")
+        assert records(answer) == [{"carries": carries, "plays": 2}]
+
+
 def test_the_leaderboard_is_served_best_first_with_its_qualifier(spark, warehouse):
     throws = [
         throw(passer, epa=epa, complete_pass=float(n < 10))

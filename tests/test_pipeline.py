@@ -10,7 +10,7 @@ from playmart.plans import queries
 from playmart.plans.build import MARTS, BuildError, build_marts
 from playmart.plans.load import load_seasons, season_report
 from playmart.plans.publish import audit_and_publish
-from playmart.plans.refresh import refresh
+from playmart.plans.refresh import refresh, storage_report
 from playmart.sources.readers import SchemaError, read_sources
 from playmart.sources.schemas import RAW_TABLES
 from playmart.sources.warehouse import Warehouse
@@ -112,13 +112,21 @@ def test_a_refresh_that_dies_changes_nothing_and_a_rerun_repairs_it(warehouse, s
         refresh(warehouse, sources | {"pbp": dying}, KICKOFF_2025)
     assert versions(warehouse) == before
     assert latest_seasons() == [2024] * 3
-    assert warehouse.raw("rosters").unused_folders() == []
+    assert warehouse.raw("rosters").unused_paths() == []
 
     assert refresh(warehouse, sources, KICKOFF_2025).ok
     assert latest_seasons() == [2025] * 3
     assert warehouse.raw("pbp").count() == 24
 
 
+def test_repeated_refreshes_keep_two_copies_and_clear_an_abandoned_load(warehouse, sources):
+    warehouse.raw("pbp").stage(sources["pbp"])
+    for _ in range(5):
+        refresh(warehouse, sources, KICKOFF_2025)
+    report = storage_report(warehouse).collect()
+    assert len(report) == 8 and all((row.versions, row.stored_rows) == (2, 2 * row.row_count) for row in report)
+
+
 def test_a_source_that_lost_a_staged_column_is_not_loaded(warehouse, sources):
     with pytest.raises(SchemaError, match="gsis_id"):
         refresh(warehouse, sources | {"rosters": sources["rosters"].drop("gsis_id")}, KICKOFF_2025)

@@ -8,12 +8,33 @@ import pytest
 from pyspark.sql.types import StructType
 
 from playmart.marts import queries as marts
+from playmart.plans import queries as plans
 from playmart.sources import schemas
 from playmart.sources.readers import SchemaError, conform, normalize_names, read_batches, read_source
 from playmart.sources.scratch import new_folder, shared_folder
+from playmart.streaming import queries as streams
 from tests.leagues import NAN, play
 from tests.support import arrow_table, assert_same_rows, frame, records
 
+either_order = pytest.mark.parametrize("names", [("a [1].parquet", "b.parquet"), ("b.parquet", "a [1].parquet")])
+
+
+def plays_with(columns, *dropped):
+    """One play, with some columns stored otherwise than declared and some left out."""
+    table = arrow_table([play()], schemas.PBP)
+    kept = [name for name in table.column_names if name not in (*dropped, *map(str.lower, columns))]
+    return pa.table({name: table[name] for name in kept} | columns)
+
+
+def write_play_files(folder, files):
+    """A source folder whose plays come as several files, and whose other tables are empty."""
+    for name, table in files.items():
+        (folder / "pbp.parquet" / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, folder / "pbp.parquet" / name)
+    for name in set(schemas.RAW_TABLES) - {"pbp"}:
+        pq.write_table(arrow_table([], schemas.SOURCE_SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
 
 def test_the_declared_schemas_are_those_of_the_sample_files(spark, sample_dir):
     for name, schema in schemas.SOURCE_SCHEMAS.items():
@@ -61,11 +82,47 @@ def test_a_new_column_stays_in_raw_and_out_of_staging(spark, tmp_path):
 
 def test_narrower_types_are_read_as_declared(spark, tmp_path):
     narrow = {"SEASON": pa.array([2024], pa.int16()), "Play_Id": pa.array([7], pa.int32())}
-    pq.write_table(pa.table(narrow), tmp_path / "pbp.parquet")
-    plays = read_source(spark, str(tmp_path), "pbp")
+    pq.write_table(plays_with(narrow), tmp_path / "pbp.parquet")
+    plays = read_source(spark, str(tmp_path), "pbp").select("season", "play_id")
     assert (plays.dtypes, tuple(plays.first())) == ([("season", "int"), ("play_id", "double")], (2024, 7.0))
 
 
+def test_a_fraction_is_not_cut_off_to_fit_a_whole_number(spark):
+    with pytest.raises(Exception, match="week must be a whole number"):
+        conform(frame(spark, "week double", [{"week": 3.5}]), StructType.fromDDL("week int")).collect()
+
+
+@either_order
+@pytest.mark.parametrize("null_type", [pa.float64(), pa.null()])
+def test_drifting_files_load_without_losing_a_value(spark, tmp_path, warehouse, names, null_type):
+    early = plays_with({"lateral_receiver_player_id": pa.nulls(1, null_type), "SEASON": [2016.0]}, "replay_result")
+    late = plays_with({"lateral_receiver_player_id": ["00-7"], "replay_result": ["upheld"], "Weather": ["rain"]})
+    source_dir = write_play_files(tmp_path / "sources", dict(zip(names, [early, late])))
+    job = plans.weekly_refresh if null_type == pa.null() else plans.load_raw_tables
+    job(spark, source_dir, root=warehouse.root)
+    stored = warehouse.raw("pbp").read()
+    assert stored.dtypes == [*frame(spark, "pbp", []).dtypes, ("weather", "string")]
+    found = stored.select("season", "lateral_receiver_player_id", "replay_result", "weather").collect()
+    assert sorted(map(tuple, found)) == [(2016, None, None, None), (2024, "00-7", "upheld", "rain")]
+    assert marts.stg_pbp(spark, source_dir).count() == 2
+
+
+@either_order
+@pytest.mark.parametrize("job", [marts.stg_pbp, plans.load_raw_tables, plans.weekly_refresh, streams.stream_team_game])
+def test_one_file_that_lost_a_staged_column_refuses_the_source(spark, tmp_path, names, job):
+    source_dir = write_play_files(tmp_path, dict(zip(names, [plays_with({}), plays_with({}, "epa")])))
+    with pytest.raises(SchemaError, match="missing columns: epa in"):
+        job(spark, source_dir)
+
+
+def test_drifting_files_may_lie_in_season_folders_that_only_spark_can_open(spark, tmp_path):
+    files = {"season=2023/a": plays_with({}, "season"), "season=2024/a": plays_with({"WEEK": [2.0]}, "season")}
+    mount = f"file://{write_play_files(tmp_path, files)}"
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.drifting.link./in", mount)
+    plays = read_source(spark, "viewfs://drifting/in", "pbp")
+    assert sorted(map(tuple, plays.select("season", "week").collect())) == [(2023, 1), (2024, 2)]
+
+
 def test_a_lost_column_fails_staging_instead_of_turning_null(spark, tmp_path):
     pq.write_table(arrow_table([play()], schemas.PBP).drop_columns("cpoe"), tmp_path / "pbp.parquet")
     with pytest.raises(SchemaError, match="cpoe"):

@@ -61,7 +61,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(
     run()
 
     assert_matches_sql(read(table), sql_definition(definition), rough_dir)
-    assert len({folder.split("/")[0] for folder in table.snapshot().folders}) == 1
+    assert len({folder.split("/")[0] for folder in table.snapshot().parts}) == 1
 
 
 def test_a_live_table_can_be_read_before_anything_arrives(spark, tmp_path):

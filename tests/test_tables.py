@@ -63,17 +63,17 @@ def test_a_write_that_dies_changes_nothing(table, games):
     dying = games(("b", 2023, 2), ("c", 2024, 3)).repartition(2)
     with pytest.raises(Exception, match="disk full"):
         table.replace(dying.withColumn("yards", F.expr("if(yards = 3, raise_error('disk full'), yards)")))
-    assert len(table.unused_folders()) == 1
+    assert len(table.unused_paths()) == 1
     table.discard_staged()
     assert content(table.read()) == [("a", 2022, 1)]
 
 
 def test_only_a_tables_own_unpublished_writes_can_be_discarded(spark, table, games):
     table.replace(games(("a", 2022, 1)))
-    someone_elses = Table(spark, table.path, by_season=True).stage(games(("b", 2022, 2))).folders[0]
+    someone_elses = Table(spark, table.path, by_season=True).stage(games(("b", 2022, 2))).parts[0]
     table.stage(games(("c", 2022, 3)))
     table.discard_staged()
-    assert table.unused_folders() == [f"{table.path}/data/{someone_elses.split('/')[0]}"]
+    assert table.unused_paths() == [f"{table.path}/data/{someone_elses.split('/')[0]}"]
     assert content(table.read()) == [("a", 2022, 1)]
     with pytest.raises(PermissionError):
         Folder(spark, table.path).remove_own("data")
@@ -100,6 +100,32 @@ def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(table, games):
     assert untouched and set(untouched) <= set(table.read().inputFiles())
 
 
+def test_one_changed_game_rewrites_one_file_of_its_season(spark, table, games):
+    table = Table(spark, table.path, by_season=True, file_rows=10)
+    rows = [(f"game {n:02d}", 2024, n) for n in range(100)]
+    before = set(table.replace(games(*rows).coalesce(1)).inputFiles())
+    for n in (42, 77):
+        rows[n] = (rows[n][0], 2024, -1)
+        table.upsert(games(rows[n]), games(rows[n]).select("game"))
+    assert (len(before), len(before & set(table.read().inputFiles()))) == (10, 8)
+    table.expire(keep_versions=1)
+    assert (content(table.read()), table.stored_rows()) == (rows, 100)
+
+
+def test_expiry_frees_this_runs_writes_and_only_lists_those_of_others(spark, table, games):
+    earlier_run = Table(spark, table.path, by_season=True)
+    earlier_run.replace(games(("old", 2020, 0)))
+    earlier_run.stage(games(("killed", 2020, 0)))
+    for yards in range(4):
+        table.replace(games(("a", 2024, yards)))
+    table.stage(games(("abandoned", 2024, 0)))
+    for _ in range(2):
+        table.expire(keep_versions=2)
+    assert [content(table.read(kept)) for kept in table.history()] == [[("a", 2024, 3)], [("a", 2024, 2)]]
+    assert table.stored_rows() == 4
+    assert sorted(spark.read.parquet(path).first().game for path in table.unused_paths()) == ["killed", "old"]
+
+
 def test_an_upsert_can_combine_old_and_new_rows(table, games):
     def add_up(rows):
         return rows.groupBy("game").agg(F.max("season").alias("season"), F.sum("yards").cast("int").alias("yards"))
@@ -114,11 +140,13 @@ def test_an_upsert_can_combine_old_and_new_rows(table, games):
 def test_compaction_merges_folders_and_frees_the_old_ones(table, games):
     for yards in range(3):
         table.append(games(("a", 2024, yards)))
-    assert table.unused_folders() == []
+    assert table.unused_paths() == []
     table.compact()
     assert content(table.read()) == [("a", 2024, yards) for yards in range(3)]
-    assert len(table.snapshot().folders) == 1
-    assert len(table.unused_folders()) == 3
+    assert len(table.snapshot().parts) == 1
+    assert table.stored_rows() == 6
+    table.expire(keep_versions=1)
+    assert (table.stored_rows(), table.unused_paths()) == (3, [])
 
 
 def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(spark, table, games):
