@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import ragged
-from playmart.llm.frames import map_texts, settle, text
+from playmart.llm.frames import settle, text
+from playmart.llm.tasks import map_texts
 from playmart.operators.joins import lookup
 
 # Only units up to this many bytes are ever broadcast, so that a number of rows bounds the size.
 SHORT_UNIT_BYTES = 48
 BROADCAST_UNITS = 500_000
 
-_PORTION_BYTES = 1 << 22
-
 
 @dataclass(frozen=True)
 class Units:
@@ -49,7 +48,7 @@ def count_units(docs: DataFrame, units: Units, counts: Mapping[str, Column]) ->
 
     marked = docs.select(text(), *(condition.alias(name) for name, condition in counts.items()))
     schema = ", ".join([f"unit {units.kind}", *(f"{name} long" for name in names)])
-    partial_counts = map_texts(marked, count, schema, _PORTION_BYTES)
+    partial_counts = map_texts(marked, count, schema)
     return partial_counts.groupBy("unit").agg(*(F.sum(name).alias(name) for name in names))
 
 
@@ -100,7 +99,7 @@ def add_up_values(
         f"{name} struct<units: long, known: long, total: double, rare: array<{model.units.kind}>>"
         for name, model in models.items()
     ]
-    tallied = map_texts(rows, add_common, ", ".join(fields), _PORTION_BYTES)
+    tallied = map_texts(rows, add_common, ", ".join(fields))
     tallied = settle(tallied.withColumn("row", F.monotonically_increasing_id()))
 
     result = tallied.withColumns({name: F.col(name).dropFields("rare") for name in models})

@@ -2,15 +2,9 @@
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.texts import PORTION_BYTES, text_portions
 from playmart.session import apply_query_defaults
 from playmart.sources.readers import source_path
 from playmart.sources.scratch import spool
@@ -60,35 +54,3 @@ def settle(rows: DataFrame) -> DataFrame:
         return spool(rows)
     finally:
         settings.set(_FREE_SHUFFLES, before)
-
-
-def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of this package along with its class. A worker keeps it from one task to the next."""
-
-    class Parcel:
-        def __reduce__(self) -> tuple:
-            return pickle.loads, (cloudpickle.dumps(value),)
-
-    return spark.sparkContext.broadcast(Parcel())
-
-
-def text_function(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
-    """A column function that gives ``function`` a portion of whole texts at a time."""
-
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[portion]) for portion in text_portions(texts)])
-
-    return F.arrow_udf(apply, return_type)
-
-
-def map_texts(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, limit: int = PORTION_BYTES
-) -> DataFrame:
-    """Turn each portion of ``rows``, sized by its ``text``, into the columns that ``function`` returns."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in text_portions(batch["text"], limit):
-                yield pa.record_batch(function(batch[portion]))
-
-    return rows.mapInArrow(apply, schema)

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import doc_id, text, text_function
+from playmart.llm.frames import doc_id, text
+from playmart.llm.tasks import text_function
 from playmart.llm.texts import scramble, to_bytes
 
 BUCKETS = 128

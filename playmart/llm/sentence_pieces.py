@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import ragged
-from playmart.llm.frames import broadcast_with_code, doc_id, map_texts, row_key, text
+from playmart.llm.frames import doc_id, row_key, text
 from playmart.llm.piece_lattice import Lattice, PieceVocabulary
+from playmart.llm.tasks import broadcast_with_code, map_texts
 from playmart.llm.vocabularies import SENTENCE_PIECE_FILE, read_vocabulary
 
 

@@ -13,8 +13,9 @@ from xxhash import xxh64_intdigest
 
 from playmart.llm import ragged
 from playmart.llm.components import component_roots
-from playmart.llm.frames import row_key, settle, text, text_function
+from playmart.llm.frames import row_key, settle, text
 from playmart.llm.gray_index import hamming_links
+from playmart.llm.tasks import text_function
 from playmart.llm.texts import LOWER_CASE, Words
 from playmart.operators.joins import lookup
 from playmart.operators.keys import first_per_key

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import ragged, word_spans
-from playmart.llm.frames import map_texts, row_key, settle, text
+from playmart.llm.frames import row_key, settle, text
+from playmart.llm.tasks import map_texts
 from playmart.llm.texts import AS_WRITTEN, Words, scramble
 from playmart.llm.word_spans import WHITE_SPACE
 from playmart.operators.joins import lookup

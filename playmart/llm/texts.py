@@ -14,20 +14,12 @@ from playmart.llm import ragged
 
 SPACE = ord(" ")
 
-# Texts are worked on in portions of this many bytes, which bounds a task's memory. A text is never cut.
-PORTION_BYTES = 1 << 21
-
 # Byte translations that say what a word is: whatever becomes a space parts two words.
 AS_WRITTEN = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 LOWER_CASE = AS_WRITTEN.lower()
 LOWER_CASE_UNPUNCTUATED = bytes(byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in LOWER_CASE)
 
 
-def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
-    """Slices of whole texts with about ``limit`` bytes each."""
-    return ragged.portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
-
-
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of ``texts`` and their offsets. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from playmart.llm import ragged
 from playmart.llm.bit_packing import PackedFile, bits_needed, write_packed
 from playmart.llm.byte_pairs import TextEncoder
-from playmart.llm.frames import broadcast_with_code, doc_id, settle, text
-from playmart.llm.texts import from_bytes, text_portions
+from playmart.llm.frames import doc_id, settle, text
+from playmart.llm.tasks import broadcast_with_code, portions
+from playmart.llm.texts import from_bytes
 from playmart.llm.vocabularies import BYTE_PAIR_FILE, read_vocabulary
 from playmart.sources.files import Folder
 
@@ -107,12 +108,11 @@ def _storage(uri: str) -> tuple[FileSystem, str]:
 
 def _encode(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[_Encoded]:
     """Portions of documents: their ids, all their tokens, and how many belong to each."""
-    for batch in batches:
-        for portion in text_portions(batch["text"], _PORTION_BYTES):
-            ids, offsets = encoder.encode(batch["text"][portion])
-            # A slice would keep the whole batch of texts in memory.
-            doc_ids = pa.concat_arrays([batch["doc_id"][portion]])
-            yield doc_ids, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+    for batch in portions(batches, _PORTION_BYTES):
+        ids, offsets = encoder.encode(batch["text"])
+        # A slice would keep the whole batch of texts in memory.
+        doc_ids = pa.concat_arrays([batch["doc_id"]])
+        yield doc_ids, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
 
 def _fill_files(portions: Iterable[_Encoded], file_ids: int) -> Iterator[list[_Encoded]]:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from playmart.llm import ragged
 from playmart.llm.counting import Units, count_units
-from playmart.llm.frames import doc_id, row_key, settle, text, text_function
+from playmart.llm.frames import doc_id, row_key, settle, text
+from playmart.llm.tasks import text_function
 from playmart.llm.texts import LOWER_CASE_UNPUNCTUATED, Words, eight_bytes_at, scramble
 
 THRESHOLD = 0.5
