@@ -68,9 +68,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 13) -> DataFrame:
     """All rows and columns, without the words that :func:`contamination` calls hit. A null text stays null."""
     hits = _hits(docs, benchmark, window_words, BROADCAST_HASHES).select("key", "spans")
+    spare = "_" * (1 + max(map(len, docs.columns)))
     rows = lookup(docs.select(row_key(), F.struct("*").alias("row")), hits, ["key"])
-    rest = word_spans.without_spans(F.col("row.text"), SEPARATORS, F.col("spans"))
-    return with_text(rows.select(F.col("row").withField("text", rest).alias("row")).select("row.*"), F.col("text"))
+    rows = rows.select("row.*", F.col("spans").alias(spare))
+    return with_text(rows, word_spans.without_spans(F.col("text"), SEPARATORS, F.col(spare))).drop(spare)
 
 
 def _too_many(min_percent: int) -> Column:

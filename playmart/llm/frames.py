@@ -37,12 +37,12 @@ def row_key() -> Column:
 
 
 def with_text(docs: DataFrame, new_text: Column) -> DataFrame:
-    """Replace each text, and bring ``n_chars`` up to date if there is such a column."""
-    changed = docs.withColumn("text", new_text)
-    if "n_chars" not in docs.columns:
-        return changed
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return changed.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    """Replace each text. Where that changes it, ``n_chars`` follows, if there is such a column."""
+    changes = {"text": new_text}
+    if "n_chars" in docs.columns:
+        length = F.length(new_text).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.when(new_text != F.col("text"), length).otherwise(F.col("n_chars"))
+    return docs.withColumns(changes)
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from playmart.llm.token_files import read_token_files, write_token_files
 from playmart.llm.toxicity import score_toxicity, train_toxicity
 from playmart.llm.url_filter import judge_urls, lacks_prose
 from playmart.llm.word_spans import single_spaced
-from playmart.sources.readers import small_table
 from playmart.sources.scratch import new_folder
 
 # Documents fall into five folds by their ids. Each model leaves one out, so that it can be measured on it.
@@ -84,7 +85,8 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block every page's URL, by :data:`URL_RULES` or else by how many pages like it lack prose."""
-    rules = small_table(spark, URL_RULES, "verdict string, host string, path string")
+    rules = spark.range(1).select(F.stack(F.lit(len(URL_RULES)), *map(F.lit, chain(*URL_RULES))))
+    rules = rules.toDF("verdict", "host", "path")
     return judge_urls(read_table(spark, source_dir, "pages"), lacks_prose(F.col("html")), rules)
 
 

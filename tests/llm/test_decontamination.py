@@ -72,5 +72,5 @@ def test_passages_can_be_cut_out_instead(spark):
     docs = documents(spark, [(1, "- So: QUOTED\npassage, and more."), (2, "Quoted."), (3, None)])
     cut = cut_benchmark_passages(docs.withColumn("n_chars", F.lit(0)), benchmark(spark, [(1, "quoted passage")]))
     assert tuples(cut.select("doc_id", "text", "n_chars", "spans")) == [
-        (1, "- So: and more.", 15, "own"), (2, "Quoted.", 7, "own"), (3, None, 0, "own")
+        (1, "- So: and more.", 15, "own"), (2, "Quoted.", 0, "own"), (3, None, 0, "own")
     ]
