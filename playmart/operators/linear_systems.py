@@ -46,7 +46,7 @@ def solve_symmetric(entries: DataFrame, group: str, *, tolerance: float) -> Data
         if not unsolved:
             return state.select(group, "row", "solution")
 
-        steps, momenta = F.lit(0.0), F.lit(0.0)
+        moves = []
         for key, _, energy, curvature in unsolved:
             last_energy, last_step = previous.get(key, (float("inf"), 1.0))
             momentum = energy / last_energy
@@ -54,10 +54,11 @@ def solve_symmetric(entries: DataFrame, group: str, *, tolerance: float) -> Data
             if not 0 < step < math.inf:
                 raise ArithmeticError(f"the equations of {group} {key} are not finite and positive definite")
             previous[key] = energy, step
-            steps = F.when(F.col(group) == key, step).otherwise(steps)
-            momenta = F.when(F.col(group) == key, momentum).otherwise(momenta)
+            moves += [F.lit(key), F.lit([step, momentum])]
+        # Unlike a number, a map is not compiled into the generated code, so every iteration reuses that code.
+        move = F.create_map(moves)[F.col(group)]
         state = (
-            state.withColumns({"step": steps, "momentum": momenta})
+            state.withColumns({"step": F.zeroifnull(move[0]), "momentum": F.zeroifnull(move[1])})
             .withColumn("direction", F.expr("residual / diagonal + momentum * direction"))
             .withColumn("image", F.expr("product + momentum * image"))
             .withColumn("solution", F.expr("solution + step * direction"))
