@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -25,7 +26,8 @@ def read_layouts(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     rows = spark.read.parquet(path, recursiveFileLookup=True)
     files = sorted(rows.inputFiles())
     groups = _group_by_schema(spark, files) if len(files) > 1 else [files]
-    if len(groups) == 1 and "=" not in files[0]:
+    _, _, subfolders = files[0].partition(f"/{PurePosixPath(path).name}/")
+    if len(groups) == 1 and "=" not in subfolders:
         return {files[0]: rows}
     return {group[0]: spark.read.option("basePath", path).parquet(*map(_as_pattern, group)) for group in groups}
 
