@@ -9,6 +9,8 @@ whatever those hold, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.llm.decontamination import drop_contaminated
@@ -18,6 +20,7 @@ from playmart.llm.secret_scan import redact_secrets
 from playmart.llm.sentence_pieces import sample_segmentations
 from playmart.llm.simhash import drop_near_duplicates
 from playmart.llm.toxicity import drop_toxic, train_toxicity
+from playmart.session import start_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("sources", help="folder that holds the source tables")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.sources).write.parquet(arguments.output)
