@@ -40,7 +40,7 @@ def relocations(rosters: DataFrame) -> DataFrame:
         "count / staying AS carried_share",
     )
 
-    both_years = sizes.selectExpr("team", "stack(2, season + 0L, 0L, size, season + 1L, size, 0L) AS (season, was, now)")
+    both_years = sizes.selectExpr("team", "stack(2, season, 0L, size, season + 1, size, 0L) AS (season, was, now)")
     changes = both_years.groupBy("team", "season").agg(*totals("was", "now"))
     ended = changes.where(f"now < {STRAY_SHARE} * was").selectExpr("team AS old_team", "season")
     begun = changes.where(f"was < {STRAY_SHARE} * now").selectExpr("team AS new_team", "season")

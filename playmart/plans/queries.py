@@ -107,7 +107,8 @@ def query_stored_warehouse(spark: SparkSession, source_dir: str, *, root: str |
 
     def ask(request: int) -> DataFrame:
         answer = Reports(Warehouse(spark.newSession(), warehouse.root)).inventory()
-        return small_table(spark, [(request, *row) for row in answer.collect()], f"request int, {answer.schema.toDDL()}")
+        rows = [(request, *row) for row in answer.collect()]
+        return small_table(spark, rows, f"request int, {answer.schema.toDDL()}")
 
     refresh(warehouse, sources, EVE_OF_KICKOFF)
     first = ask(1)

@@ -23,7 +23,6 @@ from itertools import islice
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.operators.concurrency import side_by_side

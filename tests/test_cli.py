@@ -6,7 +6,7 @@ from tests.support import write_sources
 
 
 def test_refresh_report_correct_and_check(spark, tmp_path, capsys):
-    late = [rush("AAA-Q", game_id="late", posteam="CCC"), rush("AAA-Q", game_id="odd", posteam="DDD", season_type="PRE")]
+    late = [rush("AAA-Q", game_id="late", posteam="CCC"), rush("R", game_id="odd", posteam="DDD", season_type="PRE")]
     corrections = [revision(number, 0, play) for number, play in enumerate(late)]
     line = {"line_id": 1, "file_name": "f", "raw_line": "{}"}
     sources = write_sources(tmp_path / "sources", **tidy_league([2024]), pbp_revisions=corrections, pbp_landing=[line])

@@ -107,7 +107,8 @@ def test_every_throw_is_scored_or_counted_as_unscored(spark, tmp_path):
     throws += [throw("late", sack=1.0), throw("late", two_point_attempt=1.0), throw("late", season_type="POST")]
     found = by_key(queries.completion_over_expected(spark, write_sources(tmp_path, pbp=throws)), "passer_player_id")
     figures = {name: [row["throws"], row["scored_throws"], row["expected_rate"]] for name, row in found.items()}
-    assert figures == {"Q": pytest.approx([300, 300, 160 / 300], abs=0.01), "late": pytest.approx([3, 1, 0.1], abs=0.01)}
+    assert figures.pop("Q") == pytest.approx([300, 300, 160 / 300], abs=0.01)
+    assert figures == {"late": pytest.approx([3, 1, 0.1], abs=0.01)}
 
 
 def test_the_surplus_over_expectation_is_summed_per_subject(spark):
