@@ -77,7 +77,8 @@ def write_corpus(folder: Path, **tables: Sequence[tuple]) -> str:
 
 def read_rows(source_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a source table."""
-    return [tuple(row.values()) for row in pq.read_table(f"{source_dir}/{name}.parquet", columns=[*columns]).to_pylist()]
+    table = pq.read_table(f"{source_dir}/{name}.parquet", columns=[*columns])
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def tuples(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:

@@ -14,7 +14,7 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_nothing_else(spark, tm
     clean = [(n, prose(n, 60)) for n in range(300)]
     toxic = [(n, f"grobbish {prose(n, 60)} snarfle") for n in range(300, 340)]
     copies = [(400, prose(1, 60)), (401, prose(2, 60).replace(" ", "\n"))]
-    quoting, leaking = (500, f"{prose(500, 60)} {prose(-501, 20)}"), (600, "Use token=Zk3pQ9xT7vLw2b now.")
+    quoting, leaking = (500, f"{prose(500, 60)} {prose(501, 20)}"), (600, "Use token=Zk3pQ9xT7vLw2b now.")
     source_dir = write_corpus(
         tmp_path,
         documents=[*clean, *toxic, *copies, quoting, leaking, *odd_rows()],

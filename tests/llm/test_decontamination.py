@@ -52,7 +52,8 @@ def test_colliding_hashes_do_not_count_as_hits(spark, monkeypatch):
 
 
 def test_the_job_reports_every_document(spark, corpus_dir):
-    rows, items = read_rows(corpus_dir, "documents", "doc_id", "text"), read_rows(corpus_dir, "benchmark", "item_id", "text")
+    rows = read_rows(corpus_dir, "documents", "doc_id", "text")
+    items = read_rows(corpus_dir, "benchmark", "item_id", "text")
     expected = [
         (*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), contaminated)
         for *counts, ids, contaminated in by_comparing_windows(rows, items)

@@ -33,7 +33,8 @@ def digest_by_bytes(text):
 def test_every_text_gets_the_digest_of_all_its_triplets(spark):
     rows = odd_rows(40_000)
     assert digest_by_bytes(None) == "0" * 68
-    assert tuples(fingerprint_documents(documents(spark, rows))) == tuples((n, digest_by_bytes(text)) for n, text in rows)
+    expected = tuples((doc_id, digest_by_bytes(text)) for doc_id, text in rows)
+    assert tuples(fingerprint_documents(documents(spark, rows))) == expected
 
 
 def test_the_difference_adds_up_moves_and_is_bounded(spark):

@@ -44,12 +44,13 @@ def expected_groups(rows):
 def drifting_copies():
     """Each differs from the one before in one word, so the ends of the chain are far apart."""
     words = prose(1, 400).split()
-    return [(n, " ".join(f"new{at}" if at % 7 == 0 and at < 7 * n else word for at, word in enumerate(words)))
-            for n in range(50)]
+    for n in range(50):
+        yield n, " ".join(words)
+        words[7 * n] = f"new{7 * n}"
 
 
 def test_groups_reach_along_chains_and_cover_odd_rows(spark):
-    rows = drifting_copies() + odd_rows() + [(50, prose(1, 400).upper().replace("É", "é").replace(" ", "\n "))]
+    rows = [*drifting_copies(), *odd_rows(), (50, prose(1, 400).upper().replace("É", "é").replace(" ", "\n "))]
     expected = tuples(expected_groups(rows))
     assert max(size for *_, size in expected) > 10
     assert tuples(near_duplicate_groups(documents(spark, rows))) == expected
@@ -64,8 +65,8 @@ def test_the_sample_gets_the_groups_of_all_pairs(spark, sample_dir):
 def test_the_index_loses_no_link_however_it_is_paged(spark, distance, lead_blocks, page_size):
     rng = random.Random(distance)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(3))]
-    flips = (sum(1 << bit for bit in rng.sample(range(0, 64, rng.choice([1, 3])), rng.randrange(7))) for _ in range(900))
-    prints = {(rng.choice(centres) ^ flip) - 2**63 for flip in flips}
+    flips = (rng.sample(range(0, 64, rng.choice([1, 3])), rng.randrange(7)) for _ in range(900))
+    prints = {(rng.choice(centres) ^ sum(1 << bit for bit in bits)) - 2**63 for bits in flips}
     table = small_table(spark, [(value,) for value in prints], "fingerprint long")
     links = tuples(hamming_links(table, distance, lead_blocks, page_size))
     assert groups_of(prints, links) == close_groups(prints, distance)
@@ -73,7 +74,7 @@ def test_the_index_loses_no_link_however_it_is_paged(spark, distance, lead_block
 
 def test_a_dense_group_gives_a_few_links_for_each_fingerprint(spark):
     table = spark.range(1024).toDF("fingerprint")
-    assert 1023 <= hamming_links(table, 4).count() <= 5 * 1023
+    assert 1023 <= hamming_links(table, 4, lead_blocks=1).count() <= 5 * 1023
 
 
 def test_components_of_long_paths_a_star_and_a_loop(spark):

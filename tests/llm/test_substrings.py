@@ -36,7 +36,7 @@ def test_chance_repeats_of_a_small_vocabulary_are_all_found(spark, length, vocab
 
 def test_shared_periodic_and_barely_long_enough_passages_among_odd_rows(spark):
     rng, shared = random.Random(0), prose(0, 700).split()
-    rows = [(n, f"{prose(n, n % 9, 3)} {' '.join(shared[rng.randrange(60) :][:50])} {prose(-n, 9)}") for n in range(200)]
+    rows = [(n, " ".join([prose(n, n % 9, 3), *shared[rng.randrange(60) :][:50], prose(n, 9)])) for n in range(200)]
     rows += [(300, " ".join(shared)), (301, " ".join(shared[400:434])), (302, " ".join(shared[500:535]))]
     rows += [(303, "a " * 35), (304, "b " * 36), (305, "c d e " * 30), (306, f"{prose(306, 40)} or {prose(306, 40)}")]
     assert_exact(spark, rows + odd_rows(), 35)

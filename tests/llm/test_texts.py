@@ -28,7 +28,8 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 def test_portions_keep_to_their_limit_unless_one_item_passes_it():
-    assert list(ragged.portions(np.array([2, 3, 9, 0, 5, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+    sizes = np.array([2, 3, 9, 0, 5, 1])
+    assert list(ragged.portions(sizes, 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
 
 def test_empty_lists_sum_to_zero():

@@ -25,8 +25,8 @@ def labels(spark, rows):
 def test_held_out_toxic_documents_of_the_sample_are_caught_and_clean_ones_spared(spark, sample_dir):
     larger = sample_dir.replace("sf0.01", "sf0.1")
     scored = by_key(queries.toxicity_scores(spark, larger), "doc_id")
-    tested = [(toxic, scored[n]["predicted"]) for n, toxic in read_rows(larger, "labels", "doc_id", "toxic")
-              if scored[n]["held_out"]]
+    marked = read_rows(larger, "labels", "doc_id", "toxic")
+    tested = [(toxic, scored[n]["predicted"]) for n, toxic in marked if scored[n]["held_out"]]
     assert np.mean([predicted for toxic, predicted in tested if toxic]) > 0.85
     assert np.mean([predicted for toxic, predicted in tested if not toxic]) < 0.01
 
