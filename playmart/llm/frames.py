@@ -40,8 +40,7 @@ def with_text(docs: DataFrame, new_text: Column) -> DataFrame:
     """Replace each text. Where that changes it, ``n_chars`` follows, if there is such a column."""
     changes = {"text": new_text}
     if "n_chars" in docs.columns:
-        length = F.length(new_text).cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = F.when(new_text != F.col("text"), length).otherwise(F.col("n_chars"))
+        changes["n_chars"] = F.when(new_text != F.col("text"), F.length(new_text)).otherwise(F.col("n_chars"))
     return docs.withColumns(changes)
 
 
