@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.aggregates import totals
 from playmart.llm import ragged
 from playmart.llm.frames import settle, text
-from playmart.llm.tasks import map_texts
+from playmart.llm.tasks import map_texts, portions
 from playmart.operators.joins import lookup
 
 # Only units up to this many bytes are ever broadcast, so that a number of rows bounds the size.
 SHORT_UNIT_BYTES = 48
 BROADCAST_UNITS = 500_000
 
+# A task merges its counts whenever it holds this many, and hands them on if that does not halve them.
+_HELD_UNITS = 1_500_000
+
 
 @dataclass(frozen=True)
 class Units:
@@ -37,19 +41,26 @@ def count_units(docs: DataFrame, units: Units, counts: Mapping[str, Column]) ->
     """
     names = list(counts)
 
-    def count(batch: pa.RecordBatch) -> dict:
-        found, offsets = ragged.from_lists(units.split(batch["text"]))
-        coded = found.dictionary_encode()
-        columns = {"unit": coded.dictionary}
-        for name in names:
-            counted = np.repeat(batch[name].fill_null(False).to_numpy(zero_copy_only=False), np.diff(offsets))
-            columns[name] = np.bincount(coded.indices.to_numpy()[counted], minlength=len(coded.dictionary))
-        return columns
-
-    marked = docs.select(text(), *(condition.alias(name) for name, condition in counts.items()))
+    def add_up(table: pa.Table) -> pa.Table:
+        sums = table.group_by("unit", use_threads=False).aggregate([(name, "sum") for name in names])
+        return sums.rename_columns(["unit", *names])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in portions(batches):
+            found, offsets = ragged.from_lists(units.split(batch["text"]))
+            marks = {name: np.repeat(batch[name].fill_null(0).to_numpy(), np.diff(offsets)) for name in names}
+            held.append(add_up(pa.table({"unit": found, **marks})))
+            if sum(map(len, held)) > _HELD_UNITS:
+                held = [add_up(pa.concat_tables(held))]
+                if 2 * len(held[0]) > _HELD_UNITS:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from add_up(pa.concat_tables(held)).to_batches()
+
+    marked = docs.select(text(), *(condition.cast("byte").alias(name) for name, condition in counts.items()))
     schema = ", ".join([f"unit {units.kind}", *(f"{name} long" for name in names)])
-    partial_counts = map_texts(marked, count, schema)
-    return partial_counts.groupBy("unit").agg(*(F.sum(name).alias(name) for name in names))
+    return marked.mapInArrow(count, schema).groupBy("unit").agg(*totals(*names))
 
 
 def commonest(table: DataFrame, limit: int) -> pa.Table:
@@ -88,7 +99,8 @@ def add_up_values(
     """
     context = docs.sparkSession.sparkContext
     splitters = {name: model.units.split for name, model in models.items()}
-    common = context.broadcast({name: commonest(model.table, broadcast_units) for name, model in models.items()})
+    tables = {name: commonest(model.table, broadcast_units).to_pandas() for name, model in models.items()}
+    common = context.broadcast({name: table.set_index("unit")["value"] for name, table in tables.items()})
 
     def add_common(batch: pa.RecordBatch) -> dict:
         tallies = {name: _tally(split(batch["text"]), common.value[name]) for name, split in splitters.items()}
@@ -112,16 +124,24 @@ def add_up_values(
     return result.drop("row")
 
 
-def _tally(lists: pa.ListArray, common: pa.Table) -> pa.StructArray:
+def _places(found: pa.Array, index: pd.Index) -> np.ndarray:
+    """Where each unit is in ``index``, or -1. Only distinct words are turned into Python objects."""
+    if pa.types.is_integer(found.type):
+        return index.get_indexer(found.to_numpy())
+    coded = found.dictionary_encode()
+    return index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))[coded.indices.to_numpy()]
+
+
+def _tally(lists: pa.ListArray, common: pd.Series) -> pa.StructArray:
     found, offsets = ragged.from_lists(lists)
-    places = pc.index_in(found, value_set=common["unit"]).fill_null(len(common)).to_numpy()
-    rare = np.flatnonzero(places == len(common))
+    places = _places(found, common.index)
+    rare = np.flatnonzero(places < 0)
     rare_offsets = np.searchsorted(rare, offsets)
     return pa.StructArray.from_arrays(
         [
             np.diff(offsets),
             np.diff(offsets - rare_offsets),
-            ragged.sums(np.append(common["value"].to_numpy(), 0.0)[places], offsets),
+            ragged.sums(np.append(common.to_numpy(), 0.0)[places], offsets),
             ragged.to_lists(found.take(rare), rare_offsets),
         ],
         ["units", "known", "total", "rare"],
