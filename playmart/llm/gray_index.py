@@ -29,7 +29,7 @@ _SEARCH_WIDTH = 1 << 17
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, lead_blocks: int = 1, page_size: int = 4096
+    fingerprints: DataFrame, max_distance: int, lead_blocks: int = 2, page_size: int = 4096
 ) -> DataFrame:
     """Links ``(a, b)`` that connect exactly what all pairs within ``max_distance`` bits would connect.
 
@@ -54,17 +54,18 @@ def hamming_links(
         .sortWithinPartitions(*order)
         .mapInArrow(
             partial(_cut_pages, page_size=page_size),
-            "lead long, bucket long, first long, mask long, members array<long>",
+            "lead long, bucket long, first long, mask long, has_peers boolean, members array<long>",
         )
     )
 
-    tops = pages.drop("members")
+    peers = pages.where("has_peers")
+    tops = peers.select("lead", "bucket", "first", "mask")
     may_link = f"first < other AND bit_count((first ^ other) & mask & other_mask) <= {max_distance}"
     across = (
         tops.join(tops.toDF("lead", "bucket", "other", "other_mask"), ["lead", "bucket"])
         .where(may_link)
-        .join(pages.selectExpr("lead", "first AS other", "members AS probes"), ["lead", "other"])
-        .join(pages.select("lead", "first", "members"), ["lead", "first"])
+        .join(peers.selectExpr("lead", "first AS other", "members AS probes"), ["lead", "other"])
+        .join(peers.select("lead", "first", "members"), ["lead", "first"])
         .select("members", "probes")
     )
     within = pages.where("size(members) > 1").selectExpr("members", "members AS probes")
@@ -78,21 +79,26 @@ def _lead_masks(max_distance: int, lead_blocks: int) -> np.ndarray:
 
 
 def _cut_pages(batches: Iterator[pa.RecordBatch], page_size: int) -> Iterator[pa.RecordBatch]:
-    """Pages of sorted fingerprints. A page's members all agree with its ``first`` in the bits of its ``mask``."""
-    for batch in batches:
+    """Pages of sorted fingerprints. A page's members all agree with its ``first`` in the bits of its ``mask``.
+
+    A page ``has_peers`` if its bucket may go on in another. A lone fingerprint without peers can link to nothing.
+    """
+    for batch in (whole[at : at + page_size] for whole in batches for at in range(0, len(whole), page_size)):
         lead, bucket, members = (batch[name].to_numpy() for name in ("lead", "bucket", "fingerprint"))
-        opens = (lead != np.roll(lead, 1)) | (bucket != np.roll(bucket, 1))
-        opens[::page_size] = True
-        starts = np.flatnonzero(opens)
-        yield pa.record_batch(
+        starts = np.append(0, 1 + np.flatnonzero((lead[1:] != lead[:-1]) | (bucket[1:] != bucket[:-1])))
+        offsets = np.append(starts, len(members))
+        has_peers = (starts == 0) | (starts == starts[-1])
+        pages = pa.record_batch(
             {
                 "lead": lead[starts],
                 "bucket": bucket[starts],
                 "first": members[starts],
                 "mask": np.bitwise_and.reduceat(members, starts) | ~np.bitwise_or.reduceat(members, starts),
-                "members": ragged.to_lists(members, np.append(starts, len(members))),
+                "has_peers": has_peers,
+                "members": ragged.to_lists(members, offsets),
             }
         )
+        yield pages.filter(has_peers | (np.diff(offsets) > 1))
 
 
 class _Level(NamedTuple):

@@ -36,7 +36,7 @@ def simhash(texts: Column, shingle_words: int = 4) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, lead_blocks: int = 1
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, lead_blocks: int = 2
 ) -> DataFrame:
     """Give every row its ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` and ``component_size``.
 
@@ -58,7 +58,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, lead_blocks: int = 1
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, lead_blocks: int = 2
 ) -> DataFrame:
     """Keep exactly one row of each group of :func:`near_duplicate_groups`, with all of its columns.
 
