@@ -200,9 +200,11 @@ class Table:
         waiting, remaining = list(parts), []
         while waiting:
             part = waiting.pop()
+            if part in excluded:
+                continue
             if part in opened:
                 waiting += [f"{part}/{name}" for name in self._files.list(f"data/{part}") if name[0] not in "_."]
-            elif part not in excluded:
+            else:
                 remaining.append(part)
         return sorted(remaining)
 

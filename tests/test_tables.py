@@ -108,7 +108,9 @@ def test_one_changed_game_rewrites_one_file_of_its_season(spark, table, games):
         rows[n] = (rows[n][0], 2024, -1)
         table.upsert(games(rows[n]), games(rows[n]).select("game"))
     assert (len(before), len(before & set(table.read().inputFiles()))) == (10, 8)
-    table.expire(keep_versions=1)
+    for keep_versions in (3, 2, 1):
+        table.expire(keep_versions)
+        assert [table.read(kept).count() for kept in table.history()] == [100] * keep_versions
     assert (content(table.read()), table.stored_rows()) == (rows, 100)
 
 
