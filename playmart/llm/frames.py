@@ -33,7 +33,9 @@ def row_key() -> Column:
     It depends on the row alone, so a task that runs again gives the same keys. Rows that agree in id and
     text share a key.
     """
-    return F.struct(F.isnull("doc_id").alias("no_id"), doc_id(), F.xxhash64(text()).alias("text_hash")).alias("key")
+    key = F.struct(F.isnull("doc_id"), doc_id(), F.xxhash64(text()))
+    # A stored key has nullable fields. With any other type, a join to it would convert this one and shuffle again.
+    return key.cast("struct<no_id: boolean, doc_id: long, text_hash: long>").alias("key")
 
 
 def with_text(docs: DataFrame, new_text: Column) -> DataFrame:
