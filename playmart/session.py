@@ -15,6 +15,8 @@ QUERY_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Split a hot join key even where that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Both sides keep several batches outside the heap while rows pass to Python, and larger ones are no faster.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 STARTUP_DEFAULTS = {
