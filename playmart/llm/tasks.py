@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from playmart.llm import ragged
 
 # Texts are worked on in portions of this many bytes, which bounds a task's memory. A text is never cut.
-PORTION_BYTES = 1 << 21
+PORTION_BYTES = 1 << 20
 
 
 def portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, with about ``limit`` bytes of ``text`` at a time."""
-    return (batch[rows] for batch in batches for rows in _slices(batch["text"], limit))
+    for batch in batches:
+        yield from (batch[rows] for rows in _slices(batch["text"], limit))
+        # Arrow's allocator would otherwise sit on what it has freed, while NumPy's asks for more.
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
