@@ -63,7 +63,7 @@ def write_packed(
     ]
     first_block = len(header) + 8 * (len(blocks) + 1) + sum(table.nbytes for table in tables)
     block_offsets = (first_block + ragged.offsets_of(np.fromiter(map(len, blocks), np.int64))).astype("<u8")
-    file.write(b"".join([header, *(table.tobytes() for table in (block_offsets, *tables)), *blocks]))
+    file.writelines([header, *(table.tobytes() for table in (block_offsets, *tables)), *blocks])
 
 
 class PackedFile:

@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from playmart.llm import ragged
 from playmart.llm.texts import from_bytes, to_bytes
 
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 600_000
 REMEMBERED_CHUNK_BYTES = 32
 
 _BLANK, _MAYBE_BLANK, _ALPHANUMERIC, _MARK, _NOT_ASCII = range(5)

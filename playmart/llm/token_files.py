@@ -29,7 +29,7 @@ from playmart.sources.files import Folder
 
 FILE_IDS = 1 << 23
 
-_PORTION_BYTES = 1 << 22
+_PORTION_BYTES = 1 << 21
 _PORTION_IDS = 1 << 20
 
 _Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
@@ -112,7 +112,8 @@ def _encode(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int
         ids, offsets = encoder.encode(batch["text"])
         # A slice would keep the whole batch of texts in memory.
         doc_ids = pa.concat_arrays([batch["doc_id"]])
-        yield doc_ids, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+        ids = np.insert(ids, offsets[1:], end_id)
+        yield doc_ids, ids.astype(np.min_scalar_type(ids.max())), np.diff(offsets) + 1
 
 
 def _fill_files(portions: Iterable[_Encoded], file_ids: int) -> Iterator[list[_Encoded]]:
