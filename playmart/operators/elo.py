@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
 from playmart.operators.joins import lookup
-from playmart.sources.scratch import spool
+from playmart.sources.scratch import release, spool
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
@@ -34,14 +34,16 @@ def elo_history(results: DataFrame, *, k_factor: float = K_FACTOR) -> DataFrame:
         results.groupBy("period", "team", "opponent").agg(*named(games="count(*)", points="sum(outcome)"))
     )
     rated = pairings.withColumns(dict.fromkeys(["team_rating", "opponent_rating"], F.lit(INITIAL_RATING)))
-    while True:
-        history = spool(_sweep(rated, k_factor))
-        if history.where(F.col("moved") > TOLERANCE).isEmpty():
-            return history.drop("moved")
+    history = spool(_sweep(rated, k_factor))
+    while not history.where(F.col("moved") > TOLERANCE).isEmpty():
         rated = pairings
         for side in ("team", "opponent"):
             ratings = history.select("period", "team", "rating_before").toDF("period", side, f"{side}_rating")
             rated = lookup(rated, ratings, ["period", side])
+        outdated, history = history, spool(_sweep(rated, k_factor))
+        release(outdated)
+    release(pairings)
+    return history.drop("moved")
 
 
 def _sweep(rated: DataFrame, k_factor: float) -> DataFrame:

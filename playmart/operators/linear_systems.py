@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named, totals
 from playmart.operators.joins import lookup
-from playmart.sources.scratch import spool
+from playmart.sources.scratch import release, spool
 
 
 def solve_symmetric(entries: DataFrame, group: str, *, tolerance: float) -> DataFrame:
@@ -25,7 +25,7 @@ def solve_symmetric(entries: DataFrame, group: str, *, tolerance: float) -> Data
     be few groups, such as seasons.
     """
     cells = spool(entries.groupBy(group, "row", "column").agg(*totals("coefficient", "target")))
-    state = spool(
+    state = stored = spool(
         cells.groupBy(group, "row")
         .agg(*named(diagonal="sum(if(row = column, coefficient, 0))", residual="sum(target)"))
         .select("*", *named(solution="0d", direction="0d", image="0d"))
@@ -35,6 +35,8 @@ def solve_symmetric(entries: DataFrame, group: str, *, tolerance: float) -> Data
         probe = state.selectExpr(group, "row AS column", "residual / diagonal AS probe")
         products = lookup(cells, probe, [group, "column"]).groupBy(group, "row")
         state = spool(state.join(products.agg(*named(product="sum(coefficient * probe)")), [group, "row"]))
+        release(stored)
+        stored = state
         progress = state.groupBy(group).agg(
             *named(
                 worst="max(abs(residual))",
@@ -44,6 +46,7 @@ def solve_symmetric(entries: DataFrame, group: str, *, tolerance: float) -> Data
         )
         unsolved = [sums for sums in progress.collect() if not sums.worst <= tolerance]
         if not unsolved:
+            release(cells)
             return state.select(group, "row", "solution")
 
         moves = []

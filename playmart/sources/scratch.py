@@ -7,10 +7,14 @@ import shutil
 import tempfile
 import threading
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.sources.files import Folder
+
 _SETTING_UP = threading.Lock()
+_SPOOLED: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,9 +52,20 @@ def spool(rows: DataFrame) -> DataFrame:
     multiply without end. A written table starts again from its true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "spool")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    shared, name = Folder(spark, shared_folder(spark)), f"spool-{uuid.uuid4().hex}"
+    shared.make(name)
+    rows.write.parquet(f"{shared.path}/{name}", mode="append")
+    stored = spark.read.schema(rows.schema).parquet(f"{shared.path}/{name}")
+    _SPOOLED[stored] = shared, name
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of results of :func:`spool` that no plan will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if table in _SPOOLED:
+            shared, name = _SPOOLED.pop(table)
+            shared.remove_own(name)
 
 
 def _local_folder(master: str) -> str:

@@ -1,5 +1,6 @@
 """Reading deliveries against declared schemas, and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from playmart.marts import queries as marts
 from playmart.plans import queries as plans
 from playmart.sources import schemas
 from playmart.sources.readers import SchemaError, conform, normalize_names, read_batches, read_source
-from playmart.sources.scratch import new_folder, shared_folder
+from playmart.sources.scratch import new_folder, release, shared_folder, spool
 from playmart.streaming import queries as streams
 from tests.leagues import NAN, play
 from tests.support import arrow_table, assert_same_rows, frame, records
@@ -133,6 +134,14 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "trial")
 
 
+def test_only_spooled_results_are_released(spark, tidy_dir):
+    source = spark.read.parquet(f"{tidy_dir}/pbp.parquet")
+    tables = [source, spool(source), spool(source)]
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+    release(*tables[:2])
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     cluster = SimpleNamespace(sparkContext=context, conf={})
