@@ -21,6 +21,7 @@ from playmart.llm.sentence_pieces import sample_segmentations
 from playmart.llm.simhash import drop_near_duplicates
 from playmart.llm.toxicity import drop_toxic, train_toxicity
 from playmart.session import start_session
+from playmart.sources.scratch import release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +59,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages. Each one's result is written to the shared folder as Parquet, and the next reads it there."""
+    """Run all stages. Each one's result stays in the shared folder, as Parquet, until the next has read it."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        given, docs = docs, settle(stage(spark, docs, sf_dir))
+        release(given)
     return docs
 
 
