@@ -68,6 +68,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 def cut_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = 13) -> DataFrame:
     """All rows and columns, without the words that :func:`contamination` calls hit. A null text stays null."""
     hits = _hits(docs, benchmark, window_words, BROADCAST_HASHES).select("key", "spans")
+    # Longer than any column's name, so that it clashes with none.
     spare = "_" * (1 + max(map(len, docs.columns)))
     rows = lookup(docs.select(row_key(), F.struct("*").alias("row")), hits, ["key"])
     rows = rows.select("row.*", F.col("spans").alias(spare))
