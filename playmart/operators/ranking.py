@@ -27,13 +27,9 @@ def with_rank(rows: DataFrame, by: Sequence[str], metric: str, name: str, *, des
     def rows_ahead(partition: Sequence[str], order: str):
         return F.sum("_rows").over(Window.partitionBy(*partition).orderBy(best_first(order))) - F.col("_rows")
 
-    values = (
-        rows.groupBy(*by, metric)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", log_band(F.col(metric), BANDS_PER_DOUBLING))
-    )
     band = [*by, "_band"]
-    band_sizes = values.groupBy(*band).agg(F.sum("_rows").alias("_rows"))
+    banded = rows.withColumn("_band", log_band(F.col(metric), BANDS_PER_DOUBLING))
+    values, band_sizes = (banded.groupBy(*key).agg(F.count("*").alias("_rows")) for key in ([*band, metric], band))
     offsets = band_sizes.select(*band, rows_ahead(by, "_band").alias("_offset"))
     ranks = lookup(values.withColumn("_ahead", rows_ahead(band, metric)), offsets, band).select(
         *by, metric, F.expr("CAST(1 + _offset + _ahead AS int)").alias(name)
