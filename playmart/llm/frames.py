@@ -9,6 +9,8 @@ from playmart.session import apply_query_defaults
 from playmart.sources.readers import source_path
 from playmart.sources.scratch import spool
 
+ROW_KEY_TYPE = "struct<no_id: boolean, doc_id: long, text_hash: long>"
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,7 +37,7 @@ def row_key() -> Column:
     """
     key = F.struct(F.isnull("doc_id"), doc_id(), F.xxhash64(text()))
     # A stored key has nullable fields. With any other type, a join to it would convert this one and shuffle again.
-    return key.cast("struct<no_id: boolean, doc_id: long, text_hash: long>").alias("key")
+    return key.cast(ROW_KEY_TYPE).alias("key")
 
 
 def with_text(docs: DataFrame, new_text: Column) -> DataFrame:

@@ -4,7 +4,7 @@ The corpus is its own reference. Parsing everything against everything would tak
 say what has to meet:
 
 1. Every window of words is filed under its anchor, the short phrase in it with the least hash. Equal windows have
-   equal anchors, and neighbouring windows mostly share one, so only about one row in fourteen words is shuffled.
+   equal anchors, and neighbouring windows mostly share one, so about one row per dozen words is shuffled.
    Text whose anchors occur once cannot repeat. The rest is cut into blocks, and equal blocks become one.
 2. The blocks are indexed by the hashes of all their windows. For each of its windows, a block is sent one other
    block that holds it. A passage in a million documents so costs each of them one reference, and no pairs form.
@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import ragged, word_spans
-from playmart.llm.frames import row_key, settle, text
+from playmart.llm.frames import ROW_KEY_TYPE, row_key, settle, text
 from playmart.llm.tasks import map_texts
 from playmart.llm.texts import AS_WRITTEN, Words, scramble
 from playmart.llm.word_spans import WHITE_SPACE
 from playmart.operators.joins import lookup
+from playmart.sources.scratch import release
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
@@ -59,6 +60,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35, block_windows
     span = F.expr("named_struct('start', first + start, 'end', first + end)")
     covered = placed.groupBy("key").agg(word_spans.covered_positions(F.collect_set(span)).alias("covered"))
     repeats = settle(covered.select("key", word_spans.as_spans(F.col("covered")).alias("spans")))
+    release(passages, blocks)
 
     rows = lookup(docs.select(row_key(), F.col("text").cast("string")), repeats, ["key"])
     return rows.withColumn("spans", F.coalesce("spans", word_spans.no_spans())).select(
@@ -102,16 +104,17 @@ def _candidate_passages(docs: DataFrame, min_words: int, block_windows: int) ->
         map_texts(
             docs,
             partial(_anchor_runs, min_words=min_words),
-            f"key {docs.schema['key'].dataType.simpleString()}, anchor long, first int, windows int",
+            f"key {ROW_KEY_TYPE}, anchor long, first int, windows int",
         )
     )
     repeated = runs.groupBy("anchor").count().where("count > 1").select("anchor")
     suspects = lookup(runs, repeated, ["anchor"], "left_semi").groupBy("key")
     suspects = settle(suspects.agg(F.sort_array(F.collect_set(F.struct("first", "windows"))).alias("runs")))
+    release(runs)
     passages = map_texts(
         lookup(docs, suspects, ["key"], "inner"),
         partial(_cut_passages, min_words=min_words, block_windows=block_windows),
-        f"key {docs.schema['key'].dataType.simpleString()}, first int, text binary",
+        f"key {ROW_KEY_TYPE}, first int, text binary",
     )
     return passages.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
@@ -131,6 +134,7 @@ def _with_references(blocks: DataFrame, min_words: int) -> DataFrame:
         .selectExpr("block", "IF(block = low, high, low) AS reference")
         .distinct()
     )
+    release(windows)
     sent = lookup(wanted, blocks.selectExpr("block AS reference", "text"), ["reference"], "inner")
     return blocks.join(sent.groupBy("block").agg(F.collect_list("text").alias("references")), "block", "left")
 
