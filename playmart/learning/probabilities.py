@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.learning.evaluation import LAST_TRAINING_WEEK
 from playmart.marts.filters import scrimmage_plays, without_two_point_tries
+from playmart.operators.joins import lookup
 from playmart.operators.keys import drop_null_keys
 from playmart.operators.logistic import fit_logistic
 
@@ -62,17 +63,20 @@ def completion_probability(plays: DataFrame, last_training_week: int = LAST_TRAI
     )
 
 
-def every_throw_scored(plays: DataFrame, last_training_week: int = LAST_TRAINING_WEEK) -> DataFrame:
-    """Like :func:`completion_probability`, but with a row for every pass that was no sack.
+def every_throw_scored(plays: DataFrame) -> DataFrame:
+    """Like :func:`completion_probability`, but fitted to all weeks and with a row for every pass that was no sack.
 
-    The model learns what it means that a feature is missing. Only a throw whose outcome is unknown has a null
-    ``completed``, and then no ``probability`` either.
+    The model learns what it means that a feature is missing. A throw without air yards was mostly thrown away,
+    unless its whole game lacks them. Only a throw whose outcome is unknown has a null ``completed``, and then
+    no ``probability`` either.
     """
     throws = without_two_point_tries(plays).where("play_type = 'pass' AND NOT sack <=> 1")
-    throws = throws.withColumn("completed", F.expr("CASE complete_pass WHEN 1 THEN true WHEN 0 THEN false END"))
-    training = throws.where(f"week <= {last_training_week} AND completed IS NOT NULL")
-    terms = (*_COMPLETION_TERMS, *(f"{feature} IS NULL" for feature in _COMPLETION_FEATURES))
-    return fit_logistic(training, "completed", _COMPLETION_FEATURES, terms).score(throws).selectExpr(
+    games = throws.groupBy("game_id").agg((F.count("air_yards") == 0).alias("uncharted"))
+    completed = F.expr("CASE complete_pass WHEN 1 THEN true WHEN 0 THEN false END")
+    throws = lookup(throws, games, ["game_id"]).withColumn("completed", completed)
+    terms = (*_COMPLETION_TERMS, *(f"{feature} IS NULL" for feature in _COMPLETION_FEATURES), "uncharted")
+    model = fit_logistic(drop_null_keys(throws, "completed"), "completed", (*_COMPLETION_FEATURES, "uncharted"), terms)
+    return model.score(throws).selectExpr(
         "season", "passer_player_id", "completed", "if(completed IS NULL, NULL, probability) AS probability"
     )
 

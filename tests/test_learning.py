@@ -103,11 +103,13 @@ def test_a_model_tells_large_and_nearly_equal_values_apart(spark):
 def test_every_throw_is_scored_or_counted_as_unscored(spark, tmp_path):
     throws = [throw("Q", air_yards=5.0, complete_pass=float(n < 150)) for n in range(200)]
     throws += [throw("Q", complete_pass=float(n < 10)) for n in range(100)]
+    throws += [throw("uncharted", game_id="G2", week=12, complete_pass=float(n < 60)) for n in range(100)]
     throws += [throw("late", week=None), throw("late", complete_pass=None), throw("late", complete_pass=2.0)]
     throws += [throw("late", sack=1.0), throw("late", two_point_attempt=1.0), throw("late", season_type="POST")]
     found = by_key(queries.completion_over_expected(spark, write_sources(tmp_path, pbp=throws)), "passer_player_id")
     figures = {name: [row["throws"], row["scored_throws"], row["expected_rate"]] for name, row in found.items()}
     assert figures.pop("Q") == pytest.approx([300, 300, 160 / 300], abs=0.01)
+    assert figures.pop("uncharted") == pytest.approx([100, 100, 0.6], abs=0.01)
     assert figures == {"late": pytest.approx([3, 1, 0.1], abs=0.01)}
 
 
@@ -124,7 +126,8 @@ def test_the_surplus_over_expectation_is_summed_per_subject(spark):
 )
 def test_surpluses_cancel_out_overall_but_differ_more_than_chance_explains(spark, sample_dir, job, plays):
     subjects = job(spark, sample_dir).toArrow().to_pandas()
-    assert np.average(subjects.over_expected, weights=subjects[plays]) == pytest.approx(0, abs=0.01)
+    assert subjects.over_expected.isna().equals(subjects[plays] == 0)
+    assert np.average(subjects.over_expected.fillna(0), weights=subjects[plays]) == pytest.approx(0, abs=0.01)
     assert subjects.z_score[subjects[plays] > 100].std() > 1.2
 
 
