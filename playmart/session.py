@@ -1,4 +1,4 @@
-"""Spark settings that suit the warehouse's jobs. They affect speed only, never results."""
+"""Spark settings that suit the warehouse's jobs. They affect speed and memory only, never results."""
 
 from __future__ import annotations
 
