@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_layouts(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -25,15 +26,31 @@ def read_layouts(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """
     rows = spark.read.parquet(path, recursiveFileLookup=True)
     files = sorted(rows.inputFiles())
-    groups = _group_by_schema(spark, files) if len(files) > 1 else [files]
+    groups = _group_by_schema(spark, files)
     _, _, subfolders = files[0].partition(f"/{PurePosixPath(path).name}/")
     if len(groups) == 1 and "=" not in subfolders:
         return {files[0]: rows}
+    return _read_groups(spark, path, groups)
+
+
+def list_files(spark: SparkSession, path: str) -> set[str]:
+    """The addresses of the data files at or below ``path``. None of them is opened."""
+    return set(spark.read.schema(StructType()).parquet(path, recursiveFileLookup=True).inputFiles())
+
+
+def read_layouts_of(spark: SparkSession, path: str, files: set[str]) -> dict[str, DataFrame]:
+    """Like :func:`read_layouts`, for some of the files that :func:`list_files` gave."""
+    return _read_groups(spark, path, _group_by_schema(spark, sorted(files)))
+
+
+def _read_groups(spark: SparkSession, path: str, groups: list[list[str]]) -> dict[str, DataFrame]:
     return {group[0]: spark.read.option("basePath", path).parquet(*map(_as_pattern, group)) for group in groups}
 
 
 def _group_by_schema(spark: SparkSession, files: list[str]) -> list[list[str]]:
     """Tasks read the footers. Only for files that PyArrow cannot open is Spark asked, one at a time."""
+    if len(files) < 2:
+        return [files] if files else []
 
     def describe(uri: str) -> str | None:
         try:

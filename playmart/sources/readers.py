@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -60,6 +60,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(_as_declared(field, delivered[field.name]) for field in schema))
 
 
+def require_columns(layouts: Mapping[str, DataFrame], declared: StructType) -> None:
+    """Refuse a source if any of its groups of files lacks a declared column that is not optional."""
+    for file, rows in layouts.items():
+        excused = {*normalize_names(rows).columns, *OPTIONAL_COLUMNS}
+        if lost := [column for column in declared.names if column not in excused]:
+            raise SchemaError(f"missing columns: {', '.join(lost)} in {file}")
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str, **equal_to: float | str) -> DataFrame:
     """One source table with its declared columns and types, lower-case names and no NaN.
 
@@ -73,10 +81,9 @@ def read_source(spark: SparkSession, source_dir: str, name: str, **equal_to: flo
     layouts = read_layouts(apply_query_defaults(spark), source_path(source_dir, name))
     layouts = {file: normalize_names(rows) for file, rows in layouts.items()}
     declared, further = SOURCE_SCHEMAS[name], {}
-    for file, rows in layouts.items():
+    require_columns(layouts, declared)
+    for rows in layouts.values():
         delivered = {field.name: field.dataType for field in rows.schema}
-        if lost := [column for column in declared.names if column not in (*delivered, *OPTIONAL_COLUMNS)]:
-            raise SchemaError(f"missing columns: {', '.join(lost)} in {file}")
         for column, kind in delivered.items():
             if column not in declared.names:
                 further[column] = kind if further.get(column, kind) == kind != NullType() else StringType()

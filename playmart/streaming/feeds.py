@@ -6,13 +6,15 @@ Plays arrive up to weeks late and must still count, so no stream has a watermark
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.session import apply_query_defaults
 from playmart.sources.files import Folder
-from playmart.sources.readers import conform, read_source
+from playmart.sources.layouts import list_files, read_layouts_of
+from playmart.sources.readers import conform, require_columns, source_path
 from playmart.sources.schemas import SOURCE_SCHEMAS
 from playmart.sources.scratch import pin
 from playmart.sources.tables import Table
@@ -24,35 +26,56 @@ BATCHES_PER_COMPACTION = 50
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def read_feed(spark: SparkSession, source_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Feed:
+    """Streamed ``rows``, and a ``check`` that raises if a file that has arrived must not be read."""
+
+    rows: DataFrame
+    check: Callable[[], None]
+
+    def transform(self, function: Callable[[DataFrame], DataFrame]) -> Feed:
+        """The same feed, with ``function`` applied to its rows."""
+        return Feed(function(self.rows), self.check)
+
+
+def read_feed(spark: SparkSession, source_dir: str, name: str, *, files_per_batch: int | None = None) -> Feed:
     """A source's files as they appear, with the declared schema and no NaN.
 
-    A stream would turn a lost column into nulls, so it does not start while any file lacks one.
+    A stream would turn a lost column into nulls. So it does not start while any file lacks one, and stops before
+    its next batch if such a file arrives. Each file is checked once in a run. Repair it in place and start again.
     """
-    if any(file[0] not in "_." for file in Folder(spark, source_dir).list(f"{name}.parquet")):
-        read_source(spark, source_dir, name)
+    path, declared, checked = source_path(source_dir, name), SOURCE_SCHEMAS[name], set()
+
+    def check_arrivals() -> None:
+        if Folder(spark, source_dir).exists(f"{name}.parquet"):
+            arrived = list_files(spark, path) - checked
+            require_columns(read_layouts_of(spark, path, arrived), declared)
+            checked.update(arrived)
+
+    check_arrivals()
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     # By default a file is ignored if it is dated over a week before the newest one.
-    reader = apply_query_defaults(spark).readStream.schema(SOURCE_SCHEMAS[name]).options(maxFileAge="36500d", **limit)
+    reader = apply_query_defaults(spark).readStream.schema(declared).options(maxFileAge="36500d", **limit)
     # As a pattern, the path may match a single file as well as a folder of them.
-    return conform(reader.parquet(f"{source_dir.rstrip('/')}/{{{name}}}.parquet"), SOURCE_SCHEMAS[name])
+    return Feed(conform(reader.parquet(source_path(source_dir, f"{{{name}}}")), declared), check_arrivals)
 
 
-def feed_table(stream: DataFrame, table: Table, handle: BatchHandler) -> DataStreamWriter:
+def feed_table(feed: Feed, table: Table, handle: BatchHandler) -> DataStreamWriter:
     """A writer that hands every batch to ``handle``, and compacts and expires ``table`` from time to time.
 
     The stream's progress is kept inside the table's folder, so the two cannot be separated. After a
     stop the last batch may come again, and ``handle`` must then change nothing. Spark cannot prune
-    columns across the handler, so ``stream`` should hold only what it needs.
+    columns across the handler, so ``feed`` should hold only what it needs.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        feed.check()
         handle(batch, batch_id)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             table.compact()
             table.expire(keep_versions=BATCHES_PER_COMPACTION)
 
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{table.path}/stream")
+    return feed.rows.writeStream.foreachBatch(process).option("checkpointLocation", f"{table.path}/stream")
 
 
 def accumulate(

@@ -16,17 +16,17 @@ from playmart.operators.keys import within_range_of
 from playmart.quality.feed_health import HOURLY_COUNTS, WATCHED_COLUMNS, hourly_health
 from playmart.sources.scratch import pin
 from playmart.sources.tables import Table
-from playmart.streaming.feeds import accumulate, feed_table
+from playmart.streaming.feeds import Feed, accumulate, feed_table
 
 
-def keep_plays(feed: DataFrame, table: Table) -> DataStreamWriter:
+def keep_plays(feed: Feed, table: Table) -> DataStreamWriter:
     """Append arriving plays, leaving out exact copies however long after the original they come.
 
     Copies are recognized against the stored rows of the batch's plays. Streaming deduplication would
     instead keep every play in a state store for ever. A batch that comes again is all copies.
     """
-    plays = stg_pbp(feed)
-    table.create(plays.schema)
+    plays = feed.transform(stg_pbp)
+    table.create(plays.rows.schema)
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
         arrived = batch.distinct()
@@ -34,16 +34,16 @@ def keep_plays(feed: DataFrame, table: Table) -> DataStreamWriter:
             arrived = pin(arrived)
             keys = arrived.select("season", *PLAY_KEY)
             stored = lookup(within_range_of(table.read(), keys), keys, keys.columns, "semi")
-            arrived = lookup(arrived, stored, plays.columns, "anti")
+            arrived = lookup(arrived, stored, batch.columns, "anti")
         table.append(arrived, rebalance=True)
 
     return feed_table(plays, table, append_new)
 
 
-def keep_team_games(feed: DataFrame, table: Table) -> DataStreamWriter:
+def keep_team_games(feed: Feed, table: Table) -> DataStreamWriter:
     """Keep each offense's tallies per game. Read them as the fact with :func:`read_team_games`."""
-    tallies = team_game.play_tallies(feed)
-    table.create(tallies.schema)
+    tallies = feed.transform(team_game.play_tallies)
+    table.create(tallies.rows.schema)
     return feed_table(tallies, table, accumulate(table, team_game.KEY, team_game.merge_tallies))
 
 
@@ -52,14 +52,14 @@ def read_team_games(table: Table) -> DataFrame:
     return team_game.fact_from_tallies(table.read())
 
 
-def keep_passer_totals(feed: DataFrame, table: Table) -> DataStreamWriter:
+def keep_passer_totals(feed: Feed, table: Table) -> DataStreamWriter:
     """Keep every passer's regular-season totals.
 
     One short row per passer and season is little enough for Spark's own streaming aggregate. It emits
     the whole new totals of the passers that changed, so writing a batch twice does no harm.
     """
-    passers = passer_totals(feed)
-    table.create(passers.schema)
+    passers = feed.transform(passer_totals)
+    table.create(passers.rows.schema)
 
     def replace_changed(batch: DataFrame, _batch_id: int) -> None:
         changed = pin(batch).coalesce(table.spark.sparkContext.defaultParallelism)
@@ -68,16 +68,16 @@ def keep_passer_totals(feed: DataFrame, table: Table) -> DataStreamWriter:
     return feed_table(passers, table, replace_changed).outputMode("update")
 
 
-def keep_latest_revisions(feed: DataFrame, table: Table) -> DataStreamWriter:
+def keep_latest_revisions(feed: Feed, table: Table) -> DataStreamWriter:
     """Keep the winning revision of each play.
 
     A withdrawal stays as a row, so that an older revision that arrives after it cannot bring the play back.
     """
-    table.create(feed.schema)
+    table.create(feed.rows.schema)
     return feed_table(feed, table, accumulate(table, PLAY_KEY, winning_revisions))
 
 
-def keep_feed_health(feed: DataFrame, schedules: DataFrame, rosters: DataFrame, table: Table) -> DataStreamWriter:
+def keep_feed_health(feed: Feed, schedules: DataFrame, rosters: DataFrame, table: Table) -> DataStreamWriter:
     """Keep hourly counts of the feed's rows and of what is wrong with them."""
     players = pin(rostered_players(rosters))
 
@@ -87,5 +87,6 @@ def keep_feed_health(feed: DataFrame, schedules: DataFrame, rosters: DataFrame,
     def add_up(hours: DataFrame) -> DataFrame:
         return hours.groupBy("hour_start").agg(*totals(*HOURLY_COUNTS))
 
-    table.create(count(feed).schema)
-    return feed_table(feed.select(*WATCHED_COLUMNS), table, accumulate(table, ["hour_start"], add_up, summarize=count))
+    watched = feed.transform(lambda plays: plays.select(*WATCHED_COLUMNS))
+    table.create(count(watched.rows).schema)
+    return feed_table(watched, table, accumulate(table, ["hour_start"], add_up, summarize=count))

@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 from playmart.definitions import sql_definition
 from playmart.sources.files import Folder
 from playmart.sources.readers import read_source
+from playmart.sources.schemas import PBP
 from playmart.sources.tables import Table
 from playmart.streaming import feeds, live_tables, queries
-from tests.support import assert_matches_sql
+from tests.leagues import play
+from tests.support import arrow_table, assert_matches_sql
 
 STREAMS = {
     "distinct_plays": ("pbp", "pbp", live_tables.keep_plays, Table.read),
@@ -64,6 +66,33 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(
     assert len({folder.split("/")[0] for folder in table.snapshot().parts}) == 1
 
 
+def test_a_running_stream_stops_at_a_lost_column_and_resumes_once_it_is_back(spark, warehouse, tmp_path):
+    table, inbox = warehouse.live("pbp"), tmp_path / "pbp.parquet"
+    inbox.mkdir()
+
+    def deliver(play_id, *lost):
+        pq.write_table(arrow_table([play(play_id=play_id, epa=0.5)], PBP).drop_columns([*lost]), tmp_path / "draft")
+        (tmp_path / "draft").replace(inbox / f"{play_id}.parquet")
+
+    def writer():
+        return live_tables.keep_plays(feeds.read_feed(spark, str(tmp_path), "pbp"), table)
+
+    deliver(1)
+    running = writer().start()
+    try:
+        running.processAllAvailable()
+        deliver(2, "epa")
+        with pytest.raises(StreamingQueryException, match="missing columns: epa in"):
+            running.awaitTermination(60)
+    finally:
+        running.stop()
+    assert table.count() == 1
+
+    deliver(2)
+    feeds.catch_up(writer())
+    assert sorted(map(tuple, table.read().select("play_id", "epa").collect())) == [(1, 0.5), (2, 0.5)]
+
+
 def test_a_live_table_can_be_read_before_anything_arrives(spark, tmp_path):
     (tmp_path / "pbp.parquet").mkdir()
     fact = queries.stream_team_game(spark, str(tmp_path))
