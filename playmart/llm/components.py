@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.frames import settle
 from playmart.operators.joins import lookup
+from playmart.sources.scratch import release
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -21,12 +22,16 @@ def component_roots(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         roots = _flatten(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
         passes.append(roots)
-        links = _ordered(_follow(_follow(links, "a", roots), "b", roots))
+        contracted = _ordered(_follow(_follow(links, "a", roots), "b", roots))
+        release(links)
+        links = contracted
 
     known = passes.pop() if passes else links.toDF("node", "root")
     for roots in reversed(passes):
-        known = settle(_follow(roots, "root", known).drop("moved").unionByName(known))
-    return known
+        merged = settle(_follow(roots, "root", known).unionByName(known))
+        release(roots, known)
+        known = merged
+    return known.select("node", "root")
 
 
 def _ordered(links: DataFrame) -> DataFrame:
@@ -44,6 +49,7 @@ def _flatten(parents: DataFrame) -> DataFrame:
     """Point every node of a forest at its tree's root. Each step halves the depth."""
     parents = settle(parents)
     while True:
-        parents = settle(_follow(parents, "root", parents))
+        deeper, parents = parents, settle(_follow(parents, "root", parents))
+        release(deeper)
         if parents.where("moved").isEmpty():
-            return parents.drop("moved")
+            return parents
