@@ -7,6 +7,10 @@ Similarity-Search Queries Over MapReduce", 2015).
 
 Spark sorts the fingerprints and cuts the order into pages of bounded size. The pages are the top nodes, and
 Spark prunes among them. The levels below a page are searched inside a task.
+
+Differences prune little inside a crowd of near copies, but nearly all of a crowd is connected by links between
+close neighbours in the order. So a first pass searches short pages only. The second pass finds all other links,
+and in it the members of one crowd never meet.
 """
 
 from __future__ import annotations
@@ -22,9 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import ragged
+from playmart.llm.components import component_roots
 from playmart.llm.frames import settle
+from playmart.operators.joins import lookup
+from playmart.sources.scratch import release
 
 FANOUT = 4
+_SHORT_PAGE = 32
 _SEARCH_WIDTH = 1 << 17
 
 
@@ -43,33 +51,68 @@ def hamming_links(
     """
     if max_distance < 0 or lead_blocks < 1 or max_distance + lead_blocks > 64:
         raise ValueError("max_distance must be at least 0, lead_blocks at least 1, and their sum at most 64")
-    ranked = fingerprints.select("fingerprint", F.col("fingerprint").alias("rank"))
+    entries = fingerprints.select("fingerprint", F.explode(F.lit(_lead_masks(max_distance, lead_blocks))).alias("lead"))
+    pages = _pages(entries.withColumn("crowd", F.lit(None).cast("long")), min(page_size, _SHORT_PAGE))
+    known = component_roots(_links(_within(pages), max_distance))
+
+    unfinished = pages.where("has_peers").select(F.explode("members").alias("fingerprint"), "lead")
+    regrouped = _pages(unfinished.join(_crowds(known, page_size), "fingerprint", "left"), page_size)
+    release(pages)
+    return known.toDF("a", "b").union(_links(_within(regrouped).union(_across(regrouped, max_distance)), max_distance))
+
+
+def _crowds(known: DataFrame, page_size: int) -> DataFrame:
+    """Every ``fingerprint`` of a component that fills more than a page, with that component's root as its ``crowd``."""
+    roots = known.groupBy("root").count().where(F.col("count") >= page_size).select("root")
+    return lookup(known, roots, ["root"], "left_semi").union(roots.select("root", "root")).toDF("fingerprint", "crowd")
+
+
+def _pages(entries: DataFrame, page_size: int) -> DataFrame:
+    """Sort each index's fingerprints by bucket, by ``crowd`` where one is known, and by Gray rank, and cut pages."""
+    ranked = entries.withColumns({"bucket": F.expr("fingerprint & lead"), "rank": F.col("fingerprint")})
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
-    order = ["lead", "bucket", "rank"]
-    pages = settle(
-        ranked.withColumn("lead", F.explode(F.lit(_lead_masks(max_distance, lead_blocks))))
-        .withColumn("bucket", F.expr("fingerprint & lead"))
-        .repartitionByRange(*order)
+    order = ["lead", "bucket", "crowd", "rank"]
+    return settle(
+        ranked.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(
             partial(_cut_pages, page_size=page_size),
-            "lead long, bucket long, first long, mask long, has_peers boolean, members array<long>",
+            "lead long, bucket long, crowd long, first long, mask long, has_peers boolean, members array<long>",
         )
     )
 
+
+def _within(pages: DataFrame) -> DataFrame:
+    """Each page whose members are not known to be connected, with those members as its probes."""
+    return pages.where("crowd IS NULL AND size(members) > 1").selectExpr("members", "members AS probes")
+
+
+def _across(pages: DataFrame, max_distance: int) -> DataFrame:
+    """Each page with the probes of any later page of its bucket that is neither too far off nor of its own crowd."""
     peers = pages.where("has_peers")
-    tops = peers.select("lead", "bucket", "first", "mask")
-    may_link = f"first < other AND bit_count((first ^ other) & mask & other_mask) <= {max_distance}"
-    across = (
-        tops.join(tops.toDF("lead", "bucket", "other", "other_mask"), ["lead", "bucket"])
-        .where(may_link)
+    tops = peers.select("lead", "bucket", "first", "mask", F.coalesce("crowd", "first").alias("party"))
+    # A crowd is one party however many pages it fills, so pairs of its own pages are not even listed.
+    parties = tops.select("lead", "bucket", F.col("party").alias("other_party")).distinct()
+    others = tops.toDF("lead", "bucket", "other", "other_mask", "other_party")
+    meetings = (
+        tops.join(parties, ["lead", "bucket"])
+        .where("party < other_party")
+        .join(others, ["lead", "bucket", "other_party"])
+        .where(f"bit_count((first ^ other) & mask & other_mask) <= {max_distance}")
+    )
+    # Spark sizes tasks by bytes, and would give all of these short rows, each a whole search, to one.
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        meetings.repartition(tasks, "lead", "first", "other")
         .join(peers.selectExpr("lead", "first AS other", "members AS probes"), ["lead", "other"])
         .join(peers.select("lead", "first", "members"), ["lead", "first"])
         .select("members", "probes")
     )
-    within = pages.where("size(members) > 1").selectExpr("members", "members AS probes")
-    return within.union(across).mapInArrow(partial(_link_pages, max_distance=max_distance), "a long, b long")
+
+
+def _links(searches: DataFrame, max_distance: int) -> DataFrame:
+    return searches.mapInArrow(partial(_link_pages, max_distance=max_distance), "a long, b long")
 
 
 def _lead_masks(max_distance: int, lead_blocks: int) -> np.ndarray:
@@ -83,15 +126,20 @@ def _cut_pages(batches: Iterator[pa.RecordBatch], page_size: int) -> Iterator[pa
 
     A page ``has_peers`` if its bucket may go on in another. A lone fingerprint without peers can link to nothing.
     """
-    for batch in (whole[at : at + page_size] for whole in batches for at in range(0, len(whole), page_size)):
+    for batch in filter(len, batches):
         lead, bucket, members = (batch[name].to_numpy() for name in ("lead", "bucket", "fingerprint"))
-        starts = np.append(0, 1 + np.flatnonzero((lead[1:] != lead[:-1]) | (bucket[1:] != bucket[:-1])))
+        crowd = batch["crowd"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        same_bucket = (lead[1:] == lead[:-1]) & (bucket[1:] == bucket[:-1])
+        runs = np.append(0, 1 + np.flatnonzero(~same_bucket | (crowd[1:] != crowd[:-1])))
+        starts = np.flatnonzero(ragged.ranges(0, np.diff(runs, append=len(members))) % page_size == 0)
         offsets = np.append(starts, len(members))
-        has_peers = (starts == 0) | (starts == starts[-1])
+        open_ends = np.concatenate([[True], same_bucket, [True]])[offsets]
+        has_peers = open_ends[:-1] | open_ends[1:]
         pages = pa.record_batch(
             {
                 "lead": lead[starts],
                 "bucket": bucket[starts],
+                "crowd": batch["crowd"].take(starts),
                 "first": members[starts],
                 "mask": np.bitwise_and.reduceat(members, starts) | ~np.bitwise_or.reduceat(members, starts),
                 "has_peers": has_peers,

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from playmart.llm import queries
+from playmart.llm import gray_index, queries
 from playmart.llm.components import component_roots
 from playmart.llm.gray_index import hamming_links
 from playmart.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -77,6 +77,24 @@ def test_a_dense_group_gives_a_few_links_for_each_fingerprint(spark):
     assert 1023 <= hamming_links(table, 4, lead_blocks=1).count() <= 5 * 1023
 
 
+def test_members_of_a_crowd_are_not_searched_for_one_another(spark, monkeypatch):
+    work, links = [], gray_index._links
+
+    def measured(searches, max_distance):
+        work.append(searches.selectExpr("zeroifnull(sum(size(members) * size(probes)))").first()[0])
+        return links(searches, max_distance)
+
+    monkeypatch.setattr(gray_index, "_links", measured)
+    crowd, other_crowd, stray = range(4096), range(0b11111 << 12, (0b11111 << 12) + 512), 0b11111 << 17
+    prints = [*crowd, *other_crowd, stray]
+    table = small_table(spark, [(value,) for value in prints], "fingerprint long")
+    found = component_roots(hamming_links(table, 4, lead_blocks=1, page_size=64))
+    assert tuples(found) == tuples((node, group[0]) for group in (crowd, other_crowd) for node in group[1:])
+    short_pages, all_others = work
+    assert short_pages <= 5 * 32 * len(prints)
+    assert all_others <= 5 * (len(crowd) * len(other_crowd) + len(prints))
+
+
 def test_components_of_long_paths_a_star_and_a_loop(spark):
     shuffled = random.Random(0).sample(range(100, 140), 40)
     links = [*zip(range(40), range(1, 41)), *zip(shuffled, shuffled[1:]), *((299, n) for n in range(200, 230)), (7, 7)]
