@@ -5,8 +5,8 @@ as the loss on the mix less the toxic part's. A flexible model drives that estim
 examples, so training turns back whenever it does (Kiryo, Niu, du Plessis and Sugiyama, "Positive-Unlabeled Learning
 with Non-Negative Risk Estimator", 2017).
 
-Spark finds the telling words and stems from counts over all documents, NumPy fits their weights on a bounded sample,
-and Spark scores every document.
+Spark finds the telling words and stems from counts over all distinct texts, NumPy fits a weight for each of them on a
+bounded sample, and Spark scores every document.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from playmart.llm import ragged
 from playmart.llm.counting import Units, count_units
-from playmart.llm.frames import doc_id, row_key, settle, text
+from playmart.llm.frames import doc_id, settle, text
 from playmart.llm.tasks import text_function
 from playmart.llm.texts import LOWER_CASE_UNPUNCTUATED, Words, eight_bytes_at, scramble
+from playmart.operators.joins import lookup
+from playmart.sources.scratch import release
 
 THRESHOLD = 0.5
 STEM_BYTES = 6
@@ -41,7 +43,6 @@ class TrainingSettings:
 
     max_positives: int = 20_000
     max_unlabelled: int = 100_000
-    max_features: int = 2_000
     min_evidence: float = 6.0
     """The log likelihood ratio by which a feature must lean towards the confirmed documents."""
     min_precision: float = 0.3
@@ -76,31 +77,43 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 1, against all of ``docs``.
 
-    Labels of 0 serve only to measure the ``prior``, unless that is given. Labels with a null are ignored, and an
-    id with several is toxic if any says so. Repeated documents all count. Samples are drawn by hashes of the rows,
-    so training can be repeated. Without a confirmed toxic document, the model scores everything 0.
+    Labels of 0 serve only to measure the ``prior``, unless that is given. Labels with a null or without a document
+    are ignored. Copies are no further evidence: each distinct text counts once, also in the prior, and is toxic if
+    any label of any copy says so. Samples are drawn by hashes of the texts, so training can be repeated. Without a
+    confirmed toxic document, the model scores everything 0.
     """
     marks = labels.select(doc_id(), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-    marks = settle(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    labelled, toxic = marks.agg(F.count("*"), F.count_if("toxic")).first()
+    any_toxic = F.max("toxic").alias("toxic")
+    rows = docs.select(doc_id(), text(), F.xxhash64(text()).alias("hash"))
+    marked = lookup(rows.drop("text"), marks.groupBy("doc_id").agg(any_toxic), ["doc_id"])
+    hashes = settle(marked.groupBy("hash").agg(F.count("*").alias("copies"), any_toxic))
+    documents, labelled, toxic = hashes.agg(F.count("*"), F.count("toxic"), F.count_if("toxic")).first()
     if prior is None:
         prior = toxic / labelled if 0 < toxic < labelled else DEFAULT_PRIOR
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
 
-    confirmed = settle(_sample(marks.where("toxic"), F.col("doc_id"), toxic, settings.max_positives))
-    rows = docs.select(doc_id(), text()).join(F.broadcast(confirmed), "doc_id", "left")
-    documents, positives = rows.agg(F.count("*"), F.count("toxic")).first()
+    key = F.col("hash")
+    confirmed = settle(_sample(hashes.where("toxic").drop("copies"), key, toxic, settings.max_positives))
+    positives = confirmed.count()
     if not positives:
+        release(hashes, confirmed)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
 
+    # Only the texts that repeat are grouped, so that the others can be counted where they are read.
+    rows = rows.drop("doc_id").join(F.broadcast(confirmed), "hash", "left")
+    repeated = settle(hashes.where("copies > 1").select("hash"))
+    originals = settle(lookup(rows, repeated, ["hash"], "semi").distinct())
+    rows = lookup(rows, repeated, ["hash"], "anti").unionByName(originals)
+
     features = _telling_features(rows, positives / documents, prior, settings)
     vector = text_function(partial(_vectors, features=features), "array<struct<place: int, value: double>>")
     samples = (
-        _sample(rows.where("toxic"), row_key(), positives, settings.max_positives, vector("text").alias("vector")),
-        _sample(docs, row_key(), documents, settings.max_unlabelled, vector(text()).alias("vector")),
+        _sample(rows.where("toxic"), key, positives, settings.max_positives, vector("text").alias("vector")),
+        _sample(rows, key, documents, settings.max_unlabelled, vector("text").alias("vector")),
     )
     positive, unlabelled = (sample.toArrow()["vector"].combine_chunks() for sample in samples)
+    release(hashes, confirmed, repeated, originals)
     return ToxicityModel(features, *fit_weights(positive, unlabelled, len(features), prior, settings))
 
 
@@ -163,7 +176,7 @@ def _sample(rows: DataFrame, key: Column, count: int, limit: int, column: Column
 
 
 def _telling_features(rows: DataFrame, confirmed_share: float, prior: float, settings: TrainingSettings) -> np.ndarray:
-    """The features that are in confirmed documents far more often than their spread over all documents explains."""
+    """All features that are in confirmed texts far more often than their spread over all texts explains."""
     counts = count_units(rows, Units(_distinct_features, "long"), {"documents": F.lit(True), "hits": F.col("toxic")})
     documents, hits = F.col("documents"), F.col("hits")
 
@@ -173,7 +186,7 @@ def _telling_features(rows: DataFrame, confirmed_share: float, prior: float, set
     evidence = surprise(hits, confirmed_share) + surprise(documents - hits, 1 - confirmed_share)
     precision = prior * hits / (documents * confirmed_share)
     telling = counts.where((precision > max(prior, settings.min_precision)) & (evidence >= settings.min_evidence))
-    return telling.orderBy(evidence.desc(), "unit").limit(settings.max_features).toArrow()["unit"].to_numpy()
+    return np.sort(telling.select("unit").toArrow()["unit"].to_numpy())
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:

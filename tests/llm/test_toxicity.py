@@ -44,6 +44,28 @@ def test_a_bounded_sample_of_confirmed_examples_and_a_prior_are_enough(spark):
     assert {row.doc_id for row in score_toxicity(docs, model).where("predicted = 1").collect()} == set(TOXIC)
 
 
+def rare_words(count):
+    return " ".join(f"q{n}" for n in range(count))
+
+
+def test_hundreds_of_copies_of_a_long_toxic_document_do_not_hide_the_insults(spark):
+    def trained_with(copies):
+        ids = range(1000, 1000 + copies)
+        docs = documents(spark, ROWS + [(n, f"{rare_words(2500)} dunkwit snarfle") for n in ids])
+        return train_toxicity(docs, labels(spark, LABELS + [(n, 1) for n in ids[::2]]))
+
+    once, copied = trained_with(1), trained_with(300)
+    caught = score_toxicity(documents(spark, ROWS[200:]), copied).where("predicted = 1")
+    assert {row.doc_id for row in caught.collect()} == {n for n in TOXIC if n >= 200}
+    assert np.array_equal(copied.features, once.features) and np.array_equal(copied.weights, once.weights)
+
+
+def test_every_telling_feature_gets_a_weight(spark):
+    rows = [(n, f"{text} {rare_words(2500 * (n in TOXIC))}") for n, text in ROWS]
+    model = train_toxicity(documents(spark, rows), labels(spark, LABELS))
+    assert len(model.weights) == len(model.features) >= 2500
+
+
 def test_odd_rows_and_labels_are_scored_and_clean_rows_stay_whole(spark):
     docs = documents(spark, ROWS + odd_rows())
     model = train_toxicity(docs, labels(spark, [*LABELS, (0, 0), (1, None), (None, 1), (8, 1), (5000, 1)]))
