@@ -99,9 +99,21 @@ def find_patterns(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
     return chain(_words(value, ranks), _dates(value), _repeats(value, ranks), _walks(value))
 
 
-def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
+def possible_words(value: str) -> Iterator[str]:
+    """Every string of letters that :func:`cheapest_segmentation` may look up for ``value``. Some come repeatedly."""
+    for spelling in _spellings(value):
+        for length in WORD_LENGTHS:
+            stretches = (spelling[start : start + length] for start in range(len(value) - length + 1))
+            yield from filter(str.isalpha, stretches)
+
+
+def _spellings(value: str) -> Iterable[str]:
     lowered = "".join(character.lower()[0] for character in value)
-    for spelling in dict.fromkeys([lowered, lowered.translate(LOOKALIKES)]):
+    return dict.fromkeys([lowered, lowered.translate(LOOKALIKES)])
+
+
+def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
+    for spelling in _spellings(value):
         for length in WORD_LENGTHS:
             for start in range(len(value) - length + 1):
                 if rank := ranks.get(word := spelling[start : start + length]):
