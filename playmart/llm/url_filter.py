@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from playmart.functions.aggregates import totals
 from playmart.llm.frames import settle
 from playmart.llm.word_spans import ascii_lower
 from playmart.operators.joins import lookup
+from playmart.sources.scratch import release
 
 # The most labels that a domain name can have.
 MAX_HOST_LABELS = 127
@@ -28,8 +30,6 @@ _PARENT = ["host", "template"]
 class TreeSettings:
     """How templates are formed and judged."""
 
-    max_depth: int = 6
-    """Segments below this depth become one wildcard, ``**``."""
     min_pages: int = 5
     """A segment with fewer pages under its parent is taken for a variable."""
     min_deviation: float = 2.5
@@ -55,7 +55,7 @@ def judge_urls(pages: DataFrame, bad: Column, rules: DataFrame, settings: TreeSe
     host = ascii_lower(F.regexp_extract(url, "://([^/?#]*)", 1))
     path = F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)
     rows = pages.select("page_id", host.alias("host"), path.alias("path"), bad.cast("boolean").alias("bad"))
-    rows = settle(rows.withColumn("shape", _shape(F.col("path"), settings.max_depth)))
+    rows = settle(rows.withColumn("shape", _shape(F.col("path"))))
 
     by_shape = lookup(_templates(rows, settings), _rules_by_host(rows, rules), ["host"])
     fitting = F.filter("rules", lambda rule: F.startswith(F.col("path"), rule["path"]))
@@ -76,10 +76,9 @@ def lacks_prose(html: Column, min_letters: int = 200, max_symbol_share: float =
     return (F.length(signs) - symbols < min_letters) | (symbols > max_symbol_share * F.length(signs))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
-    """A path with wildcards for what is variable on its face: long hex ids, numbers and great depth."""
-    shallow = F.regexp_replace(path, rf"(?s)\A((?:/[^/]*){{{max_depth}}})/.*", "$1/**")
-    without_ids = F.regexp_replace(shallow, r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}", "{id}")
+def _shape(path: Column) -> Column:
+    """A path with wildcards for what is variable on its face: long hex ids and numbers."""
+    without_ids = F.regexp_replace(path, r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}", "{id}")
     return F.regexp_replace(without_ids, "[0-9]+", "{n}")
 
 
@@ -106,16 +105,40 @@ def _templates(rows: DataFrame, settings: TreeSettings) -> DataFrame:
     hosts = shapes.groupBy("host").agg(_smoothed(F.lit(overall), settings).alias("purity"))
     shapes = lookup(shapes, hosts, ["host"]).withColumn("template", F.lit(""))
 
+    # A branch can only stand out under a node with enough pages, more than one shape and labels of both kinds.
+    pages, labelled, bad = (F.sum(name) for name in ("pages", "labelled", "bad"))
+    may_split = (pages >= settings.min_pages) & (F.count("*") > 1) & (bad > 0) & (bad < labelled)
+    growing = F.expr("remaining > 0 AND may_split")
+
     finished = []
-    for depth in range(1, settings.max_depth + 3):
+    for depth in count(1):
+        shapes = shapes.withColumn("remaining", F.size(F.split("shape", "/")) - depth)
         shapes = settle(shapes.withColumn("segment", F.get(F.split("shape", "/"), depth)))
-        finished.append(shapes.where("segment IS NULL").select("host", "shape", "template", "purity"))
-        shapes = shapes.where("segment IS NOT NULL")
+        nodes = shapes.where("remaining > 0").groupBy(*_PARENT).agg(may_split.alias("may_split"))
+        level, shapes = shapes, settle(lookup(shapes, nodes, _PARENT))
+        release(level)
+        finished.append(shapes.where(~growing))
+        shapes = shapes.where(growing).drop("may_split")
         if shapes.isEmpty():
-            break
+            return _wildcard_tails(reduce(DataFrame.unionByName, finished), settings)
         shapes = lookup(shapes.drop("purity"), _children(shapes, settings), [*_PARENT, "segment"])
         shapes = shapes.withColumn("template", F.concat_ws("/", "template", "child")).drop("child")
-    return reduce(DataFrame.union, finished)
+
+
+def _wildcard_tails(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Finish the nodes that cannot split. Their ``remaining`` levels are all wildcards, and are smoothed in one go."""
+
+    def smooth(prior: Column, level: Column) -> Column:
+        return (level["bad"] + settings.smoothing * prior) / (level["labelled"] + settings.smoothing)
+
+    ends = shapes.groupBy(*_PARENT, "remaining").agg(F.max("purity").alias("purity"), *totals("labelled", "bad"))
+    levels = ends.where("remaining > 0").withColumn("level", F.explode(F.sequence(F.lit(1), "remaining")))
+    levels = levels.groupBy(*_PARENT, "level").agg(*totals("labelled", "bad"))
+    chains = levels.groupBy(*_PARENT).agg(F.expr("sort_array(collect_list(struct(level, labelled, bad))) AS levels"))
+    purity = F.coalesce(F.aggregate(F.slice("levels", 1, F.col("remaining")), "purity", smooth), "purity")
+    ends = lookup(ends, chains, _PARENT).select(*_PARENT, "remaining", purity.alias("purity"))
+    template = F.expr("concat(template, repeat('/*', remaining)) AS template")
+    return lookup(shapes.drop("purity"), ends, [*_PARENT, "remaining"]).select("host", "shape", template, "purity")
 
 
 def _children(shapes: DataFrame, settings: TreeSettings) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import queries
@@ -70,6 +71,26 @@ def test_unlabelled_pages_follow_their_template_unless_a_rule_fits(spark):
     ]
 
 
+def test_sections_that_differ_only_deep_in_the_path_get_their_own_verdicts(spark):
+    pages = [
+        (n, f"http://a.org/a/b/c/d/e/f/{section}/{n}", section == "spam" if n % 2 else None)
+        for section in ("docs", "news", "spam")
+        for n in range(40)
+    ]
+    assert tuples(judge(spark, pages).selectExpr("split(path, '/')[7]", "template", "verdict").distinct()) == [
+        ("docs", "/*/*/*/*/*/*/*/*", "allow"),
+        ("news", "/*/*/*/*/*/*/*/*", "allow"),
+        ("spam", "/*/*/*/*/*/*/spam/*", "block"),
+    ]
+
+
+def test_a_tail_that_cannot_split_is_smoothed_at_every_level_however_long(spark):
+    pages = [(0, "http://a.org", False), (1, "http://a.org/x", False), (2, "http://a.org/x/x", True)]
+    judged = sorted(judge(spark, [*pages, (3000, "http://a.org" + "/x" * 3000, True)]).collect())
+    assert [row.template for row in judged] == ["/*" * depth for depth in (0, 1, 2, 3000)]
+    assert [row.purity for row in judged] == pytest.approx([1 / 2, 4 / 7, 5 / 7, 1])
+
+
 def test_pages_without_prose_are_told_by_their_visible_text(spark):
     text = prose(1, 80)
     pages = [
