@@ -25,6 +25,10 @@ class Folder:
         """The folder's full address, with the scheme that Spark would assume."""
         return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toString()
 
+    def is_file(self) -> bool:
+        """Whether a single file stands in the folder's place."""
+        return self._system.getFileStatus(self._hadoop_path(self.path)).isFile()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or subfolder of this name."""
         return self._system.exists(self._at(name))

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.sources.files import Folder
+
 
 def read_layouts(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The rows of each group of files with equal schemas, as stored, under the name of the group's first file.
@@ -44,7 +46,9 @@ def read_layouts_of(spark: SparkSession, path: str, files: set[str]) -> dict[str
 
 
 def _read_groups(spark: SparkSession, path: str, groups: list[list[str]]) -> dict[str, DataFrame]:
-    return {group[0]: spark.read.option("basePath", path).parquet(*map(_as_pattern, group)) for group in groups}
+    # Partition columns are taken from the folders below the base path, which Spark does not allow to be a file.
+    options = {} if Folder(spark, path).is_file() else {"basePath": path}
+    return {group[0]: spark.read.options(**options).parquet(*map(_as_pattern, group)) for group in groups}
 
 
 def _group_by_schema(spark: SparkSession, files: list[str]) -> list[list[str]]:

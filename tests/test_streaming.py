@@ -1,5 +1,6 @@
 """Streams reach the batch result however the rows are split, and across a crash."""
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -8,12 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from playmart.definitions import sql_definition
 from playmart.sources.files import Folder
-from playmart.sources.readers import read_source
+from playmart.sources.readers import SchemaError, read_source
 from playmart.sources.schemas import PBP
 from playmart.sources.tables import Table
 from playmart.streaming import feeds, live_tables, queries
-from tests.leagues import play
-from tests.support import arrow_table, assert_matches_sql
+from tests.leagues import play, throw
+from tests.support import arrow_table, assert_matches_sql, write_sources
 
 STREAMS = {
     "distinct_plays": ("pbp", "pbp", live_tables.keep_plays, Table.read),
@@ -97,3 +98,22 @@ def test_a_live_table_can_be_read_before_anything_arrives(spark, tmp_path):
     (tmp_path / "pbp.parquet").mkdir()
     fact = queries.stream_team_game(spark, str(tmp_path))
     assert "epa_per_play" in fact.columns and fact.collect() == []
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (queries.stream_load_plays, "epa", 0.5),
+    ],
+)
+def test_a_source_that_is_a_single_file_can_be_streamed(spark, tmp_path, job, column, expected):
+    noon = datetime.datetime(2024, 9, 8, 12, tzinfo=datetime.UTC)
+    revision = throw("Q", epa=1.5, revision_id=1, revised_at=noon, is_deleted=False)
+    folder = write_sources(tmp_path, pbp=[throw("Q", epa=0.5, time_of_day=noon)] * 2, pbp_revisions=[revision] * 2)
+    assert [row[column] for row in job(spark, folder).collect()] == [expected]
+
+
+def test_a_single_file_that_lost_a_column_is_not_streamed(spark, tmp_path):
+    pq.write_table(arrow_table([play()], PBP).drop_columns(["epa"]), tmp_path / "pbp.parquet")
+    with pytest.raises(SchemaError, match="missing columns: epa in"):
+        feeds.read_feed(spark, str(tmp_path), "pbp")
