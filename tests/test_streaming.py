@@ -107,6 +107,7 @@ def test_a_live_table_can_be_read_before_anything_arrives(spark, tmp_path):
         (queries.stream_team_game, "plays", 2),
         (queries.stream_passer_totals, "passing_epa", 1.0),
         (queries.stream_revision_upsert, "epa", 1.5),
+        (queries.stream_feed_health, "row_count", 2),
     ],
 )
 def test_a_source_that_is_a_single_file_can_be_streamed(spark, tmp_path, job, column, expected):
