@@ -17,6 +17,8 @@ QUERY_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Both sides keep several batches outside the heap while rows pass to Python, and larger ones are no faster.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # A writing task keeps a file open per season. Otherwise it would first sort all of its rows, and spill them.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 STARTUP_DEFAULTS = {

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from playmart.operators.concurrency import side_by_side
 from playmart.operators.joins import lookup
 from playmart.operators.keys import within_range_of
+from playmart.session import apply_query_defaults
 from playmart.sources.files import Folder
 from playmart.sources.readers import SchemaError
 
@@ -35,6 +36,11 @@ from playmart.sources.readers import SchemaError
 FILE_ROWS = 1_000_000
 SMALL_PART_BYTES = 16 * 2**20
 
+_PARQUET_OPTIONS = {
+    # A task holds one row group in memory for each season that it writes.
+    "parquet.block.size": 16 * 2**20,
+}
+
 
 class MissingTableError(LookupError):
     """No version of the table has been published."""
@@ -94,8 +100,9 @@ class Table:
         Rows that come out of a shuffle are scattered over all tasks, and each task would write a
         sliver of every season. ``rebalance`` regroups them into full files, still splitting large
         seasons over many tasks, and keeps a game's rows together. Rows that stream straight from
-        files do not need it.
+        files do not need it, and are neither shuffled nor sorted.
         """
+        apply_query_defaults(rows.sparkSession)
         load = f"load_id={uuid.uuid4().hex}"
         self._files.make(f"data/{load}")
         self._unpublished.add(load)
@@ -103,7 +110,7 @@ class Table:
             order = [name for name in ("season", "game_id") if name in rows.columns]
             rows = rows.hint("rebalance", *self._partitions).sortWithinPartitions(*order)
         writer = rows.write.partitionBy(*self._partitions).option("maxRecordsPerFile", self._file_rows)
-        writer.parquet(f"{self.path}/data/{load}", mode="append")
+        writer.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/data/{load}", mode="append")
         return Snapshot(rows.schema, self._folders_of(load))
 
     def discard_staged(self) -> None:
