@@ -39,6 +39,9 @@ SMALL_PART_BYTES = 16 * 2**20
 _PARQUET_OPTIONS = {
     # A task holds one row group in memory for each season that it writes.
     "parquet.block.size": 16 * 2**20,
+    # Every kept version is a full copy. At this level, Zstandard is as fast as Snappy and makes smaller files.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
 }
 
 

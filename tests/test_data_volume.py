@@ -24,3 +24,13 @@ def test_seasons_are_written_without_sorting_the_plays(spark, tmp_path):
     session.read.parquet(str(load)).createTempView("stored")
     plan = session.sql("EXPLAIN INSERT INTO stored SELECT * FROM stored").first().plan
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_a_stored_version_is_smaller_than_plain_parquet(spark, tmp_path):
+    def size(folder):
+        return sum(file.stat().st_size for file in (tmp_path / folder).rglob("*.parquet"))
+
+    described = plays(spark).withColumn("play_desc", F.expr("concat('R runs up the middle on play ', play_id)"))
+    Table(spark, str(tmp_path / "table")).replace(described)
+    described.write.parquet(str(tmp_path / "plain"))
+    assert size("table") < 0.9 * size("plain")
