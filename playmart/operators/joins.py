@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most this many 64-bit words. With three million keys, about one row in fifty passes in vain.
+FILTER_WORDS = 2**19
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key. A null key matches a null key.
@@ -21,6 +24,33 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without shuffling them, into those that may match a row of ``keys`` and those that cannot.
+
+    A Bloom filter of the keys is broadcast, which stays small however many they are. Each part reads ``rows`` and
+    ``keys`` for itself. A column whose types differ between the two would hash differently, and is not used.
+    """
+    alike = [f"`{name}`" for name, kind in keys.dtypes if (name, kind) in rows.dtypes]
+    digest = f"xxhash64({', '.join(alike) or 0})"
+    word = f"pmod({digest}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 46, 52))
+    words = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    passes = F.expr(f"{word} = _word AND (({bits}) | _bits) = _bits")
+    return rows.join(words, passes, "semi"), rows.join(words, passes, "anti")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys`` in all of its columns, as in :func:`lookup`. Few others are shuffled."""
+    candidates, _ = sift(rows, keys)
+    return lookup(candidates, keys, keys.columns, "semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`with_keys` leaves out. Few are shuffled, even if ``keys`` is too large to broadcast."""
+    candidates, others = sift(rows, keys)
+    return others.union(lookup(candidates, keys, keys.columns, "anti"))
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, on: Sequence[str], time: str) -> DataFrame:
     """Give each row the other columns of its key's latest ``history`` row at or before its ``time``.
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playmart.operators.concurrency import side_by_side
-from playmart.operators.joins import lookup
+from playmart.operators.joins import with_keys, without_keys
 from playmart.operators.keys import within_range_of
 from playmart.session import apply_query_defaults
 from playmart.sources.files import Folder
@@ -161,9 +161,9 @@ class Table:
         writes = {"new": rows}
         if touched:
             stored = self.read(Snapshot(current.schema, touched))
-            writes["kept"] = lookup(stored, keys, keys.columns, "anti")
+            writes["kept"] = without_keys(stored, keys)
             if combine:
-                writes["new"] = combine(lookup(stored, keys, keys.columns, "semi").unionByName(rows))
+                writes["new"] = combine(with_keys(stored, keys).unionByName(rows))
         staged = side_by_side(self.spark, lambda name: self.stage(writes[name], rebalance=name == "new"), writes)
         added = [part for snapshot in staged.values() for part in snapshot.parts]
         self._commit(current, current.schema, self._without(current.parts, touched) + added, batch_id)
@@ -258,7 +258,7 @@ class Table:
         if not snapshot.parts:
             return ()
         stored = self._scan(snapshot.schema, snapshot.parts).select(*keys.columns, "_metadata.file_path")
-        files = lookup(within_range_of(stored, keys), keys, keys.columns, "semi").select("file_path").distinct()
+        files = with_keys(within_range_of(stored, keys), keys).select("file_path").distinct()
         return tuple(sorted(path[path.rindex("load_id=") :] for (path,) in files.collect()))
 
     def _commit(

@@ -1,12 +1,19 @@
 """Whole plays are shuffled, sorted and stored no more than a job needs."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators import joins
+from playmart.plans.corrections import merge_revisions
 from playmart.sources.tables import Table
-from tests.leagues import rush
-from tests.support import frame
+from tests.leagues import revision, rush
+from tests.support import frame, settings
 
 PLAYS = 2000
+REVISIONS = [
+    revision(1, 1, rush("R", game_id="G0", season=2023, play_id=0.0, yards_gained=7.0)),
+    revision(2, 1, rush("R", game_id="G1", season=2024, play_id=1.0), withdrawn=True),
+]
 
 
 def plays(spark):
@@ -16,6 +23,43 @@ def plays(spark):
     return numbered.withColumns({name: F.expr(value) for name, value in values.items()}).drop("id")
 
 
+def shuffled_rows(result, column):
+    """How many rows with this column pass through shuffles while ``result`` is computed."""
+
+    def below(step):
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(step.plan())
+        counts = name == "Exchange" and f"{column}#" in step.output().toString()
+        own = step.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(step.children().apply(n)) for n in range(step.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Joins are planned as they are for large tables."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@pytest.fixture
+def shuffled_plays(monkeypatch):
+    """For each write to a table during a test, the whole plays that are shuffled on the way."""
+    counts, stage = [], Table.stage
+
+    def counting_stage(table, rows, **options):
+        counts.append(shuffled_rows(rows, "yards_gained"))
+        return stage(table, rows, **options)
+
+    monkeypatch.setattr(Table, "stage", counting_stage)
+    return counts
+
+
 def test_seasons_are_written_without_sorting_the_plays(spark, tmp_path):
     session = spark.newSession()
     table = Table(session, str(tmp_path), by_season=True)
@@ -34,3 +78,22 @@ def test_a_stored_version_is_smaller_than_plain_parquet(spark, tmp_path):
     Table(spark, str(tmp_path / "table")).replace(described)
     described.write.parquet(str(tmp_path / "plain"))
     assert size("table") < 0.9 * size("plain")
+
+
+def test_a_merge_does_not_shuffle_the_plays_that_it_keeps(spark, warehouse, no_broadcasts, shuffled_plays):
+    warehouse.raw("pbp").replace(plays(spark))
+    merge_revisions(warehouse, frame(spark, "pbp_revisions", REVISIONS))
+    stored = warehouse.raw("pbp").read()
+    assert (stored.count(), stored.where("yards_gained = 7").count()) == (PLAYS - 1, 1)
+    assert sum(shuffled_plays) < 10
+
+
+@pytest.mark.parametrize(("words", "kind"), [(joins.FILTER_WORDS, "bigint"), (1, "bigint"), (1, "int")])
+def test_rows_are_parted_exactly_however_full_the_filter_is(spark, monkeypatch, words, kind):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    numbers, wanted = [None, *range(200)] * 2, [None, 3, *range(0, 300, 3)]
+    rows = frame(spark, "n bigint", [{"n": n} for n in numbers])
+    keys = frame(spark, f"n {kind}", [{"n": n} for n in wanted])
+    for part, matches in ((joins.with_keys, True), (joins.without_keys, False)):
+        found = [row.n for row in part(rows, keys).collect()]
+        assert sorted(found, key=str) == sorted((n for n in numbers if (n in wanted) == matches), key=str)
