@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import named
 from playmart.marts import player_game
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, without_keys
 from playmart.operators.keys import first_per_key
 from playmart.sources.schemas import PLAY
 
@@ -27,7 +27,7 @@ def revised_plays(winners: DataFrame) -> DataFrame:
 
 def apply_revisions(plays: DataFrame, revisions: DataFrame) -> DataFrame:
     """The staged plays after corrections. A revision replaces or withdraws all rows of its play."""
-    unrevised = lookup(plays.select(*PLAY.names), revisions.select(*PLAY_KEY).distinct(), PLAY_KEY, "anti")
+    unrevised = without_keys(plays.select(*PLAY.names), revisions.select(*PLAY_KEY).distinct())
     return unrevised.unionByName(revised_plays(winning_revisions(revisions)))
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.marts.revisions import apply_revisions
 from playmart.operators import joins
 from playmart.plans.corrections import merge_revisions
 from playmart.sources.tables import Table
@@ -97,3 +98,9 @@ def test_rows_are_parted_exactly_however_full_the_filter_is(spark, monkeypatch,
     for part, matches in ((joins.with_keys, True), (joins.without_keys, False)):
         found = [row.n for row in part(rows, keys).collect()]
         assert sorted(found, key=str) == sorted((n for n in numbers if (n in wanted) == matches), key=str)
+
+
+def test_corrected_plays_are_loaded_without_shuffling_the_others(spark, warehouse, no_broadcasts):
+    corrected = apply_revisions(warehouse.raw("pbp").replace(plays(spark)), frame(spark, "pbp_revisions", REVISIONS))
+    assert (corrected.count(), corrected.where("yards_gained = 7").count()) == (PLAYS - 1, 1)
+    assert shuffled_rows(corrected, "yards_gained") < 10
