@@ -20,7 +20,7 @@ from playmart.marts.revisions import PLAY_KEY, apply_revisions, revised_plays, t
 from playmart.marts.staging import stg_pbp
 from playmart.marts.team_game import fct_team_game
 from playmart.operators.concurrency import side_by_side
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, with_keys
 from playmart.operators.keys import within_range_of
 from playmart.plans.load import replace_plays
 from playmart.quality.checks import RowCheck, Tables
@@ -87,7 +87,7 @@ def _built(table: Table) -> Table:
 
 
 def _plays_of(plays: DataFrame, games: DataFrame) -> DataFrame:
-    return lookup(around_games(plays, games), games, ["game_id"], "semi")
+    return with_keys(around_games(plays, games), games)
 
 
 def _check_games(games: DataFrame, models: Tables) -> DataFrame:

@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.marts.player_game import fct_player_game
 from playmart.marts.revisions import apply_revisions
+from playmart.marts.team_game import fct_team_game
 from playmart.operators import joins
-from playmart.plans.corrections import merge_revisions
+from playmart.plans import corrections
+from playmart.plans.corrections import apply_corrections, merge_revisions
+from playmart.sources.scratch import pin
 from playmart.sources.tables import Table
 from tests.leagues import revision, rush
 from tests.support import frame, settings
@@ -104,3 +108,14 @@ def test_corrected_plays_are_loaded_without_shuffling_the_others(spark, warehous
     corrected = apply_revisions(warehouse.raw("pbp").replace(plays(spark)), frame(spark, "pbp_revisions", REVISIONS))
     assert (corrected.count(), corrected.where("yards_gained = 7").count()) == (PLAYS - 1, 1)
     assert shuffled_rows(corrected, "yards_gained") < 10
+
+
+def test_only_corrected_games_are_shuffled_to_rebuild_a_fact(spark, warehouse, no_broadcasts, monkeypatch):
+    stored, counts = warehouse.raw("pbp").replace(plays(spark)), []
+    for define in (fct_player_game, fct_team_game):
+        warehouse.mart(define.__name__).create(define(stored).schema)
+    monkeypatch.setattr(corrections, "pin", lambda rows: counts.append(shuffled_rows(rows, "success")) or pin(rows))
+    far_apart = [revision(n, 1, rush("R", game_id=f"G{n}", season=2023, play_id=float(n))) for n in (0, 8)]
+    apply_corrections(warehouse, frame(spark, "pbp_revisions", far_apart))
+    assert dict(warehouse.mart("fct_team_game").read().select("game_id", "plays").collect()) == {"G0": 100, "G8": 100}
+    assert max(counts) == 200
