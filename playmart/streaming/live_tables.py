@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playmart.analytics.passers import passer_totals
@@ -11,7 +12,7 @@ from playmart.marts import team_game
 from playmart.marts.dimensions import rostered_players
 from playmart.marts.revisions import PLAY_KEY, winning_revisions
 from playmart.marts.staging import stg_pbp
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, sift
 from playmart.operators.keys import within_range_of
 from playmart.quality.feed_health import HOURLY_COUNTS, WATCHED_COLUMNS, hourly_health
 from playmart.sources.scratch import pin
@@ -29,13 +30,9 @@ def keep_plays(feed: Feed, table: Table) -> DataStreamWriter:
     table.create(plays.rows.schema)
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
-        arrived = batch.distinct()
-        if table.snapshot().parts:
-            arrived = pin(arrived)
-            keys = arrived.select("season", *PLAY_KEY)
-            stored = lookup(within_range_of(table.read(), keys), keys, keys.columns, "semi")
-            arrived = lookup(arrived, stored, batch.columns, "anti")
-        table.append(arrived, rebalance=True)
+        keys = batch.select("season", *PLAY_KEY)
+        stored = within_range_of(table.read(), keys) if table.snapshot().parts else batch.limit(0)
+        table.append(_unseen(batch, stored))
 
     return feed_table(plays, table, append_new)
 
@@ -90,3 +87,18 @@ def keep_feed_health(feed: Feed, schedules: DataFrame, rosters: DataFrame, table
     watched = feed.transform(lambda plays: plays.select(*WATCHED_COLUMNS))
     table.create(count(watched.rows).schema)
     return feed_table(watched, table, accumulate(table, ["hour_start"], add_up, summarize=count))
+
+
+def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of ``arrived`` that are not among the ``stored`` ones.
+
+    A row whose hash occurs once has no copy, and passes without a shuffle. Only the others are compared in full.
+    """
+    # ``distinct`` turns -0.0 into 0.0. So does adding zero, for the rows that do not go through it.
+    arrived = arrived.withColumns({name: F.col(name) + 0.0 for name, kind in arrived.dtypes if kind == "double"})
+    hashed, known = (rows.withColumn("_hash", F.xxhash64(*arrived.columns)) for rows in (arrived, stored))
+    uses = hashed.select("_hash").union(known.select("_hash")).groupBy("_hash").count()
+    repeated = pin(uses.where("count > 1").select("_hash"))
+    suspects, singles = sift(hashed, repeated)
+    originals, _ = sift(known, repeated)
+    return singles.union(lookup(suspects.distinct(), originals, hashed.columns, "anti")).drop("_hash")

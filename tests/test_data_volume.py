@@ -11,6 +11,7 @@ from playmart.plans import corrections
 from playmart.plans.corrections import apply_corrections, merge_revisions
 from playmart.sources.scratch import pin
 from playmart.sources.tables import Table
+from playmart.streaming.queries import stream_load_plays
 from tests.leagues import revision, rush
 from tests.support import frame, settings
 
@@ -119,3 +120,10 @@ def test_only_corrected_games_are_shuffled_to_rebuild_a_fact(spark, warehouse, n
     apply_corrections(warehouse, frame(spark, "pbp_revisions", far_apart))
     assert dict(warehouse.mart("fct_team_game").read().select("game_id", "plays").collect()) == {"G0": 100, "G8": 100}
     assert max(counts) == 200
+
+
+def test_a_stream_shuffles_only_the_plays_that_were_sent_again(spark, tmp_path, shuffled_plays):
+    plays(spark).union(plays(spark).where("play_id < 3")).write.parquet(str(tmp_path / "pbp.parquet"))
+    stored = stream_load_plays(spark, str(tmp_path))
+    assert sorted(row.play_id for row in stored.select("play_id").collect()) == list(range(PLAYS))
+    assert sum(shuffled_plays) < 10
