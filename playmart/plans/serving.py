@@ -92,7 +92,9 @@ class Reports:
             if "game_id" not in columns:
                 return f"{figures}, bigint({0 if 'season' in columns else 'NULL'}) FROM {model.name}"
             return f"""
-                {figures}, count(game_id) - count(scheduled) FROM {model.name}
+                {label}, coalesce(sum(n), 0), max(season),
+                    coalesce(sum(n) FILTER (WHERE game_id IS NOT NULL AND scheduled IS NULL), 0)
+                FROM (SELECT game_id, count(*) AS n, max(season) AS season FROM {model.name} GROUP BY game_id)
                 LEFT JOIN (SELECT DISTINCT game_id AS scheduled FROM stg_schedules) ON game_id = scheduled
             """
 

@@ -7,7 +7,7 @@ from playmart.marts.player_game import fct_player_game
 from playmart.marts.revisions import apply_revisions
 from playmart.marts.team_game import fct_team_game
 from playmart.operators import joins
-from playmart.plans import corrections
+from playmart.plans import corrections, serving
 from playmart.plans.corrections import apply_corrections, merge_revisions
 from playmart.sources.scratch import pin
 from playmart.sources.tables import Table
@@ -127,3 +127,13 @@ def test_a_stream_shuffles_only_the_plays_that_were_sent_again(spark, tmp_path,
     stored = stream_load_plays(spark, str(tmp_path))
     assert sorted(row.play_id for row in stored.select("play_id").collect()) == list(range(PLAYS))
     assert sum(shuffled_plays) < 10
+
+
+def test_the_inventory_joins_games_and_not_plays_to_the_schedule(spark, warehouse, no_broadcasts, monkeypatch):
+    warehouse.raw("pbp").replace(plays(spark).replace("G1", None, "game_id"))
+    warehouse.raw("schedules").replace(frame(spark, "schedules", [{"game_id": "G0", "season": 2023}] * 2))
+    counts = []
+    monkeypatch.setattr(serving, "pin", lambda rows: counts.append(shuffled_rows(rows, "game_id")) or pin(rows))
+    found = serving.Reports(warehouse).inventory().where("model = 'stg_pbp'").first()
+    assert found == ("stg_pbp", "view", PLAYS, 2024, PLAYS - 200)
+    assert sum(counts) < 100
