@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from playmart.functions.aggregates import named
 from playmart.learning.evaluation import LAST_TRAINING_WEEK
 from playmart.marts.filters import played_games
-from playmart.marts.play_order import look_ahead
+from playmart.marts.play_order import LookAhead, game_by_game
 from playmart.marts.revisions import PLAY_KEY
 from playmart.operators.keys import first_per_key
 from playmart.operators.logistic import LogisticModel, fit_logistic
-from playmart.sources.scratch import pin
+from playmart.sources.scratch import spool
 
 # A touchdown counts as six points plus the value of the try that follows it.
 TRY_VALUE = 1
@@ -71,22 +71,26 @@ def play_outcomes(raw_plays: DataFrame, schedules: DataFrame) -> DataFrame:
     final_scores = played_games(schedules).selectExpr(
         "game_id", "named_struct('team', upper(home_team), 'lead', double(home_score) - away_score) AS final_board"
     )
-    followed = look_ahead(_snaps(raw_plays), ["game_id"], ["play_id"], next_board="board", next_snap="snap")
-    scored = (
-        followed.join(final_scores, "game_id", "left")
-        .withColumn("board_after", F.coalesce("next_board", "final_board"))
-        .withColumn("swing", F.expr("if(board_after.team = team, 1, -1) * board_after.lead - board.lead"))
-        .withColumn("points", F.expr(_POINTS))
-        .withColumn("score", F.expr("if(points IS NULL, NULL, struct(team, half, points))"))
-        .drop("board", "next_board", "final_board", "board_after")
-    )
-    next_score = "if(upcoming.half = half, if(upcoming.team = team, 1, -1) * upcoming.points, 0)"
-    return (
-        look_ahead(scored, ["game_id"], ["play_id"], later_score="score")
-        .withColumn("upcoming", F.coalesce("score", "later_score"))
-        .withColumn("next_score", F.expr(f"if(is_try, NULL, {next_score})"))
-        .drop("score", "later_score", "upcoming")
-    )
+
+    def outcomes(snaps: DataFrame, look_ahead: LookAhead) -> DataFrame:
+        followed = look_ahead(_once(snaps), ["game_id"], ["play_id"], next_board="board", next_snap="snap")
+        scored = (
+            followed.join(final_scores, "game_id", "left")
+            .withColumn("board_after", F.coalesce("next_board", "final_board"))
+            .withColumn("swing", F.expr("if(board_after.team = team, 1, -1) * board_after.lead - board.lead"))
+            .withColumn("points", F.expr(_POINTS))
+            .withColumn("score", F.expr("if(points IS NULL, NULL, struct(team, half, points))"))
+            .drop("board", "next_board", "final_board", "board_after")
+        )
+        next_score = "if(upcoming.half = half, if(upcoming.team = team, 1, -1) * upcoming.points, 0)"
+        return (
+            look_ahead(scored, ["game_id"], ["play_id"], later_score="score")
+            .withColumn("upcoming", F.coalesce("score", "later_score"))
+            .withColumn("next_score", F.expr(f"if(is_try, NULL, {next_score})"))
+            .drop("score", "later_score", "upcoming")
+        )
+
+    return game_by_game(_snaps(raw_plays), outcomes)
 
 
 def expected_points(
@@ -98,7 +102,7 @@ def expected_points(
     conversion try is valued apart, as the points that it made minus its usual worth.
     """
     is_test = F.expr(f"week IS NULL OR week > {last_training_week}")
-    plays = pin(play_outcomes(raw_plays, schedules).withColumn("is_test", is_test))
+    plays = spool(play_outcomes(raw_plays, schedules).withColumn("is_test", is_test))
     # Fitting the next score as a fraction of its range keeps every estimate within a touchdown either way.
     model = fit_logistic(
         plays.where("NOT is_test AND NOT is_try").select("next_score", "snap.situation.*"),
@@ -129,7 +133,7 @@ def expected_points(
 
 
 def _snaps(raw_plays: DataFrame) -> DataFrame:
-    """Each play once, with its offense and half recovered from other columns where they are missing.
+    """Each play with its offense and half recovered from other columns where they are missing.
 
     ``team`` and ``kind`` are the offense and the play type without slips of case, which would otherwise
     look like a change of possession. ``board`` is the lead before the play, and whose it is.
@@ -145,7 +149,7 @@ def _snaps(raw_plays: DataFrame) -> DataFrame:
             is_try="lower(trim(play_type)) <=> 'extra_point' OR two_point_attempt <=> 1",
         ),
     )
-    snaps = tidied.where("team IS NOT NULL").select(
+    return tidied.where("team IS NOT NULL").select(
         *PLAY_KEY,
         "season",
         "week",
@@ -163,6 +167,10 @@ def _snaps(raw_plays: DataFrame) -> DataFrame:
             delivered_epa="epa",
         ),
     )
+
+
+def _once(snaps: DataFrame) -> DataFrame:
+    """One row for each play, however often it was delivered."""
     most_complete = [F.desc_nulls_last(name) for name in snaps.columns if name not in PLAY_KEY]
     return first_per_key(snaps, PLAY_KEY, most_complete)
 

@@ -2,19 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.bands import log_band
-from playmart.operators.sequences import with_following
+from playmart.operators.joins import sift
+from playmart.operators.sequences import next_present, with_following
+from playmart.sources.scratch import pin
 
 # However far a game's play ids run, a stretch spans about a hundredth of their range at most.
 STRETCHES_PER_DOUBLING = 64
+# About as many plays as one task is given to sort.
+TASK_PLAYS = 200_000
+
+LookAhead = Callable[..., DataFrame]
 
 
 def look_ahead(plays: DataFrame, key: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
     """Add the next value of some columns within a game or a drive. ``order`` begins with the play id."""
     stretches = plays.withColumn("stretch", log_band(F.col("play_id"), STRETCHES_PER_DOUBLING))
     return with_following(stretches, key, ["stretch"], order, values).drop("stretch")
+
+
+def game_by_game(plays: DataFrame, derive: Callable[[DataFrame, LookAhead], DataFrame]) -> DataFrame:
+    """Apply ``derive``, which works within games, to all plays. It is given whole games and its :func:`look_ahead`.
+
+    A game goes to one task, so that all of ``derive``'s windows and joins share a single shuffle. Games that are too
+    long for a task, or whose plays lack a key, are cut into stretches instead, at several shuffles for each look.
+    """
+    sizes = pin(plays.groupBy("game_id").agg(F.count("*").alias("plays"), F.expr("count(game_id, play_id) AS keyed")))
+    faulty = sizes.where(f"plays > {TASK_PLAYS} OR keyed < plays").select("game_id")
+    total = sizes.agg(F.sum("plays")).first()[0] or 0
+    tasks = max(plays.sparkSession.sparkContext.defaultParallelism, total // TASK_PLAYS + 1)
+    if faulty.isEmpty():
+        return derive(plays.repartition(tasks, "game_id"), _look_ahead_in_task)
+    cut, whole = sift(plays, faulty)
+    return derive(whole.repartition(tasks, "game_id"), _look_ahead_in_task).unionByName(derive(cut, look_ahead))
+
+
+def _look_ahead_in_task(plays: DataFrame, key: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
+    return plays.withColumns({name: next_present(column, key, order) for name, column in values.items()})

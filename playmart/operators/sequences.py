@@ -17,6 +17,13 @@ from playmart.operators.joins import lookup
 from playmart.sources.scratch import pin
 
 
+def next_present(column: str, partition: Sequence[str], by: Sequence[str]) -> Column:
+    """The next non-null value of ``column`` within a partition that is small enough for one task."""
+    # Sorted backwards, the frame only grows, which Spark evaluates in a single pass.
+    later = Window.partitionBy(*partition).orderBy(*map(F.desc, by)).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(column, ignorenulls=True).over(later)
+
+
 def with_following(
     rows: DataFrame, key: Sequence[str], slices: Sequence[str], order: Sequence[str], values: Mapping[str, str]
 ) -> DataFrame:
@@ -25,12 +32,6 @@ def with_following(
     The sequence runs by ``slices`` and then ``order``, which together must tell a key's rows apart.
     None of these columns may be null.
     """
-
-    def next_present(column: str, partition: Sequence[str], by: Sequence[str]) -> Column:
-        # Sorted backwards, the frame only grows, which Spark evaluates in a single pass.
-        later = Window.partitionBy(*partition).orderBy(*map(F.desc, by)).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(column, ignorenulls=True).over(later)
-
     piece = [*key, *slices]
     within_piece = {name: next_present(column, piece, order) for name, column in values.items()}
     rows = pin(rows)

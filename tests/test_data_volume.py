@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.learning.expected_points import play_outcomes
+from playmart.marts import play_order
 from playmart.marts.player_game import fct_player_game
 from playmart.marts.revisions import apply_revisions
 from playmart.marts.team_game import fct_team_game
@@ -13,7 +15,7 @@ from playmart.sources.scratch import pin
 from playmart.sources.tables import Table
 from playmart.streaming.queries import stream_load_plays
 from tests.leagues import revision, rush
-from tests.support import frame, settings
+from tests.support import assert_same_rows, frame, records, settings
 
 PLAYS = 2000
 REVISIONS = [
@@ -137,3 +139,18 @@ def test_the_inventory_joins_games_and_not_plays_to_the_schedule(spark, warehous
     found = serving.Reports(warehouse).inventory().where("model = 'stg_pbp'").first()
     assert found == ("stg_pbp", "view", PLAYS, 2024, PLAYS - 200)
     assert sum(counts) < 100
+
+
+def test_plays_are_shuffled_once_to_find_their_outcomes(spark, warehouse, no_broadcasts):
+    schedules = frame(spark, "schedules", [{"game_id": "G0", "home_team": "AAA", "home_score": 3, "away_score": 0}])
+    outcomes = play_outcomes(warehouse.raw("pbp").replace(plays(spark)), schedules)
+    assert shuffled_rows(outcomes, "game_id") == PLAYS + 1
+
+
+def test_a_game_too_long_for_a_task_has_the_same_outcomes(spark, warehouse, monkeypatch):
+    changes = {"game_id": "if(play_id < 900, 'long', game_id)", "rush_touchdown": "double(play_id % 37 = 0)"}
+    changes |= {"posteam": "if(play_id % 7 < 3, 'AAA', 'BBB')", "score_differential": "play_id % 11"}
+    stored = warehouse.raw("pbp").replace(plays(spark).withColumns({name: F.expr(changes[name]) for name in changes}))
+    whole = records(play_outcomes(stored, frame(spark, "schedules", [])))
+    monkeypatch.setattr(play_order, "TASK_PLAYS", 500)
+    assert_same_rows(records(play_outcomes(stored, frame(spark, "schedules", []))), whole)
