@@ -99,6 +99,7 @@ def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     hashed, known = (rows.withColumn("_hash", F.xxhash64(*arrived.columns)) for rows in (arrived, stored))
     uses = hashed.select("_hash").union(known.select("_hash")).groupBy("_hash").count()
     repeated = pin(uses.where("count > 1").select("_hash"))
-    suspects, singles = sift(hashed, repeated)
-    originals, _ = sift(known, repeated)
-    return singles.union(lookup(suspects.distinct(), originals, hashed.columns, "anti")).drop("_hash")
+    suspects, singles = (part.drop("_hash") for part in sift(hashed, repeated))
+    # Pinned without the hash, or the optimizer would restate it for every combination of renamed columns.
+    originals = pin(sift(known, repeated)[0].drop("_hash"))
+    return singles.union(lookup(suspects.distinct(), originals, arrived.columns, "anti"))
