@@ -30,9 +30,13 @@ def keep_plays(feed: Feed, table: Table) -> DataStreamWriter:
     table.create(plays.rows.schema)
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
-        keys = batch.select("season", *PLAY_KEY)
-        stored = within_range_of(table.read(), keys) if table.snapshot().parts else batch.limit(0)
-        table.append(_unseen(batch, stored))
+        if not table.snapshot().parts:
+            table.append(_without_copies(batch))
+            return
+        arrived = pin(batch.distinct())
+        keys = arrived.select("season", *PLAY_KEY)
+        stored = lookup(within_range_of(table.read(), keys), keys, keys.columns, "semi")
+        table.append(lookup(arrived, stored, batch.columns, "anti"), rebalance=True)
 
     return feed_table(plays, table, append_new)
 
@@ -89,17 +93,14 @@ def keep_feed_health(feed: Feed, schedules: DataFrame, rosters: DataFrame, table
     return feed_table(watched, table, accumulate(table, ["hour_start"], add_up, summarize=count))
 
 
-def _unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of ``arrived`` that are not among the ``stored`` ones.
+def _without_copies(arrived: DataFrame) -> DataFrame:
+    """The distinct rows of a first batch, which holds the whole backlog.
 
     A row whose hash occurs once has no copy, and passes without a shuffle. Only the others are compared in full.
     """
     # ``distinct`` turns -0.0 into 0.0. So does adding zero, for the rows that do not go through it.
     arrived = arrived.withColumns({name: F.col(name) + 0.0 for name, kind in arrived.dtypes if kind == "double"})
-    hashed, known = (rows.withColumn("_hash", F.xxhash64(*arrived.columns)) for rows in (arrived, stored))
-    uses = hashed.select("_hash").union(known.select("_hash")).groupBy("_hash").count()
-    repeated = pin(uses.where("count > 1").select("_hash"))
-    suspects, singles = (part.drop("_hash") for part in sift(hashed, repeated))
-    # Pinned without the hash, or the optimizer would restate it for every combination of renamed columns.
-    originals = pin(sift(known, repeated)[0].drop("_hash"))
-    return singles.union(lookup(suspects.distinct(), originals, arrived.columns, "anti"))
+    hashed = arrived.withColumn("_hash", F.xxhash64(*arrived.columns))
+    repeated = pin(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    suspects, singles = sift(hashed, repeated)
+    return singles.union(suspects.distinct()).drop("_hash")
