@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +25,24 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     return {item: future.result() for item, future in running.items()}
 
 
+def with_head_start(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Like :func:`side_by_side`, for jobs whose work is of no use unless the first one succeeds.
+
+    The others wait for as long as the first keeps every core busy, and never start if it fails in that time.
+    """
+    items = list(items)
+    if len(items) < 2:
+        return side_by_side(spark, job, items)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        first = pool.submit(inheritable_thread_target(spark)(job), items[0])
+        while not first.done() and not _has_cores_to_spare(spark):
+            wait([first], timeout=0.1)
+        if first.done() and (error := first.exception()):
+            raise error
+        others = side_by_side(spark, job, items[1:])
+    return {items[0]: first.result(), **others}
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of stored or pinned ``rows``, ahead of work that is heavy per row.
 
@@ -32,3 +50,10 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
+def _has_cores_to_spare(spark: SparkSession) -> bool:
+    """Whether work is under way, but with fewer tasks left than there are cores."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = filter(None, map(tracker.getStageInfo, tracker.getActiveStageIds()))
+    return 0 < sum(stage.numTasks - stage.numCompletedTasks for stage in stages) < spark.sparkContext.defaultParallelism

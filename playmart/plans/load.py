@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.aggregates import named, totals
 from playmart.functions.dates import season_of
 from playmart.marts.revisions import PLAY_KEY
-from playmart.operators.concurrency import side_by_side, spread
+from playmart.operators.concurrency import side_by_side, spread, with_head_start
 from playmart.operators.joins import lookup
 from playmart.operators.keys import first_per_key, within_range_of
 from playmart.sources.landing import parse_lines
@@ -34,17 +34,20 @@ def load_seasons(
     without a shuffle. Nothing is published until all tables are written, so a load that fails while
     writing leaves the raw layer as it was, and clears away what it had written. The tables are then
     published one after another. A stop in that moment leaves some of them old, until the next load.
+
+    The plays are most of the work and go first, so that their failure does not wait for writes that it undoes.
     """
     tables = {name: warehouse.raw(name) for name in sources}
     wanted = {name: in_seasons(rows, first, last) for name, rows in sources.items()}
+    plays_first = sorted(tables, key=lambda name: name != "pbp")
     try:
-        written = side_by_side(warehouse.spark, lambda name: tables[name].stage(wanted[name]), tables)
+        written = with_head_start(warehouse.spark, lambda name: tables[name].stage(wanted[name]), plays_first)
         for name, snapshot in written.items():
             tables[name].publish(snapshot)
     finally:
         for table in tables.values():
             table.discard_staged()
-    return {name: tables[name].read(snapshot) for name, snapshot in written.items()}
+    return {name: table.read(written[name]) for name, table in tables.items()}
 
 
 def load_to_date(

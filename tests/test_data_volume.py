@@ -1,5 +1,7 @@
 """Whole plays are shuffled, sorted and stored no more than a job needs."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from playmart.marts.player_game import fct_player_game
 from playmart.marts.revisions import apply_revisions
 from playmart.marts.team_game import fct_team_game
 from playmart.operators import joins
+from playmart.operators.concurrency import with_head_start
 from playmart.plans import corrections, serving
 from playmart.plans.corrections import apply_corrections, merge_revisions
+from playmart.plans.load import load_seasons
 from playmart.sources.scratch import pin
 from playmart.sources.tables import Table
 from playmart.streaming.queries import stream_load_plays
@@ -78,6 +82,37 @@ def test_seasons_are_written_without_sorting_the_plays(spark, tmp_path):
     assert "WriteFiles" in plan and "Sort" not in plan
 
 
+def test_no_other_table_is_written_when_a_large_load_of_plays_fails(spark, warehouse):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    dying = spark.range(100 * tasks, numPartitions=tasks).selectExpr(
+        "2024 AS season", "if(id % 100 = 99, raise_error('feed lost'), id) AS play_id"
+    )
+    with pytest.raises(Exception, match="feed lost"):
+        load_seasons(warehouse, {"rosters": frame(spark, "rosters", [{"season": 2024}]), "pbp": dying}, 2014, 2025)
+    assert warehouse.tables() == [warehouse.raw("pbp")]
+
+
+def test_written_plays_are_cleared_away_when_another_table_fails(spark, warehouse):
+    dying = spark.range(2).selectExpr("2024 AS season", "if(id = 1, raise_error('feed lost'), 'AAA') AS team")
+    with pytest.raises(Exception, match="feed lost"):
+        load_seasons(warehouse, {"pbp": plays(spark), "rosters": dying}, 2014, 2025)
+    assert (warehouse.raw("pbp").snapshot(), warehouse.raw("pbp").unused_paths()) == (None, [])
+
+
+def test_a_head_start_ends_once_cores_are_idle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    signal = tmp_path / "started"
+
+    def sees_the_signal(_):
+        deadline = time.monotonic() + 60
+        while not signal.exists() and time.monotonic() < deadline:
+            time.sleep(0.05)
+        return signal.exists()
+
+    jobs = {"first": spark.sparkContext.parallelize([0], 1).map(sees_the_signal).collect, "second": signal.touch}
+    assert with_head_start(spark, lambda name: jobs[name](), jobs) == {"first": [True], "second": None}
+
+
 def test_a_stored_version_is_smaller_than_plain_parquet(spark, tmp_path):
     def size(folder):
         return sum(file.stat().st_size for file in (tmp_path / folder).rglob("*.parquet"))
