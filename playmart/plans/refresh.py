@@ -65,8 +65,9 @@ def storage_report(warehouse: Warehouse) -> DataFrame:
 
     def measure(name: str) -> tuple:
         history = list(tables[name].history())
-        newest, previous, *_ = [*(tables[name].read(snapshot).count() for snapshot in history[:2]), None, None]
-        return name, len(history), newest, previous, tables[name].stored_rows()
+        counts = [partitions.total() for partitions in tables[name].partition_counts(history[:2])]
+        newest, previous, *_ = [*counts, None, None]
+        return name, len(history), newest, previous, tables[name].stored_rows(counted=zip(history, counts))
 
     columns = "table_name string, versions int, row_count bigint, previous_rows bigint, stored_rows bigint"
     return small_table(warehouse.spark, list(side_by_side(warehouse.spark, measure, tables).values()), columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +51,15 @@ def apply_query_defaults(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+@lru_cache(maxsize=1)
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A sibling of ``spark`` whose tasks count a Parquet file's rows from its footer, without going through them.
+
+    Only Spark's newer file reader can do that, and choosing it in ``spark`` would affect every other read and write.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session

@@ -17,7 +17,8 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from pathlib import PurePosixPath
@@ -28,7 +29,7 @@ from pyspark.sql.types import StructType
 from playmart.operators.concurrency import side_by_side
 from playmart.operators.joins import with_keys, without_keys
 from playmart.operators.keys import within_range_of
-from playmart.session import apply_query_defaults
+from playmart.session import apply_query_defaults, counting_session
 from playmart.sources.files import Folder
 from playmart.sources.readers import SchemaError
 
@@ -97,6 +98,28 @@ class Table:
         snapshot = self.snapshot()
         return self.read(snapshot).count() if snapshot else None
 
+    def partition_counts(self, snapshots: Sequence[Snapshot]) -> list[Counter[tuple]]:
+        """Each snapshot's rows by partition: ``(season,)``, or ``()`` if the table is not split.
+
+        One query over the files' footers serves all of them, and returns a row per folder.
+        """
+        parts = {part for snapshot in snapshots for part in snapshot.parts}
+        counts = [Counter() for _ in snapshots]
+        if not parts:
+            return counts
+        schema = snapshots[0].schema
+        # An upsert leaves versions with different files of one load, which counts per folder cannot tell apart.
+        if any(one.schema != schema or _loads_of(one.parts) & _loads_of(parts - set(one.parts)) for one in snapshots):
+            return [self.partition_counts([snapshot])[0] for snapshot in snapshots]
+        files = self._scan(schema, sorted(parts), counting_session(self.spark))
+        folders = files.groupBy("load_id", *self._partitions).count().collect()
+        for snapshot, count in zip(snapshots, counts):
+            loads = _loads_of(snapshot.parts)
+            for load_id, *partition, rows in folders:
+                if f"load_id={load_id}" in loads:
+                    count[tuple(partition)] += rows
+        return counts
+
     def stage(self, rows: DataFrame, *, rebalance: bool = False) -> Snapshot:
         """Write ``rows`` where readers do not look.
 
@@ -194,11 +217,22 @@ class Table:
         """What no version in the history reads: expired, rejected and unfinished writes."""
         return [f"{self.path}/data/{part}" for part in self._unused_parts()]
 
-    def stored_rows(self) -> int:
-        """The rows in all of the table's finished files, published or not."""
-        if not self._files.exists("data"):
-            return 0
-        return self.spark.read.schema(StructType()).parquet(f"{self.path}/data", recursiveFileLookup=True).count()
+    def stored_rows(self, counted: Iterable[tuple[Snapshot, int]] = ()) -> int:
+        """The rows in all of the table's finished files, published or not.
+
+        ``counted`` pairs snapshots with the rows that were just found in their files. Those are not opened again.
+        """
+        total, known = 0, []
+        for snapshot, rows in counted:
+            # Appends and upserts let versions share files, which must not count twice.
+            if _loads_of(snapshot.parts).isdisjoint(_loads_of(known)):
+                total += rows
+                known += snapshot.parts
+        present = [name for name in self._files.list("data") if name[0] not in "_."]
+        if others := [f"{self.path}/data/{part}" for part in self._without(present, known)]:
+            reader = counting_session(self.spark).read.schema(StructType())
+            total += reader.parquet(*others, recursiveFileLookup=True).count()
+        return total
 
     def _unused_parts(self) -> list[str]:
         return self._without(self._files.list("data"), [part for kept in self.history() for part in kept.parts])
@@ -247,8 +281,8 @@ class Table:
             return (load,)
         return tuple(f"{load}/{name}" for name in self._files.list(f"data/{load}") if name.startswith("season="))
 
-    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add("load_id", "string"))
+    def _scan(self, schema: StructType, parts: Sequence[str], session: SparkSession | None = None) -> DataFrame:
+        reader = (session or self.spark).read.schema(StructType(list(schema)).add("load_id", "string"))
         if parts:
             reader = reader.option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{part}" for part in parts))
@@ -283,5 +317,5 @@ def _expiry_name(version: int) -> str:
     return f"versions/{version:010d}.expired"
 
 
-def _loads_of(parts: Sequence[str]) -> set[str]:
+def _loads_of(parts: Iterable[str]) -> set[str]:
     return {part.split("/")[0] for part in parts}

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime
 import math
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -112,6 +114,23 @@ def settings(spark: SparkSession, values: Mapping[str, object]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def reading(spark: SparkSession):
+    """Once the block has ended: the ``rows`` that its jobs read from storage, and the ``stages`` that read any."""
+    context, tag, read = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.addJobTag(tag)
+    try:
+        yield read
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    counts = [engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+    read.rows, read.stages = sum(counts), sum(map(bool, counts))
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after running the query, as adaptive execution left it."""
     result.collect()

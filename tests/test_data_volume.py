@@ -15,11 +15,12 @@ from playmart.operators.concurrency import with_head_start
 from playmart.plans import corrections, serving
 from playmart.plans.corrections import apply_corrections, merge_revisions
 from playmart.plans.load import load_seasons
+from playmart.plans.refresh import storage_report
 from playmart.sources.scratch import pin
 from playmart.sources.tables import Table
 from playmart.streaming.queries import stream_load_plays
 from tests.leagues import revision, rush
-from tests.support import assert_same_rows, frame, records, settings
+from tests.support import assert_same_rows, frame, reading, records, settings
 
 PLAYS = 2000
 REVISIONS = [
@@ -123,6 +124,15 @@ def test_a_stored_version_is_smaller_than_plain_parquet(spark, tmp_path):
     assert size("table") < 0.9 * size("plain")
 
 
+def test_the_storage_report_opens_each_file_once_and_reads_no_play(spark, warehouse):
+    table = warehouse.raw("pbp")
+    files = table.replace(plays(spark).where("season = 2023")).inputFiles() + table.replace(plays(spark)).inputFiles()
+    with reading(spark) as read:
+        report = storage_report(warehouse)
+    assert report.where("table_name = 'pbp'").first() == ("pbp", 2, PLAYS, PLAYS // 2, PLAYS * 3 // 2)
+    assert (read.rows, read.stages) == (len(files), 1)
+
+
 def test_a_merge_does_not_shuffle_the_plays_that_it_keeps(spark, warehouse, no_broadcasts, shuffled_plays):
     warehouse.raw("pbp").replace(plays(spark))
     merge_revisions(warehouse, frame(spark, "pbp_revisions", REVISIONS))

@@ -1,12 +1,16 @@
 """Stored tables change in one step or not at all."""
 
+from collections import Counter
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.session import counting_session
 from playmart.sources.files import Folder
 from playmart.sources.readers import SchemaError
 from playmart.sources.tables import MissingTableError, Table
-from tests.support import frame
+from tests.support import frame, settings
 
 
 @pytest.fixture
@@ -128,6 +132,34 @@ def test_expiry_frees_this_runs_writes_and_only_lists_those_of_others(spark, tab
     assert sorted(spark.read.parquet(path).first().game for path in table.unused_paths()) == ["killed", "old"]
 
 
+@pytest.mark.parametrize("by_season", [True, False])
+def test_counts_from_footers_equal_the_rows_that_readers_get(spark, table, games, by_season):
+    table = Table(spark, table.path, by_season=by_season, file_rows=2)
+    assert (table.partition_counts([]), table.stored_rows()) == ([], 0)
+    table.replace(games())
+    assert table.stored_rows() == 0
+    table.replace(games(("a", 2022, 1)).withColumn("season", F.col("season").cast("double")))
+    table.replace(games(*[("a", 2023, 1)] * 3, ("b", 2023, 2), (None, None, None), ("", 2024, 3)).coalesce(1))
+    table.append(games(("a", 2023, 1)))
+    table.upsert(games(("b", 2024, 4)), games(("b", 0, 0)).select("game"))
+    table.publish(list(table.history())[1])
+    table.stage(games(("abandoned", 2024, 0)))
+
+    history = list(table.history())
+    read = {kept.version: table.read(kept).select(["season"] if by_season else []).collect() for kept in history}
+    stored = spark.read.schema("yards int").parquet(f"{table.path}/data", recursiveFileLookup=True).count()
+    for pair in pairwise(history):
+        counts = table.partition_counts(pair)
+        assert counts == [Counter(map(tuple, read[kept.version])) for kept in pair]
+        assert table.stored_rows(zip(pair, map(Counter.total, counts))) == stored
+
+
+def test_a_file_larger_than_a_tasks_share_is_counted_once(spark, table, games):
+    table.replace(games(*[(f"game {n}", 2024, n) for n in range(100)]).coalesce(1))
+    with settings(counting_session(spark), {"spark.sql.files.maxPartitionBytes": 200}):
+        assert (table.partition_counts([table.snapshot()]), table.stored_rows()) == ([{(2024,): 100}], 100)
+
+
 def test_an_upsert_can_combine_old_and_new_rows(table, games):
     def add_up(rows):
         return rows.groupBy("game").agg(F.max("season").alias("season"), F.sum("yards").cast("int").alias("yards"))
