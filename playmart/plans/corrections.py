@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.aggregates import named
+from playmart.functions.aggregates import named, totals
 from playmart.marts.dimensions import dim_team
 from playmart.marts.filters import around_games
 from playmart.marts.player_game import fct_player_game
@@ -30,6 +30,12 @@ from playmart.sources.scratch import pin
 from playmart.sources.tables import MissingTableError, Table
 from playmart.sources.warehouse import Warehouse
 
+# Staged columns that neither fact and no check reads.
+_ANALYSIS_ONLY = (
+    "play_id", "down", "ydstogo", "yardline_100", "qtr", "goal_to_go", "drive", "wpa", "qb_epa", "air_epa",
+    "yac_epa", "ep", "incomplete_pass", "yards_after_catch", "qb_hit", "penalty",
+)
+
 
 def merge_revisions(warehouse: Warehouse, revisions: DataFrame) -> None:
     """Update, add and withdraw stored plays. Only files that hold a revised play are rewritten.
@@ -60,16 +66,18 @@ def update_fact(
     return games
 
 
-def apply_corrections(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
+def apply_corrections(warehouse: Warehouse, revisions: DataFrame, *, count_plays: bool = False) -> DataFrame:
     """Merge a delivery into the raw plays, and carry it through to the marts for each game that passes its checks.
 
     Returns the delivery's games with their ``failed_checks`` and ``status``. A game is ``published``, or ``held``:
-    then both facts keep its previous rows, until a later delivery mends it.
+    then both facts keep its previous rows, until a later delivery mends it. ``count_plays`` adds ``play_rows``,
+    the game's stored plays after the merge, at no further scan.
     """
     facts = {define: _built(warehouse.mart(define.__name__)) for define in (fct_player_game, fct_team_game)}
     merge_revisions(warehouse, revisions)
     games = pin(touched_games(revisions))
-    plays = stg_pbp(_plays_of(warehouse.raw("pbp").read(), games))
+    # Both facts and the checks read these plays, and each would otherwise pick them out of the table again.
+    plays = pin(stg_pbp(_plays_of(warehouse.raw("pbp").read(), games)).drop(*_ANALYSIS_ONLY))
     rebuilt = side_by_side(warehouse.spark, lambda define: pin(define(plays)), facts)
     outcomes = pin(_check_games(games, {"stg_pbp": plays} | {define.__name__: rebuilt[define] for define in facts}))
 
@@ -77,7 +85,7 @@ def apply_corrections(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
     checked = {define: lookup(rows, passed, ["game_id"], "semi") for define, rows in rebuilt.items()}
     side_by_side(warehouse.spark, lambda define: facts[define].upsert(checked[define], passed), facts)
     warehouse.mart("dim_team").replace(dim_team(*(fact.read() for fact in facts.values())))
-    return outcomes
+    return outcomes if count_plays else outcomes.drop("play_rows")
 
 
 def _built(table: Table) -> Table:
@@ -91,14 +99,17 @@ def _plays_of(plays: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def _check_games(games: DataFrame, models: Tables) -> DataFrame:
-    """Run the models' checks of single rows game by game. A rebuilt game cannot repeat a key."""
+    """Run the models' checks of single rows game by game, and count its plays. A rebuilt game cannot repeat a key."""
 
     def failures(model: str, rows: DataFrame) -> DataFrame:
         checks = [check for check in own_checks(model) if isinstance(check, RowCheck)]
         failed = sum(F.least(F.count_if(check.offends()), F.lit(1)) for check in checks)
-        return rows.groupBy("game_id").agg(failed.alias("failed"))
+        play_rows = F.count("game_id") if model == "stg_pbp" else F.lit(0)
+        return rows.groupBy("game_id").agg(failed.alias("failed"), play_rows.alias("play_rows"))
 
-    counts = reduce(DataFrame.union, map(failures, models, models.values()), games.withColumn("failed", F.lit(0)))
+    every_game = games.select("game_id", *named(failed="0", play_rows="0"))
+    counts = reduce(DataFrame.union, map(failures, models, models.values()), every_game)
     return counts.groupBy("game_id").agg(
-        *named(status="if(sum(failed) = 0, 'published', 'held')", failed_checks="int(sum(failed))")
+        *named(status="if(sum(failed) = 0, 'published', 'held')", failed_checks="int(sum(failed))"),
+        *totals("play_rows"),
     )

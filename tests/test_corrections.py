@@ -89,6 +89,24 @@ def test_a_game_that_fails_a_check_keeps_its_figures_until_it_is_mended(spark, w
         assert deliver(delivery) == ([("a", "published", 0)], {"a": 4, "b": 3, "c": 1})
 
 
+def test_a_delivery_rebuilds_whole_facts_and_counts_the_plays_of_odd_games(spark, warehouse):
+    raw, facts = warehouse.raw("pbp"), (fct_team_game, fct_player_game)
+    plays = raw.replace(frame(spark, "pbp", [*PLAYS, run(None, 1, 6), throw("Q", game_id="old", season_type=None)]))
+    for define in facts:
+        warehouse.mart(define.__name__).replace(define(plays))
+
+    delivery = [*REVISIONS, revision(10, 1, run("old", 2, 7, season=None)), revision(11, 1, run(None, 2, 8))]
+    games = apply_corrections(warehouse, frame(spark, "pbp_revisions", delivery), count_plays=True)
+    assert dict(games.select("game_id", "play_rows").collect()) == {
+        "old": 4, "changed": 2, "added": 1, "void": 0, "unknown": 0, None: 0
+    }
+    assert apply_corrections(warehouse, frame(spark, "pbp_revisions", []), count_plays=True).isEmpty()
+    # Plays without a game id belong to no game, so nothing is rebuilt from them.
+    in_games = raw.read().where("game_id IS NOT NULL")
+    for define in facts:
+        assert_same_rows(records(warehouse.mart(define.__name__).read()), records(define(in_games)))
+
+
 @pytest.mark.parametrize("define", [fct_team_game, fct_player_game])
 def test_an_incremental_update_equals_a_rebuild_however_often_it_runs(spark, warehouse, define):
     plays, revisions = frame(spark, "pbp", PLAYS), frame(spark, "pbp_revisions", REVISIONS)

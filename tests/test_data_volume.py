@@ -169,6 +169,20 @@ def test_only_corrected_games_are_shuffled_to_rebuild_a_fact(spark, warehouse, n
     assert max(counts) == 200
 
 
+def test_corrected_games_are_picked_out_of_the_stored_plays_once(spark, warehouse, monkeypatch):
+    stored = warehouse.raw("pbp").replace(plays(spark))
+    for define in (fct_player_game, fct_team_game):
+        warehouse.mart(define.__name__).create(define(stored).schema)
+    revisions = frame(spark, "pbp_revisions", REVISIONS)
+    merge_revisions(warehouse, revisions)
+    monkeypatch.setattr(corrections, "merge_revisions", lambda *_: None)
+    with reading(spark) as read:
+        apply_corrections(warehouse, revisions)
+    assert dict(warehouse.mart("fct_team_game").read().select("game_id", "plays").collect()) == {"G0": 100, "G1": 99}
+    # One pass finds where the games lie, and one fetches their plays.
+    assert read.rows < 3 * PLAYS
+
+
 def test_a_stream_shuffles_only_the_plays_that_were_sent_again(spark, tmp_path, shuffled_plays):
     plays(spark).union(plays(spark).where("play_id < 3")).write.parquet(str(tmp_path / "pbp.parquet"))
     stored = stream_load_plays(spark, str(tmp_path))
