refresh_restart_after_stop: take row counts from file footers

Symptom: Tables that had just been written were scanned again only to count them: box scores and rosters in every refresh, and plays and facts for the report, the unchanged facts twice.
Evidence: With 3 million plays, these twelve scans read 8.3 million of the job's 41.5 million rows; the report's eight read 7.0 million.
Fix: A table's row count comes from its Parquet footers. A refresh uses that for staging views without checks, and the report asks each table once for the versions seen after all runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2961 -> 1834 s, shuffle 2.77 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.98 GB, longest task 50 -> 36 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 14195 -> 10291 s, shuffle 16.83 -> 16.83 GB, spill 0.00 -> 0.00 GB, read 22.95 -> 22.93 GB, longest task 132 -> 83 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 2631 -> 2321 s, shuffle 3.24 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 4.03 GB, longest task 43 -> 47 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -93,7 +93,9 @@ def require_staged_columns(sources: Tables) -> None:
         model.plan(sources)
 
 
-def build_marts(warehouse: Warehouse, raw: Tables, *, audit_first: bool = False) -> BuildReport:
+def build_marts(
+    warehouse: Warehouse, raw: Tables, *, audit_first: bool = False, raw_is_stored: bool = False
+) -> BuildReport:
     """Publish the staging views and rebuild the marts that follow from the given ``raw`` tables.
 
     A model that fails one of its own checks is not built on: its dependents are skipped and keep
@@ -103,8 +105,11 @@ def build_marts(warehouse: Warehouse, raw: Tables, *, audit_first: bool = False)
 
     Foreign keys are checked last, between tables that were both published in this build. They fail
     the build but hold nothing back, because the team dimension is made from the facts that refer to it.
+
+    ``raw_is_stored`` says that ``raw`` are the warehouse's own tables as published. A staging view
+    without checks then takes its table's row count, and is not scanned.
     """
-    outcomes, published = build_models(warehouse, raw, audit_first=audit_first)
+    outcomes, published = build_models(warehouse, raw, audit_first=audit_first, raw_is_stored=raw_is_stored)
     foreign_keys = [check for check in FOREIGN_KEYS if all(name in published for name in check.tables)]
     for name, check_name, _, passed in sorted(run_checks(published, foreign_keys).collect() if foreign_keys else []):
         if not passed:
@@ -112,14 +117,18 @@ def build_marts(warehouse: Warehouse, raw: Tables, *, audit_first: bool = False)
     return BuildReport(outcomes)
 
 
-def build_models(warehouse: Warehouse, raw: Tables, *, audit_first: bool) -> tuple[dict[str, Outcome], Tables]:
+def build_models(
+    warehouse: Warehouse, raw: Tables, *, audit_first: bool, raw_is_stored: bool = False
+) -> tuple[dict[str, Outcome], Tables]:
     """The gated part of a build, without the foreign keys. Returns the outcomes and the published tables."""
     trusted, published, outcomes = dict(raw), {}, {}
     for layer in (STAGING, _BUILT_ON_STAGING, _BUILT_ON_FACTS):
         models = [model for model in layer if all(need in raw or need in outcomes for need in model.needs)]
         outcomes |= {model.name: Outcome() for model in models}
         ready = [model for model in models if all(need in trusted for need in model.needs)]
-        built = side_by_side(warehouse.spark, lambda model: _build(warehouse, model, trusted, audit_first), ready)
+        built = side_by_side(
+            warehouse.spark, lambda model: _build(warehouse, model, trusted, audit_first, raw_is_stored), ready
+        )
         for model, (rows, outcome) in built.items():
             outcomes[model.name] = outcome
             if outcome.published:
@@ -129,11 +138,16 @@ def build_models(warehouse: Warehouse, raw: Tables, *, audit_first: bool) -> tup
     return outcomes, published
 
 
-def _build(warehouse: Warehouse, model: Model, inputs: Tables, audit_first: bool) -> tuple[DataFrame, Outcome]:
+def _build(
+    warehouse: Warehouse, model: Model, inputs: Tables, audit_first: bool, raw_is_stored: bool
+) -> tuple[DataFrame, Outcome]:
     """Make one model and run its own checks. A mart is checked as written, and before readers can see it."""
     rows, checks = model.plan(inputs), own_checks(model.name)
     if model in STAGING:
-        return publish_view(rows, model.name), Outcome(*audit(model.name, rows, checks), published=True)
+        view = publish_view(rows, model.name)
+        if raw_is_stored and not checks:
+            return view, Outcome(warehouse.raw(model.needs[0]).count(), published=True)
+        return view, Outcome(*audit(model.name, rows, checks), published=True)
 
     table = warehouse.mart(model.name)
     candidate = table.stage(rows, rebalance=True)

@@ -52,7 +52,7 @@ def refresh(
     """
     require_staged_columns(sources)
     raw = load_to_date(warehouse, sources, run_date)
-    outcomes = build_marts(warehouse, raw, audit_first=audit_first).outcomes
+    outcomes = build_marts(warehouse, raw, audit_first=audit_first, raw_is_stored=True).outcomes
     warehouse.expire(keep_versions)
     # Staging keeps every row, so the build has counted the raw tables already.
     return RefreshReport(outcomes, {model.needs[0]: outcomes[model.name].row_count for model in STAGING})

@@ -96,7 +96,7 @@ class Table:
     def count(self) -> int | None:
         """The number of published rows; None if the table was never published."""
         snapshot = self.snapshot()
-        return self.read(snapshot).count() if snapshot else None
+        return self.partition_counts([snapshot])[0].total() if snapshot else None
 
     def partition_counts(self, snapshots: Sequence[Snapshot]) -> list[Counter[tuple]]:
         """Each snapshot's rows by partition: ``(season,)``, or ``()`` if the table is not split.

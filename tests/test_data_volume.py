@@ -1,5 +1,6 @@
 """Whole plays are shuffled, sorted and stored no more than a job needs."""
 
+import datetime
 import time
 
 import pytest
@@ -15,12 +16,13 @@ from playmart.operators.concurrency import with_head_start
 from playmart.plans import corrections, serving
 from playmart.plans.corrections import apply_corrections, merge_revisions
 from playmart.plans.load import load_seasons
-from playmart.plans.refresh import storage_report
+from playmart.plans.refresh import refresh, storage_report
+from playmart.sources.readers import read_sources
 from playmart.sources.scratch import pin
 from playmart.sources.tables import Table
 from playmart.streaming.queries import stream_load_plays
 from tests.leagues import revision, rush
-from tests.support import assert_same_rows, frame, reading, records, settings
+from tests.support import assert_same_rows, frame, reading, records, settings, write_sources
 
 PLAYS = 2000
 REVISIONS = [
@@ -133,6 +135,15 @@ def test_the_storage_report_opens_each_file_once_and_reads_no_play(spark, wareho
     assert (read.rows, read.stages) == (len(files), 1)
 
 
+def test_a_refresh_does_not_read_a_loaded_table_again_just_to_count_it(spark, warehouse, tmp_path):
+    box_scores = [*[{"season": 2024}] * 500, {"season": 2013}, {}]
+    sources = read_sources(spark, write_sources(tmp_path / "sources", player_stats=box_scores))
+    with reading(spark) as read:
+        report = refresh(warehouse, sources, datetime.date(2024, 11, 18))
+    assert report.loaded_rows == {"pbp": 0, "player_stats": 500, "rosters": 0, "schedules": 0}
+    assert read.rows < 2 * 500
+
+
 def test_a_merge_does_not_shuffle_the_plays_that_it_keeps(spark, warehouse, no_broadcasts, shuffled_plays):
     warehouse.raw("pbp").replace(plays(spark))
     merge_revisions(warehouse, frame(spark, "pbp_revisions", REVISIONS))
